@@ -4,6 +4,8 @@ Everything here is a grouped count. Copies collapse inside each task before the
 row repeated a billion times costs no more than one that is not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,14 @@ IDENTITY = ("taxi_type", *TRIP_COLUMNS)
 _RIDE = ("taxi_type", "vendorid", "pickup_ts", "dropoff_ts", *ROUTE, "trip_distance")
 
 
-def drop_duplicate_trips(rows: DataFrame, keys: tuple[str, ...] = IDENTITY) -> DataFrame:
+def drop_duplicate_trips(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     """One row per set of copies, with its earliest ``source_month`` and its size ``n_copies``."""
     return rows.groupBy(*keys).agg(
         F.expr("min(source_month) AS source_month"), F.expr("count(*) AS n_copies")
     )
 
 
-def count_surplus_copies(rows: DataFrame, keys: tuple[str, ...] = IDENTITY) -> int:
+def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int:
     """How many rows repeat another one.
 
     Only a hash of each row is shuffled. Whole rows are compared just where hashes repeat.

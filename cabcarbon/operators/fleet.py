@@ -8,7 +8,7 @@ from cabcarbon.functions.measures import GRAMS_PER_KG, co2_kg
 from cabcarbon.functions.numbers import magnitude_band
 from cabcarbon.operators.factors import normalize_vehicles, typed_rate
 from cabcarbon.operators.facts import with_co2
-from cabcarbon.operators.ordering import with_positions
+from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_banded_positions, with_positions
 from cabcarbon.operators.series import pickup_year, totals
 from cabcarbon.schema import ROUTE, SERVICE_NAMES
 
@@ -61,7 +61,7 @@ def restate_by_model_year(trips: DataFrame, vehicles: DataFrame) -> DataFrame:
     dated = (
         normalize_vehicles(vehicles, "vehicle_year_avg")
         .where("vehicle_year_avg IS NOT NULL")
-        .groupBy(F.expr("taxi_type AS service"), F.expr("vehicle_year_avg AS model_year"))
+        .groupBy(F.expr("upper(taxi_type) AS service"), F.expr("vehicle_year_avg AS model_year"))
         .agg(F.expr("avg(co2_grams_per_mile) AS rate"))
         .withColumns(
             {"oldest": F.row_number().over(by_age) == 1, "until": F.lead("model_year").over(by_age)}
@@ -89,11 +89,11 @@ def co2_concentration(trips: DataFrame) -> DataFrame:
     """
     co2 = F.col("trip_co2_kgs")
     counted = trips.groupBy("taxi_type", co2).agg(F.expr("count(*) AS n_trips"))
-    runs = with_positions(counted, ["taxi_type"], magnitude_band(-co2, 1_024), [co2.desc()])
+    runs = with_banded_positions(counted, ["taxi_type"], magnitude_band(-co2, 1_024), [co2.desc()])
     slices = (
         runs.selectExpr(
             "*",
-            "explode(sequence((100 * n_before + 99) div n_group + 1,"
+            "explode(sequence((100 * (n_before + 1) - 1) div n_group + 1,"
             " (100 * (n_before + n_trips) - 1) div n_group + 1)) AS percent",
         )
         .withColumn(
@@ -116,13 +116,16 @@ def co2_concentration(trips: DataFrame) -> DataFrame:
 
 
 def ride_pooling_savings(
-    trips: DataFrame, factors: DataFrame, seats: int = 4, slot_seconds: int = 900
+    trips: DataFrame,
+    factors: DataFrame,
+    seats: int = 4,
+    slot_seconds: int = 900,
+    max_sorted_rows: int = MAX_SORTED_ROWS,
 ) -> DataFrame:
     """The CO2 of solo rides, and what it would be if those on one route and time slot shared cabs.
 
-    Riders fill cabs from the longest ride down, and a cab emits the CO2 of its longest ride.
-    Riders with equal distance are counted together; the cabs that they open follow from how many
-    riders came before them.
+    Riders fill cabs from the longest ride down, and a cab emits the CO2 of its longest ride. So
+    the cabs that some riders open follow from how many riders came before them.
     """
     pool = ["taxi_type", "pickup_year", *ROUTE, "slot"]
     miles = F.col("trip_distance")
@@ -130,10 +133,10 @@ def ride_pooling_savings(
         trips.where("passenger_count = 1")
         .dropna(subset=[*ROUTE, "trip_distance"])
         .withColumn("slot", F.floor(to_seconds(F.col("pickup_ts")) / slot_seconds))
-        .groupBy("taxi_type", pickup_year(), *ROUTE, "slot", miles)
-        .agg(F.expr("count(*) AS n_trips"))
+        .select("taxi_type", pickup_year(), *ROUTE, "slot", miles, F.expr("1L AS n_trips"))
     )
-    seated = with_positions(riders, pool, magnitude_band(-miles, 64), [miles.desc()]).withColumn(
+    band = magnitude_band(-miles, 1_024)
+    seated = with_positions(riders, pool, band, [miles.desc()], max_sorted_rows).withColumn(
         "n_cabs", F.expr(f"ceil((n_before + n_trips) / {seats}) - ceil(n_before / {seats})")
     )
     return (

@@ -7,15 +7,48 @@ from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small, union_all
 from cabcarbon.functions.numbers import magnitude_band
-from cabcarbon.session import checkpoint
+from cabcarbon.session import checkpoint, checkpoint_measured
 
 MAX_SORTED_ROWS = 1_000_000
+_SAMPLED_ROWS_PER_CROWD = 100
 _FIRST_RESOLUTION = 16
 _SLICES = 4_096
 
 
 def with_positions(
-    counted: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    band: Column,
+    order: Sequence[Column | str],
+    max_sorted_rows: int = MAX_SORTED_ROWS,
+) -> DataFrame:
+    """Add ``n_before``, the trips ahead of a row in its group. Each row stands for ``n_trips``.
+
+    Ordinary groups are sorted whole. A sample finds those with about ``max_sorted_rows`` rows or
+    more: their equal rows are merged and go through :func:`with_banded_positions`. Positions are
+    exact either way, so the sample only decides the cost.
+    """
+    keys = list(keys)
+    fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max_sorted_rows)
+    sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+    crowds, sizes = checkpoint_measured(
+        sampled.where(f"count >= {fraction * max_sorted_rows}").drop("count"), groups="count(*)"
+    )
+    n_before = _trips_ahead(keys, order)
+    if not sizes["groups"]:
+        return rows.withColumn("n_before", n_before)
+    crowds = broadcast_if_small(crowds, sizes["groups"])
+    crowded = (
+        rows.join(crowds, keys, "semi")
+        .groupBy(*(name for name in rows.columns if name != "n_trips"))
+        .agg(F.expr("sum(n_trips) AS n_trips"))
+    )
+    ordinary = rows.join(crowds, keys, "anti").withColumn("n_before", n_before)
+    return ordinary.unionByName(with_banded_positions(crowded, keys, band, order).drop("n_group"))
+
+
+def with_banded_positions(
+    rows: DataFrame, keys: Sequence[str], band: Column, order: Sequence[Column | str]
 ) -> DataFrame:
     """Add ``n_before``, the trips ahead of a row in its group, and ``n_group``, all trips in it.
 
@@ -23,31 +56,29 @@ def with_positions(
     Only single bands are sorted, and only band totals are summed per group, so a large group
     spreads over as many tasks as it has bands. Keys and bands must not be null.
     """
-    banded = counted.withColumn("_band", band)
-    group = Window.partitionBy(*keys)
-    size = F.sum("_size")
+    banded = rows.withColumn("_band", band)
     offsets = (
         banded.groupBy(*keys, "_band")
-        .agg(F.sum("n_trips").alias("_size"))
+        .agg(F.expr("sum(n_trips) AS n_trips"))
         .select(
             *keys,
             "_band",
-            (size.over(group.orderBy("_band")) - F.col("_size")).alias("_offset"),
-            size.over(group).alias("n_group"),
+            _trips_ahead(keys, ["_band"]).alias("_offset"),
+            F.sum("n_trips").over(Window.partitionBy(*keys)).alias("n_group"),
         )
     )
-    so_far = (
-        Window.partitionBy(*keys, "_band")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
     return (
         banded.join(offsets, [*keys, "_band"], "left")
-        .withColumn("n_before", F.sum("n_trips").over(so_far) + F.expr("_offset - n_trips"))
+        .withColumn("n_before", F.col("_offset") + _trips_ahead([*keys, "_band"], order))
         .drop("_band", "_offset")
     )
 
 
+def _trips_ahead(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum("n_trips").over(so_far) - F.col("n_trips")
+
+
 def exact_median(
     rows: DataFrame, keys: Sequence[str], column: str, max_sorted_rows: int = MAX_SORTED_ROWS
 ) -> DataFrame:

@@ -79,26 +79,32 @@ def calendar_rollup(trips: DataFrame) -> DataFrame:
     )
 
 
-def daily_co2(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Trips and CO2 of each service with trips on every day of the period; 0 on empty days."""
+def fill_days(daily: DataFrame, period: Period) -> DataFrame:
+    """Give each service a row for every ``pickup_date`` of the period, with zeros where absent."""
     by_day = Window.partitionBy("taxi_type").orderBy("day")
-    # Each day with trips fills the gap up to the next one; the first also fills the days before.
+    # Each row fills the gap up to the next one; the first also fills the days before it.
     first = F.when(F.row_number().over(by_day) == 1, F.lit(period.start)).otherwise(F.col("day"))
     last = F.coalesce(F.lead("day").over(by_day) - 1, F.lit(period.last_day))
-    in_period = trips.where(period.contains("pickup_ts"))
+    amounts = [name for name in daily.columns if name not in ("taxi_type", "pickup_date")]
     return (
-        totals(in_period, "taxi_type", F.expr("CAST(pickup_ts AS date) AS day"))
+        daily.withColumnRenamed("pickup_date", "day")
         .withColumns({"first_day": first, "last_day": last})
         .selectExpr("*", "explode(sequence(first_day, last_day)) AS pickup_date")
         .selectExpr(
             "taxi_type",
             "pickup_date",
-            "if(pickup_date = day, n_trips, 0) AS n_trips",
-            "if(pickup_date = day, total_co2_kg, 0) AS total_co2_kg",
+            *(f"if(pickup_date = day, {name}, 0) AS {name}" for name in amounts),
         )
     )
 
 
+def daily_co2(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Trips and CO2 of each service with trips on every day of the period; 0 on empty days."""
+    in_period = trips.where(period.contains("pickup_ts"))
+    daily = totals(in_period, "taxi_type", F.expr("CAST(pickup_ts AS date) AS pickup_date"))
+    return fill_days(daily.drop("n_measured", "total_miles"), period)
+
+
 def with_trailing_means(daily: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     """Add ``mean_<n>d`` to a gap-free daily series. Each is null until its span is complete."""
     by_day = Window.partitionBy("taxi_type").orderBy("pickup_date")

@@ -31,10 +31,12 @@ class TripDataset:
         """All delivered rows of one service, under its own column names."""
         return read_table(self.spark, self.data_dir, f"{service.colour}_trips")
 
-    def clean(self, service: Service) -> DataFrame:
-        """The rows of :meth:`raw` that pass cleaning."""
-        rules = cleaning_rules(service.pickup, service.dropoff, self.period)
-        return clean_trips(self.raw(service), rules)
+    def clean_tables(self) -> dict[Service, DataFrame]:
+        """For each service, the rows of :meth:`raw` that pass cleaning."""
+        return {
+            s: clean_trips(self.raw(s), cleaning_rules(s.pickup, s.dropoff, self.period))
+            for s in SERVICES
+        }
 
     def reissues(self) -> DataFrame:
         """The rows of all republished yellow files."""

@@ -69,6 +69,14 @@ def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, di
     return checkpoint(rows.observe(observation, *aggregates)), observation.get
 
 
+def stash(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet: smaller and quicker to reread for trip-sized data."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stash")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

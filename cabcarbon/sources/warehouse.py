@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cabcarbon.frames import union_labelled
 from cabcarbon.operators.conform import conform_schema
-from cabcarbon.session import scratch_folder
+from cabcarbon.session import scratch_folder, side_by_side
 from cabcarbon.sources.storage import Storage
 from cabcarbon.sql_text import identifier, string
 
@@ -117,6 +117,11 @@ class Warehouse:
         self._define(table, rows.schema, partition_by)
         return self.spark.table(self.full_name(table))
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several independent tables at once and return them read back."""
+        stored = side_by_side(self.spark, lambda t: self.replace_table(t, tables[t]), list(tables))
+        return dict(zip(tables, stored))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Columns that they lack are null."""
         self._insert(table, rows, overwrite=False)
@@ -143,10 +148,8 @@ class Warehouse:
         """Replace the rows of one fully named partition with none."""
         name = self.full_name(table)
         spec = ", ".join(f"{identifier(key)} = {string(value)}" for key, value in partition.items())
-        others = ", ".join(identifier(c) for c in self.read(table).columns if c not in partition)
-        self.spark.sql(
-            f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {others} FROM {name} WHERE false"
-        )
+        nulls = ", ".join("NULL" for column in self.read(table).columns if column not in partition)
+        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
 
     def drop(self, table: str) -> None:
