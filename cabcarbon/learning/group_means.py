@@ -35,39 +35,47 @@ def log_band(expression: str, per_unit: int) -> str:
 
 
 def _group_key(number: int, clue: Clue) -> str:
-    key = f"xxhash64({', '.join([str(number), *clue])})"
     unknown = " OR ".join(f"({part}) IS NULL" for part in clue)
-    return f"if({unknown}, NULL, {key})" if clue else key
+    return f"if({unknown}, NULL, xxhash64({number}, {', '.join(clue)}))"
 
 
 @dataclass(frozen=True)
 class GroupMeans:
-    """A fitted model: its clues, and the ``mean`` and ``precision`` of each of their groups."""
+    """A fitted model: the ``mean`` and ``precision`` of each group, and those of all rows."""
 
-    clues: tuple[Clue, ...]
+    clues: Sequence[Clue]
     groups: DataFrame
     n_groups: int
+    mean: float | None
+    precision: float
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the prediction ``name`` and its standard deviation ``<name>_spread``.
 
-        Both are null only if the model had no rows to learn from.
+        The prediction is null only if the model had no rows to learn from.
         """
-        joined, numbers = rows, range(len(self.clues))
-        for i, clue in enumerate(self.clues):
-            groups = self.groups.toDF(f"_group{i}", f"_mean{i}", f"_precision{i}")
-            matches = F.expr(f"_group{i} = {_group_key(i, clue)}")
-            joined = joined.join(broadcast_if_small(groups, self.n_groups), matches, "left")
-
-        def total(term: str) -> str:
-            return "(" + " + ".join(f"coalesce({term.format(i=i)}, 0)" for i in numbers) + ")"
-
-        # Clues overlap, so plain precisions would let several vague ones outvote a sharp one.
-        weight = "_precision{i} * _precision{i}"
-        return joined.selectExpr(
+        # Clues overlap, so weighing by plain precision would let vague ones outvote a sharp one.
+        weight = self.precision**2
+        blend = rows.withColumns(
+            {
+                "_precisions": F.lit(self.precision),
+                "_weights": F.lit(weight),
+                "_votes": F.lit(self.mean).cast("double") * weight,
+            }
+        )
+        groups = broadcast_if_small(self.groups, self.n_groups)
+        for number, clue in enumerate(self.clues):
+            keyed = blend.selectExpr("*", f"{_group_key(number, clue)} AS group_key")
+            blend = keyed.join(groups, "group_key", "left").selectExpr(
+                *rows.columns,
+                "_precisions + coalesce(precision, 0) AS _precisions",
+                "_weights + coalesce(precision * precision, 0) AS _weights",
+                "_votes + coalesce(precision * precision * mean, 0) AS _votes",
+            )
+        return blend.selectExpr(
             *rows.columns,
-            f"try_divide({total(weight + ' * _mean{i}')}, {total(weight)}) AS {name}",
-            f"sqrt(try_divide({total('_precision{i}')}, {total(weight)})) AS {name}_spread",
+            f"_votes / _weights AS {name}",
+            f"sqrt(_precisions / _weights) AS {name}_spread",
         )
 
 
@@ -76,28 +84,34 @@ def fit_group_means(
 ) -> GroupMeans:
     """Learn the SQL expression ``target`` from the rows where it is finite.
 
-    Groups with fewer than ``min_rows`` rows are not trusted. The overall mean is always kept.
+    Groups with fewer than ``min_rows`` rows are not trusted.
     """
-    clues = ((), *clues)
     keys = ", ".join(f"{i}, {_group_key(i, clue)}" for i, clue in enumerate(clues))
-    sums = (
+    sums, overall = checkpoint_measured(
         rows.selectExpr("*", f"{target} AS target")
-        .where("abs(target) < double('infinity')")
+        .withColumn("target", F.expr("if(abs(target) < double('infinity'), target, NULL)"))
         .selectExpr("target", f"stack({len(clues)}, {keys}) AS (clue, group_key)")
-        .where("group_key IS NOT NULL")
         .groupBy("clue", "group_key")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(target) / count(*) AS mean"),
-            F.expr("sum(target * target) - sum(target) * sum(target) / count(*) AS scatter"),
+            F.expr("count(target) AS n"),
+            F.expr("sum(target) AS total"),
+            F.expr("sum(target * target) AS squares"),
         )
-    )
-    per_clue = sums.groupBy("clue").agg(F.expr("(sum(scatter) + 1) / (sum(n - 1) + 1) AS pooled"))
-    variance = f"(scatter + {_PRIOR_ROWS} * pooled) / (n - 1 + {_PRIOR_ROWS}) * (1 + 1 / n)"
-    groups, sizes = checkpoint_measured(
-        sums.join(F.broadcast(per_clue), "clue", "left")
-        .where(f"n >= {min_rows} OR clue = 0")
-        .selectExpr("group_key", "mean", f"1 / greatest({variance}, {_MIN_VARIANCE}) AS precision"),
+        .where("n > 0"),
+        # Every clue covers every row, counting the group of those for which it is unknown.
         groups="count(*)",
+        mean="sum(total) / sum(n)",
+        variance="sum(squares) / sum(n) - pow(sum(total) / sum(n), 2)",
+    )
+    known = sums.where("group_key IS NOT NULL").selectExpr(
+        "*", "total / n AS mean", "squares - total * total / n AS scatter"
+    )
+    per_clue = known.groupBy("clue").agg(F.expr("(sum(scatter) + 1) / (sum(n - 1) + 1) AS pooled"))
+    pooled = dict(per_clue.collect())
+    prior = f"array({', '.join(f'{pooled.get(i, 1.0)!r}D' for i in range(len(clues)))})[clue]"
+    variance = f"(scatter + {_PRIOR_ROWS} * {prior}) / (n - 1 + {_PRIOR_ROWS}) * (1 + 1 / n)"
+    groups = known.where(f"n >= {min_rows}").selectExpr(
+        "group_key", "mean", f"1 / greatest({variance}, {_MIN_VARIANCE}) AS precision"
     )
-    return GroupMeans(clues, groups, sizes["groups"])
+    precision = 1 / max(overall["variance"] or 0, _MIN_VARIANCE)
+    return GroupMeans(clues, groups, overall["groups"], overall["mean"], precision)

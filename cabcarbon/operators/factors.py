@@ -37,16 +37,21 @@ def emission_factors(vehicles: DataFrame) -> DataFrame:
     )
 
 
+def _service_number(name: str) -> Column:
+    """A service's place among the services. As a join key it is much cheaper than the name."""
+    cases = " ".join(f"WHEN '{service}' THEN {i}" for i, service in enumerate(SERVICE_NAMES))
+    return F.expr(f"CASE {name} {cases} END")
+
+
 def join_emission_factors(trips: DataFrame, factors: DataFrame) -> DataFrame:
-    """Add ``co2_grams_per_mile`` to staged trips. Those of a service without a factor drop out.
+    """Add ``co2_grams_per_mile`` to trips. Those of a service without a factor drop out.
 
-    The lookup may spell a service in any case and list it several times; its rates are averaged.
-    That leaves at most one row per service, so the broadcast is safe and no trip is doubled.
+    Services match in any case, and the rates of one that the lookup lists several times are
+    averaged. That leaves one row per service at most: the broadcast is safe and doubles no trip.
     """
-    per_service = (
-        factors.selectExpr("upper(taxi_type) AS taxi_type", "co2_grams_per_mile")
-        .where(F.col("taxi_type").isin(*SERVICE_NAMES))
-        .groupBy("taxi_type")
-        .agg(F.expr("avg(co2_grams_per_mile) AS co2_grams_per_mile"))
+    service = _service_number("upper(taxi_type)")
+    per_service = factors.groupBy(service.alias("_service")).agg(
+        F.expr("avg(co2_grams_per_mile) AS co2_grams_per_mile")
     )
-    return trips.join(F.broadcast(per_service), "taxi_type")
+    numbered = trips.withColumn("_service", service)
+    return numbered.join(F.broadcast(per_service), "_service").drop("_service")

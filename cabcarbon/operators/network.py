@@ -6,6 +6,8 @@ checkpointing as they go, so a lost executor costs one step and plans stay short
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,55 +17,76 @@ from cabcarbon.operators.zones import on_known_routes, route_medians
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import checkpoint, checkpoint_measured
 
-_STEPS_PER_CHECKPOINT = 6
+ROUTES_PER_BLOCK = 1_000_000
 
 
-def zone_flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
-    """The PageRank ``score`` of each zone, with the trips as weighted links.
+def zone_flow_rank(
+    trips: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    routes_per_block: int = ROUTES_PER_BLOCK,
+) -> DataFrame:
+    """Each zone's pickups, drop-offs and PageRank ``score``, with the trips as weighted links.
 
-    A cab follows a random trip from its zone with probability ``damping``. Otherwise, and where no
-    trip starts, it moves to a random zone. Steps repeat until one changes all scores together by
-    less than ``tolerance``.
+    A walker follows a random trip from its zone with probability ``damping``. Otherwise, and where
+    no trip starts, it moves to a random zone. Its share of time in a zone is in proportion to the
+    visits that the zone gets when one walk starts from every zone and ends at its first such move.
+
+    The visits are found by block Jacobi iteration. Zones are dealt into blocks of bounded size.
+    Each task settles the visits within its block, a join carries them across blocks, and the two
+    alternate until the scores are within ``tolerance`` of their limit.
     """
-    flows = checkpoint(on_known_routes(trips).groupBy(*ROUTE).count())
-    zones, sizes = checkpoint_measured(
+    routes = on_known_routes(trips).groupBy(*ROUTE).agg(F.expr("count(*) AS n_trips"))
+    flows, sizes = checkpoint_measured(routes, routes="count(*)")
+    n_blocks = sizes["routes"] // routes_per_block + 1
+    flows = flows.selectExpr(
+        "*",
+        f"pmod(hash(pulocationid), {n_blocks}) AS block",
+        f"pmod(hash(dolocationid), {n_blocks}) != block AS crosses",
+    )
+    zones = (
         flows.selectExpr(
-            "stack(2, pulocationid, count, 0L, dolocationid, 0L, count)"
-            " AS (locationid, n_pickups, n_dropoffs)"
+            "stack(2, pulocationid, n_trips, 0L, crosses, dolocationid, 0L, n_trips, false)"
+            " AS (locationid, n_pickups, n_dropoffs, crosses)"
+        )
+        .groupBy("locationid", F.expr(f"pmod(hash(locationid), {n_blocks}) AS block"))
+        .agg(
+            F.expr("sum(n_pickups) AS n_pickups"),
+            F.expr("sum(n_dropoffs) AS n_dropoffs"),
+            F.expr("sum(if(crosses, n_pickups, 0)) AS n_crossing"),
         )
-        .groupBy("locationid")
-        .agg(F.expr("sum(n_pickups) AS n_pickups"), F.expr("sum(n_dropoffs) AS n_dropoffs")),
-        zones="count(*)",
-        dead_ends="count_if(n_pickups = 0)",
-    )
-    n_zones = sizes["zones"]
-    if not n_zones:
-        return zones.withColumn("score", F.lit(0.0))
-    followed = flows.join(zones, F.expr("locationid = pulocationid")).selectExpr(
-        "locationid", "dolocationid AS target", f"{damping}D * count / n_pickups AS chance"
     )
-    # A link to itself without weight keeps a zone in the result even if no trip ends there.
-    idle = zones.selectExpr("locationid", "locationid AS target", "0D AS chance")
-    moves = checkpoint(followed.unionByName(idle))
-
-    ranked = zones.withColumn("score", F.lit(1 / n_zones))
-    mass = {"total": 1.0, "stranded": sizes["dead_ends"] / n_zones, "change": math.inf}
-    while mass["change"] > tolerance:
-        scattered = ((1 - damping) * mass["total"] + damping * mass["stranded"]) / n_zones
-        scores = ranked.select("locationid", "score")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                moves.join(broadcast_if_small(scores, n_zones), "locationid")
-                .groupBy(F.expr("target AS locationid"))
-                .agg(F.expr(f"sum(chance * score) + {scattered!r}D AS score"))
-            )
-        ranked, mass = checkpoint_measured(
-            ranked.selectExpr(*zones.columns, "score AS previous").join(scores, "locationid"),
-            total="sum(score)",
-            stranded="sum(if(n_pickups = 0, score, 0))",
-            change="sum(abs(score - previous))",
+    n_steps = math.ceil(math.log(np.finfo(float).eps, damping))
+
+    def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
+        ids = pd.Index(block["locationid"])
+        source, target = (ids.get_indexer(links[end]) for end in ROUTE)
+        passed_on = damping / block["n_pickups"].clip(lower=1).to_numpy()
+        chance = passed_on[source] * links["n_trips"].to_numpy()
+        visits = arrivals = 1 + block["inflow"].to_numpy()
+        for _ in range(n_steps):
+            visits = arrivals + np.bincount(target, chance * visits[source], len(ids))
+        return block.assign(visits=visits, visits_per_trip=visits * passed_on)
+
+    fed, crossed = zones.selectExpr("*", "0D AS inflow"), 0.0
+    schema = fed.selectExpr("*", "inflow AS visits", "inflow AS visits_per_trip").schema
+    inner_links = flows.where("NOT crosses").groupBy("block")
+    while True:
+        settled, mass = checkpoint_measured(
+            fed.groupBy("block").cogroup(inner_links).applyInPandas(settle, schema),
+            visits="coalesce(sum(visits), 1)",
+            crossing="coalesce(sum(visits_per_trip * n_crossing), 0)",
+        )
+        if mass["crossing"] - crossed <= tolerance * (1 - damping) * mass["visits"]:
+            score = (F.col("visits") / mass["visits"]).alias("score")
+            return settled.select("locationid", "n_pickups", "n_dropoffs", score)
+        inflows = (
+            flows.where("crosses")
+            .join(settled.selectExpr("locationid AS pulocationid", "visits_per_trip"), ROUTE[0])
+            .groupBy(F.expr("dolocationid AS locationid"))
+            .agg(F.expr("sum(n_trips * visits_per_trip) AS inflow"))
         )
-    return ranked.select(*zones.columns, (F.col("score") / mass["total"]).alias("score"))
+        fed, crossed = zones.join(inflows, "locationid", "left").fillna(0), mass["crossing"]
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -77,12 +100,15 @@ def shortest_paths(links: DataFrame) -> DataFrame:
         paths="count(*)",
         extendable="count(*)",
     )
+    n_tasks = links.sparkSession.sparkContext.defaultParallelism
     for _ in range(sizes["paths"].bit_length()):
         if not sizes["extendable"]:
             break
         heads = paths.where("full_length").selectExpr(
             "from_zone", "to_zone AS via", "miles AS head_miles"
         )
+        # The join multiplies rows, so a few small input partitions would hold too much work.
+        heads = heads.repartition(n_tasks, "from_zone")
         tails = paths.withColumnRenamed("from_zone", "via")
         chains = (
             heads.join(broadcast_if_small(tails, sizes["paths"]), "via")

@@ -81,7 +81,7 @@ SELECT source_month, revision, count(*) AS n_rows,
 FROM yellow_versions
 LEFT JOIN (SELECT source_month AS deleted, max(revision) AS deleted_by FROM reissued GROUP BY 1)
     ON deleted = date_trunc('month', pickup_ts)
-WHERE deleted IS NULL OR (deleted, deleted_by) <= (source_month, revision)
+WHERE deleted IS NULL OR deleted < source_month OR deleted = source_month AND deleted_by = revision
 GROUP BY ALL
 """
 
