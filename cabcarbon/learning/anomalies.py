@@ -8,20 +8,19 @@ from cabcarbon.session import side_by_side
 
 SUSPECT_SCORE = 6.0
 
-# Each reading on a logarithmic scale, and the clues that usually account for it.
+# Each reading on a logarithmic scale, and the clues that usually account for it. Duration and fare
+# are taken per mile, with a little added for the start of a trip, so that a distance too rare to
+# have been learned is still held to the common pace and price.
 _READINGS = {
-    "distance": ("ln(trip_distance)", (ZONE_PAIR, ("pulocationid",), ("dolocationid",))),
+    "distance": ("ln(trip_distance)", (ZONE_PAIR, ("pulocationid",))),
     "duration": (
-        "if(dropoff_ts IS NULL, NULL, ln(1 + trip_duration_minutes))",
-        (("distance_band", "hour_of_day"), ("distance_band",), ZONE_PAIR),
+        "if(dropoff_ts IS NULL, NULL, ln((1 + trip_duration_minutes) / (0.5 + trip_distance)))",
+        (("distance_band", "hour_of_day"), ("hour_of_day",)),
     ),
     "fare": (
-        "ln(1 + abs(nanvl(fare_amount, NULL)))",
-        (
-            ("distance_band", "ratecodeid", "year(pickup_ts)"),
-            ("distance_band", "ratecodeid"),
-            ZONE_PAIR,
-        ),
+        "if(abs(fare_amount) < double('infinity'),"
+        " ln((1 + abs(fare_amount)) / (1.5 + trip_distance)), NULL)",
+        (("distance_band", "ratecodeid", "year(pickup_ts)"), ("ratecodeid",)),
     ),
 }
 
@@ -38,8 +37,9 @@ def score_trips(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataF
 
     Distance is judged by the route, duration by distance and hour, and fare by distance and
     tariff. ``distance_z``, ``duration_z`` and ``fare_z`` give the deviations in robust standard
-    deviations, and are null for a missing reading. ``anomaly_score`` is the largest in size,
-    ``oddest_reading`` names it, and ``is_suspect`` marks scores above ``suspect_score``.
+    deviations, and are null for a missing reading. ``anomaly_score`` is the largest in size, and
+    ``is_suspect`` marks scores above ``suspect_score``. ``oddest_reading`` names the largest too,
+    except that the distance is blamed when duration and fare both disagree with it the same way.
     """
     readings = with_timing(trips).selectExpr(
         "*",
@@ -63,7 +63,10 @@ def score_trips(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataF
         name: max((medians[name] or 0) / _NORMAL_MEDIAN_DEVIATION, _MIN_SCALE) for name in _READINGS
     }
     sizes = [f"abs({name}_z)" for name in _READINGS]
-    oddest = " ".join(f"WHEN {size} THEN '{name}'" for size, name in zip(sizes, _READINGS))
+    oddest = " ".join(f"WHEN abs({name}_z) = anomaly_score THEN '{name}'" for name in _READINGS)
+    outvoted = (
+        f"duration_z * fare_z > 0 AND least(abs(duration_z), abs(fare_z)) > {suspect_score / 2}"
+    )
     return (
         readings.selectExpr(
             *trips.columns,
@@ -72,7 +75,7 @@ def score_trips(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataF
         .selectExpr("*", f"greatest(0D, {', '.join(sizes)}) AS anomaly_score")
         .selectExpr(
             "*",
-            f"CASE anomaly_score {oddest} END AS oddest_reading",
+            f"CASE WHEN {outvoted} THEN 'distance' {oddest} END AS oddest_reading",
             f"anomaly_score > {suspect_score} AS is_suspect",
         )
     )

@@ -24,11 +24,12 @@ def forecast_year(daily: DataFrame, year: int) -> DataFrame:
     same_year = Window.partitionBy("taxi_type", F.year("month"))
     same_month = Window.partitionBy("taxi_type", F.month("month"))
 
-    def median_of_last_year(value: str) -> Column:
-        return F.expr(f"median(if(year(month) = {year - 1}, {value}, NULL))").over(service)
+    def level_of(past_year: int) -> Column:
+        return F.expr(f"median(if(year(month) = {past_year}, seasonless, NULL))").over(service)
 
-    growth = f"least(greatest(coalesce(growth, 1), 1 / {_MAX_GROWTH}), {_MAX_GROWTH})"
-    modelled = f"level * season * pow({growth}, {_TREND_DAMPING})"
+    growth = "coalesce(try_divide(level, earlier_level), 1)"
+    steady_growth = f"least(greatest({growth}, 1 / {_MAX_GROWTH}), {_MAX_GROWTH})"
+    modelled = f"level * season * pow({steady_growth}, {_TREND_DAMPING})"
     return (
         daily.groupBy("taxi_type", month_start("pickup_date").alias("month"))
         .agg(F.expr("sum(total_co2_kg) AS actual_co2_kg"))
@@ -36,12 +37,8 @@ def forecast_year(daily: DataFrame, year: int) -> DataFrame:
         .withColumn("relative", F.try_divide("known", F.median("known").over(same_year)))
         .withColumn("season", F.coalesce(F.median("relative").over(same_month), F.lit(1.0)))
         .withColumn("last_year_co2_kg", F.lag("known", 12).over(service.orderBy("month")))
-        .withColumns(
-            {
-                "level": median_of_last_year("try_divide(known, season)"),
-                "growth": median_of_last_year("try_divide(known, last_year_co2_kg)"),
-            }
-        )
+        .withColumn("seasonless", F.try_divide("known", "season"))
+        .withColumns({"level": level_of(year - 1), "earlier_level": level_of(year - 2)})
         .where(f"year(month) = {year}")
         .selectExpr(
             "taxi_type",

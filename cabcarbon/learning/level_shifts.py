@@ -78,32 +78,33 @@ def _delivered_days(trips: DataFrame, period: Period) -> DataFrame:
 
 
 def _adjusted(daily: DataFrame) -> DataFrame:
-    """Add ``adjusted``: a day's CO2 capped if crowded, over its weekday's and month's factors."""
+    """Each day's CO2 as ``adjusted``: capped if crowded, over its weekday's and month's factors."""
     service = Window.partitionBy("taxi_type")
-    nearby = service.orderBy("pickup_date").rowsBetween(-14, 14)
+    by_day = service.orderBy("pickup_date")
 
     def same(part: str) -> WindowSpec:
         return Window.partitionBy("taxi_type", F.expr(part))
 
+    quartiles = F.expr("percentile(total_co2_kg, array(0.25, 0.75))")
     mean = F.avg("capped")
+    # A season is measured against the year around it. A calendar year would turn trend into steps.
+    year_around = (F.lead("so_far", 182).over(by_day) - F.lag("so_far", 183).over(by_day)) / 365
     return (
-        daily.withColumn("q", F.expr("percentile(total_co2_kg, array(0.25, 0.75))").over(nearby))
+        daily.withColumn("q", quartiles.over(by_day.rowsBetween(-14, 14)))
         # Tukey's fence. Where most days are empty it would be 0, and nothing is capped.
         .selectExpr("*", "least(total_co2_kg, nullif(q[1] + 1.5 * (q[1] - q[0]), 0)) AS capped")
         .withColumns(
             {
-                "weekday": F.try_divide(mean.over(same("weekday(pickup_date)")), mean.over(service)),
+                "so_far": F.sum("capped").over(by_day),
+                "overall_mean": mean.over(service),
+                "weekday_mean": mean.over(same("weekday(pickup_date)")),
                 "month_mean": mean.over(same("trunc(pickup_date, 'month')")),
             }
         )
-        .withColumn(
-            "relative",
-            F.try_divide("month_mean", F.median("month_mean").over(same("year(pickup_date)"))),
-        )
+        .withColumn("relative", F.try_divide("month_mean", year_around))
         .withColumn("season", F.median("relative").over(same("month(pickup_date)")))
+        .selectExpr("*", "try_divide(weekday_mean, overall_mean) * coalesce(season, 1) AS factor")
         .selectExpr(
-            "taxi_type",
-            "pickup_date",
-            "coalesce(try_divide(capped, weekday * season), capped) AS adjusted",
+            "taxi_type", "pickup_date", "coalesce(try_divide(capped, factor), capped) AS adjusted"
         )
     )

@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.session import checkpoint_measured, side_by_side
+from cabcarbon.session import checkpoint, side_by_side
 
 _HOURS = range(24)
 _MAX_ITERATIONS = 300
@@ -33,9 +33,11 @@ def cluster_zones(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 4) -
     """Add each zone's k-means ``cluster_id`` and its ``centre_distance``, and drop the profile.
 
     K-means runs until no centre moves, from several starts, and the tightest outcome is kept.
+    There are fewer than ``n_clusters``, which must be 2 or more, only if fewer profiles differ.
     """
-    profiles, sizes = checkpoint_measured(profiles, zones="count(*)")
-    if not sizes["zones"]:
+    profiles = checkpoint(profiles)
+    n_clusters = min(n_clusters, profiles.select("profile").distinct().count())
+    if n_clusters < 2:
         return profiles.selectExpr("* EXCEPT (profile)", "0 AS cluster_id", "0D AS centre_distance")
 
     def fit(seed: int) -> KMeansModel:
@@ -44,6 +46,7 @@ def cluster_zones(profiles: DataFrame, n_clusters: int = 4, n_starts: int = 4) -
             predictionCol="cluster_id",
             k=n_clusters,
             seed=seed,
+            initSteps=n_clusters,
             tol=1e-12,
             maxIter=_MAX_ITERATIONS,
         ).fit(profiles)

@@ -10,7 +10,7 @@ from cabcarbon.operators.revisions import as_first_delivered
 from cabcarbon.plans import reissues
 from cabcarbon.plans.dataset import TripDataset
 from cabcarbon.plans.monthly_totals import MonthlyTotals
-from cabcarbon.queries.shared_sql import TRIP_COLUMN_LIST, TRIP_LAYERS_SQL, service_column_list
+from cabcarbon.queries.shared_sql import TRIP_COLUMN_LIST, TRIP_LAYERS_SQL, YELLOW_COLUMN_LIST
 from cabcarbon.schema import GREEN, REVISION, SOURCE_MONTH, YELLOW
 from cabcarbon.sources.tables import discover_table
 from cabcarbon.sources.warehouse import Warehouse
@@ -30,7 +30,7 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform.conform_schema(drifted, YELLOW.schema())
 
 
-CONFORM_SCHEMA_SQL = f"{TRIP_LAYERS_SQL} SELECT {service_column_list('tpep')} FROM reissued"
+CONFORM_SCHEMA_SQL = f"{TRIP_LAYERS_SQL} SELECT {YELLOW_COLUMN_LIST} FROM reissued"
 
 
 def conform_drifted_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,7 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPLACE_REISSUED_MONTHS_SQL = f"""{TRIP_LAYERS_SQL}
-SELECT {service_column_list('tpep')}, source_month, revision FROM yellow_newest
+SELECT {YELLOW_COLUMN_LIST}, source_month, revision FROM yellow_newest
 """
 
 
@@ -81,7 +81,7 @@ SELECT source_month, revision, count(*) AS n_rows,
 FROM yellow_versions
 LEFT JOIN (SELECT source_month AS deleted, max(revision) AS deleted_by FROM reissued GROUP BY 1)
     ON deleted = date_trunc('month', pickup_ts)
-WHERE deleted IS NULL OR deleted < source_month OR deleted = source_month AND deleted_by = revision
+WHERE deleted IS NULL OR revision > 0 AND (deleted, deleted_by) <= (source_month, revision)
 GROUP BY ALL
 """
 

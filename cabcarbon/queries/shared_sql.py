@@ -1,15 +1,14 @@
 """The layers from delivered rows to enriched trips in DuckDB SQL, shared by the queries' SQL."""
 
-from cabcarbon.schema import TRIP_COLUMNS
+from cabcarbon.schema import SERVICES, TRIP_COLUMNS
 
 TRIP_COLUMN_LIST = ", ".join(TRIP_COLUMNS)
 
-
-def service_column_list(prefix: str) -> str:
-    """The trip columns with the timestamps under one service's own names."""
-    clock = f"pickup_ts AS {prefix}_pickup_datetime, dropoff_ts AS {prefix}_dropoff_datetime"
-    return ", ".join([clock, *TRIP_COLUMNS[2:]])
-
+# The same columns with the timestamps under each service's own names.
+YELLOW_COLUMN_LIST, GREEN_COLUMN_LIST = (
+    ", ".join([f"pickup_ts AS {s.pickup}", f"dropoff_ts AS {s.dropoff}", *TRIP_COLUMNS[2:]])
+    for s in SERVICES
+)
 
 TRIP_LAYERS_SQL = f"""
 WITH RECURSIVE services(taxi_type) AS (VALUES ('YELLOW'), ('GREEN')),
