@@ -1,6 +1,7 @@
 """Small helpers for putting DataFrames together."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 
 import pyarrow as pa
@@ -27,6 +28,11 @@ def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def months_in(rows: DataFrame, column: str) -> list[date]:
+    """The distinct values of a column of months, in order. A period has only few of them."""
+    return sorted(month for (month,) in rows.select(column).distinct().collect() if month)
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side for broadcast if its counted size allows; otherwise let the join shuffle."""
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows

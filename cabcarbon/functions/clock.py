@@ -4,6 +4,9 @@
 shift readings near a clock change. These expressions give the same answer in every session.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
-# A midnight before every reading, so that elapsed time is positive and cutting it rounds down.
+# A midnight before every reading, so that elapsed time is positive and is always cut downwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
@@ -42,6 +45,25 @@ def year_start(reading: Column | str) -> Column:
     return F.trunc(reading, "year").cast("timestamp_ntz")
 
 
+def pickup_year() -> Column:
+    return F.expr("year(pickup_ts) AS pickup_year")
+
+
+def pickup_month() -> Column:
+    """The first day of the pickup's month, as a date."""
+    return F.expr("trunc(pickup_ts, 'month') AS pickup_month")
+
+
+def pickup_date() -> Column:
+    return F.expr("CAST(pickup_ts AS date) AS pickup_date")
+
+
+def in_months(column: str, months: Iterable[date]) -> Column:
+    """Whether a date column or SQL expression is one of ``months``. This prunes partitions."""
+    listed = ", ".join(f"DATE '{month}'" for month in months)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def month_number(reading: Column | str) -> Column:
     """A running number of calendar months, for exact differences between months."""
     return F.year(reading) * 12 + F.month(reading)

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import SECONDS_PER_HOUR, to_seconds
+from cabcarbon.schema import SERVICE_NAMES
 
 GRAMS_PER_KG = 1000.0
 
@@ -11,6 +12,12 @@ GRAMS_PER_KG = 1000.0
 WEEKDAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
 
+def service_number() -> Column:
+    """The place of a row's ``taxi_type``, in any case, among the services. It is a cheaper key."""
+    cases = " ".join(f"WHEN '{name}' THEN {place}" for place, name in enumerate(SERVICE_NAMES))
+    return F.expr(f"CASE upper(taxi_type) {cases} END")
+
+
 def trip_seconds(pickup: Column, dropoff: Column) -> Column:
     """Seconds between two readings, each cut to a whole second; 0 if reversed or unknown."""
     return F.greatest(to_seconds(dropoff) - to_seconds(pickup), F.lit(0))

@@ -45,7 +45,7 @@ def _with_meter_bands(trips: DataFrame) -> DataFrame:
 
 
 def impute_distance(training: DataFrame, trips: DataFrame) -> DataFrame:
-    """Add ``predicted_miles`` from fare, duration and zones. Only ``training`` distances are read."""
+    """Add ``predicted_miles`` to ``trips`` from fare, duration and zones, never their distance."""
     model = fit_group_means(_with_meter_bands(training), _LOG_MILES, _METER_CLUES)
     miles = f"least(greatest(exp(log_miles), {_MIN_MILES}), {MAX_MILES})"
     return model.predict(_with_meter_bands(trips), "log_miles").selectExpr(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cabcarbon.functions.clock import pickup_date
 from cabcarbon.operators.series import fill_days
 from cabcarbon.period import DEFAULT_PERIOD, Period
 
@@ -63,7 +64,7 @@ def _delivered_days(trips: DataFrame, period: Period) -> DataFrame:
     """CO2 on every day of the months that have trips in a file of their own."""
     daily = (
         trips.where(period.contains("pickup_ts"))
-        .groupBy("taxi_type", F.expr("CAST(pickup_ts AS date) AS pickup_date"))
+        .groupBy("taxi_type", pickup_date())
         .agg(
             F.expr("sum(trip_co2_kgs) AS total_co2_kg"),
             F.expr("count_if(source_month = trunc(pickup_ts, 'month')) AS n_in_own_file"),

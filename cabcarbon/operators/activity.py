@@ -66,22 +66,26 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """
     changes = (
         _cut(_spans(trips.where("dropoff_ts > pickup_ts")), MICROS_PER_DAY)
-        .selectExpr("taxi_type", "unit", "stack(2, piece_start, 1, piece_stop, -1) AS (at, step)")
-        .groupBy("taxi_type", "unit", "at")
+        .selectExpr("taxi_type", "stack(2, piece_start, 1, piece_stop, -1) AS (at, step)")
+        # Every day starts from zero, so an end at midnight has nothing left to undo.
+        .where(f"step = 1 OR at % {MICROS_PER_DAY} > 0")
+        .groupBy("taxi_type", "at")
         .agg(F.expr("sum(step) AS step"))
         .selectExpr("*", f"at div {_SLOT_MICROS} AS slot")
     )
-    in_slot = Window.partitionBy("taxi_type", "unit", "slot").orderBy("at")
+    in_slot = Window.partitionBy("slot", "taxi_type").orderBy("at")
+    so_far = in_slot.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slots = (
-        changes.withColumn("rise", F.sum("step").over(in_slot))
-        .groupBy("taxi_type", "unit", "slot")
+        changes.withColumn("rise", F.sum("step").over(so_far))
+        .groupBy("slot", "taxi_type")
         .agg(F.expr("sum(step) AS step"), F.expr("max(struct(rise, -at AS earliness)) AS top"))
+        .selectExpr("*", f"slot div {MICROS_PER_DAY // _SLOT_MICROS} AS day")
     )
-    in_day = Window.partitionBy("taxi_type", "unit").orderBy("slot")
+    in_day = Window.partitionBy("day", "taxi_type").orderBy("slot")
     peak_ts = from_micros(-F.col("top.earliness"))
     return (
         slots.withColumn("level", F.sum("step").over(in_day) + F.expr("top.rise - step"))
-        .groupBy("taxi_type", "unit")
+        .groupBy("day", "taxi_type")
         .agg(F.expr("max(struct(level, top.earliness)) AS top"))
         .select(
             "taxi_type",

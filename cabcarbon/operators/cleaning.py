@@ -42,7 +42,7 @@ def cleaning_rules(
     Only an unknown passenger count breaks a rule; any other null gets the benefit of the doubt.
     Spark sorts NaN above every number, so a NaN distance counts as excessive.
     """
-    untimed = f"{pickup} IS NULL OR {dropoff} IS NULL"
+    latest_dropoff = f"try_add({pickup}, INTERVAL {max_seconds} SECONDS)"
     return (
         Rule(
             "year_range",
@@ -55,11 +55,8 @@ def cleaning_rules(
             "trip_distance IS NULL OR trip_distance > 0 OR isnan(trip_distance)",
         ),
         Rule("excess_distance", f"trip_distance IS NULL OR trip_distance <= {max_miles}"),
-        Rule("negative_duration", f"{untimed} OR {pickup} <= {dropoff}"),
-        Rule(
-            "excess_duration",
-            f"{untimed} OR {dropoff} <= {pickup} + INTERVAL {max_seconds} SECONDS",
-        ),
+        Rule("negative_duration", f"coalesce({pickup} <= {dropoff}, true)"),
+        Rule("excess_duration", f"coalesce({dropoff} <= {latest_dropoff}, true)"),
     )
 
 

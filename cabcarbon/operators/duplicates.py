@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import MAX_BROADCAST_ROWS
+from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
-from cabcarbon.operators.series import pickup_year
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
-from cabcarbon.session import checkpoint
+from cabcarbon.session import checkpoint_measured
 
 # Rows are copies if they agree on these. Null equals null, NaN equals NaN, and text is exact.
 IDENTITY = ("taxi_type", *TRIP_COLUMNS)
@@ -62,11 +62,15 @@ def voided_trip_co2(
     """Per service and year: the reversals, how many cancel a trip, and the CO2 counted twice.
 
     A reversal pairs with a trip of the same ride and the opposite amount, each at most once. So a
-    ride forms as many pairs as the smaller of its two counts, and no pair is ever listed.
+    ride forms as many pairs as the smaller of its two counts, and no pair is ever listed. While
+    reversals are few, the rides without any are also spared the shuffle.
     """
-    reversed_at = checkpoint(trips.where("total_amount < 0").select("pickup_ts").distinct())
-    if reversed_at.count() <= max_broadcast_rows:
-        trips = trips.join(F.broadcast(reversed_at), "pickup_ts", "semi")
+    trips = trips.withColumn("ride_hash", F.xxhash64("pickup_ts", *ROUTE))
+    reversed_rides, sizes = checkpoint_measured(
+        trips.where("total_amount < 0").select("ride_hash").distinct(), rides="count(*)"
+    )
+    if sizes["rides"] <= max_broadcast_rows:
+        trips = trips.join(F.broadcast(reversed_rides), "ride_hash", "semi")
     rides = (
         trips.groupBy(*_RIDE, F.expr("abs(total_amount) AS amount"))
         .agg(

@@ -1,16 +1,22 @@
 """Estimates from sketches and samples, for questions that do not need every digit."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import broadcast_if_small, small_frame
+from cabcarbon.functions.clock import pickup_month, pickup_year
 from cabcarbon.operators.facts import FACT_COLUMNS
-from cabcarbon.operators.series import pickup_month, pickup_year, with_subtotal_keys
+from cabcarbon.operators.ordering import with_positions
+from cabcarbon.operators.series import with_subtotal_keys
 from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
+from cabcarbon.session import checkpoint
 
 DEFAULT_SEED = 2015
+_STRETCHES = 1_024
 
 # The measures whose quantiles are reported, and the columns that hold them.
 _MEASURES = {"co2_kg": "trip_co2_kgs", "miles": "trip_distance", "seconds": "trip_seconds"}
@@ -47,7 +53,7 @@ def distinct_routes(trips: DataFrame, log2_buckets: int = 14) -> DataFrame:
     monthly = (
         on_known_routes(trips)
         .select("taxi_type", pickup_month(), F.xxhash64(*ROUTE).alias("route"))
-        .groupBy("taxi_type", "month")
+        .groupBy("taxi_type", "pickup_month")
         .agg(F.expr("count(*) AS n_trips"), F.hll_sketch_agg("route", log2_buckets).alias("routes"))
     )
     return (
@@ -98,26 +104,45 @@ def co2_from_sample(trips: DataFrame, rate: float = 0.1, seed: int = DEFAULT_SEE
 def stratified_sample(trips: DataFrame, size: int = 20, seed: int = DEFAULT_SEED) -> DataFrame:
     """``size`` trips drawn without replacement from every service and pickup month.
 
-    Every trip gets a random waiting time and the shortest waits are drawn. The waits come from
-    hashes of the rows, so the sample does not depend on row order or partitioning. Copies of a row
-    need waits of their own: the shortest few of ``n`` exponential waits are built one from the
-    other, each a further ``Exp(1) / copies left`` later, without listing all ``n``.
+    A month's trips are thought of as lined up by a hash of their values, with copies side by side,
+    and random places in that line are drawn. So every trip is equally likely, and the sample does
+    not depend on row order. One scan counts the stretches of the line and a second fetches those
+    with a drawn place; all other trips are never shuffled.
     """
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, row_hash, nth), 11) + 1) / pow(2, 53)"
-    copies = (
-        trips.groupBy(*FACT_COLUMNS)
-        .agg(F.expr("count(*) AS n_copies"))
-        .withColumn("row_hash", F.xxhash64(*FACT_COLUMNS))
-        .selectExpr("*", f"explode(sequence(0L, least(n_copies, {size}) - 1)) AS copy")
-        .selectExpr(
-            *FACT_COLUMNS,
-            "reduce(sequence(0L, copy), 0D,"
-            f" (waited, nth) -> waited - ln({uniform}) / (n_copies - nth)) AS wait",
-        )
+    stretch = ["taxi_type", "pickup_month", "stretch"]
+    lined_up = trips.select(*FACT_COLUMNS, pickup_month()).withColumn(
+        "stretch", F.pmod(F.xxhash64(*FACT_COLUMNS), F.lit(_STRETCHES))
+    )
+    counts = checkpoint(lined_up.groupBy(*stretch).count())
+    drawn = _draw_places(counts, size, seed)
+    fetched = checkpoint(
+        lined_up.join(drawn, stretch)
+        .groupBy(*lined_up.columns, "places")
+        .agg(F.expr("count(*) AS n_trips"))
     )
-    queue = Window.partitionBy("taxi_type", F.trunc("pickup_ts", "month")).orderBy("wait")
+    band = F.pmod(F.hash(*FACT_COLUMNS), F.lit(_STRETCHES))
     return (
-        copies.withColumn("place", F.row_number().over(queue))
-        .where(f"place <= {size}")
+        with_positions(fetched, stretch, band, [band, *FACT_COLUMNS])
+        .withColumn("place", F.explode("places"))
+        .where("place BETWEEN n_before AND n_before + n_trips - 1")
         .select(*FACT_COLUMNS)
     )
+
+
+def _draw_places(counts: DataFrame, size: int, seed: int) -> DataFrame:
+    """The stretches that hold drawn trips, with those trips' ``places`` within the stretch."""
+    stratum = ["taxi_type", "pickup_month"]
+    draws = [
+        (service, month, random.Random(f"{seed} {service} {month}").sample(range(n), min(n, size)))
+        for service, month, n in counts.groupBy(*stratum).sum("count").collect()
+    ]
+    schema = "taxi_type string, pickup_month date, places array<bigint>"
+    end = F.sum("count").over(Window.partitionBy(*stratum).orderBy("stretch"))
+    inside = "filter(transform(places, p -> p - start), p -> p >= 0 AND p < count)"
+    drawn = (
+        counts.withColumn("start", end - F.col("count"))
+        .join(small_frame(counts.sparkSession, draws, schema), stratum)
+        .selectExpr(*stratum, "stretch", f"{inside} AS places")
+        .where("size(places) > 0")
+    )
+    return broadcast_if_small(drawn, size * len(draws))

@@ -7,10 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import union_all
-from cabcarbon.functions.measures import date_features, weekday_label
+from cabcarbon.functions.clock import pickup_date
+from cabcarbon.functions.measures import calendar_features, date_features, weekday_label
 from cabcarbon.functions.numbers import comparable
+from cabcarbon.operators.series import totals
 from cabcarbon.schema import SERVICE_NAMES
 
+LARGEST_TRIP_COLUMNS = ("taxi_type", "pickup_ts", "trip_distance", "avg_mph", "trip_co2_kgs")
+
 # Mean CO2 values that agree to this many decimals are tied.
 TIE_DECIMALS = 9
 
@@ -31,15 +35,18 @@ MONTH = BucketKind("month", "month_of_year", "moy")
 BUCKET_KINDS = (HOUR, WEEKDAY, WEEK, MONTH)
 
 
-def largest_co2_trip(fact: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> DataFrame:
-    """Each service's trip with the most CO2; on a tie, the earliest.
+def largest_co2_trip(trips: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> DataFrame:
+    """Each service's trip with the most CO2; on a tie the earliest, then by its other columns.
 
-    A top-1 per service keeps one row per task. A ranking window would sort every partition.
+    An ungrouped minimum per service keeps one row per task. A ranking window, or a minimum of
+    whole rows grouped by service, would sort every partition.
     """
-    ordered = fact.select(
-        "taxi_type", "pickup_ts", "trip_distance", "avg_mph", "trip_co2_kgs"
-    ).orderBy(F.desc("trip_co2_kgs"), "pickup_ts", F.desc("trip_distance"), F.desc("avg_mph"))
-    return union_all(ordered.where(F.col("taxi_type") == name).limit(1) for name in services)
+    row = f"struct({', '.join(trips.columns)})"
+    best = f"min(struct(trip_co2_kgs IS NULL, -trip_co2_kgs, pickup_ts, {row} AS trip)).trip"
+    found = union_all(
+        trips.where(F.col("taxi_type") == name).selectExpr(f"{best} AS trip") for name in services
+    )
+    return found.where("trip IS NOT NULL").select("trip.*")
 
 
 def hourly_totals(trips: DataFrame) -> DataFrame:
@@ -48,23 +55,16 @@ def hourly_totals(trips: DataFrame) -> DataFrame:
     Every calendar bucket is made of whole hours, so this one scan serves them all. Its size
     depends on the calendar alone.
     """
-    return trips.groupBy(
-        "taxi_type",
-        F.expr("CAST(pickup_ts AS date) AS pickup_date"),
-        F.expr("CAST(hour(pickup_ts) AS bigint) AS hour_of_day"),
-    ).agg(F.expr("sum(trip_co2_kgs) AS total_co2_kg"), F.expr("count(trip_co2_kgs) AS n_measured"))
+    hour = F.expr("CAST(hour(pickup_ts) AS bigint) AS hour_of_day")
+    return totals(trips, "taxi_type", pickup_date(), hour).drop("n_trips", "total_miles")
 
 
-def avg_co2_by_bucket(
-    hourly: DataFrame,
-    kinds: Sequence[BucketKind] = BUCKET_KINDS,
-    by: Sequence[str] = ("taxi_type",),
-) -> DataFrame:
+def avg_co2_by_bucket(hourly: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFrame:
     """Mean CO2 per trip in every ``bucket`` of every ``bucket_kind``, from hourly totals."""
-    buckets = ", ".join(f"'{kind.name}', {kind.column}" for kind in kinds)
+    buckets = ", ".join(f"'{kind.name}', {kind.column}" for kind in BUCKET_KINDS)
     return (
         hourly.withColumns(date_features("pickup_date"))
-        .selectExpr("*", f"stack({len(kinds)}, {buckets}) AS (bucket_kind, bucket)")
+        .selectExpr("*", f"stack({len(BUCKET_KINDS)}, {buckets}) AS (bucket_kind, bucket)")
         .groupBy(*by, "bucket_kind", "bucket")
         .agg(F.expr("try_divide(sum(total_co2_kg), sum(n_measured)) AS avg_co2"))
     )
@@ -85,13 +85,13 @@ def rank_buckets(means: DataFrame, by: Sequence[str] = ("taxi_type",)) -> DataFr
     )
 
 
-def bucket_extremes(hourly: DataFrame, kinds: Sequence[BucketKind] = BUCKET_KINDS) -> DataFrame:
+def bucket_extremes(means: DataFrame) -> DataFrame:
     """The ``heavy`` and ``light`` bucket, with their means, per service and kind.
 
     Of tied buckets the one with the largest number is named.
     """
     return (
-        rank_buckets(avg_co2_by_bucket(hourly, kinds))
+        rank_buckets(means)
         .groupBy("taxi_type", "bucket_kind")
         .agg(
             F.expr("max(struct(bucket, avg_co2)) FILTER (WHERE r_desc = 1) AS heaviest"),
@@ -110,8 +110,13 @@ def bucket_extremes(hourly: DataFrame, kinds: Sequence[BucketKind] = BUCKET_KIND
 
 def heavy_light(trips: DataFrame, kind: BucketKind) -> DataFrame:
     """One row per service with its extremes of one kind, in columns named after the kind."""
+    means = trips.groupBy(
+        "taxi_type",
+        F.lit(kind.name).alias("bucket_kind"),
+        calendar_features("pickup_ts")[kind.column].alias("bucket"),
+    ).agg(F.expr("avg(trip_co2_kgs) AS avg_co2"))
     return (
-        bucket_extremes(hourly_totals(trips), [kind])
+        bucket_extremes(means)
         .selectExpr(
             "taxi_type",
             f"heavy AS heavy_{kind.tag}",

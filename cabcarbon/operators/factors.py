@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.schema import SERVICE_NAMES, SERVICES
+from cabcarbon.functions.measures import service_number
+from cabcarbon.schema import SERVICES
 
 # A plain number. A cast alone would also let "NaN", "Infinity" and "12d" into the means.
 _NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -37,19 +38,13 @@ def emission_factors(vehicles: DataFrame) -> DataFrame:
     )
 
 
-def _service_number(name: str) -> Column:
-    """A service's place among the services. As a join key it is much cheaper than the name."""
-    cases = " ".join(f"WHEN '{service}' THEN {i}" for i, service in enumerate(SERVICE_NAMES))
-    return F.expr(f"CASE {name} {cases} END")
-
-
 def join_emission_factors(trips: DataFrame, factors: DataFrame) -> DataFrame:
     """Add ``co2_grams_per_mile`` to trips. Those of a service without a factor drop out.
 
     Services match in any case, and the rates of one that the lookup lists several times are
     averaged. That leaves one row per service at most: the broadcast is safe and doubles no trip.
     """
-    service = _service_number("upper(taxi_type)")
+    service = service_number()
     per_service = factors.groupBy(service.alias("_service")).agg(
         F.expr("avg(co2_grams_per_mile) AS co2_grams_per_mile")
     )

@@ -66,7 +66,7 @@ def with_co2(trips: DataFrame, factors: DataFrame) -> DataFrame:
 def enrich_trips(
     trips: DataFrame, factors: DataFrame, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """The enriched fact: each trip of the period with duration, speed, CO2 and calendar features."""
+    """The enriched fact: the period's trips with duration, speed, CO2 and calendar features."""
     in_period = filter_pickup_window(trips, period)
     return with_timing(with_co2(in_period, factors)).select(*ENRICHED_COLUMNS)
 

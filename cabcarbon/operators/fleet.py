@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.clock import to_seconds
+from cabcarbon.functions.clock import pickup_year, to_seconds
 from cabcarbon.functions.measures import GRAMS_PER_KG, co2_kg
 from cabcarbon.functions.numbers import magnitude_band
 from cabcarbon.operators.factors import normalize_vehicles, typed_rate
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_banded_positions, with_positions
-from cabcarbon.operators.series import pickup_year, totals
+from cabcarbon.operators.series import totals
 from cabcarbon.schema import ROUTE, SERVICE_NAMES
 
 
@@ -127,7 +127,7 @@ def ride_pooling_savings(
     Riders fill cabs from the longest ride down, and a cab emits the CO2 of its longest ride. So
     the cabs that some riders open follow from how many riders came before them.
     """
-    pool = ["taxi_type", "pickup_year", *ROUTE, "slot"]
+    pool = ["slot", *ROUTE, "taxi_type"]
     miles = F.col("trip_distance")
     riders = (
         trips.where("passenger_count = 1")

@@ -26,7 +26,8 @@ def with_positions(
 
     Ordinary groups are sorted whole. A sample finds those with about ``max_sorted_rows`` rows or
     more: their equal rows are merged and go through :func:`with_banded_positions`. Positions are
-    exact either way, so the sample only decides the cost.
+    exact either way, so the sample only decides the cost. Sorting is quickest with the most
+    varied key first.
     """
     keys = list(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max_sorted_rows)
@@ -92,7 +93,7 @@ def exact_median(
     shuffled. Two scans are usual, and three for billions of rows in a group.
     """
     value = F.col("value")
-    values = rows.select(*keys, F.col(column).alias("value")).where(value.isNotNull())
+    values = rows.select(*keys, F.col(column).alias("value"))
     candidates = values.selectExpr("*", "0L AS n_below", "CAST(NULL AS bigint) AS n_values")
     band = magnitude_band(value, _FIRST_RESOLUTION)
     found = []
@@ -104,7 +105,7 @@ def exact_median(
         if not n_undecided:
             break
         candidates = values.join(broadcast_if_small(undecided, n_undecided), list(keys)).where(
-            "value BETWEEN low AND high"
+            "coalesce(value BETWEEN low AND high, false)"
         )
         if widest <= max_sorted_rows:
             found.append(_middle_bands(candidates, keys, value))
@@ -124,10 +125,11 @@ def _middle_bands(candidates: DataFrame, keys: Sequence[str], band: Column) -> D
     return (
         candidates.groupBy(*keys, "n_below", "n_values", band.alias("band"))
         .agg(
-            F.expr("count(*) AS n_inside"),
+            F.expr("count(value) AS n_inside"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
         )
+        .where("n_inside > 0")
         .withColumns(
             {
                 "n_below": size.over(group.orderBy("band")) + F.expr("n_below - n_inside"),

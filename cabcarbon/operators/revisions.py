@@ -1,12 +1,13 @@
 """Monthly files that were published again. A file is all rows of one month and revision."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
+from cabcarbon.functions.clock import in_months
 from cabcarbon.schema import TRIP_COLUMNS
 from cabcarbon.session import checkpoint
 
@@ -23,12 +24,6 @@ def newest_revisions(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("source_month").agg(F.max("revision")).collect())
 
 
-def in_months(column: str, months: Iterable[date]) -> Column:
-    """Whether a date column or expression equals one of ``months``."""
-    listed = ", ".join(f"DATE '{month}'" for month in months)
-    return F.expr(f"{column} IN ({listed})" if listed else "false")
-
-
 def in_files(revisions: Mapping[date, int]) -> Column:
     """Whether a row belongs to one of the files given as month and revision."""
     if not revisions:

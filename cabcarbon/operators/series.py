@@ -5,19 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.clock import month_number, month_start
+from cabcarbon.functions.clock import month_number, pickup_date, pickup_month
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.schema import SERVICE_NAMES
 
 
-def pickup_year() -> Column:
-    return F.expr("year(pickup_ts) AS pickup_year")
-
-
-def pickup_month() -> Column:
-    return month_start("pickup_ts").alias("month")
-
-
 def totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
     """``n_trips``, ``total_miles``, ``total_co2_kg`` and the number ``n_measured`` with CO2."""
     return trips.groupBy(*keys).agg(
@@ -30,7 +22,9 @@ def totals(trips: DataFrame, *keys: Column | str) -> DataFrame:
 
 def monthly_co2_totals(trips: DataFrame) -> DataFrame:
     """CO2 per service and pickup ``month``. Months without trips are absent."""
-    return totals(trips, "taxi_type", pickup_month()).select("taxi_type", "month", "total_co2_kg")
+    return totals(trips, "taxi_type", pickup_month()).selectExpr(
+        "taxi_type", "CAST(pickup_month AS timestamp_ntz) AS month", "total_co2_kg"
+    )
 
 
 def monthly_co2_pivot(monthly: DataFrame, services: Sequence[str] = SERVICE_NAMES) -> DataFrame:
@@ -59,7 +53,7 @@ def with_subtotal_keys(monthly: DataFrame) -> DataFrame:
 
     Expanding the months, not the trips as ``cube`` would, keeps the large scan at its own size.
     """
-    periods = "array(left(CAST(month AS string), 7), left(CAST(month AS string), 4), 'ALL')"
+    periods = "array(left(string(pickup_month), 7), string(year(pickup_month)), 'ALL')"
     return monthly.withColumn("taxi_type", F.expr("explode(array(taxi_type, 'ALL'))")).withColumn(
         "period", F.expr(f"explode({periods})")
     )
@@ -101,7 +95,7 @@ def fill_days(daily: DataFrame, period: Period) -> DataFrame:
 def daily_co2(trips: DataFrame, period: Period = DEFAULT_PERIOD) -> DataFrame:
     """Trips and CO2 of each service with trips on every day of the period; 0 on empty days."""
     in_period = trips.where(period.contains("pickup_ts"))
-    daily = totals(in_period, "taxi_type", F.expr("CAST(pickup_ts AS date) AS pickup_date"))
+    daily = totals(in_period, "taxi_type", pickup_date())
     return fill_days(daily.drop("n_measured", "total_miles"), period)
 
 

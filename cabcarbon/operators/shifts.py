@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small, union_all
-from cabcarbon.functions.clock import SECONDS_PER_HOUR, to_seconds
+from cabcarbon.functions.clock import SECONDS_PER_HOUR, pickup_year, to_seconds
 from cabcarbon.functions.measures import co2_kg
 from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_positions
-from cabcarbon.operators.series import pickup_year, totals
+from cabcarbon.operators.series import totals
 from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import checkpoint_measured, stash
@@ -32,9 +32,8 @@ _N_SALTS = 256
 def number_trips(trips: DataFrame) -> DataFrame:
     """Measured trips with a ``trip_id``, stored so that a retried task cannot renumber them."""
     columns = ["pickup_ts", "dropoff_ts", "trip_distance", "co2_grams_per_mile", "trip_co2_kgs"]
-    return stash(
-        trips.select(F.monotonically_increasing_id().alias("trip_id"), "taxi_type", *ROUTE, *columns)
-    )
+    trip_id = F.monotonically_increasing_id().alias("trip_id")
+    return stash(trips.select(trip_id, "taxi_type", *ROUTE, *columns))
 
 
 def link_trips(trips: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
@@ -117,7 +116,7 @@ def _pair_off(
     events: DataFrame, area: str, slot_seconds: int, legs: DataFrame, max_sorted_rows: int
 ) -> DataFrame:
     """Put the n-th ``cab`` beside the n-th ``fare``, with ``empty_miles`` if it can take it."""
-    stand = ["taxi_type", "duty", "area", "slot"]
+    stand = ["slot", "area", "duty", "taxi_type"]
     queued = with_positions(
         events.selectExpr(
             "*", f"{area} AS area", f"at div {slot_seconds} + int(is_cab) AS slot", "1L AS n_trips"
@@ -133,7 +132,8 @@ def _pair_off(
     )
     miles = "coalesce(miles, if(cab.zone = fare.zone, 0, NULL))"
     in_time = f"{miles} <= {MAX_EMPTY_MPH} * (fare.at - cab.at) / {SECONDS_PER_HOUR}"
-    return pairs.join(legs, F.expr("from_zone = cab.zone AND to_zone = fare.zone"), "left").selectExpr(
+    between_them = F.expr("from_zone = cab.zone AND to_zone = fare.zone")
+    return pairs.join(legs, between_them, "left").selectExpr(
         "cab", "fare", f"if({in_time}, {miles}, NULL) AS empty_miles"
     )
 

@@ -1,13 +1,22 @@
 """Typical speeds, measured so that the absurd ones that pass cleaning do not distort them."""
 
+import json
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import small_frame
+from cabcarbon.functions.measures import service_number
 from cabcarbon.operators.ordering import exact_median
+from cabcarbon.schema import SERVICE_NAMES
+from cabcarbon.sql_text import string
+
+# Speeds are clipped in cells, one for each service and hour of the day.
+_HOURS = 24
+_N_CELLS = len(SERVICE_NAMES) * _HOURS
 
 # Keeps rounding error from discarding a speed that lies exactly on the limit.
 _SLACK_MPH = 1e-9
@@ -15,10 +24,15 @@ _SLACK_MPH = 1e-9
 _MIN_VARIANCE_SHARE = 1e-6
 
 
+def _timed_mph() -> Column:
+    """A trip's speed, or null if it took no time. A filter would compute the duration twice."""
+    return F.expr("if(trip_seconds > 0, avg_mph, NULL) AS mph")
+
+
 def hour_weekday_profile(trips: DataFrame) -> DataFrame:
     """Mean CO2 and exact median speed of enriched trips, per service and hour of the week."""
     cell = ["taxi_type", "day_of_week", "hour_of_day"]
-    speeds = exact_median(trips.where("trip_seconds > 0"), cell, "avg_mph")
+    speeds = exact_median(trips.select(*cell, _timed_mph()), cell, "mph")
     return (
         trips.groupBy(*cell)
         .agg(F.expr("count(*) AS n_trips"), F.expr("avg(trip_co2_kgs) AS avg_co2"))
@@ -28,7 +42,7 @@ def hour_weekday_profile(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Limits:
-    """The speeds that a group still keeps, and a value near their mean to take sums around."""
+    """The speeds that a cell still keeps, and a value near their mean to take sums around."""
 
     low: float = -math.inf
     high: float = math.inf
@@ -39,62 +53,66 @@ def clip_speeds(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean speed per service and hour, before and after repeatedly discarding outliers.
 
     Each pass discards the speeds over ``sigmas`` standard deviations from the mean of those left,
-    until none goes. What is left is always one range of speeds, so a group's whole state is two
+    until none goes. What is left is always one range of speeds, so a cell's whole state is two
     limits. Trips are read once; the passes run over cached counts of distinct speeds.
     """
     speeds = (
-        trips.where("trip_seconds > 0 AND trip_distance IS NOT NULL")
-        .groupBy("taxi_type", "hour_of_day", "avg_mph")
-        .agg(F.expr("count(*) AS n_trips"))
+        trips.where("trip_distance IS NOT NULL")
+        .groupBy(
+            (service_number() * _HOURS + F.col("hour_of_day")).cast("int").alias("cell"),
+            _timed_mph(),
+        )
+        .agg(F.expr("count_if(trip_seconds > 0) AS n_trips"))
+        .where("n_trips > 0")
         .persist()
     )
     try:
-        start = _describe(speeds.withColumn("centre", F.lit(0.0)))
+        limits = dict.fromkeys(range(_N_CELLS), _Limits())
+        start = _describe(speeds, limits)
         kept = dict(start)
-        limits = dict.fromkeys(start, _Limits())
         while limits := {
-            group: tighter
-            for group, current in limits.items()
-            if (tighter := _tighten(current, kept[group], sigmas))
+            cell: tighter
+            for cell in limits.keys() & kept.keys()
+            if (tighter := _tighten(limits[cell], kept[cell], sigmas))
         }:
-            kept |= _describe(_within(speeds, limits))
+            kept |= _describe(speeds, limits)
     finally:
         speeds.unpersist()
+    rows = [
+        (SERVICE_NAMES[cell // _HOURS], cell % _HOURS)
+        + (start[cell].n_trips, start[cell].mean, end.n_trips, end.mean, end.fastest)
+        for cell, end in sorted(kept.items())
+    ]
     return small_frame(
         trips.sparkSession,
-        [
-            (*group, start[group].n_trips, start[group].mean, end.n_trips, end.mean, end.fastest)
-            for group, end in sorted(kept.items())
-        ],
+        rows,
         "taxi_type string, hour_of_day bigint, n_trips bigint, raw_mean_mph double,"
         " n_kept bigint, mean_mph double, max_mph double",
     )
 
 
-def _within(speeds: DataFrame, limits: dict[tuple[str, int], _Limits]) -> DataFrame:
-    bounds = small_frame(
-        speeds.sparkSession,
-        [(*group, limit.low, limit.high, limit.centre) for group, limit in limits.items()],
-        "taxi_type string, hour_of_day bigint, low double, high double, centre double",
-    )
-    joined = speeds.join(F.broadcast(bounds), ["taxi_type", "hour_of_day"])
-    return joined.where("avg_mph BETWEEN low AND high")
-
-
-def _describe(speeds: DataFrame) -> dict[tuple[str, int], Row]:
-    """Count, range and moments of each group: one row for each service and hour of the day."""
-    described = speeds.groupBy("taxi_type", "hour_of_day").agg(
-        F.expr("sum(n_trips) AS n_trips"),
-        F.expr("min(avg_mph) AS slowest"),
-        F.expr("max(avg_mph) AS fastest"),
-        F.expr("min(centre) + sum(n_trips * (avg_mph - centre)) / sum(n_trips) AS mean"),
-        F.expr("sum(n_trips * (avg_mph - centre) * (avg_mph - centre)) / sum(n_trips) AS square"),
+def _describe(speeds: DataFrame, limits: Mapping[int, _Limits]) -> dict[int, Row]:
+    """Count, range and moments of the speeds within each given cell's limits."""
+    by_cell = json.dumps([vars(limits[c]) if c in limits else None for c in range(_N_CELLS)])
+    schema = "array<struct<low: double, high: double, centre: double>>"
+    described = (
+        speeds.selectExpr("*", f"from_json({string(by_cell)}, '{schema}')[cell] AS limits")
+        .where("mph BETWEEN limits.low AND limits.high")
+        .selectExpr("*", "mph - limits.centre AS offset")
+        .groupBy("cell")
+        .agg(
+            F.expr("sum(n_trips) AS n_trips"),
+            F.expr("min(mph) AS slowest"),
+            F.expr("max(mph) AS fastest"),
+            F.expr("min(limits.centre) + sum(n_trips * offset) / sum(n_trips) AS mean"),
+            F.expr("sum(n_trips * offset * offset) / sum(n_trips) AS square"),
+        )
     )
-    return {(row.taxi_type, row.hour_of_day): row for row in described.collect()}
+    return {row.cell: row for row in described.collect()}
 
 
 def _tighten(limits: _Limits, kept: Row, sigmas: float) -> _Limits | None:
-    """The limits for a group's next pass, or ``None`` if that pass would discard nothing."""
+    """The limits for a cell's next pass, or ``None`` if that pass would discard nothing."""
     if kept.slowest == kept.fastest:
         return None
     variance = kept.square - (kept.mean - limits.centre) ** 2

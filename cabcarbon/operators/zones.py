@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
+from cabcarbon.functions.clock import pickup_year
 from cabcarbon.functions.measures import co2_kg
 from cabcarbon.functions.numbers import comparable
 from cabcarbon.operators.ordering import exact_median
-from cabcarbon.operators.series import pickup_year, totals
+from cabcarbon.operators.series import totals
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import checkpoint
 

@@ -5,17 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.functions.clock import month_start
+from cabcarbon.functions.clock import in_months, month_start
 from cabcarbon.functions.measures import weekday_label
 from cabcarbon.operators.extremes import (
+    LARGEST_TRIP_COLUMNS,
     WEEKDAY,
+    avg_co2_by_bucket,
     bucket_extremes,
     hourly_totals,
     largest_co2_trip,
     summarize_extremes,
 )
 from cabcarbon.operators.facts import CALENDAR_COLUMNS, filter_pickup_window
-from cabcarbon.operators.revisions import in_months
 from cabcarbon.operators.series import monthly_co2_pivot
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.transform import ENRICHED_FACT, PARTITION_COLUMN
@@ -64,16 +65,15 @@ def run_analysis(
     which every other answer follows.
     """
     fact = open_fact(warehouse.spark, fact_name, period)
-    stored = warehouse.replace_tables(
-        {LARGEST_TABLE: largest_co2_trip(fact), HOURLY_TABLE: hourly_totals(fact)}
-    )
+    largest = largest_co2_trip(fact.select(*LARGEST_TRIP_COLUMNS))
+    stored = warehouse.replace_tables({LARGEST_TABLE: largest, HOURLY_TABLE: hourly_totals(fact)})
     hourly = stored[HOURLY_TABLE]
     monthly = hourly.groupBy("taxi_type", month_start("pickup_date").alias("month")).agg(
         F.expr("sum(total_co2_kg) AS total_co2_kg")
     )
     stored |= warehouse.replace_tables(
         {
-            EXTREMES_TABLE: bucket_extremes(hourly),
+            EXTREMES_TABLE: bucket_extremes(avg_co2_by_bucket(hourly)),
             MONTHLY_TABLE: monthly,
             CHART_TABLE: monthly_co2_pivot(monthly),
         }

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
 from cabcarbon.frames import small_frame, union_all, union_labelled
+from cabcarbon.functions.clock import in_months
 from cabcarbon.operators.factors import emission_factors
-from cabcarbon.operators.revisions import in_months
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.schema import SERVICES, SOURCE_MONTH, Service
 from cabcarbon.session import side_by_side
@@ -155,7 +155,25 @@ def run_load(
     period: Period = DEFAULT_PERIOD,
     resume_from: Mapping[Service, date] | None = None,
 ) -> DataFrame:
-    """Run the whole stage, store its manifest, and return the row count of each loaded table."""
-    warehouse.replace_table(MANIFEST_TABLE, load_trips(warehouse, source_dir, period, resume_from))
-    load_lookup(warehouse, f"{source_dir}/{VEHICLES_FILE}")
+    """Run the whole stage, store its manifest, and return the row count of each loaded table.
+
+    A service of which nothing loads is reported and does not hold up the other.
+
+    Raises:
+        NoReadableMonthError: nothing of either service loaded.
+    """
+
+    def load(service: Service) -> DataFrame | None:
+        try:
+            return load_service(warehouse, service, source_dir, period, resume_from.get(service))
+        except NoReadableMonthError as error:
+            log.error("%s", error)
+            return None
+
+    resume_from = resume_from or {}
+    manifests = [m for m in side_by_side(warehouse.spark, load, SERVICES) if m is not None]
+    if not manifests:
+        raise NoReadableMonthError(f"{source_dir} holds no readable trip file")
+    factors = emission_factors(read_vehicles(warehouse.spark, f"{source_dir}/{VEHICLES_FILE}"))
+    warehouse.replace_tables({MANIFEST_TABLE: union_all(manifests), LOOKUP_TABLE: factors})
     return warehouse.row_counts([*(service.raw_table for service in SERVICES), LOOKUP_TABLE])

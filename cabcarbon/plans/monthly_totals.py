@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import months_in
+from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.facts import with_co2
-from cabcarbon.operators.revisions import in_files, in_months, newest_revisions
+from cabcarbon.operators.revisions import in_files, newest_revisions
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
 from cabcarbon.plans.reissues import unapplied_files
@@ -22,6 +24,7 @@ LEDGER_TABLE = "monthly_totals_by_file"
 
 _FILE = ("source_month", "revision")
 _MONTH = "pickup_month"
+_WRITERS = 8
 
 
 class MonthlyTotals:
@@ -55,8 +58,7 @@ class MonthlyTotals:
         current = ledger.where(in_files(newest_revisions(ledger)))
         replaced = in_months("source_month", files)
 
-        changes = current.where(replaced).unionByName(added).select(_MONTH).dropna().distinct()
-        affected = sorted(month for (month,) in changes.collect())
+        affected = months_in(current.where(replaced).unionByName(added), _MONTH)
         corrected = current.where(~replaced).unionByName(added).where(in_months(_MONTH, affected))
         self._warehouse.replace_months(TOTALS_TABLE, _summed(corrected), affected, _MONTH)
         # The ledger changes last and by a single small file, so a stopped correction is redone.
@@ -68,15 +70,17 @@ class MonthlyTotals:
         trips = valid_trips(rows, self._period).where("trip_distance IS NOT NULL")
         sums = (
             with_co2(trips, self._factors)
-            .groupBy(*_FILE, F.trunc("pickup_ts", "month").alias(_MONTH))
+            .groupBy(*_FILE, pickup_month())
             .agg(F.expr("count(*) AS n_trips"), F.expr("sum(trip_co2_kgs) AS total_co2_kg"))
         )
         return sums.unionByName(rows.select(*_FILE).distinct(), allowMissingColumns=True)
 
 
 def _summed(contributions: DataFrame) -> DataFrame:
+    """One row per month. Each becomes a file of its own, so several tasks share the writing."""
     return (
         contributions.where(f"{_MONTH} IS NOT NULL")
+        .repartition(_WRITERS, _MONTH)
         .groupBy(_MONTH)
         .agg(F.expr("sum(n_trips) AS n_trips"), F.expr("sum(total_co2_kg) AS total_co2_kg"))
     )

@@ -9,8 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import months_in
+from cabcarbon.functions.clock import in_months
 from cabcarbon.operators.conform import conform_schema
-from cabcarbon.operators.revisions import as_first_delivered, in_files, in_months, newest_revisions
+from cabcarbon.operators.revisions import as_first_delivered, in_files, newest_revisions
 from cabcarbon.schema import REVISION, SOURCE_MONTH, YELLOW, Service
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -67,7 +69,7 @@ def reload_by_pickup_month(
         F.expr(f"{pickup_month} = source_month") & in_files(last_files)
     )
     stored = read_revised(warehouse, service)
-    touched = last_files.keys() | newest_revisions(stored.where(covered)).keys()
+    touched = {*last_files, *months_in(stored.where(covered), "source_month")}
     survivors = stored.where(in_months("source_month", touched) & ~covered).unionByName(
         _fitted(reissues, service).where(~covered | added_after_last_delete)
     )

@@ -8,9 +8,9 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabcarbon.frames import union_labelled
+from cabcarbon.functions.clock import pickup_month
 from cabcarbon.operators.facts import (
     CALENDAR_COLUMNS,
     FACT_COLUMNS,
@@ -119,7 +119,7 @@ def store_enriched_fact(
 
     Rebalancing gives files of an even size and splits a crowded month over many tasks.
     """
-    by_month = enriched.withColumn(PARTITION_COLUMN, F.trunc("pickup_ts", "month"))
+    by_month = enriched.select("*", pickup_month())
     warehouse.replace_table(table, by_month.hint("rebalance", PARTITION_COLUMN), [PARTITION_COLUMN])
     return f"{warehouse.database}.{table}"
 

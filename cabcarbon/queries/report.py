@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabcarbon.functions import measures
 from cabcarbon.operators import extremes, series
 from cabcarbon.operators.extremes import HOUR, MONTH, WEEK, WEEKDAY, BucketKind, hourly_totals
-from cabcarbon.operators.facts import with_timing
+from cabcarbon.operators.facts import FACT_COLUMNS, with_timing
 from cabcarbon.plans.analyze import run_analysis
 from cabcarbon.plans.dataset import TripDataset
 from cabcarbon.plans.transform import publish_views
@@ -16,7 +16,7 @@ from cabcarbon.sources.warehouse import Warehouse
 _REPORT_LAYERS_SQL = f"""{TRIP_LAYERS_SQL},
 largest AS (
     SELECT DISTINCT ON (taxi_type) taxi_type, pickup_ts, trip_distance, avg_mph, trip_co2_kgs
-    FROM enriched ORDER BY trip_co2_kgs DESC, pickup_ts, trip_distance DESC, avg_mph DESC
+    FROM enriched ORDER BY trip_co2_kgs DESC, pickup_ts, dropoff_ts NULLS FIRST
 ),
 bucketed AS (
     SELECT taxi_type, pickup_year, trip_co2_kgs,
@@ -43,7 +43,8 @@ _WEEKDAY_NAMES_SQL = "['Sun', 'Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat']"
 
 def largest_co2_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single trip that produced the most CO2, for each service."""
-    return extremes.largest_co2_trip(with_timing(TripDataset(spark, data_dir).rated_trips()))
+    trips = TripDataset(spark, data_dir).rated_trips().select(*FACT_COLUMNS, "trip_co2_kgs")
+    return with_timing(extremes.largest_co2_trip(trips)).select(*extremes.LARGEST_TRIP_COLUMNS)
 
 
 LARGEST_CO2_TRIP_SQL = f"{_REPORT_LAYERS_SQL} FROM largest"

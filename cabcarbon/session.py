@@ -70,7 +70,7 @@ def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, di
 
 
 def stash(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet: smaller and quicker to reread for trip-sized data."""
+    """Like :func:`checkpoint`, but as Parquet, which is smaller and quicker for whole trips."""
     spark = rows.sparkSession
     folder = scratch_folder(spark, "stash")
     rows.write.parquet(folder)

@@ -56,7 +56,7 @@ class RevisedRawTable:
         return start_stream(reissues, self._warehouse, self._table.name, self.apply, every)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """A higher revision displaces its month, an equal one adds to it, a lower one is ignored."""
+        """A higher revision displaces its month, an equal one adds to it, a lower is ignored."""
         stored = [
             (date.fromisoformat(partition["source_month"]), int(partition["revision"]), partition)
             for partition in self._warehouse.partitions(self._table.name)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cabcarbon.operators.revisions import in_months
+from cabcarbon.frames import months_in
+from cabcarbon.functions.clock import in_months
 from cabcarbon.sources.warehouse import Warehouse
 
 BATCH_ID = StructField("batch_id", LongType())
@@ -82,27 +83,15 @@ class MergedTable:
 
     def fold_in(self, rows: DataFrame, batch_id: int) -> None:
         warehouse, pending = self._warehouse, f"{self.name}_pending"
+        month = self._month_column
         if warehouse.note(pending) != batch_id:
-            rows = rows.persist()
-            try:
-                both = self._stored_beside(rows).select(*rows.columns).unionByName(rows)
-                warehouse.replace_table(pending, self._merge(both))
-            finally:
-                rows.unpersist()
+            stored = warehouse.read(self.name)
+            if month:
+                stored = stored.where(in_months(month, months_in(rows, month)))
+            warehouse.replace_table(pending, self._merge(stored.select(*rows.columns).union(rows)))
             warehouse.save_note(pending, batch_id)
         merged = warehouse.read(pending)
-        if self._month_column:
-            warehouse.replace_partitions(self.name, merged.hint("rebalance", self._month_column))
+        if month:
+            warehouse.replace_partitions(self.name, merged.hint("rebalance", month))
         else:
             warehouse.replace_table(self.name, merged)
-
-    def _stored_beside(self, rows: DataFrame) -> DataFrame:
-        stored = self._warehouse.read(self.name)
-        if not self._month_column:
-            return stored
-        return stored.where(in_months(self._month_column, months_in(rows, self._month_column)))
-
-
-def months_in(rows: DataFrame, column: str) -> list:
-    """The distinct values of a column of months, of which the calendar allows only few."""
-    return [month for (month,) in rows.select(column).distinct().collect()]

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabcarbon.functions.clock import pickup_month, pickup_year
 from cabcarbon.operators.facts import with_co2
-from cabcarbon.operators.series import pickup_year, totals
+from cabcarbon.operators.series import totals
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
 from cabcarbon.sources.warehouse import Warehouse
@@ -37,9 +38,8 @@ def start_monthly_totals(
     totals of the rows it changed, and each of those replaces its own partition of the table.
     """
     trips = with_co2(valid_trips(rows, period), factors)
-    monthly = totals(trips, "taxi_type", F.trunc("pickup_ts", "month").alias("pickup_month"))
     key = ["taxi_type", "pickup_month"]
-    monthly = monthly.selectExpr(
+    monthly = totals(trips, "taxi_type", pickup_month()).selectExpr(
         "CAST(pickup_month AS timestamp_ntz) AS month", "n_trips", "total_co2_kg", *key
     )
     warehouse.ensure_table(MONTHLY_TABLE, monthly.schema, key)
@@ -67,23 +67,18 @@ def start_zone_windows(
     shares = trips.withColumn("window", F.window("pickup_ts", length, slide)).selectExpr(
         "pulocationid",
         "window.start AS window_start",
+        "trunc(window.start, 'month') AS window_month",
         "1L AS n_trips",
         "trip_co2_kgs AS total_co2_kg",
     )
 
     def add_up(parts: DataFrame) -> DataFrame:
-        return (
-            parts.groupBy("pulocationid", "window_start")
-            .agg(F.expr("sum(n_trips) AS n_trips"), F.expr("sum(total_co2_kg) AS total_co2_kg"))
-            .withColumn("window_month", F.trunc("window_start", "month"))
+        return parts.groupBy("pulocationid", "window_start", "window_month").agg(
+            F.expr("sum(n_trips) AS n_trips"), F.expr("sum(total_co2_kg) AS total_co2_kg")
         )
 
-    table = MergedTable(warehouse, WINDOWS_TABLE, add_up(shares).schema, add_up, "window_month")
-
-    def fold_in(batch: DataFrame, batch_id: int) -> None:
-        table.fold_in(add_up(batch), batch_id)
-
-    return start_stream(shares, warehouse, table.name, fold_in, every)
+    table = MergedTable(warehouse, WINDOWS_TABLE, shares.schema, add_up, "window_month")
+    return start_stream(shares, warehouse, table.name, table.fold_in, every)
 
 
 def start_top_trips(

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabcarbon.frames import months_in
+from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.cleaning import cleaning_rules, first_broken_rule
 from cabcarbon.operators.duplicates import IDENTITY
 from cabcarbon.operators.facts import enrich_trips
-from cabcarbon.operators.revisions import in_months
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
 from cabcarbon.sources.warehouse import Warehouse
-from cabcarbon.streaming.sinks import AppendedTable, MergedTable, months_in, start_stream
+from cabcarbon.streaming.sinks import AppendedTable, MergedTable, start_stream
 
 ENRICHED_TABLE = "live_enriched_trips"
 DISTINCT_TABLE = "live_distinct_trips"
@@ -50,9 +51,7 @@ def start_deduplication(
     The table itself is the memory, as a state store would have to hold every trip for ever.
     Copies share their pickup, so a batch is compared only with the months that it has trips in.
     """
-    trips = valid_trips(rows, period).select(
-        *IDENTITY, F.trunc("pickup_ts", "month").alias("pickup_month")
-    )
+    trips = valid_trips(rows, period).select(*IDENTITY, pickup_month())
     table = AppendedTable(warehouse, DISTINCT_TABLE, trips.schema, ["pickup_month"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:

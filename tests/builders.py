@@ -115,7 +115,7 @@ _ODD_SECONDS = (None, -1, 0, 0.2, 600, 900, 900, 1_800, 1_800, 3_600, 86_400, 86
 _ODD_VALUES = {
     "vendorid": (1, 1, None),
     "passenger_count": (1, 1, 1, 1, 1, 2, 112, -1, 0, None),
-    "trip_distance": (0.01, 1.0, 1.0, 1.0, 1.5, 2.5, 7.25, 100.0, 100.01, 0.0, -1.0, math.nan, None),
+    "trip_distance": (0.01, 1, 1, 1, 1.5, 2.5, 7.25, 100, 100.01, 0, -1, math.nan, None),
     "ratecodeid": (1, 1, 2, 99, None),
     "store_and_fwd_flag": ("N", "N", "Y", "n", " Y", "", "Ý", None),
     "pulocationid": (1, 1, 1, 2, 3, 4, -7, None),

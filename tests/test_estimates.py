@@ -16,8 +16,8 @@ def data_dir(request):
 
 
 def test_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
-    trips = layer("SELECT *, trip_co2_kgs AS co2_kg, trip_distance AS miles FROM measured", data_dir)
-    years = trips.groupby(["taxi_type", "pickup_year"])
+    measures = "SELECT *, trip_co2_kgs AS co2_kg, trip_distance AS miles FROM measured"
+    years = layer(measures, data_dir).groupby(["taxi_type", "pickup_year"])
     found = estimates.approx_trip_quantiles(spark, data_dir).collect()
     assert len(found) == 9 * years.ngroups
     for row in found:

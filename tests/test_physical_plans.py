@@ -61,6 +61,10 @@ def test_enrichment_shuffles_only_the_vehicle_list(spark, small_data):
     assert "Exchange" not in trips_side
 
 
+def test_the_largest_trip_is_found_without_sorting(spark, small_data):
+    assert not re.search(r"\bSort\b", executed_plan(spark, "largest_co2_trip", small_data))
+
+
 def test_a_period_of_the_stored_fact_prunes_partitions(spark, odd_data):
     plan = executed_plan(spark, "scan_fact_window", odd_data)
     assert re.search(r"PartitionFilters: \[pickup_month", plan)

@@ -36,6 +36,6 @@ def test_clipping_matches_brute_force(spark, request, dataset):
 )
 def test_clipping_awkward_groups(spark, speeds):
     trips = small_frame(spark, [(speed,) for speed in speeds], "avg_mph double").selectExpr(
-        "*", "'YELLOW' AS taxi_type", "8L AS hour_of_day", "60 AS trip_seconds", "1 AS trip_distance"
+        "*", "'GREEN' AS taxi_type", "8L AS hour_of_day", "60 AS trip_seconds", "1 AS trip_distance"
     )
     assert clip_speeds(trips).first()[2:] == pytest.approx(clipped_one_by_one(speeds), rel=1e-12)
