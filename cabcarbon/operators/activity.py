@@ -11,7 +11,7 @@ from cabcarbon.functions.clock import (
     to_micros,
 )
 
-_SLOT_MICROS = 10 * MICROS_PER_MINUTE
+_SLOT_MICROS = 2 * MICROS_PER_MINUTE
 
 
 def _spans(trips: DataFrame, *keep: str) -> DataFrame:
@@ -61,7 +61,7 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     """Per service and day, the most trips under way at one instant, and the first such instant.
 
     Starts and ends are netted per instant and summed in time order. A crowded day is never sorted
-    in one task: each ten-minute slot finds its own net change and highest point, and the day
+    in one task: each two-minute slot finds its own net change and highest point, and the day
     combines those.
     """
     changes = (

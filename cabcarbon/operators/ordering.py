@@ -9,10 +9,11 @@ from cabcarbon.frames import broadcast_if_small, union_all
 from cabcarbon.functions.numbers import magnitude_band
 from cabcarbon.session import checkpoint, checkpoint_measured
 
-MAX_SORTED_ROWS = 1_000_000
+# The most rows of one group that a single task is asked to sort.
+MAX_SORTED_ROWS = 100_000
 _SAMPLED_ROWS_PER_CROWD = 100
 _FIRST_RESOLUTION = 16
-_SLICES = 4_096
+_SLICES = 16_384
 
 
 def with_positions(

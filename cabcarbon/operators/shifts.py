@@ -1,32 +1,15 @@
-"""Chain trips into plausible vehicle shifts, and measure the empty driving between fares.
-
-Trips name no vehicle, so the chains are a reconstruction. Cabs that fall free in an area during
-one time slot queue up, and so do the fares that start there in the next slot. The n-th cab takes
-the n-th fare if it can get there in time. Whatever is left tries again in a wider area with longer
-slots. Pairing by place in the queue never lists candidate pairs, however busy a zone is.
-"""
+"""Turn the counted moves of :mod:`cabcarbon.operators.empty_miles` into chains of single trips."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small, union_all
-from cabcarbon.functions.clock import SECONDS_PER_HOUR, pickup_year, to_seconds
 from cabcarbon.functions.measures import co2_kg
+from cabcarbon.operators.empty_miles import CELL, trip_ends
 from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_positions
-from cabcarbon.operators.series import totals
-from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint_measured, stash
-
-# Cabs change hands at 05:00 and 17:00; all fares of a shift start between two such changes.
-DUTY_SECONDS = 12 * SECONDS_PER_HOUR
-_DUTY_START = 5 * SECONDS_PER_HOUR
-MAX_EMPTY_MPH = 25
+from cabcarbon.session import stash
 
-# The searches for a next fare, as the area and the length of a time slot in seconds.
-_SEARCHES = (("zone", 600), ("district", 1_200), ("0L", 2_400))
-_N_DISTRICTS = 12
-_N_SALTS = 256
+_N_SALTS = 16_384
 
 
 def number_trips(trips: DataFrame) -> DataFrame:
@@ -36,131 +19,34 @@ def number_trips(trips: DataFrame) -> DataFrame:
     return stash(trips.select(trip_id, "taxi_type", *ROUTE, *columns))
 
 
-def link_trips(trips: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS) -> DataFrame:
-    """One row per numbered trip that follows another: ``previous_id`` and the empty leg between.
+def link_trips(
+    trips: DataFrame, legs: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS
+) -> DataFrame:
+    """Each numbered trip that follows another, with its ``previous_id`` and the ``empty_miles``.
 
-    Every trip has at most one predecessor and one successor, of its own service and duty. The
-    ``empty_miles`` are the typical length of fares between the two zones; zones that no fare has
-    ever connected are taken to be too far apart.
+    Trips take the places in their cell, and a leg joins a range of cab places to a range of fare
+    places. Cells are joined chunk by chunk, so a crowded one spreads over many tasks.
     """
-    mileage, sizes = checkpoint_measured(_zone_mileage(trips), routes="count(*)")
-    districts = broadcast_if_small(_districts(mileage), sizes["routes"])
-    legs = broadcast_if_small(mileage.drop("n_fares"), sizes["routes"])
-
-    waiting = _ends(trips).join(districts, "zone", "left")
-    waiting = waiting.withColumn("district", F.coalesce("district", "zone"))
-    links = []
-    for area, slot_seconds in _SEARCHES:
-        paired = stash(_pair_off(waiting, area, slot_seconds, legs, max_sorted_rows))
-        links.append(paired.where("empty_miles IS NOT NULL"))
-        waiting = (
-            paired.where("empty_miles IS NULL")
-            .selectExpr("inline(array(cab, fare))")
-            .where("trip_id IS NOT NULL")
-        )
-    return union_all(links).select(
-        "fare.taxi_type",
-        "fare.pickup_year",
-        "fare.trip_id",
-        F.col("cab.trip_id").alias("previous_id"),
-        "empty_miles",
-        co2_kg(F.col("empty_miles"), F.col("fare.co2_grams_per_mile")).alias("empty_co2_kg"),
-    )
-
-
-def _zone_mileage(trips: DataFrame) -> DataFrame:
-    """The geometric mean length of the fares between two zones, listed in both directions."""
-    return (
-        on_known_routes(trips)
-        .groupBy(F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
-        .agg(F.expr("exp(avg(ln(trip_distance))) AS miles"), F.expr("count(*) AS n_fares"))
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS from_zone")
-        .selectExpr("from_zone", "if(from_zone = a, b, a) AS to_zone", "miles", "n_fares")
-    )
-
-
-def _districts(mileage: DataFrame) -> DataFrame:
-    """Each ``zone`` with its ``district``, the nearest of the busiest zones."""
-    hubs = (
-        mileage.groupBy("to_zone")
-        .agg(F.expr("sum(n_fares) AS n_fares"))
-        .orderBy(F.desc("n_fares"), "to_zone")
-        .limit(_N_DISTRICTS)
-    )
-    return (
-        mileage.join(F.broadcast(hubs), "to_zone", "semi")
-        .groupBy(F.expr("from_zone AS zone"))
-        .agg(F.expr("min_by(to_zone, struct(miles, to_zone)) AS district"))
-    )
-
-
-def _ends(trips: DataFrame) -> DataFrame:
-    """Two events per timed trip: a fare needs a cab, and later that cab falls free."""
-    return (
-        trips.withColumns(
-            {"start": to_seconds(F.col("pickup_ts")), "stop": to_seconds(F.col("dropoff_ts"))}
-        )
-        .selectExpr(
-            "trip_id",
-            "taxi_type",
-            "co2_grams_per_mile",
-            "year(pickup_ts) AS pickup_year",
-            f"(start - {_DUTY_START}) div {DUTY_SECONDS} AS duty",
-            "stack(2, false, start, pulocationid, true, stop, dolocationid) AS (is_cab, at, zone)",
-        )
-        .where("at IS NOT NULL AND zone IS NOT NULL")
-    )
-
-
-def _pair_off(
-    events: DataFrame, area: str, slot_seconds: int, legs: DataFrame, max_sorted_rows: int
-) -> DataFrame:
-    """Put the n-th ``cab`` beside the n-th ``fare``, with ``empty_miles`` if it can take it."""
-    stand = ["slot", "area", "duty", "taxi_type"]
-    queued = with_positions(
-        events.selectExpr(
-            "*", f"{area} AS area", f"at div {slot_seconds} + int(is_cab) AS slot", "1L AS n_trips"
-        ),
-        [*stand, "is_cab"],
-        band=F.expr(f"at * {_N_SALTS} + pmod(hash(trip_id), {_N_SALTS})"),
-        order=["at", "zone", "trip_id"],
+    placed = with_positions(
+        trip_ends(trips, "trip_id").selectExpr("*", "1L AS n_trips"),
+        CELL,
+        band=F.expr(f"pmod(hash(trip_id), {_N_SALTS})"),
+        order=["at", "trip_id"],
         max_sorted_rows=max_sorted_rows,
-    ).select(*stand, "n_before", "is_cab", F.struct(*events.columns).alias("event"))
-    pairs = queued.groupBy(*stand, "n_before").agg(
-        F.expr("any_value(event) FILTER (WHERE is_cab) AS cab"),
-        F.expr("any_value(event) FILTER (WHERE NOT is_cab) AS fare"),
-    )
-    miles = "coalesce(miles, if(cab.zone = fare.zone, 0, NULL))"
-    in_time = f"{miles} <= {MAX_EMPTY_MPH} * (fare.at - cab.at) / {SECONDS_PER_HOUR}"
-    between_them = F.expr("from_zone = cab.zone AND to_zone = fare.zone")
-    return pairs.join(legs, between_them, "left").selectExpr(
-        "cab", "fare", f"if({in_time}, {miles}, NULL) AS empty_miles"
-    )
-
-
-def empty_mile_co2(trips: DataFrame, links: DataFrame) -> DataFrame:
-    """Per service and year: trips, shifts, and the miles and CO2 with and without a passenger."""
-    empty = links.groupBy("taxi_type", "pickup_year").agg(
-        F.expr("count(*) AS n_empty_legs"),
-        F.expr("sum(empty_miles) AS empty_miles"),
-        F.expr("sum(empty_co2_kg) AS empty_co2_kg"),
+    ).selectExpr(*CELL, "trip_id", "n_before", f"n_before div {max_sorted_rows} AS chunk")
+    chunks = f"sequence(side.first div {max_sorted_rows}, (side.first + n) div {max_sorted_rows})"
+    ranges = legs.selectExpr("*", "stack(2, true, cab, false, fare) AS (is_cab, side)").selectExpr(
+        "* EXCEPT (cab, side)", "side.*", f"explode({chunks}) AS chunk"
     )
     return (
-        totals(trips, "taxi_type", pickup_year())
-        .join(empty, ["taxi_type", "pickup_year"], "left")
-        .fillna(0)
-        .selectExpr(
-            "taxi_type",
-            "pickup_year",
-            "n_trips",
-            "n_trips - n_empty_legs AS n_shifts",
-            "n_empty_legs",
-            "total_miles AS fare_miles",
-            "empty_miles",
-            "total_co2_kg AS fare_co2_kg",
-            "empty_co2_kg",
-            "empty_miles / (total_miles + empty_miles) AS empty_share",
+        placed.join(ranges, [*CELL, "chunk"])
+        .where("n_before >= first AND n_before < first + n")
+        .groupBy("taxi_type", "duty", "fare", "empty_miles", F.expr("n_before - first"))
+        .agg(
+            F.expr("max(trip_id) FILTER (WHERE NOT is_cab) AS trip_id"),
+            F.expr("max(trip_id) FILTER (WHERE is_cab) AS previous_id"),
         )
+        .select("trip_id", "previous_id", "empty_miles")
     )
 
 
@@ -170,25 +56,28 @@ def vehicle_shifts(trips: DataFrame, links: DataFrame) -> DataFrame:
     Each linked trip finds the first trip of its chain by repeatedly jumping to where the trip it
     points at points. That halves the way at every step, and a duty allows only short chains.
     """
-    pointers = links.selectExpr("trip_id", "previous_id AS first_id", "empty_miles", "empty_co2_kg")
+    pointers = stash(links.withColumnRenamed("previous_id", "first_id"))
     while True:
         onward = pointers.selectExpr("trip_id AS first_id", "first_id AS earlier_id")
         jumped = stash(pointers.join(onward, "first_id", "left"))
-        pointers = jumped.withColumn("first_id", F.coalesce("earlier_id", "first_id"))
-        pointers = pointers.drop("earlier_id")
         if jumped.where("earlier_id IS NOT NULL").isEmpty():
             break
+        pointers = jumped.selectExpr(
+            "trip_id", "coalesce(earlier_id, first_id) AS first_id", "empty_miles"
+        )
+    empty_co2 = co2_kg(F.col("empty_miles"), F.col("co2_grams_per_mile"))
     return (
         trips.join(pointers, "trip_id", "left")
+        .fillna(0, ["empty_miles"])
         .groupBy("taxi_type", F.coalesce("first_id", "trip_id").alias("shift_id"))
         .agg(
             F.expr("min(pickup_ts) AS shift_start"),
             F.expr("max(coalesce(dropoff_ts, pickup_ts)) AS shift_end"),
             F.expr("count(*) AS n_trips"),
             F.expr("sum(trip_distance) AS fare_miles"),
-            F.expr("coalesce(sum(empty_miles), 0) AS empty_miles"),
+            F.expr("sum(empty_miles) AS empty_miles"),
             F.expr("sum(trip_co2_kgs) AS fare_co2_kg"),
-            F.expr("coalesce(sum(empty_co2_kg), 0) AS empty_co2_kg"),
+            F.sum(empty_co2).alias("empty_co2_kg"),
         )
         .drop("shift_id")
     )

@@ -59,12 +59,12 @@ AVG_CO2_BY_BUCKET_SQL = f"{_REPORT_LAYERS_SQL} SELECT * EXCLUDE (compared) FROM
 
 
 def rank_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The means of :func:`avg_co2_by_bucket`, ranked from the top and from the bottom."""
+    """The means of all hours, weekdays, weeks and months, ranked from both ends."""
     return extremes.rank_buckets(avg_co2_by_bucket(spark, data_dir))
 
 
 def rank_buckets_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking within each year, to see whether heavy and light times move."""
+    """Hours, weekdays, weeks and months ranked within each year, to see whether they move."""
     hourly = hourly_totals(TripDataset(spark, data_dir).measured_trips())
     yearly = hourly.withColumn("pickup_year", F.year("pickup_date"))
     by = ("taxi_type", "pickup_year")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.operators import duplicates, fleet, shifts
+from cabcarbon.operators import duplicates, empty_miles, fleet, shifts
 from cabcarbon.plans.dataset import TripDataset
 from cabcarbon.queries.shared_sql import TRIP_COLUMN_LIST, TRIP_LAYERS_SQL
 
@@ -138,11 +138,11 @@ GROUP BY ALL
 
 def empty_mile_co2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and year, the shifts that the trips chain into and the CO2 between fares."""
-    trips = shifts.number_trips(TripDataset(spark, data_dir).measured_trips())
-    return shifts.empty_mile_co2(trips, shifts.link_trips(trips))
+    trips = TripDataset(spark, data_dir).measured_trips()
+    return empty_miles.empty_mile_co2(trips, empty_miles.empty_legs(trips))
 
 
 def vehicle_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single shifts behind :func:`empty_mile_co2`, with their hours, fares, miles and CO2."""
+    """The single shifts behind ``empty_mile_co2``, with their hours, fares, miles and CO2."""
     trips = shifts.number_trips(TripDataset(spark, data_dir).measured_trips())
-    return shifts.vehicle_shifts(trips, shifts.link_trips(trips))
+    return shifts.vehicle_shifts(trips, shifts.link_trips(trips, empty_miles.empty_legs(trips)))

@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from cabcarbon.operators import shifts
+from cabcarbon.operators.empty_miles import MAX_EMPTY_MPH, SLOT_MINUTES, empty_legs
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.queries import what_if
 from tests.builders import factors_frame, trip, trips_frame
@@ -14,26 +15,30 @@ def numbered(spark, trips):
     return shifts.number_trips(with_co2(trips_frame(spark, trips), factors_frame(spark)))
 
 
-def fare(clock, minutes, origin, destination, miles, **changes):
+def ride(clock, minutes, origin, destination, miles, **changes):
     route = {"pulocationid": origin, "dolocationid": destination, "trip_distance": miles}
     return trip(f"2024-06-03 {clock}", 60 * minutes, **route, **changes)
 
 
+def slot_start(moment):
+    return moment - (moment - datetime.min) % timedelta(minutes=SLOT_MINUTES)
+
+
 def test_one_cab_is_followed_through_its_shift(spark):
     trips = numbered(
         spark,
         [
-            fare("08:00", 15, 1, 2, 2.0),
-            fare("08:25", 10, 2, 3, 1.0),
-            fare("09:05", 10, 2, 1, 2.0),
+            ride("08:00", 15, 1, 2, 2.0),
+            ride("08:25", 10, 2, 3, 1.0),
+            ride("09:05", 10, 2, 1, 2.0),
             # Too far to reach in time, of the other service, and in the next duty.
-            fare("09:25", 10, 9, 1, 40.0),
-            fare("08:26", 10, 2, 3, 1.0, taxi_type="GREEN"),
-            fare("16:40", 15, 1, 2, 2.0),
-            fare("17:05", 15, 2, 1, 2.0),
+            ride("09:25", 10, 9, 1, 40.0),
+            ride("08:26", 10, 2, 3, 1.0, taxi_type="GREEN"),
+            ride("16:40", 15, 1, 2, 2.0),
+            ride("17:05", 15, 2, 1, 2.0),
         ],
     )
-    found = shifts.vehicle_shifts(trips, shifts.link_trips(trips)).collect()
+    found = shifts.vehicle_shifts(trips, shifts.link_trips(trips, empty_legs(trips))).collect()
     assert sorted(row.n_trips for row in found) == [1, 1, 1, 1, 3]
     longest = max(found, key=lambda row: row.n_trips)
     assert (f"{longest.shift_start:%H:%M}", f"{longest.shift_end:%H:%M}") == ("08:00", "09:15")
@@ -53,18 +58,21 @@ def test_links_are_one_to_one_and_can_be_driven(spark, max_sorted_rows):
         )
         for _ in range(1_000)
     ]
-    rush = [fare("07:00", 5, 30, 31, 1.0)] * 250 + [fare("07:15", 5, 31, 32, 1.0)] * 250
+    rush = [ride("07:00", 5, 30, 31, 1.0)] * 250 + [ride("07:15", 5, 31, 32, 1.0)] * 250
     trips = numbered(spark, scattered + rush)
-    links = shifts.link_trips(trips, max_sorted_rows).collect()
+    legs = empty_legs(trips)
+    links = shifts.link_trips(trips, legs, max_sorted_rows).collect()
     by_id = {row.trip_id: row for row in trips.collect()}
 
     assert len({link.trip_id for link in links}) == len(links)
+    assert sum(leg.n for leg in legs.collect()) == len(links)
     assert len({link.previous_id for link in links}) == len(links) > 900
     assert sum(by_id[link.trip_id].pulocationid == 31 for link in links) == 250
     for link in links:
-        gap = by_id[link.trip_id].pickup_ts - by_id[link.previous_id].dropoff_ts
-        assert timedelta(0) < gap < timedelta(minutes=80)
-        assert link.empty_miles <= shifts.MAX_EMPTY_MPH * gap / timedelta(hours=1)
+        cab, fare = by_id[link.previous_id], by_id[link.trip_id]
+        assert timedelta(0) < fare.pickup_ts - cab.dropoff_ts < timedelta(minutes=80)
+        between_slots = slot_start(fare.pickup_ts) - slot_start(cab.dropoff_ts)
+        assert link.empty_miles <= MAX_EMPTY_MPH * between_slots / timedelta(hours=1)
 
 
 def test_yearly_summary_accounts_for_every_trip(spark, odd_data):
@@ -73,6 +81,8 @@ def test_yearly_summary_accounts_for_every_trip(spark, odd_data):
     assert {row[:2]: (row.n_shifts + row.n_empty_legs, row.fare_co2_kg) for row in found} == {
         year: pytest.approx((len(co2), co2.sum())) for year, co2 in years
     }
-    assert sum(row.n_empty_legs for row in found) > 0
+    single = what_if.vehicle_shifts(spark, odd_data).collect()
+    assert sum(row.n_shifts for row in found) == len(single) < sum(row.n_trips for row in single)
+    assert sum(r.empty_co2_kg for r in found) == pytest.approx(sum(r.empty_co2_kg for r in single))
     for row in found:
         assert row.empty_co2_kg == pytest.approx(row.empty_miles * row.fare_co2_kg / row.fare_miles)
