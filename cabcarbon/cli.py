@@ -1,4 +1,4 @@
-"""The command line: run the stages on a warehouse, or one query on a folder of tables."""
+"""The command line: stages, reissues and streams on a warehouse, and queries on input tables."""
 
 import argparse
 import importlib
@@ -8,29 +8,40 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon import queries
 from cabcarbon.period import DEFAULT_PERIOD, Period, parse_month
-from cabcarbon.plans.end_to_end import STAGES, Settings, run_all, run_stage
+from cabcarbon.plans.end_to_end import Settings, apply_reissues, run_all, run_stage
+from cabcarbon.plans.load import LOOKUP_TABLE
 from cabcarbon.plans.transform import ENRICHED_FACT
 from cabcarbon.schema import SERVICES
-from cabcarbon.session import get_session
+from cabcarbon.session import checkpoint, get_session
 from cabcarbon.sources.monthly_files import NoReadableMonthError
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
+from cabcarbon.streaming import summaries, trips
+from cabcarbon.streaming.sources import trip_stream
 
 log = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 _SHOWN_ROWS = 40
-_COMMANDS = {
+_STAGE_COMMANDS = {
     "run": "run every stage that is not stored yet, then reconcile the layers",
     "load": "load the monthly files and the vehicle list",
     "clean": "remove impossible trips and verify the result",
     "transform": "build and test the facts",
     "analyze": "store and report the headline answers",
 }
+_PLAIN_STREAMS = {"distinct": trips.start_deduplication, "rules": trips.start_rule_monitor}
+_CO2_STREAMS = {
+    "enriched": trips.start_enrichment,
+    "monthly": summaries.start_monthly_totals,
+    "windows": summaries.start_zone_windows,
+    "top": summaries.start_top_trips,
+}
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Query]:
@@ -49,81 +60,128 @@ def available_queries() -> dict[str, Query]:
     return queries_in(*(importlib.import_module(module.name) for module in found))
 
 
-def _stage_options() -> argparse.ArgumentParser:
-    options = argparse.ArgumentParser(add_help=False)
-    add = options.add_argument
-    month = {"type": parse_month, "metavar": "YYYY-MM"}
-    add("--warehouse", required=True, help="folder that holds the tables")
-    add("--database", help="catalog database of the tables (default: named after the folder)")
-    add("--source", help="folder with the monthly files and vehicle_emissions.csv")
-    add("--first-month", default=DEFAULT_PERIOD.start, help="start of the period", **month)
-    add("--last-month", default=DEFAULT_PERIOD.last_day, help="its end, inclusive", **month)
-    for service in SERVICES:
-        add(f"--resume-{service.colour}", help=f"load no earlier {service.colour} file", **month)
-    add("--drop-duplicates", action="store_true", help="keep one of each set of identical trips")
-    add("--drop-raw", action="store_true", help="drop the raw tables once cleaning is verified")
-    add("--fact", default=ENRICHED_FACT, help="view or table that the analysis reads")
-    return options
+def _warehouse_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--warehouse", required=True, help="folder that holds the tables")
+    parser.add_argument("--database", help="their catalog database (default: from the folder)")
+
+
+def _month_option(parser: argparse.ArgumentParser, name: str, **options: object) -> None:
+    parser.add_argument(name, type=parse_month, metavar="YYYY-MM", **options)
+
+
+def _period_options(parser: argparse.ArgumentParser) -> None:
+    _month_option(parser, "--first-month", default=DEFAULT_PERIOD.start, help="start of the period")
+    _month_option(parser, "--last-month", default=DEFAULT_PERIOD.last_day, help="its last month")
+
+
+def _stage_options(parser: argparse.ArgumentParser, name: str) -> None:
+    add = parser.add_argument
+    if name in ("run", "load"):
+        add("--source", required=True, help="folder with the monthly files and the vehicle list")
+        for service in SERVICES:
+            _month_option(parser, f"--resume-{service.colour}", help="load no earlier file")
+    if name in ("run", "clean"):
+        add("--drop-duplicates", action="store_true", help="keep one of each set of equal trips")
+        add("--drop-raw", action="store_true", help="drop the raw tables once cleaning is verified")
+    if name in ("run", "transform"):
+        add("--store-fact", action="store_true", help="also store the enriched fact as a table")
+    if name in ("run", "analyze"):
+        add("--fact", default=ENRICHED_FACT, help="view or table that the analysis reads")
+    if name == "run":
+        add("--from-scratch", action="store_true", help="also redo the stages that are stored")
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cabcarbon", description=__doc__)
     parser.add_argument("--master", help="Spark master (default: as set by spark-submit)")
     commands = parser.add_subparsers(dest="command", required=True)
-    stages = {
-        name: commands.add_parser(name, help=purpose, parents=[_stage_options()])
-        for name, purpose in _COMMANDS.items()
-    }
-    stages["run"].add_argument("--from-scratch", action="store_true", help="redo stored stages")
-    commands.add_parser("list", help="list the queries")
+
+    for name, purpose in _STAGE_COMMANDS.items():
+        stage = commands.add_parser(name, help=purpose)
+        _warehouse_options(stage)
+        _period_options(stage)
+        _stage_options(stage, name)
+        stage.set_defaults(action=_run_stages)
+
+    reissue = commands.add_parser("reissue", help="replace yellow months with republished files")
+    _warehouse_options(reissue)
+    reissue.add_argument("--rows", required=True, help="Parquet with source_month and revision")
+    reissue.set_defaults(action=_run_reissue)
+
+    stream = commands.add_parser("stream", help="keep a table current while files arrive")
+    stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_CO2_STREAMS])
+    _warehouse_options(stream)
+    _period_options(stream)
+    stream.add_argument("--inbox", required=True, help="folder with subfolders yellow and green")
+    stream.add_argument("--every", help='interval such as "5 minutes" (default: catch up and stop)')
+    stream.set_defaults(action=_run_stream)
+
     query = commands.add_parser("query", help="run one query")
     query.add_argument("name", choices=available_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder with the input tables")
     query.add_argument("--output", help="new folder for the result as Parquet (default: show it)")
+    query.set_defaults(action=_run_query)
+
+    commands.add_parser("list", help="list the queries")
     return parser
 
 
-def _settings(args: argparse.Namespace) -> Settings:
-    resume_from = {service: getattr(args, f"resume_{service.colour}") for service in SERVICES}
-    return Settings(
-        source_dir=args.source,
+def _run_stages(spark: SparkSession, args: argparse.Namespace) -> None:
+    given = vars(args)
+    settings = Settings(
+        source_dir=given.get("source"),
         period=Period.of_months(args.first_month, args.last_month),
-        resume_from={service: month for service, month in resume_from.items() if month},
-        drop_duplicates=args.drop_duplicates,
-        drop_raw=args.drop_raw,
-        fact_name=args.fact,
+        resume_from={s: month for s in SERVICES if (month := given.get(f"resume_{s.colour}"))},
+        drop_duplicates=given.get("drop_duplicates", False),
+        drop_raw=given.get("drop_raw", False),
+        store_fact=given.get("store_fact", False),
+        fact_name=given.get("fact", ENRICHED_FACT),
     )
+    warehouse = Warehouse(spark, args.warehouse, args.database)
+    if args.command == "run":
+        report = run_all(warehouse, settings, args.from_scratch)
+    else:
+        report = run_stage(warehouse, args.command, settings)
+    report.show(_SHOWN_ROWS, truncate=False)
+
 
+def _run_reissue(spark: SparkSession, args: argparse.Namespace) -> None:
+    apply_reissues(Warehouse(spark, args.warehouse, args.database), spark.read.parquet(args.rows))
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.command == "query":
-        return available_queries()[args.name](spark, args.data)
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    if args.command in STAGES:
-        return run_stage(warehouse, args.command, _settings(args))
-    return run_all(warehouse, _settings(args), args.from_scratch)
+    rows = trip_stream(spark, {service: f"{args.inbox}/{service.colour}" for service in SERVICES})
+    period = Period.of_months(args.first_month, args.last_month)
+    if args.job in _CO2_STREAMS:
+        # A copy, so that the stream outlives a load that replaces the lookup's files.
+        factors = checkpoint(warehouse.read(LOOKUP_TABLE))
+        running = _CO2_STREAMS[args.job](rows, factors, warehouse, period, args.every)
+    else:
+        running = _PLAIN_STREAMS[args.job](rows, warehouse, period, args.every)
+    running.awaitTermination()
+
+
+def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
+    result = available_queries()[args.name](spark, args.data)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(_SHOWN_ROWS, truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in sorted(available_queries().items()):
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
-    if args.command in ("load", "run") and not args.source:
-        parser.error(f"{args.command} needs --source")
-
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("cabcarbon").setLevel(logging.INFO)
     try:
-        result = _run(SparkSession.getActiveSession() or get_session(args.master), args)
-    except (MissingTableError, NoReadableMonthError) as error:
+        args.action(SparkSession.getActiveSession() or get_session(args.master), args)
+    except (AnalysisException, FileExistsError, MissingTableError, NoReadableMonthError) as error:
         log.error("%s", error)
         return 1
-    if getattr(args, "output", None):
-        result.write.parquet(args.output)
-    else:
-        result.show(_SHOWN_ROWS, truncate=False)
     return 0

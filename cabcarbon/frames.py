@@ -15,9 +15,9 @@ from cabcarbon.sql_text import identifier, string
 MAX_BROADCAST_ROWS = 500_000
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, with columns matched by name. Repeated rows stay."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:

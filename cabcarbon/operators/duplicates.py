@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import MAX_BROADCAST_ROWS
+from cabcarbon.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
@@ -35,9 +35,11 @@ def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int
     Only a hash of each row is shuffled. Whole rows are compared just where hashes repeat.
     """
     hashed = rows.select(*keys, F.xxhash64(*keys).alias("row_hash"))
-    suspects = hashed.groupBy("row_hash").count().where("count > 1")
-    if suspects.isEmpty():
+    repeated = hashed.groupBy("row_hash").count().where("count > 1")
+    suspects, sizes = checkpoint_measured(repeated, hashes="count(*)")
+    if not sizes["hashes"]:
         return 0
+    suspects = broadcast_if_small(suspects, sizes["hashes"])
     sets = hashed.join(suspects, "row_hash", "semi").groupBy(*keys).count()
     return sets.selectExpr("sum(count - 1)").first()[0]
 

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,14 +14,15 @@ from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.analyze import LARGEST_TABLE, MONTHLY_TABLE, run_analysis
 from cabcarbon.plans.clean import FUNNEL_TABLE, run_clean
 from cabcarbon.plans.load import run_load
+from cabcarbon.plans.reissues import replace_reissued_months
 from cabcarbon.plans.transform import (
     ENRICHED_FACT,
     TRIP_FACT,
     publish_stored_views,
     run_transform,
 )
-from cabcarbon.schema import SERVICES, Service
-from cabcarbon.sources.warehouse import Warehouse
+from cabcarbon.schema import SERVICES, YELLOW, Service
+from cabcarbon.sources.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -38,12 +40,18 @@ class Settings:
     resume_from: Mapping[Service, date] = field(default_factory=dict)
     drop_duplicates: bool = False
     drop_raw: bool = False
+    store_fact: bool = False
     fact_name: str = ENRICHED_FACT
 
     def signature(self, stage: str) -> list:
         """The settings that shape a stage's result. If they change, the stage must run again."""
-        own = {"load": self.source_dir, "clean": self.drop_duplicates, "analyze": self.fact_name}
-        return [str(self.period.start), str(self.period.end), own.get(stage)]
+        own = {
+            "load": self.source_dir,
+            "clean": self.drop_duplicates,
+            "transform": self.store_fact,
+            "analyze": self.fact_name,
+        }
+        return [str(self.period.start), str(self.period.end), own[stage]]
 
 
 def run_stage(warehouse: Warehouse, stage: str, settings: Settings) -> DataFrame:
@@ -51,15 +59,30 @@ def run_stage(warehouse: Warehouse, stage: str, settings: Settings) -> DataFrame
 
     Later stages count as out of date from the moment it starts.
     """
-    earlier = STAGES[: STAGES.index(stage)]
-    done = {k: v for k, v in (warehouse.note(_PROGRESS) or {}).items() if k in earlier}
-    warehouse.save_note(_PROGRESS, done)
+    done = _outdate_from(warehouse, stage)
     log.info("Running the %s stage", stage)
     report = _stage_report(warehouse, stage, settings)
     warehouse.save_note(_PROGRESS, done | {stage: settings.signature(stage)})
     return report
 
 
+def apply_reissues(warehouse: Warehouse, reissues: DataFrame) -> None:
+    """Replace republished yellow months in the raw table, so that the next run cleans again."""
+    if not warehouse.exists(YELLOW.raw_table):
+        raise MissingTableError("Reissues need the raw tables; run the load stage first")
+    _outdate_from(warehouse, "clean")
+    for month in replace_reissued_months(warehouse, reissues):
+        log.info("Replaced %s with its newest revision", f"{month:%Y-%m}")
+
+
+def _outdate_from(warehouse: Warehouse, stage: str) -> dict[str, list]:
+    """Record that a stage and those after it must run again; return what is still done."""
+    earlier = STAGES[: STAGES.index(stage)]
+    done = {k: v for k, v in (warehouse.note(_PROGRESS) or {}).items() if k in earlier}
+    warehouse.save_note(_PROGRESS, done)
+    return done
+
+
 def _stage_report(warehouse: Warehouse, stage: str, settings: Settings) -> DataFrame:
     period = settings.period
     if stage == "load":
@@ -71,55 +94,45 @@ def _stage_report(warehouse: Warehouse, stage: str, settings: Settings) -> DataF
             warehouse, period, drop_duplicates=settings.drop_duplicates, drop_raw=settings.drop_raw
         ).checklist
     if stage == "transform":
-        return run_transform(warehouse, period)
+        return run_transform(warehouse, period, settings.store_fact)
+    if warehouse.exists(table := settings.fact_name.lower()):
+        return run_analysis(warehouse, period, warehouse.full_name(table))
     publish_stored_views(warehouse, period)
     return run_analysis(warehouse, period, settings.fact_name)
 
 
 def run_all(warehouse: Warehouse, settings: Settings, from_scratch: bool = False) -> DataFrame:
-    """Run every stage that is not yet stored with these settings, then :func:`reconcile`."""
-    for stage in STAGES:
-        done = warehouse.note(_PROGRESS) or {}
-        if from_scratch or done.get(stage) != settings.signature(stage):
-            run_stage(warehouse, stage, settings)
-        else:
-            log.info("The %s stage is already stored", stage)
+    """Run the stages from the first that is not stored with these settings, then reconcile."""
+    done = {} if from_scratch else warehouse.note(_PROGRESS) or {}
+    due = list(dropwhile(lambda stage: done.get(stage) == settings.signature(stage), STAGES))
+    if due[:1] == ["clean"] and not all(warehouse.exists(s.raw_table) for s in SERVICES):
+        due.insert(0, "load")
+    for stage in due:
+        run_stage(warehouse, stage, settings)
     return reconcile(warehouse, settings.period)
 
 
 def reconcile(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """One row per service with its size in every layer, and its total and largest CO2."""
-    views = publish_stored_views(warehouse, period)
+    """One row per service with its size in every layer, and its total and largest CO2.
 
-    def figure(name: str, rows: DataFrame, n_rows: str = "0L", co2: str = "NULL") -> DataFrame:
-        return rows.selectExpr(
-            "taxi_type", f"'{name}' AS figure", f"{n_rows} AS n_rows", f"double({co2}) AS co2"
-        )
-
-    def stored(service: Service, table: str) -> DataFrame:
-        return warehouse.read(table).withColumn("taxi_type", F.lit(service.name))
-
-    if all(warehouse.exists(service.raw_table) for service in SERVICES):
-        raw = [figure("n_raw", stored(s, s.raw_table), "1L") for s in SERVICES]
-    else:
-        raw = [figure("n_raw", warehouse.read(FUNNEL_TABLE).where("step = 0"), "n_remaining")]
-    figures = [
-        # The funnel names every service, also one whose files held no rows.
-        figure("service", warehouse.read(FUNNEL_TABLE)),
-        *raw,
-        *(figure("n_clean", stored(s, s.clean_table), "1L") for s in SERVICES),
-        figure("n_fact", views[TRIP_FACT], "1L"),
-        figure("n_enriched", views[ENRICHED_FACT], "1L"),
-        figure("total_co2_kg", warehouse.read(MONTHLY_TABLE), co2="total_co2_kg"),
-        figure("largest_co2_kg", warehouse.read(LARGEST_TABLE), co2="trip_co2_kgs"),
+    The raw size is the one that cleaning counted, as the raw tables may since have been dropped.
+    """
+    views = publish_stored_views(warehouse, period)
+    figures = {
+        "n_raw": (warehouse.read(FUNNEL_TABLE).where("step = 0"), "n_remaining"),
+        "n_clean": (union_all(views[service.staging_view] for service in SERVICES), "1"),
+        "n_fact": (views[TRIP_FACT], "1"),
+        "n_enriched": (views[ENRICHED_FACT], "1"),
+        "total_co2_kg": (warehouse.read(MONTHLY_TABLE), "total_co2_kg"),
+        "largest_co2_kg": (warehouse.read(LARGEST_TABLE), "trip_co2_kgs"),
+    }
+    parts = [
+        layer.selectExpr("taxi_type", f"{amount} AS {name}")
+        for name, (layer, amount) in figures.items()
     ]
-    counts = ("n_raw", "n_clean", "n_fact", "n_enriched")
-    amounts = ("total_co2_kg", "largest_co2_kg")
     return (
-        union_all(figures)
+        union_all(parts, fill_missing=True)
         .groupBy("taxi_type")
-        .agg(
-            *(F.expr(f"sum(if(figure = '{name}', n_rows, 0)) AS {name}") for name in counts),
-            *(F.expr(f"sum(if(figure = '{name}', co2, NULL)) AS {name}") for name in amounts),
-        )
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .fillna(0, ["n_clean", "n_fact", "n_enriched"])
     )

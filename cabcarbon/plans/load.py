@@ -122,14 +122,29 @@ def load_trips(
     period: Period = DEFAULT_PERIOD,
     resume_from: Mapping[Service, date] | None = None,
     run_number: int | None = None,
+    require_every_service: bool = True,
 ) -> DataFrame:
-    """Load both services at once, each from its own resume month, and return one manifest."""
+    """Load both services at once, each from its own resume month, and return one manifest.
 
-    def load(service: Service) -> DataFrame:
+    Raises:
+        NoReadableMonthError: nothing of one service loaded. Without ``require_every_service``
+            that is only logged, as long as the other one did load.
+    """
+
+    def load(service: Service) -> DataFrame | None:
         first_month = (resume_from or {}).get(service)
-        return load_service(warehouse, service, source_dir, period, first_month, run_number)
+        try:
+            return load_service(warehouse, service, source_dir, period, first_month, run_number)
+        except NoReadableMonthError as error:
+            if require_every_service:
+                raise
+            log.error("%s", error)
+            return None
 
-    return union_all(side_by_side(warehouse.spark, load, SERVICES))
+    manifests = [m for m in side_by_side(warehouse.spark, load, SERVICES) if m is not None]
+    if not manifests:
+        raise NoReadableMonthError(f"{source_dir} holds no readable trip file")
+    return union_all(manifests)
 
 
 def stored_months(warehouse: Warehouse) -> DataFrame:
@@ -155,25 +170,8 @@ def run_load(
     period: Period = DEFAULT_PERIOD,
     resume_from: Mapping[Service, date] | None = None,
 ) -> DataFrame:
-    """Run the whole stage, store its manifest, and return the row count of each loaded table.
-
-    A service of which nothing loads is reported and does not hold up the other.
-
-    Raises:
-        NoReadableMonthError: nothing of either service loaded.
-    """
-
-    def load(service: Service) -> DataFrame | None:
-        try:
-            return load_service(warehouse, service, source_dir, period, resume_from.get(service))
-        except NoReadableMonthError as error:
-            log.error("%s", error)
-            return None
-
-    resume_from = resume_from or {}
-    manifests = [m for m in side_by_side(warehouse.spark, load, SERVICES) if m is not None]
-    if not manifests:
-        raise NoReadableMonthError(f"{source_dir} holds no readable trip file")
-    factors = emission_factors(read_vehicles(warehouse.spark, f"{source_dir}/{VEHICLES_FILE}"))
-    warehouse.replace_tables({MANIFEST_TABLE: union_all(manifests), LOOKUP_TABLE: factors})
+    """Run the whole stage, store its manifest, and return the row count of each loaded table."""
+    load_lookup(warehouse, f"{source_dir}/{VEHICLES_FILE}")
+    manifest = load_trips(warehouse, source_dir, period, resume_from, require_every_service=False)
+    warehouse.replace_table(MANIFEST_TABLE, manifest)
     return warehouse.row_counts([*(service.raw_table for service in SERVICES), LOOKUP_TABLE])

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from cabcarbon.frames import months_in
 from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.facts import with_co2
-from cabcarbon.operators.revisions import in_files, newest_revisions
+from cabcarbon.operators.revisions import in_files, newest_revisions, unapplied_files
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
-from cabcarbon.plans.reissues import unapplied_files
 from cabcarbon.session import checkpoint
 from cabcarbon.sources.warehouse import Warehouse
 

@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 from cabcarbon.frames import months_in
 from cabcarbon.functions.clock import in_months
 from cabcarbon.operators.conform import conform_schema
-from cabcarbon.operators.revisions import as_first_delivered, in_files, newest_revisions
+from cabcarbon.operators.revisions import (
+    FIRST_REVISION,
+    as_first_delivered,
+    in_files,
+    newest_revisions,
+    unapplied_files,
+)
 from cabcarbon.schema import REVISION, SOURCE_MONTH, YELLOW, Service
 from cabcarbon.sources.warehouse import Warehouse
 
@@ -28,22 +34,22 @@ def store_first_delivery(warehouse: Warehouse, rows: DataFrame, service: Service
 
 
 def read_revised(warehouse: Warehouse, service: Service = YELLOW) -> DataFrame:
-    """The raw table: the trip columns, ``source_month`` and ``revision``."""
-    return _fitted(warehouse.read(service.raw_table), service)
+    """The raw table with ``source_month`` and ``revision``, which is 0 for rows loaded plainly."""
+    stored = _fitted(warehouse.read(service.raw_table), service)
+    return stored.fillna(FIRST_REVISION, [REVISION.name])
 
 
-def unapplied_files(stored: DataFrame, reissues: DataFrame) -> dict[date, int]:
-    """The newest reissue of each month, unless ``stored`` has that revision or a later one."""
-    delivered = newest_revisions(reissues)
-    known = newest_revisions(stored.where(in_months("source_month", delivered)))
-    return {m: rev for m, rev in delivered.items() if m not in known or rev > known[m]}
+def _open_for_reissues(warehouse: Warehouse, service: Service) -> DataFrame:
+    schema = service.schema(SOURCE_MONTH, REVISION)
+    warehouse.ensure_table(service.raw_table, schema, [SOURCE_MONTH.name])
+    return read_revised(warehouse, service)
 
 
 def replace_reissued_months(
     warehouse: Warehouse, reissues: DataFrame, service: Service = YELLOW
 ) -> list[date]:
     """Replace all rows of a month's file with its newest revision; return the months replaced."""
-    files = unapplied_files(read_revised(warehouse, service), reissues)
+    files = unapplied_files(_open_for_reissues(warehouse, service), reissues)
     if files:
         newest = reissues.where(in_files(files)).hint("rebalance", SOURCE_MONTH.name)
         warehouse.replace_partitions(service.raw_table, newest)
@@ -68,7 +74,7 @@ def reload_by_pickup_month(
     added_after_last_delete = F.expr(f"{pickup_month} < source_month") | (
         F.expr(f"{pickup_month} = source_month") & in_files(last_files)
     )
-    stored = read_revised(warehouse, service)
+    stored = _open_for_reissues(warehouse, service)
     touched = {*last_files, *months_in(stored.where(covered), "source_month")}
     survivors = stored.where(in_months("source_month", touched) & ~covered).unionByName(
         _fitted(reissues, service).where(~covered | added_after_last_delete)

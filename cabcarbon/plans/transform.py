@@ -1,7 +1,7 @@
 """The transform stage: staging views, the trip facts, two inspection tables, and their tests.
 
-The facts are session views over the clean tables. They cost no storage, and a query on them
-always uses the factors that the lookup holds at that moment.
+The facts are session views over the clean tables. They cost no storage, and publishing them
+again in another session reads no trip.
 """
 
 import logging
@@ -121,15 +121,24 @@ def store_enriched_fact(
     """
     by_month = enriched.select("*", pickup_month())
     warehouse.replace_table(table, by_month.hint("rebalance", PARTITION_COLUMN), [PARTITION_COLUMN])
-    return f"{warehouse.database}.{table}"
+    return warehouse.full_name(table)
 
 
-def run_transform(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Build the models from the warehouse, store and report their tests, and return their sizes."""
+def run_transform(
+    warehouse: Warehouse, period: Period = DEFAULT_PERIOD, store_fact: bool = False
+) -> DataFrame:
+    """Build the models from the warehouse, store and report their tests, and return their sizes.
+
+    With ``store_fact`` the enriched fact also becomes a table, which other sessions can read.
+    """
     clean = {service: warehouse.read(service.clean_table) for service in SERVICES}
     factors = warehouse.read(LOOKUP_TABLE)
     sizes = build_models(warehouse, clean, factors, period)
     views = {name: warehouse.spark.table(name) for name in MODEL_CHECKS if name != LOOKUP_TABLE}
+    if store_fact:
+        store_enriched_fact(warehouse, views[ENRICHED_FACT])
+    else:
+        warehouse.drop(ENRICHED_FACT)
     outcomes = warehouse.replace_table(TESTS_TABLE, check_models(views | {LOOKUP_TABLE: factors}))
     for failure in outcomes.where("NOT passed").drop("passed").collect():
         log.warning("%s.%s fails %s in %d rows", *failure)

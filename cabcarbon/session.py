@@ -14,21 +14,28 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+_LOCAL_SETTINGS = {
+    # A local disk lists a few hundred folders faster than Spark starts a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library works in any session, whatever its time zone."""
-    builder = SparkSession.builder.appName("cabcarbon").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(settings or {}),
-        }
-    )
+    on_one_machine = master is not None and master.startswith("local")
+    chosen = _SETTINGS | (_LOCAL_SETTINGS if on_one_machine else {}) | (settings or {})
+    builder = SparkSession.builder.appName("cabcarbon").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

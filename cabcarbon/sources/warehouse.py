@@ -55,11 +55,9 @@ class Warehouse:
         return f"{identifier(self.database)}.{identifier(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether the table exists. One left by an earlier session is registered on the way."""
-        if self.spark.catalog.tableExists(self.full_name(table)):
-            return True
+        """Whether this warehouse has the table. One from an earlier session is registered now."""
         definition = self.note(f"tables/{table}")
-        if definition:
+        if definition and not self.spark.catalog.tableExists(self.full_name(table)):
             self._register(table, **definition)
         return bool(definition)
 
@@ -90,7 +88,7 @@ class Warehouse:
         Nothing is dropped, retyped or rewritten: old rows read as null in an added column.
         """
         if not self.exists(table):
-            self._claim_folder(table)
+            self._claim(table)
             self._define(table, schema, partition_by)
             return schema.names
         stored = self.read(table).schema
@@ -110,8 +108,7 @@ class Warehouse:
 
         The table is absent while it is written, so a failure never leaves half of one in view.
         """
-        self._claim_folder(table)
-        self.drop(table)
+        self._claim(table)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*partition_by).parquet(self._folder(table))
         self._define(table, rows.schema, partition_by)
@@ -155,8 +152,7 @@ class Warehouse:
     def drop(self, table: str) -> None:
         """Take the table out of the catalog. Its files stay, as for any external table."""
         if self.exists(table):
-            self.save_note(f"tables/{table}", None)
-            self.spark.sql(f"DROP TABLE {self.full_name(table)}")
+            self._claim(table)
 
     def note(self, name: str) -> Any:
         """The value last given to :meth:`save_note`, or ``None``."""
@@ -176,14 +172,15 @@ class Warehouse:
             raise ValueError(f"Table names use lower-case letters, digits and _, got {table!r}")
         return f"{self.root}/{table}"
 
-    def _claim_folder(self, table: str) -> None:
-        """Refuse to write into a folder that holds anything but this warehouse's own table."""
-        folder = self._folder(table)
-        if self._storage.exists(self._note_path(f"tables/{table}")):
-            return
-        if self._storage.exists(folder):
-            raise FileExistsError(f"{folder} exists but is not a table of this warehouse")
+    def _claim(self, table: str) -> None:
+        """Free a name for a new table, unless its folder or catalog entry is someone else's."""
+        folder, name = self._folder(table), self.full_name(table)
+        is_ours = self._storage.exists(self._note_path(f"tables/{table}"))
+        if not is_ours and (self._storage.exists(folder) or self.spark.catalog.tableExists(name)):
+            raise FileExistsError(f"{folder} or {name} exists but was not made by this warehouse")
         self.save_note(f"tables/{table}", None)
+        if is_ours:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def _define(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
         self._register(table, _column_list(schema), partition_by)

@@ -1,12 +1,13 @@
 """Every query against its SQL on ordinary, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cabcarbon.cli import available_queries
 from tests.builders import odd_trips, write_dataset
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 QUERIES = available_queries()
 SQL = {
@@ -16,11 +17,31 @@ SQL = {
 }
 
 
-@pytest.mark.parametrize("dataset", ["small_data", "odd_data", "empty_data"])
+@pytest.fixture(scope="module", params=["small_data", "odd_data", "empty_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, request):
+    """The results of the selected queries. On tables this small, several can run at once."""
+    selected = [
+        test.callspec.params["name"]
+        for test in request.session.items
+        if test.originalname == test_query_matches_its_sql.__name__
+    ]
+
+    def run(name):
+        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", SQL)
-def test_query_matches_its_sql(spark, request, name, dataset):
-    data_dir = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(SQL[name], data_dir))
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - SQL.keys()))

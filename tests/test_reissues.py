@@ -7,10 +7,10 @@ from cabcarbon.operators.conform import standardize
 from cabcarbon.operators.revisions import as_first_delivered
 from cabcarbon.plans import reissues
 from cabcarbon.plans.dataset import TripDataset
+from cabcarbon.plans.load import load_service
 from cabcarbon.plans.monthly_totals import TOTALS_TABLE, MonthlyTotals
 from cabcarbon.schema import REVISION, SOURCE_MONTH, YELLOW
-from tests.builders import odd_reissues, odd_trips, trip, write_dataset
-from tests.test_warehouse import files_under
+from tests.builders import files_under, odd_reissues, odd_trips, trip, write_dataset, write_month
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 1) for month in range(1, 6))
 
@@ -42,6 +42,15 @@ def test_only_newer_revisions_are_written(warehouse, data, tmp_path):
     assert files_under(table) == replaced
 
 
+def test_reissues_apply_to_a_table_that_the_load_stage_wrote(warehouse, data, tmp_path):
+    for month in ("2024-01", "2024-02"):
+        write_month(tmp_path / "source", month, [trip(f"{month}-05")])
+    load_service(warehouse, YELLOW, str(tmp_path / "source"))
+    reissues.replace_reissued_months(warehouse, data.reissues())
+    files = reissues.read_revised(warehouse).groupBy("source_month", "revision").count()
+    assert sorted(files.collect()) == [(JANUARY, 0, 1), (FEBRUARY, 2, 2), (MAY, 1, 1)]
+
+
 def test_reload_equals_applying_the_files_one_by_one(spark, warehouse, tmp_path):
     # The last file holds nothing but a stray that a reload deletes.
     originals = odd_trips(300, seed=8) + [trip("2016-02-10", source_month=date(2020, 1, 1))]

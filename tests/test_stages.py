@@ -9,9 +9,11 @@ from cabcarbon.operators.facts import enrich_trips
 from cabcarbon.period import Period
 from cabcarbon.plans import analyze, clean, end_to_end, transform
 from cabcarbon.plans.end_to_end import Settings, run_all, run_stage
+from cabcarbon.plans.load import LOOKUP_TABLE
 from cabcarbon.schema import GREEN, YELLOW
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
-from tests.builders import factors_frame, trip, trips_frame, write_month
+from cabcarbon.streaming.summaries import TOP_TRIPS_TABLE
+from tests.builders import factors_frame, trip, trips_frame, write_dataset, write_month
 
 RECONCILED = [("GREEN", 1, 0, 0, 0, None, None), ("YELLOW", 5, 4, 3, 3, 15.2, 7.6)]
 
@@ -91,6 +93,27 @@ def test_command_line_runs_stages_one_by_one(spark, settings, tmp_path, capsys):
     assert "CLEAN PASSED" in capsys.readouterr().out
 
 
+def test_a_reissue_reaches_the_report_on_the_next_run(spark, settings, tmp_path):
+    target = ["--warehouse", str(tmp_path / "tables")]
+    run = ["run", *target, "--source", settings.source_dir, "--store-fact"]
+    data_dir = write_dataset(tmp_path, reissues=[trip("2024-07-08", revision=1, trip_distance=50)])
+    assert cli.main(run) == 0
+    assert cli.main(["reissue", *target, "--rows", f"{data_dir}/yellow_reissues.parquet"]) == 0
+    assert cli.main(run) == 0
+    warehouse = Warehouse(spark, target[1])
+    assert warehouse.read(transform.ENRICHED_FACT).count() == 3
+    assert warehouse.read(analyze.LARGEST_TABLE).first().trip_co2_kgs == 19
+
+
+def test_command_line_runs_a_stream(spark, warehouse, tmp_path):
+    warehouse.replace_table(LOOKUP_TABLE, factors_frame(spark))
+    write_month(tmp_path / "inbox" / "yellow", "2024-06", [trip()])
+    write_month(tmp_path / "inbox" / "green", "2024-06", [trip()], GREEN)
+    inbox = str(tmp_path / "inbox")
+    assert cli.main(["stream", "top", "--warehouse", warehouse.root, "--inbox", inbox]) == 0
+    assert {row.trip_co2_kgs for row in warehouse.read(TOP_TRIPS_TABLE).collect()} == {3.5, 3.8}
+
+
 def test_command_line_lists_and_runs_queries(spark, small_data, tmp_path, capsys):
     assert cli.main(["list"]) == 0
     assert "largest_co2_trip" in capsys.readouterr().out

@@ -1,11 +1,11 @@
 from datetime import date
-from pathlib import Path
 
 import pytest
 from pyspark.sql.types import StructType
 
 from cabcarbon.frames import small_frame
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
+from tests.builders import files_under
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -14,10 +14,6 @@ def rows(spark, *values):
     return small_frame(spark, values, "n int, source_month date")
 
 
-def files_under(folder: Path) -> set[Path]:
-    return set(folder.rglob("*.parquet"))
-
-
 @pytest.fixture
 def filled(spark, warehouse):
     warehouse.replace_table("t", rows(spark, (1, JANUARY), (2, FEBRUARY)), ["source_month"])
@@ -75,3 +71,12 @@ def test_folders_that_the_warehouse_did_not_make_are_never_overwritten(spark, wa
     with pytest.raises(ValueError):
         warehouse.replace_table("..", spark.range(1))
     assert foreign.exists()
+
+
+def test_catalog_tables_that_the_warehouse_did_not_make_are_never_touched(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.full_name("theirs"))
+    elsewhere = Warehouse(spark, f"{warehouse.root}-elsewhere", warehouse.database)
+    elsewhere.drop("theirs")
+    with pytest.raises(FileExistsError):
+        elsewhere.ensure_table("theirs", StructType.fromDDL("n int"))
+    assert spark.table(warehouse.full_name("theirs")).count() == 3
