@@ -174,8 +174,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(available_queries().items()):
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        listed = sorted(available_queries().items())
+        print("\n".join(f"{name:28}{inspect.getdoc(query)}" for name, query in listed))
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)-7s %(message)s")
     logging.getLogger("cabcarbon").setLevel(logging.INFO)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
-from cabcarbon.session import checkpoint_measured
+from cabcarbon.session import checkpoint
 
 # A clue is a tuple of SQL expressions whose values name the group.
 Clue = tuple[str, ...]
@@ -87,7 +87,7 @@ def fit_group_means(
     Groups with fewer than ``min_rows`` rows are not trusted.
     """
     keys = ", ".join(f"{i}, {_group_key(i, clue)}" for i, clue in enumerate(clues))
-    sums, overall = checkpoint_measured(
+    sums = checkpoint(
         rows.selectExpr("*", f"{target} AS target")
         .withColumn("target", F.expr("if(abs(target) < double('infinity'), target, NULL)"))
         .selectExpr("target", f"stack({len(clues)}, {keys}) AS (clue, group_key)")
@@ -97,12 +97,12 @@ def fit_group_means(
             F.expr("sum(target) AS total"),
             F.expr("sum(target * target) AS squares"),
         )
-        .where("n > 0"),
-        # Every clue covers every row, counting the group of those for which it is unknown.
-        groups="count(*)",
-        mean="sum(total) / sum(n)",
-        variance="sum(squares) / sum(n) - pow(sum(total) / sum(n), 2)",
+        .where("n > 0")
     )
+    # Every clue covers every row, counting the group of those for which it is unknown.
+    n_groups, mean, mean_square = sums.selectExpr(
+        "count(*)", "sum(total) / sum(n)", "sum(squares) / sum(n)"
+    ).first()
     known = sums.where("group_key IS NOT NULL").selectExpr(
         "*", "total / n AS mean", "squares - total * total / n AS scatter"
     )
@@ -113,5 +113,5 @@ def fit_group_means(
     groups = known.where(f"n >= {min_rows}").selectExpr(
         "group_key", "mean", f"1 / greatest({variance}, {_MIN_VARIANCE}) AS precision"
     )
-    precision = 1 / max(overall["variance"] or 0, _MIN_VARIANCE)
-    return GroupMeans(clues, groups, overall["groups"], overall["mean"], precision)
+    precision = 1 / max(mean_square - mean**2 if n_groups else 0, _MIN_VARIANCE)
+    return GroupMeans(clues, groups, n_groups, mean, precision)

@@ -13,7 +13,7 @@ from cabcarbon.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
-from cabcarbon.session import checkpoint_measured
+from cabcarbon.session import checkpoint_counted
 
 # Rows are copies if they agree on these. Null equals null, NaN equals NaN, and text is exact.
 IDENTITY = ("taxi_type", *TRIP_COLUMNS)
@@ -36,10 +36,10 @@ def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int
     """
     hashed = rows.select(*keys, F.xxhash64(*keys).alias("row_hash"))
     repeated = hashed.groupBy("row_hash").count().where("count > 1")
-    suspects, sizes = checkpoint_measured(repeated, hashes="count(*)")
-    if not sizes["hashes"]:
+    suspects, n_suspects = checkpoint_counted(repeated)
+    if not n_suspects:
         return 0
-    suspects = broadcast_if_small(suspects, sizes["hashes"])
+    suspects = broadcast_if_small(suspects, n_suspects)
     sets = hashed.join(suspects, "row_hash", "semi").groupBy(*keys).count()
     return sets.selectExpr("sum(count - 1)").first()[0]
 
@@ -68,10 +68,9 @@ def voided_trip_co2(
     reversals are few, the rides without any are also spared the shuffle.
     """
     trips = trips.withColumn("ride_hash", F.xxhash64("pickup_ts", *ROUTE))
-    reversed_rides, sizes = checkpoint_measured(
-        trips.where("total_amount < 0").select("ride_hash").distinct(), rides="count(*)"
-    )
-    if sizes["rides"] <= max_broadcast_rows:
+    reversals = trips.where("total_amount < 0")
+    reversed_rides, n_reversed = checkpoint_counted(reversals.select("ride_hash").distinct())
+    if n_reversed <= max_broadcast_rows:
         trips = trips.join(F.broadcast(reversed_rides), "ride_hash", "semi")
     rides = (
         trips.groupBy(*_RIDE, F.expr("abs(total_amount) AS amount"))

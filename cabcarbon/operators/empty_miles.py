@@ -23,7 +23,7 @@ from cabcarbon.functions.clock import (
 from cabcarbon.operators.series import totals
 from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint_measured, stash
+from cabcarbon.session import checkpoint_counted, stash
 
 SLOT_MINUTES = 5
 MAX_EMPTY_MPH = 25
@@ -64,13 +64,13 @@ def empty_legs(trips: DataFrame) -> DataFrame:
     consecutive places in that cell. The miles are the typical length of fares between the two
     zones; zones that no fare has ever connected are taken to be too far apart.
     """
-    mileage, sizes = checkpoint_measured(_zone_mileage(trips), routes="count(*)")
-    distances = broadcast_if_small(mileage.drop("n_fares"), sizes["routes"])
+    mileage, n_routes = checkpoint_counted(_zone_mileage(trips))
+    distances = broadcast_if_small(mileage.drop("n_fares"), n_routes)
     runs = (
         trip_ends(trips)
         .groupBy(*CELL)
         .agg(F.expr("count(*) AS n"))
-        .join(broadcast_if_small(_districts(mileage), sizes["routes"]), "zone", "left")
+        .join(broadcast_if_small(_districts(mileage), n_routes), "zone", "left")
         .selectExpr(*CELL, "n", "coalesce(district, zone) AS district", "0L AS first")
     )
     legs = []

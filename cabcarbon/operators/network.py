@@ -15,7 +15,7 @@ from cabcarbon.frames import broadcast_if_small
 from cabcarbon.operators.series import totals
 from cabcarbon.operators.zones import on_known_routes, route_medians
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint, checkpoint_measured
+from cabcarbon.session import checkpoint, checkpoint_counted
 
 ROUTES_PER_BLOCK = 1_000_000
 
@@ -37,8 +37,8 @@ def zone_flow_rank(
     alternate until the scores are within ``tolerance`` of their limit.
     """
     routes = on_known_routes(trips).groupBy(*ROUTE).agg(F.expr("count(*) AS n_trips"))
-    flows, sizes = checkpoint_measured(routes, routes="count(*)")
-    n_blocks = sizes["routes"] // routes_per_block + 1
+    flows, n_routes = checkpoint_counted(routes)
+    n_blocks = n_routes // routes_per_block + 1
     flows = flows.selectExpr(
         "*",
         f"pmod(hash(pulocationid), {n_blocks}) AS block",
@@ -70,15 +70,14 @@ def zone_flow_rank(
 
     fed, crossed = zones.selectExpr("*", "0D AS inflow"), 0.0
     schema = fed.selectExpr("*", "inflow AS visits", "inflow AS visits_per_trip").schema
-    inner_links = flows.where("NOT crosses").groupBy("block")
+    inner = flows.where("NOT crosses").groupBy("block")
     while True:
-        settled, mass = checkpoint_measured(
-            fed.groupBy("block").cogroup(inner_links).applyInPandas(settle, schema),
-            visits="coalesce(sum(visits), 1)",
-            crossing="coalesce(sum(visits_per_trip * n_crossing), 0)",
-        )
-        if mass["crossing"] - crossed <= tolerance * (1 - damping) * mass["visits"]:
-            score = (F.col("visits") / mass["visits"]).alias("score")
+        settled = checkpoint(fed.groupBy("block").cogroup(inner).applyInPandas(settle, schema))
+        all_visits, crossing = settled.selectExpr(
+            "coalesce(sum(visits), 1)", "coalesce(sum(visits_per_trip * n_crossing), 0)"
+        ).first()
+        if crossing - crossed <= tolerance * (1 - damping) * all_visits:
+            score = (F.col("visits") / all_visits).alias("score")
             return settled.select("locationid", "n_pickups", "n_dropoffs", score)
         inflows = (
             flows.where("crosses")
@@ -86,7 +85,7 @@ def zone_flow_rank(
             .groupBy(F.expr("dolocationid AS locationid"))
             .agg(F.expr("sum(n_trips * visits_per_trip) AS inflow"))
         )
-        fed, crossed = zones.join(inflows, "locationid", "left").fillna(0), mass["crossing"]
+        fed, crossed = zones.join(inflows, "locationid", "left").fillna(0), crossing
 
 
 def shortest_paths(links: DataFrame) -> DataFrame:
@@ -95,40 +94,32 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     Every step doubles the number of links that a chain may have. Only chains that use the full
     allowance are extended, since any longer shortest chain starts with one of them.
     """
-    paths, sizes = checkpoint_measured(
-        links.selectExpr("from_zone", "to_zone", "miles", "true AS full_length"),
-        paths="count(*)",
-        extendable="count(*)",
-    )
+    paths = checkpoint(links.selectExpr("from_zone", "to_zone", "miles", "true AS full_length"))
     n_tasks = links.sparkSession.sparkContext.defaultParallelism
-    for _ in range(sizes["paths"].bit_length()):
-        if not sizes["extendable"]:
-            break
-        heads = paths.where("full_length").selectExpr(
-            "from_zone", "to_zone AS via", "miles AS head_miles"
-        )
+    allowance = 1
+    while True:
+        n_paths, n_extendable = paths.selectExpr("count(*)", "count_if(full_length)").first()
+        if not n_extendable or allowance >= n_paths:
+            return paths.drop("full_length")
         # The join multiplies rows, so a few small input partitions would hold too much work.
-        heads = heads.repartition(n_tasks, "from_zone")
+        heads = paths.where("full_length").repartition(n_tasks, "from_zone")
         tails = paths.withColumnRenamed("from_zone", "via")
         chains = (
-            heads.join(broadcast_if_small(tails, sizes["paths"]), "via")
+            heads.selectExpr("from_zone", "to_zone AS via", "miles AS head_miles")
+            .join(broadcast_if_small(tails, n_paths), "via")
             .where("from_zone != to_zone")
             .selectExpr("from_zone", "to_zone", "head_miles + miles AS miles", "full_length")
         )
-        paths, sizes = checkpoint_measured(
+        best_shorter = "min(miles) FILTER (WHERE NOT full_length)"
+        paths = checkpoint(
             chains.unionByName(paths.withColumn("full_length", F.lit(False)))
             .groupBy("from_zone", "to_zone")
             .agg(
                 F.expr("min(miles) AS miles"),
-                F.expr(
-                    "min(miles) IS DISTINCT FROM min(miles) FILTER (WHERE NOT full_length)"
-                    " AS full_length"
-                ),
-            ),
-            paths="count(*)",
-            extendable="count_if(full_length)",
+                F.expr(f"min(miles) IS DISTINCT FROM {best_shorter} AS full_length"),
+            )
         )
-    return paths.drop("full_length")
+        allowance *= 2
 
 
 def zone_mileage_chart(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -151,14 +142,12 @@ def tied_groups(ties: DataFrame) -> DataFrame:
     in a loop, one per group. Each step doubles how far every zone has looked. Once that exceeds
     the number of zones, the last stretch lies on the loop and has seen its smallest id.
     """
-    reach, sizes = checkpoint_measured(
-        ties.selectExpr("locationid", "target", "locationid AS smallest"), zones="count(*)"
-    )
-    for _ in range(sizes["zones"].bit_length() + 1):
+    reach, n_zones = checkpoint_counted(ties.selectExpr("*", "locationid AS smallest"))
+    for _ in range(n_zones.bit_length() + 1):
         onward = reach.selectExpr("locationid AS target", "target AS beyond", "smallest AS label")
         reach = checkpoint(
             reach.drop("label")
-            .join(broadcast_if_small(onward, sizes["zones"]), "target")
+            .join(broadcast_if_small(onward, n_zones), "target")
             .selectExpr(
                 "locationid", "beyond AS target", "least(smallest, label) AS smallest", "label"
             )

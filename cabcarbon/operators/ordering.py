@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small, union_all
 from cabcarbon.functions.numbers import magnitude_band
-from cabcarbon.session import checkpoint, checkpoint_measured
+from cabcarbon.session import checkpoint, checkpoint_counted
 
 # The most rows of one group that a single task is asked to sort.
 MAX_SORTED_ROWS = 100_000
@@ -33,13 +33,11 @@ def with_positions(
     keys = list(keys)
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max_sorted_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    crowds, sizes = checkpoint_measured(
-        sampled.where(f"count >= {fraction * max_sorted_rows}").drop("count"), groups="count(*)"
-    )
+    crowds, n_crowds = checkpoint_counted(sampled.where(f"count >= {fraction * max_sorted_rows}"))
     n_before = _trips_ahead(keys, order)
-    if not sizes["groups"]:
+    if not n_crowds:
         return rows.withColumn("n_before", n_before)
-    crowds = broadcast_if_small(crowds, sizes["groups"])
+    crowds = broadcast_if_small(crowds, n_crowds)
     crowded = (
         rows.join(crowds, keys, "semi")
         .groupBy(*(name for name in rows.columns if name != "n_trips"))

@@ -14,7 +14,7 @@ from cabcarbon.functions.numbers import comparable
 from cabcarbon.operators.ordering import exact_median
 from cabcarbon.operators.series import totals
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint
+from cabcarbon.session import checkpoint_counted
 
 UNKNOWN_BOROUGH = "Unknown"
 
@@ -83,10 +83,10 @@ def route_medians(trips: DataFrame, min_trips: int) -> DataFrame:
 
 def route_distance_outliers(trips: DataFrame, times: float = 3, min_trips: int = 10) -> DataFrame:
     """Rated trips over ``times`` their route's median distance, with the CO2 of the excess."""
-    medians = checkpoint(route_medians(trips, min_trips))
+    medians, n_routes = checkpoint_counted(route_medians(trips, min_trips))
     excess = co2_kg(F.expr("trip_distance - median_miles"), F.col("co2_grams_per_mile"))
     return (
-        trips.join(broadcast_if_small(medians, medians.count()), list(ROUTE))
+        trips.join(broadcast_if_small(medians, n_routes), list(ROUTE))
         .where(f"trip_distance > {times} * median_miles + {_SLACK_MILES}")
         .select(
             "taxi_type",

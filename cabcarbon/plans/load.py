@@ -19,7 +19,13 @@ from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.schema import SERVICES, SOURCE_MONTH, Service
 from cabcarbon.session import side_by_side
 from cabcarbon.sources.csv_files import read_vehicles
-from cabcarbon.sources.monthly_files import MonthlyFiles, NoReadableMonthError
+from cabcarbon.sources.monthly_files import (
+    MonthFile,
+    MonthlyFiles,
+    NoReadableMonthError,
+    Skip,
+    isolate_faults,
+)
 from cabcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -28,7 +34,7 @@ LOOKUP_TABLE = "vehicle_emissions"
 MANIFEST_TABLE = "load_manifest"
 VEHICLES_FILE = "vehicle_emissions.csv"
 
-LOADED, MISSING, UNREADABLE = "loaded", "missing", "unreadable"
+LOADED = "loaded"
 MAX_ERROR_LENGTH = 160
 
 # Months are committed in groups of about this many bytes, which is the most that a stop can cost.
@@ -59,34 +65,32 @@ def load_service(
     lineage = [] if run_number is None else [_RUN]
     warehouse.ensure_table(table, service.schema(*lineage, SOURCE_MONTH), [SOURCE_MONTH.name])
 
-    files = MonthlyFiles(warehouse.spark, f"{source_dir}/{service.file_template}")
+    delivery = MonthlyFiles(warehouse.spark, f"{source_dir}/{service.file_template}")
     first_month = (resume_from or period.start).replace(day=1)
     expected = [month for month in period.months() if month >= first_month]
-    sizes = files.sizes(expected)
+    found, skipped = delivery.find(expected)
 
-    def store(months: Sequence[date]) -> None:
-        rows = files.read(months, service.schema()).withColumn(_RUN.name, F.lit(run_number))
-        warehouse.replace_months(table, rows, months)
+    def store(files: Sequence[MonthFile]) -> None:
+        rows = delivery.read(files, service.schema()).withColumn(_RUN.name, F.lit(run_number))
+        warehouse.replace_months(table, rows, [file.month for file in files])
 
-    skipped = {m: (MISSING, f"No file {files.path(m)}") for m in expected if m not in sizes}
-    for months in _commit_groups(sizes, commit_bytes):
-        faults = files.for_each_readable(months, store)
-        skipped |= {month: (UNREADABLE, fault) for month, fault in faults.items()}
+    for group in _commit_groups(found, commit_bytes):
+        skipped |= isolate_faults(group, store)
 
     for month, (status, error) in sorted(skipped.items()):
         log.warning("%s: skipped %s month %s: %s", table, status, f"{month:%Y-%m}", error)
     if expected and len(skipped) == len(expected):
-        raise NoReadableMonthError(f"No readable file matches {files.template}")
+        raise NoReadableMonthError(f"No readable file matches {delivery.template}")
     log.info("%s: loaded %d of %d months", table, len(expected) - len(skipped), len(expected))
     return _manifest(warehouse, service, expected, skipped)
 
 
-def _commit_groups(sizes: Mapping[date, int], commit_bytes: int) -> Iterator[list[date]]:
-    """Consecutive months, in order, grouped until they reach ``commit_bytes``."""
+def _commit_groups(files: Sequence[MonthFile], commit_bytes: int) -> Iterator[list[MonthFile]]:
+    """Consecutive files, grouped until they reach ``commit_bytes``."""
     group, n_bytes = [], 0
-    for month in sorted(sizes):
-        group.append(month)
-        n_bytes += sizes[month]
+    for file in files:
+        group.append(file)
+        n_bytes += file.n_bytes
         if n_bytes >= commit_bytes:
             yield group
             group, n_bytes = [], 0
@@ -98,7 +102,7 @@ def _manifest(
     warehouse: Warehouse,
     service: Service,
     expected: Sequence[date],
-    skipped: Mapping[date, tuple[str, str]],
+    skipped: Mapping[date, Skip],
 ) -> DataFrame:
     outcomes = small_frame(
         warehouse.spark,

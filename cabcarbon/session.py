@@ -6,11 +6,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,11 +68,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
-    """A :func:`checkpoint` and some SQL aggregates over its rows, taken while they are written."""
-    observation = Observation()
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
-    return checkpoint(rows.observe(observation, *aggregates)), observation.get
+def checkpoint_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A :func:`checkpoint` and its number of rows, for deciding whether it may be broadcast."""
+    saved = checkpoint(rows)
+    return saved, saved.count()
 
 
 def stash(rows: DataFrame) -> DataFrame:

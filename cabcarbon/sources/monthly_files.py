@@ -3,7 +3,10 @@
 import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
+from posixpath import basename
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,6 +23,7 @@ from cabcarbon.sources.storage import Storage
 log = logging.getLogger(__name__)
 
 MONTH_PLACEHOLDER = "{month}"
+MISSING, UNREADABLE = "missing", "unreadable"
 
 # Spark's error conditions that put the blame on an input file, not on the cluster or the target.
 _FILE_FAULT = re.compile(
@@ -32,6 +36,23 @@ class NoReadableMonthError(RuntimeError):
     """Not one of the requested months has a file that can be read."""
 
 
+@dataclass(frozen=True)
+class MonthFile:
+    """A month's file whose footer could be read."""
+
+    month: date
+    path: str
+    n_bytes: int
+    layout: str
+
+
+class Skip(NamedTuple):
+    """Why a month was not read."""
+
+    status: str
+    error: str
+
+
 class MonthlyFiles:
     """The files named by a path template, in which ``{month}`` stands for ``YYYY-MM``.
 
@@ -48,53 +69,33 @@ class MonthlyFiles:
     def path(self, month: date) -> str:
         return self.template.replace(MONTH_PLACEHOLDER, f"{month:%Y-%m}")
 
-    def sizes(self, months: Iterable[date]) -> dict[date, int]:
-        """The size in bytes of each month that has a file."""
-        sizes = {month: self._storage.size(self.path(month)) for month in months}
-        return {month: size for month, size in sizes.items() if size is not None}
-
-    def read(self, months: Sequence[date], schema: StructType) -> DataFrame:
-        """One scan of months with compatible layouts, fitted to ``schema`` plus ``source_month``.
-
-        Spark reads all footers in parallel, and raises if one is damaged or two types conflict.
-        """
-        rows = self._spark.read.option("mergeSchema", True).parquet(*map(self.path, months))
-        rows = rows.withColumn(SOURCE_MONTH.name, self._month_in_path())
-        return conform_schema(rows, StructType([*schema, SOURCE_MONTH]))
-
-    def for_each_readable(
-        self, months: Sequence[date], action: Callable[[Sequence[date]], None]
-    ) -> dict[date, str]:
-        """Apply ``action`` to all readable months in few calls; return why the others failed.
-
-        All months are tried together. Only if a file is at fault is the group split and tried
-        again, which separates conflicting layouts and singles out damaged files.
-        """
-        if not months:
-            return {}
-        try:
-            action(months)
-        except (Py4JJavaError, PySparkException) as error:
-            fault = _FILE_FAULT.search(str(error))
-            if not fault:
-                raise
-        else:
-            return {}
-        if len(months) == 1:
-            return {months[0]: fault.group()}
-        first, second = self._split(months, fault.group())
-        return self.for_each_readable(first, action) | self.for_each_readable(second, action)
-
-    def _split(self, months: Sequence[date], fault: str) -> tuple[Sequence[date], Sequence[date]]:
-        """Cut next to the month whose file the message names, or else in the middle."""
-        ending = self.template[self.template.index(MONTH_PLACEHOLDER) :]
-        named = (
-            max(position, 1)
-            for position, month in enumerate(months)
-            if ending.replace(MONTH_PLACEHOLDER, f"{month:%Y-%m}") in fault
+    def find(self, months: Iterable[date]) -> tuple[list[MonthFile], dict[date, Skip]]:
+        """The files of the months, and why the other months have none. Only footers are read."""
+        found, skipped = [], {}
+        for month in months:
+            path = self.path(month)
+            if not self._storage.exists(path):
+                skipped[month] = Skip(MISSING, f"There is no file {basename(path)}")
+                continue
+            try:
+                layout = self._storage.parquet_layout(path)
+            except OSError as error:
+                skipped[month] = _unreadable(str(error))
+            else:
+                found.append(MonthFile(month, path, self._storage.size(path), layout))
+        return found, skipped
+
+    def read(self, files: Sequence[MonthFile], schema: StructType) -> DataFrame:
+        """The files' rows, fitted to ``schema`` plus ``source_month``. Each layout is one scan."""
+        paths_by_layout: dict[str, list[str]] = {}
+        for file in files:
+            paths_by_layout.setdefault(file.layout, []).append(file.path)
+        reader, month = self._spark.read.option("mergeSchema", True), self._month_in_path()
+        target = StructType([*schema, SOURCE_MONTH])
+        return union_all(
+            conform_schema(reader.parquet(*paths).withColumn(SOURCE_MONTH.name, month), target)
+            for paths in paths_by_layout.values()
         )
-        cut = next(named, len(months) // 2)
-        return months[:cut], months[cut:]
 
     def _month_in_path(self) -> Column:
         """Each row's month, taken from its fixed place in the path: far cheaper than a pattern."""
@@ -104,17 +105,44 @@ class MonthlyFiles:
         return F.substring("_metadata.file_path", start, len(marker)).cast("date")
 
 
+def _unreadable(message: str) -> Skip:
+    """Long folder names are cut from the message, so that its start says what is wrong."""
+    return Skip(UNREADABLE, re.sub(r"\b\w+:/\S*/", "", message))
+
+
+def isolate_faults(
+    files: Sequence[MonthFile], action: Callable[[Sequence[MonthFile]], None]
+) -> dict[date, Skip]:
+    """Apply ``action`` to the files together, leaving out those that make it fail.
+
+    A sound footer can hide damaged pages or a column that cannot be converted. Only then are the
+    files split and tried again: at the one that the error names, or else in the middle. Errors
+    that are not the fault of a file are raised.
+    """
+    if not files:
+        return {}
+    try:
+        action(files)
+        return {}
+    except (Py4JJavaError, PySparkException) as error:
+        fault = _FILE_FAULT.search(str(error))
+        if not fault:
+            raise
+    if len(files) == 1:
+        return {files[0].month: _unreadable(fault.group())}
+    named = (max(i, 1) for i, file in enumerate(files) if basename(file.path) in fault.group())
+    cut = next(named, len(files) // 2)
+    return isolate_faults(files[:cut], action) | isolate_faults(files[cut:], action)
+
+
 def scan_monthly_parquet(
     spark: SparkSession, template: str, schema: StructType, period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
     """The rows of every month of ``period`` that can be opened, without storing them anywhere."""
-    files = MonthlyFiles(spark, template)
-    scans: list[DataFrame] = []
-    faults = files.for_each_readable(
-        list(files.sizes(period.months())), lambda months: scans.append(files.read(months, schema))
-    )
-    for month, fault in faults.items():
-        log.warning("Skipped %s: %s", files.path(month), fault)
-    if not scans:
+    delivery = MonthlyFiles(spark, template)
+    files, skipped = delivery.find(period.months())
+    for month, skip in skipped.items():
+        log.warning("Skipped %s: %s", delivery.path(month), skip.error)
+    if not files:
         raise NoReadableMonthError(f"No readable file matches {template}")
-    return union_all(scans)
+    return delivery.read(files, schema)

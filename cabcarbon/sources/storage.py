@@ -1,5 +1,12 @@
 """File metadata and small text files on any file system that Spark can reach."""
 
+from collections.abc import Callable
+from contextlib import closing
+from functools import cached_property
+
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -7,8 +14,10 @@ class Storage:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._java = spark._jvm.org.apache
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._path = self._java.hadoop.fs.Path
+        self._files = self._path(location).getFileSystem(self._settings)
 
     def absolute(self, path: str) -> str:
         """The path with its scheme and all its parent folders."""
@@ -21,23 +30,37 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def size(self, path: str) -> int | None:
-        """Bytes in a file or under a folder; ``None`` if there is neither."""
-        target = self._path(path)
-        if not self._files.exists(target):
-            return None
-        return self._files.getContentSummary(target).getLength()
+    def size(self, path: str) -> int:
+        """Bytes in a file or under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
 
-    def read_text(self, path: str) -> str:
-        stream = self._files.open(self._path(path))
+    def parquet_layout(self, path: str) -> str:
+        """The columns and types in the footer of a Parquet file, or of a folder's first part.
+
+        Raises:
+            OSError: there is no footer that can be read.
+        """
         try:
+            for part in self._files.listStatus(self._path(path)):
+                if not part.getPath().getName().startswith(("_", ".")):
+                    with closing(self._open_parquet(part)) as reader:
+                        return reader.getFileMetaData().getSchema().toString()
+        except (Py4JJavaError, PySparkException) as error:
+            raise OSError(str(getattr(error, "java_exception", error))) from error
+        raise OSError("The folder holds no Parquet file")
+
+    @cached_property
+    def _open_parquet(self) -> Callable[[JavaObject], JavaObject]:
+        parquet = self._java.parquet
+        options = parquet.HadoopReadOptions.builder(self._settings).build()
+        open_file = parquet.hadoop.ParquetFileReader.open
+        as_input = parquet.hadoop.util.HadoopInputFile.fromStatus
+        return lambda status: open_file(as_input(status, self._settings), options)
+
+    def read_text(self, path: str) -> str:
+        with closing(self._files.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._files.create(self._path(path), True)
-        try:
+        with closing(self._files.create(self._path(path), True)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()

@@ -8,11 +8,10 @@ from datetime import date
 from typing import Any, Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from cabcarbon.frames import union_labelled
+from cabcarbon.frames import months_in, union_labelled
 from cabcarbon.operators.conform import conform_schema
 from cabcarbon.session import scratch_folder, side_by_side
 from cabcarbon.sources.storage import Storage
@@ -132,13 +131,11 @@ class Warehouse:
     ) -> None:
         """Make ``rows`` the whole content of the given months, emptying those that get none."""
         stored = {partition[column] for partition in self.partitions(table)}
-        superseded = {month for month in months if str(month) in stored}
-        if not superseded:
-            self.replace_partitions(table, rows)
-            return
-        written = Observation()
-        self.replace_partitions(table, rows.observe(written, F.collect_set(column).alias("months")))
-        for month in superseded.difference(written.get["months"]):
+        emptied = {month for month in months if str(month) in stored}
+        if emptied:
+            emptied.difference_update(months_in(rows, column))
+        self.replace_partitions(table, rows)
+        for month in emptied:
             self.clear_partition(table, {column: month})
 
     def clear_partition(self, table: str, partition: Mapping[str, object]) -> None:

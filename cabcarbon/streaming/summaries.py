@@ -91,13 +91,14 @@ def start_top_trips(
 ) -> StreamingQuery:
     """Keep the list of each service's largest trips of every year current.
 
-    Only a listed trip or a new one can make the list, so each batch is ranked with the stored
-    list alone. Spark trims every task to its own best trips before the shuffle.
+    Only the new trips that reach the last place of their list are ranked with it. Spark trims
+    every task to its own best trips before the shuffle.
     """
     trips = _measured_trips(rows, factors, period).select(
         "taxi_type", pickup_year(), "pickup_ts", "trip_distance", "trip_co2_kgs"
     )
-    ranking = Window.partitionBy("taxi_type", "pickup_year").orderBy(
+    one_list = ["taxi_type", "pickup_year"]
+    ranking = Window.partitionBy(*one_list).orderBy(
         F.desc("trip_co2_kgs"), "pickup_ts", F.desc("trip_distance")
     )
 
@@ -106,4 +107,11 @@ def start_top_trips(
         return ranked.where(f"co2_rank <= {n_trips}")
 
     table = MergedTable(warehouse, TOP_TRIPS_TABLE, best(trips).schema, best)
-    return start_stream(trips, warehouse, table.name, table.fold_in, every)
+
+    def fold_in_contenders(batch: DataFrame, batch_id: int) -> None:
+        last_places = warehouse.read(table.name).where(f"co2_rank = {n_trips}")
+        bars = F.broadcast(last_places.selectExpr(*one_list, "trip_co2_kgs AS bar"))
+        contenders = batch.join(bars, one_list, "left").where("bar IS NULL OR trip_co2_kgs >= bar")
+        table.fold_in(contenders.drop("bar"), batch_id)
+
+    return start_stream(trips, warehouse, table.name, fold_in_contenders, every)

@@ -95,7 +95,10 @@ def write_dataset(
         ("green_trips", GREEN, green),
         ("yellow_reissues", YELLOW, reissues),
     ):
-        pq.write_table(trips_table(trips, service, TABLE_SCHEMAS[name]), folder / f"{name}.parquet")
+        table = trips_table(trips, service, TABLE_SCHEMAS[name])
+        if service == GREEN:
+            table = table.drop("airport_fee").append_column("trip_type", table["payment_type"])
+        pq.write_table(table, folder / f"{name}.parquet")
     for name, rows in (("vehicle_emissions", vehicles), ("taxi_zones", ZONES)):
         schema = to_arrow_schema(TABLE_SCHEMAS[name])
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

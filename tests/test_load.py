@@ -77,6 +77,21 @@ def test_damaged_files_are_reported_and_leave_their_months_as_they_were(warehous
     assert stored(warehouse) == {1: 1, 3: 3}
 
 
+def test_a_column_that_cannot_be_converted_costs_only_its_month(warehouse, source):
+    pq.write_table(pa.table({"trip_distance": [[1, 2]]}), write_month(source, "2024-02", []))
+    assert run(warehouse, source)[2] == ("unreadable", 0)
+    assert stored(warehouse) == {1: 1, 3: 3}
+
+
+def test_a_failure_of_the_target_is_not_blamed_on_the_files(warehouse, source, monkeypatch):
+    def fail(*_):
+        warehouse.spark.sql("SELECT raise_error('made-up full disk')").collect()
+
+    monkeypatch.setattr(warehouse, "replace_months", fail)
+    with pytest.raises(Exception, match="made-up full disk"):
+        run(warehouse, source)
+
+
 def test_a_month_may_be_a_folder_of_parts(warehouse, source):
     for part in ("2001-01", "2002-02"):
         write_month(source / "yellow_tripdata_2024-04.parquet", part, [trip()])

@@ -6,32 +6,32 @@ import pytest
 
 from cabcarbon.frames import MAX_BROADCAST_ROWS, broadcast_if_small
 from cabcarbon.period import Period
-from cabcarbon.session import checkpoint_measured, scratch_folder, shared_folder
+from cabcarbon.session import checkpoint_counted, scratch_folder, shared_folder
 
 
-def cluster_session(folder):
-    """A stand-in for a session on a cluster, with a made-up value of the checkpoint setting."""
+def stand_in_session(master, folder):
+    """A session that was never started, with a made-up master and checkpoint setting."""
     context = SimpleNamespace(
-        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
+        master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
 
 
 def test_scratch_folders_lie_in_the_configured_folder():
-    session = cluster_session("hdfs:///shared/")
+    session = stand_in_session("yarn", "hdfs:///shared/")
     first, second = scratch_folder(session, "job"), scratch_folder(session, "job")
     assert first.startswith("hdfs:///shared/job-") and first != second
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
+def test_only_a_single_machine_falls_back_on_a_local_folder():
+    assert Path(shared_folder(stand_in_session("local[2]", None))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster_session(None))
+        shared_folder(stand_in_session("yarn", None))
 
 
-def test_checkpoints_are_files_and_are_measured_once(spark):
-    rows, sizes = checkpoint_measured(spark.range(10).repartition(3), n="count(*)", top="max(id)")
-    assert sizes == {"n": 10, "top": 9}
-    assert rows.count() == 10
+def test_checkpoints_are_files(spark):
+    rows, n_rows = checkpoint_counted(spark.range(10).repartition(3))
+    assert sorted(row.id for row in rows.collect()) == list(range(n_rows)) == list(range(10))
     assert any(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).rglob("part-*"))
 
 
