@@ -33,9 +33,13 @@ def months_in(rows: DataFrame, column: str) -> list[date]:
     return sorted(month for (month,) in rows.select(column).distinct().collect() if month)
 
 
+def can_broadcast(n_rows: int) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a join side for broadcast if its counted size allows; otherwise let the join shuffle."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if can_broadcast(n_rows) else rows
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

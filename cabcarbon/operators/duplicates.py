@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import MAX_BROADCAST_ROWS, broadcast_if_small
+from cabcarbon.frames import broadcast_if_small, can_broadcast
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
@@ -58,9 +58,7 @@ def duplicate_co2_impact(trips: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def voided_trip_co2(
-    trips: DataFrame, factors: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
+def voided_trip_co2(trips: DataFrame, factors: DataFrame) -> DataFrame:
     """Per service and year: the reversals, how many cancel a trip, and the CO2 counted twice.
 
     A reversal pairs with a trip of the same ride and the opposite amount, each at most once. So a
@@ -70,7 +68,7 @@ def voided_trip_co2(
     trips = trips.withColumn("ride_hash", F.xxhash64("pickup_ts", *ROUTE))
     reversals = trips.where("total_amount < 0")
     reversed_rides, n_reversed = checkpoint_counted(reversals.select("ride_hash").distinct())
-    if n_reversed <= max_broadcast_rows:
+    if can_broadcast(n_reversed):
         trips = trips.join(F.broadcast(reversed_rides), "ride_hash", "semi")
     rides = (
         trips.groupBy(*_RIDE, F.expr("abs(total_amount) AS amount"))

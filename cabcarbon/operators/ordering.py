@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small, union_all
+from cabcarbon.frames import can_broadcast, union_all
 from cabcarbon.functions.numbers import magnitude_band
 from cabcarbon.session import checkpoint, checkpoint_counted
 
@@ -34,17 +34,20 @@ def with_positions(
     fraction = min(1.0, _SAMPLED_ROWS_PER_CROWD / max_sorted_rows)
     sampled = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
     crowds, n_crowds = checkpoint_counted(sampled.where(f"count >= {fraction * max_sorted_rows}"))
-    n_before = _trips_ahead(keys, order)
+
+    def sorted_whole(part: DataFrame) -> DataFrame:
+        return part.withColumn("n_before", _trips_ahead(keys, order))
+
+    def sorted_in_bands(part: DataFrame) -> DataFrame:
+        merged = _merge_equal_rows(part)
+        return with_banded_positions(merged, keys, band, order).drop("n_group")
+
     if not n_crowds:
-        return rows.withColumn("n_before", n_before)
-    crowds = broadcast_if_small(crowds, n_crowds)
-    crowded = (
-        rows.join(crowds, keys, "semi")
-        .groupBy(*(name for name in rows.columns if name != "n_trips"))
-        .agg(F.expr("sum(n_trips) AS n_trips"))
-    )
-    ordinary = rows.join(crowds, keys, "anti").withColumn("n_before", n_before)
-    return ordinary.unionByName(with_banded_positions(crowded, keys, band, order).drop("n_group"))
+        return sorted_whole(rows)
+    if not can_broadcast(n_crowds):
+        return sorted_in_bands(rows)
+    ordinary, crowded = (rows.join(F.broadcast(crowds), keys, how) for how in ("anti", "semi"))
+    return sorted_whole(ordinary).unionByName(sorted_in_bands(crowded))
 
 
 def with_banded_positions(
@@ -74,6 +77,11 @@ def with_banded_positions(
     )
 
 
+def _merge_equal_rows(rows: DataFrame) -> DataFrame:
+    others = [name for name in rows.columns if name != "n_trips"]
+    return rows.groupBy(*others).agg(F.expr("sum(n_trips) AS n_trips"))
+
+
 def _trips_ahead(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum("n_trips").over(so_far) - F.col("n_trips")
@@ -92,7 +100,7 @@ def exact_median(
     shuffled. Two scans are usual, and three for billions of rows in a group.
     """
     value = F.col("value")
-    values = rows.select(*keys, F.col(column).alias("value"))
+    values = rows.select(*keys, F.col(column).alias("value"), F.expr("1L AS n_trips"))
     candidates = values.selectExpr("*", "0L AS n_below", "CAST(NULL AS bigint) AS n_values")
     band = magnitude_band(value, _FIRST_RESOLUTION)
     found = []
@@ -103,9 +111,12 @@ def exact_median(
         n_undecided, widest = undecided.selectExpr("count(*)", "max(n_inside)").first()
         if not n_undecided:
             break
-        candidates = values.join(broadcast_if_small(undecided, n_undecided), list(keys)).where(
-            "coalesce(value BETWEEN low AND high, false)"
-        )
+        if can_broadcast(n_undecided):
+            candidates = values.join(F.broadcast(undecided), list(keys))
+        else:
+            candidates = _merge_equal_rows(values).join(undecided, list(keys))
+        # Without coalesce Spark infers a null check, which computes the value a second time.
+        candidates = candidates.where("coalesce(value BETWEEN low AND high, false)")
         if widest <= max_sorted_rows:
             found.append(_middle_bands(candidates, keys, value))
             break
@@ -124,7 +135,7 @@ def _middle_bands(candidates: DataFrame, keys: Sequence[str], band: Column) -> D
     return (
         candidates.groupBy(*keys, "n_below", "n_values", band.alias("band"))
         .agg(
-            F.expr("count(value) AS n_inside"),
+            F.expr("sum(if(value IS NULL, 0, n_trips)) AS n_inside"),
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
         )

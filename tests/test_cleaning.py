@@ -108,11 +108,12 @@ def test_copies_are_found_across_files_but_near_copies_stay(spark):
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 100])
-def test_each_trip_is_voided_at_most_once(spark, max_broadcast_rows):
+def test_each_trip_is_voided_at_most_once(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
     ride = trip(vendorid=None)
     amounts = [30.0, -30.0, -30.0, -12.0, 11.0]
     rows = trips_frame(spark, [ride | {"total_amount": amount} for amount in amounts])
-    (year,) = voided_trip_co2(rows, factors_frame(spark), max_broadcast_rows).collect()
+    (year,) = voided_trip_co2(rows, factors_frame(spark)).collect()
     assert (year.n_reversals, year.n_paired, year.double_counted_co2_kg) == (3, 1, 3.8)
 
 

@@ -49,7 +49,9 @@ def test_positions_are_exact_whichever_groups_count_as_crowded(spark, max_sorted
     )
 
 
-def test_pooling_gives_the_same_answer_when_pools_are_split(spark, odd_data):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_pooling_is_the_same_when_pools_are_split(spark, odd_data, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
     data = TripDataset(spark, odd_data)
     pooled = ride_pooling_savings(data.trips(), data.rates(), max_sorted_rows=3)
     assert_matches_sql(pooled, RIDE_POOLING_SAVINGS_SQL, odd_data)

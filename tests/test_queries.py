@@ -58,3 +58,13 @@ def test_query_with_one_factor_missing_and_the_other_not_positive(spark, tmp_pat
     vehicles = [("green pod", rate, 2020)]
     data_dir = write_dataset(tmp_path, odd_trips(50, seed=4), odd_trips(300, seed=5), (), vehicles)
     assert_matches_sql(QUERIES[name](spark, data_dir), SQL[name], data_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["hour_weekday_profile", "route_distance_outliers", "reissue_diff", "zone_catchments"]
+)
+def test_query_with_tables_too_large_to_broadcast(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert_matches_sql(QUERIES[name](session, odd_data), SQL[name], odd_data)
