@@ -12,6 +12,7 @@ from cabcarbon.frames import small_frame
 from cabcarbon.functions.measures import service_number
 from cabcarbon.operators.ordering import exact_median
 from cabcarbon.schema import SERVICE_NAMES
+from cabcarbon.session import stash
 from cabcarbon.sql_text import string
 
 # Speeds are clipped in cells, one for each service and hour of the day.
@@ -54,30 +55,23 @@ def clip_speeds(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
     Each pass discards the speeds over ``sigmas`` standard deviations from the mean of those left,
     until none goes. What is left is always one range of speeds, so a cell's whole state is two
-    limits. Trips are read once; the passes run over cached counts of distinct speeds.
+    limits. Trips are read once; the passes run over stored counts of distinct speeds.
     """
-    speeds = (
+    cell_number = (service_number() * _HOURS + F.col("hour_of_day")).cast("int")
+    speeds = stash(
         trips.where("trip_distance IS NOT NULL")
-        .groupBy(
-            (service_number() * _HOURS + F.col("hour_of_day")).cast("int").alias("cell"),
-            _timed_mph(),
-        )
+        .groupBy(cell_number.alias("cell"), _timed_mph())
         .agg(F.expr("count_if(trip_seconds > 0) AS n_trips"))
         .where("n_trips > 0")
-        .persist()
     )
-    try:
-        limits = dict.fromkeys(range(_N_CELLS), _Limits())
-        start = _describe(speeds, limits)
-        kept = dict(start)
-        while limits := {
-            cell: tighter
-            for cell in limits.keys() & kept.keys()
-            if (tighter := _tighten(limits[cell], kept[cell], sigmas))
-        }:
-            kept |= _describe(speeds, limits)
-    finally:
-        speeds.unpersist()
+    start = _describe(speeds, dict.fromkeys(range(_N_CELLS), _Limits()))
+    kept, limits = dict(start), dict.fromkeys(start, _Limits())
+    while limits := {
+        cell: tighter
+        for cell, current in limits.items()
+        if (tighter := _tighten(current, kept[cell], sigmas))
+    }:
+        kept |= _describe(speeds, limits)
     rows = [
         (SERVICE_NAMES[cell // _HOURS], cell % _HOURS)
         + (start[cell].n_trips, start[cell].mean, end.n_trips, end.mean, end.fastest)

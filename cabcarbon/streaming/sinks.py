@@ -4,9 +4,10 @@ After a stop, Spark runs the unfinished batch again with the same rows and the s
 of writing here gives the same table however often that happens.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -41,6 +42,21 @@ def start_stream(
     )
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams started inside this many state stores.
+
+    Spark takes the number from the session's shuffle partitions when a stream first starts.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 class AppendedTable:
     """A table that only grows. Each batch owns its partitions and replaces them if it reruns."""
 

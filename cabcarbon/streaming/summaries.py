@@ -14,12 +14,15 @@ from cabcarbon.operators.series import totals
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
 from cabcarbon.sources.warehouse import Warehouse
-from cabcarbon.streaming.sinks import MergedTable, start_stream
+from cabcarbon.streaming.sinks import MergedTable, start_stream, state_partitions
 
 MONTHLY_TABLE = "live_monthly_co2"
 WINDOWS_TABLE = "live_zone_windows"
 TOP_TRIPS_TABLE = "live_top_trips"
 
+# A few hundred totals need few state stores, however large the cluster's shuffles are.
+_MONTHLY_STATE_PARTITIONS = 8
+
 
 def _measured_trips(rows: DataFrame, factors: DataFrame, period: Period) -> DataFrame:
     return with_co2(valid_trips(rows, period).where("trip_distance IS NOT NULL"), factors)
@@ -47,7 +50,8 @@ def start_monthly_totals(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         warehouse.replace_partitions(MONTHLY_TABLE, changed)
 
-    return start_stream(monthly, warehouse, MONTHLY_TABLE, upsert, every, output_mode="update")
+    with state_partitions(rows.sparkSession, _MONTHLY_STATE_PARTITIONS):
+        return start_stream(monthly, warehouse, MONTHLY_TABLE, upsert, every, output_mode="update")
 
 
 def start_zone_windows(

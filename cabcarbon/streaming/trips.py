@@ -15,6 +15,7 @@ from cabcarbon.operators.duplicates import IDENTITY
 from cabcarbon.operators.facts import enrich_trips
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
+from cabcarbon.session import side_by_side
 from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.sinks import AppendedTable, MergedTable, start_stream
 
@@ -86,9 +87,12 @@ def start_rule_monitor(
     outcomes = MergedTable(warehouse, OUTCOMES_TABLE, outcomes_schema, _with_shares)
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
-        clean.append(batch.where("first_rule IS NULL"), batch_id)
-        quarantine.append(batch.where("first_rule IS NOT NULL"), batch_id)
-        outcomes.fold_in(_count_outcomes(batch), batch_id)
+        parts = {
+            clean.append: batch.where("first_rule IS NULL"),
+            quarantine.append: batch.where("first_rule IS NOT NULL"),
+            outcomes.fold_in: _count_outcomes(batch),
+        }
+        side_by_side(warehouse.spark, lambda write: write(parts[write], batch_id), list(parts))
 
     return start_stream(judged, warehouse, outcomes.name, sort_batch, every)
 
