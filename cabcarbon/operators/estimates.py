@@ -73,9 +73,9 @@ def heavy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
     all is therefore cheaper than a frequency sketch, and ``approx_trips`` has no error at all.
     """
     routes = on_known_routes(trips).groupBy("taxi_type", *ROUTE).count()
-    services = routes.groupBy("taxi_type").agg(F.expr("sum(count) AS n_service_trips"))
+    one_row_per_service = routes.groupBy("taxi_type").agg(F.expr("sum(count) AS n_service_trips"))
     return (
-        routes.join(F.broadcast(services), "taxi_type")
+        routes.join(F.broadcast(one_row_per_service), "taxi_type")
         .where(f"count >= {min_share} * n_service_trips")
         .withColumnRenamed("count", "approx_trips")
     )

@@ -1,92 +1,18 @@
 """The zones as a network whose links are the routes that cabs drive.
 
-Trips are reduced to routes in one scan. The algorithms then iterate with joins over the routes,
+Trips are first reduced to routes. The algorithms then iterate with joins over the routes,
 checkpointing as they go, so a lost executor costs one step and plans stay short.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
 from cabcarbon.operators.series import totals
-from cabcarbon.operators.zones import on_known_routes, route_medians
+from cabcarbon.operators.zones import route_medians
 from cabcarbon.schema import ROUTE
 from cabcarbon.session import checkpoint, checkpoint_counted
 
-ROUTES_PER_BLOCK = 1_000_000
-
-
-def zone_flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    routes_per_block: int = ROUTES_PER_BLOCK,
-) -> DataFrame:
-    """Each zone's pickups, drop-offs and PageRank ``score``, with the trips as weighted links.
-
-    A walker follows a random trip from its zone with probability ``damping``. Otherwise, and where
-    no trip starts, it moves to a random zone. Its share of time in a zone is in proportion to the
-    visits that the zone gets when one walk starts from every zone and ends at its first such move.
-
-    The visits are found by block Jacobi iteration. Zones are dealt into blocks of bounded size.
-    Each task settles the visits within its block, a join carries them across blocks, and the two
-    alternate until the scores are within ``tolerance`` of their limit.
-    """
-    routes = on_known_routes(trips).groupBy(*ROUTE).agg(F.expr("count(*) AS n_trips"))
-    flows, n_routes = checkpoint_counted(routes)
-    n_blocks = n_routes // routes_per_block + 1
-    flows = flows.selectExpr(
-        "*",
-        f"pmod(hash(pulocationid), {n_blocks}) AS block",
-        f"pmod(hash(dolocationid), {n_blocks}) != block AS crosses",
-    )
-    zones = (
-        flows.selectExpr(
-            "stack(2, pulocationid, n_trips, 0L, crosses, dolocationid, 0L, n_trips, false)"
-            " AS (locationid, n_pickups, n_dropoffs, crosses)"
-        )
-        .groupBy("locationid", F.expr(f"pmod(hash(locationid), {n_blocks}) AS block"))
-        .agg(
-            F.expr("sum(n_pickups) AS n_pickups"),
-            F.expr("sum(n_dropoffs) AS n_dropoffs"),
-            F.expr("sum(if(crosses, n_pickups, 0)) AS n_crossing"),
-        )
-    )
-    n_steps = math.ceil(math.log(np.finfo(float).eps, damping))
-
-    def settle(block: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        ids = pd.Index(block["locationid"])
-        source, target = (ids.get_indexer(links[end]) for end in ROUTE)
-        passed_on = damping / block["n_pickups"].clip(lower=1).to_numpy()
-        chance = passed_on[source] * links["n_trips"].to_numpy()
-        visits = arrivals = 1 + block["inflow"].to_numpy()
-        for _ in range(n_steps):
-            visits = arrivals + np.bincount(target, chance * visits[source], len(ids))
-        return block.assign(visits=visits, visits_per_trip=visits * passed_on)
-
-    fed, crossed = zones.selectExpr("*", "0D AS inflow"), 0.0
-    schema = fed.selectExpr("*", "inflow AS visits", "inflow AS visits_per_trip").schema
-    inner = flows.where("NOT crosses").groupBy("block")
-    while True:
-        settled = checkpoint(fed.groupBy("block").cogroup(inner).applyInPandas(settle, schema))
-        all_visits, crossing = settled.selectExpr(
-            "coalesce(sum(visits), 1)", "coalesce(sum(visits_per_trip * n_crossing), 0)"
-        ).first()
-        if crossing - crossed <= tolerance * (1 - damping) * all_visits:
-            score = (F.col("visits") / all_visits).alias("score")
-            return settled.select("locationid", "n_pickups", "n_dropoffs", score)
-        inflows = (
-            flows.where("crosses")
-            .join(settled.selectExpr("locationid AS pulocationid", "visits_per_trip"), ROUTE[0])
-            .groupBy(F.expr("dolocationid AS locationid"))
-            .agg(F.expr("sum(n_trips * visits_per_trip) AS inflow"))
-        )
-        fed, crossed = zones.join(inflows, "locationid", "left").fillna(0), crossing
-
 
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The least ``miles`` over any chain of links, for each ``from_zone`` and ``to_zone``.

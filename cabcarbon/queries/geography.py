@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabcarbon.operators import network, zones
+from cabcarbon.operators import flow_rank, network, zones
 from cabcarbon.plans.dataset import TripDataset
 from cabcarbon.queries.shared_sql import TRIP_LAYERS_SQL
 
@@ -73,7 +73,7 @@ WHERE trip_distance - 3 * median_miles > 0.001
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones scored by where a cab that follows the observed flows ends up, to place chargers."""
-    return network.zone_flow_rank(TripDataset(spark, data_dir).trips())
+    return flow_rank.zone_flow_rank(TripDataset(spark, data_dir).trips())
 
 
 def zone_mileage_chart(spark: SparkSession, data_dir: str) -> DataFrame:

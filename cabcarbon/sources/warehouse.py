@@ -147,7 +147,10 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
 
     def drop(self, table: str) -> None:
-        """Take the table out of the catalog. Its files stay, as for any external table."""
+        """Take the table out of the catalog.
+
+        Its files stay, as for any external table, and :meth:`ensure_table` would adopt them again.
+        """
         if self.exists(table):
             self._claim(table)
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from cabcarbon.frames import small_frame
-from cabcarbon.operators import network
+from cabcarbon.operators import flow_rank, network
 from cabcarbon.queries import geography
 from tests.builders import trip, trips_frame
 from tests.compare import layer
@@ -31,7 +31,7 @@ def test_flow_rank_matches_the_solved_walk(spark, request, dataset):
 def test_flow_rank_converges_across_several_blocks(spark):
     routes = [(zone, to) for zone in range(6) for to in ((zone + 1) % 6, zone, 7, 7, 8, 9 + zone)]
     trips = trips_frame(spark, [trip(pulocationid=a, dolocationid=b) for a, b in routes])
-    found = network.zone_flow_rank(trips, tolerance=1e-6, routes_per_block=10)
+    found = flow_rank.zone_flow_rank(trips, tolerance=1e-6, routes_per_block=10)
     np.testing.assert_allclose(sorted(found.collect()), walk_shares(routes), rtol=0, atol=1e-6)
 
 
