@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from cabcarbon.learning.group_means import ZONE_PAIR, fit_group_means, log_band
+from cabcarbon.learning.group_means import LOG_MILES, ZONE_PAIR, fit_group_means, log_band
 from cabcarbon.operators.facts import with_timing
 from cabcarbon.session import side_by_side
 
@@ -12,7 +12,7 @@ SUSPECT_SCORE = 6.0
 # are taken per mile, with a little added for the start of a trip, so that a distance too rare to
 # have been learned is still held to the common pace and price.
 _READINGS = {
-    "distance": ("ln(trip_distance)", (ZONE_PAIR, ("pulocationid",))),
+    "distance": (LOG_MILES, (ZONE_PAIR, ("pulocationid",))),
     "duration": (
         "if(dropoff_ts IS NULL, NULL, ln((1 + trip_duration_minutes) / (0.5 + trip_distance)))",
         (("distance_band", "hour_of_day"), ("hour_of_day",)),

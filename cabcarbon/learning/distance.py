@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.measures import co2_kg
-from cabcarbon.learning.group_means import ROUTE, ZONE_PAIR, fit_group_means, log_band
+from cabcarbon.learning.group_means import (
+    LOG_MILES,
+    MIN_MILES,
+    ZONE_PAIR,
+    fit_group_means,
+    log_band,
+)
 from cabcarbon.operators.cleaning import MAX_MILES
 from cabcarbon.operators.facts import with_timing
-
-_LOG_MILES = "ln(trip_distance)"
-_MIN_MILES = 0.01
+from cabcarbon.schema import ROUTE
 
 # What is known once a trip has ended. Tariffs change over the years.
 _METER_CLUES = (
@@ -46,8 +50,8 @@ def _with_meter_bands(trips: DataFrame) -> DataFrame:
 
 def impute_distance(training: DataFrame, trips: DataFrame) -> DataFrame:
     """Add ``predicted_miles`` to ``trips`` from fare, duration and zones, never their distance."""
-    model = fit_group_means(_with_meter_bands(training), _LOG_MILES, _METER_CLUES)
-    miles = f"least(greatest(exp(log_miles), {_MIN_MILES}), {MAX_MILES})"
+    model = fit_group_means(_with_meter_bands(training), LOG_MILES, _METER_CLUES)
+    miles = f"least(greatest(exp(log_miles), {MIN_MILES}), {MAX_MILES})"
     return model.predict(_with_meter_bands(trips), "log_miles").selectExpr(
         *trips.columns, f"if(log_miles IS NULL, NULL, {miles}) AS predicted_miles"
     )
@@ -58,7 +62,7 @@ def predict_co2(training: DataFrame, trips: DataFrame) -> DataFrame:
 
     Distance is learned from both services together, and each trip's own factor turns it into CO2.
     """
-    model = fit_group_means(training, _LOG_MILES, _BOOKING_CLUES)
+    model = fit_group_means(training, LOG_MILES, _BOOKING_CLUES)
     predicted = co2_kg(F.exp("log_miles"), F.col("co2_grams_per_mile"))
     return model.predict(trips, "log_miles").select(
         *trips.columns, predicted.alias("predicted_co2_kgs")

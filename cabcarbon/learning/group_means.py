@@ -22,7 +22,11 @@ Clue = tuple[str, ...]
 _PRIOR_ROWS = 10
 _MIN_VARIANCE = 1e-4
 
-ROUTE: Clue = ("pulocationid", "dolocationid")
+# Meters count hundredths of a mile. A far smaller value would dominate a mean of logarithms.
+MIN_MILES = 0.01
+LOG_MILES = f"ln(if(trip_distance < {MIN_MILES}, {MIN_MILES}, trip_distance))"
+
+# The two zones of a trip, whichever way it went.
 ZONE_PAIR: Clue = (
     "if(pulocationid < dolocationid, pulocationid, dolocationid)",
     "if(pulocationid < dolocationid, dolocationid, pulocationid)",

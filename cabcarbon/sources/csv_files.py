@@ -20,5 +20,5 @@ def scan_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ())
 
 
 def read_vehicles(spark: SparkSession, path: str) -> DataFrame:
-    """The vehicle list. Its rate stays text, since inference would read "414,5" as 4145."""
+    """The vehicle list. Its rate stays text, since inference would take "12d" for a number."""
     return scan_csv(spark, path, text_columns={"vehicle_type", "co2_grams_per_mile"})

@@ -135,3 +135,9 @@ def test_vehicle_list_survives_quotes_line_breaks_and_decimal_commas(warehouse,
     )
     lookup = load.load_lookup(warehouse, str(path))
     assert sorted(lookup.collect()) == [("green", 250.0), ("yellow", 350.0)]
+
+
+def test_type_inference_does_not_turn_a_mistyped_rate_into_a_number(warehouse, tmp_path):
+    path = tmp_path / "vehicles.csv"
+    path.write_text("vehicle_type,co2_grams_per_mile\nyellow cab,300\nyellow van,12d\n")
+    assert load.load_lookup(warehouse, str(path)).collect() == [("yellow", 300.0)]
