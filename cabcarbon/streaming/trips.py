@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabcarbon.frames import months_in
+from cabcarbon.frames import can_broadcast
 from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.cleaning import cleaning_rules, first_broken_rule
 from cabcarbon.operators.duplicates import IDENTITY
@@ -50,14 +50,13 @@ def start_deduplication(
     """Append each valid trip when it is first seen, however much later its copies arrive.
 
     The table itself is the memory, as a state store would have to hold every trip for ever.
-    Copies share their pickup, so a batch is compared only with the months that it has trips in.
     """
     trips = valid_trips(rows, period).select(*IDENTITY, pickup_month())
     table = AppendedTable(warehouse, DISTINCT_TABLE, trips.schema, ["pickup_month"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
-        same_months = in_months("pickup_month", months_in(batch, "pickup_month"))
-        seen = table.before(batch_id).where(same_months)
+        stored_months = {part["pickup_month"] for part in warehouse.partitions(table.name)}
+        seen = _possible_originals(table.before(batch_id), stored_months, batch)
         unseen = (
             batch.selectExpr("*", "true AS is_new")
             .unionByName(seen.selectExpr("*", "false AS is_new"))
@@ -70,6 +69,20 @@ def start_deduplication(
     return start_stream(trips, warehouse, table.name, append_unseen, every)
 
 
+def _possible_originals(stored: DataFrame, stored_months: set[str], batch: DataFrame) -> DataFrame:
+    """The stored trips of which the batch may hold a copy.
+
+    Copies share their pickup, so only months that both have are read. While the batch has few trips
+    in those, stored trips with other pickup times are spared the shuffle too.
+    """
+    counts = dict(batch.groupBy("pickup_month").count().collect())
+    shared = [month for month in counts if str(month) in stored_months]
+    stored, late = (trips.where(in_months("pickup_month", shared)) for trips in (stored, batch))
+    if not can_broadcast(sum(counts[month] for month in shared)):
+        return stored
+    return stored.join(F.broadcast(late.select("pickup_ts")), "pickup_ts", "semi")
+
+
 def start_rule_monitor(
     rows: DataFrame,
     warehouse: Warehouse,

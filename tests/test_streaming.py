@@ -82,7 +82,9 @@ def test_enrichment_appends_each_trip_once(spark, run):
     check(table, ENRICHED_COLUMNS, f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM enriched")
 
 
-def test_deduplication_recognises_trips_from_before_a_restart(run):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
+def test_deduplication_recognises_trips_from_before_a_restart(run, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
     table = trips.DISTINCT_TABLE
     check = run(trips.start_deduplication, crash=("replace_partitions", table))
     check(table, IDENTITY, f"SELECT DISTINCT {', '.join(IDENTITY)} FROM trips")
