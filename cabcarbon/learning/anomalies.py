@@ -26,8 +26,8 @@ _READINGS = {
 
 # In a smaller group a faulty trip would largely vouch for itself.
 _MIN_GROUP = 5
-# The median absolute value of a standard normal variable.
-_NORMAL_MEDIAN_DEVIATION = 0.6745
+# Nine in ten values of a standard normal variable lie within this distance of zero.
+_NORMAL_SHARE, _NORMAL_REACH = 0.9, 1.645
 # Keeps scores in bounds when most trips are exact copies and so deviate by nothing.
 _MIN_SCALE = 0.25
 
@@ -54,14 +54,8 @@ def score_trips(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataF
     for name, model in zip(_READINGS, models):
         readings = model.predict(readings, f"usual_{name}")
 
-    # The faults themselves inflate the fitted variances, so the median deviation sets the scale.
     deviations = {name: f"(log_{name} - usual_{name}) / usual_{name}_spread" for name in _READINGS}
-    medians = readings.selectExpr(
-        *(f"percentile_approx(abs({sql}), 0.5, 1000) AS {name}" for name, sql in deviations.items())
-    ).first()
-    scales = {
-        name: max((medians[name] or 0) / _NORMAL_MEDIAN_DEVIATION, _MIN_SCALE) for name in _READINGS
-    }
+    scales = _scales(readings, deviations)
     sizes = [f"abs({name}_z)" for name in _READINGS]
     oddest = " ".join(f"WHEN abs({name}_z) = anomaly_score THEN '{name}'" for name in _READINGS)
     outvoted = (
@@ -79,3 +73,17 @@ def score_trips(trips: DataFrame, suspect_score: float = SUSPECT_SCORE) -> DataF
             f"anomaly_score > {suspect_score} AS is_suspect",
         )
     )
+
+
+def _scales(readings: DataFrame, deviations: dict[str, str]) -> dict[str, float]:
+    """How large each kind of deviation ordinarily is.
+
+    Faults inflate the fitted variances, and a flood of copies would drag a median down. A high
+    quantile is moved little by either.
+    """
+    reach = readings.selectExpr(
+        *(f"percentile_approx(abs({sql}), {_NORMAL_SHARE}, 1000)" for sql in deviations.values())
+    ).first()
+    return {
+        name: max((size or 0) / _NORMAL_REACH, _MIN_SCALE) for name, size in zip(deviations, reach)
+    }

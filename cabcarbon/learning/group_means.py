@@ -20,6 +20,8 @@ Clue = tuple[str, ...]
 
 # The variance of a group is steadied with this many rows' worth of its clue's pooled variance.
 _PRIOR_ROWS = 10
+# A group flooded with copies of one row only seems certain, so its variance has a floor.
+_MIN_SHARE_OF_POOLED = 0.5
 _MIN_VARIANCE = 1e-4
 
 # Meters count hundredths of a mile. A far smaller value would dominate a mean of logarithms.
@@ -107,15 +109,18 @@ def fit_group_means(
     n_groups, mean, mean_square = sums.selectExpr(
         "count(*)", "sum(total) / sum(n)", "sum(squares) / sum(n)"
     ).first()
-    known = sums.where("group_key IS NOT NULL").selectExpr(
-        "*", "total / n AS mean", "squares - total * total / n AS scatter"
-    )
-    per_clue = known.groupBy("clue").agg(F.expr("(sum(scatter) + 1) / (sum(n - 1) + 1) AS pooled"))
-    pooled = dict(per_clue.collect())
-    prior = f"array({', '.join(f'{pooled.get(i, 1.0)!r}D' for i in range(len(clues)))})[clue]"
-    variance = f"(scatter + {_PRIOR_ROWS} * {prior}) / (n - 1 + {_PRIOR_ROWS}) * (1 + 1 / n)"
-    groups = known.where(f"n >= {min_rows}").selectExpr(
-        "group_key", "mean", f"1 / greatest({variance}, {_MIN_VARIANCE}) AS precision"
-    )
+    groups = _with_precision(sums.where("group_key IS NOT NULL"), len(clues))
+    groups = groups.where(f"n >= {min_rows}").select("group_key", "mean", "precision")
     precision = 1 / max(mean_square - mean**2 if n_groups else 0, _MIN_VARIANCE)
     return GroupMeans(clues, groups, n_groups, mean, precision)
+
+
+def _with_precision(sums: DataFrame, n_clues: int) -> DataFrame:
+    """Add each group's ``mean``, and the ``precision`` with which it predicts a new row."""
+    groups = sums.selectExpr("*", "total / n AS mean", "squares - total * total / n AS scatter")
+    per_clue = groups.groupBy("clue").agg(F.expr("(sum(scatter) + 1) / (sum(n - 1) + 1)"))
+    variances = dict(per_clue.collect())
+    pooled = f"array({', '.join(f'{variances.get(i, 1.0)!r}D' for i in range(n_clues))})[clue]"
+    own = f"(scatter + {_PRIOR_ROWS} * {pooled}) / (n - 1 + {_PRIOR_ROWS}) * (1 + 1 / n)"
+    variance = f"greatest({own}, {_MIN_SHARE_OF_POOLED} * {pooled}, {_MIN_VARIANCE})"
+    return groups.selectExpr("*", f"1 / {variance} AS precision")

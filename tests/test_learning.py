@@ -152,7 +152,8 @@ def test_every_distinct_profile_gets_a_cluster_while_there_are_clusters_left(spa
     assert [row.centre_distance for row in found] == pytest.approx([0] * len(hours), abs=1e-9)
 
 
-def test_planted_meter_faults_are_the_only_suspects(spark):
+@pytest.mark.parametrize("n_copies", [0, 1_500])
+def test_planted_meter_faults_are_the_only_suspects(spark, n_copies):
     draw = random.Random(11)
 
     def ordinary_trip():
@@ -174,6 +175,7 @@ def test_planted_meter_faults_are_the_only_suspects(spark):
     planted = [ordinary_trip() | fault | {"store_and_fwd_flag": k} for k, fault in faults.items()]
     unreadable = trip(seconds=None, trip_distance=None, fare_amount=None)
     trips = [ordinary_trip() for _ in range(3_000)] + planted + [unreadable]
+    trips += [ordinary_trip()] * n_copies
     scored = score_trips(trips_frame(spark, trips)).collect()
     assert len(scored) == len(trips)
     suspects = [(row.store_and_fwd_flag, row.oddest_reading) for row in scored if row.is_suspect]
