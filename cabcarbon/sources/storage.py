@@ -57,10 +57,16 @@ class Storage:
         as_input = parquet.hadoop.util.HadoopInputFile.fromStatus
         return lambda status: open_file(as_input(status, self._settings), options)
 
-    def read_text(self, path: str) -> str:
+    def read_bytes(self, path: str) -> bytes:
         with closing(self._files.open(self._path(path))) as stream:
-            return stream.readAllBytes().decode()
+            return bytes(stream.readAllBytes())
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._files.create(self._path(path), True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+    def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
