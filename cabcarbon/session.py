@@ -38,6 +38,16 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, which leaves the caller's own as they are."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    for key, value in (changed | settings).items():
+        session.conf.set(key, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

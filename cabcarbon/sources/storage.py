@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -27,6 +28,11 @@ class Storage:
         """The path as Spark spells it in the ``_metadata.file_path`` column."""
         return self._path(self.absolute(path)).toUri().toString()
 
+    @staticmethod
+    def path_of(uri: str) -> str:
+        """The inverse of :meth:`uri`."""
+        return unquote(uri)
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
