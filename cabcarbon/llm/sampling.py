@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small
-from cabcarbon.session import checkpoint_counted
+_MAX_STRATA = 10_000
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -24,15 +23,18 @@ def bounded_sample(docs: DataFrame, max_rows: int, evenly_by: str | None = None)
     With ``evenly_by``, each value of that column gets about as many rows, or all that it has.
     Rows without an id are left out. Only ids are ranked, and only about ``2 * max_rows`` of them.
     """
-    stratum = F.xxhash64(evenly_by) if evenly_by else F.lit(0)
+    stratum = F.hash(evenly_by) if evenly_by else F.lit(0)
     drawn = docs.where(F.col("doc_id").isNotNull()).select(
         F.struct("*").alias("row"), stratum.alias("stratum"), draw().alias("draw")
     )
-    sizes = drawn.groupBy("stratum").agg(F.approx_count_distinct("draw").alias("size"))
+    sizes = drawn.groupBy("stratum").agg(F.approx_count_distinct("draw")).take(_MAX_STRATA + 1)
+    if len(sizes) > _MAX_STRATA:
+        raise ValueError(f"{evenly_by} has more than {_MAX_STRATA} values")
+    if not sizes:
+        return docs.limit(0)
     # Scaled like this, every stratum has about one row per unit of priority.
-    ranked = drawn.join(broadcast_if_small(*checkpoint_counted(sizes)), "stratum").select(
-        "row", (F.col("draw") * F.col("size")).alias("priority")
-    )
+    size = F.create_map(*(F.lit(value) for pair in sizes for value in pair))[F.col("stratum")]
+    ranked = drawn.select("row", (F.col("draw") * size).alias("priority"))
     near_front = ranked.select("priority").where(F.col("priority") < 2 * max_rows + 20)
     front = near_front.distinct().orderBy("priority").limit(max_rows)
     (last,) = front.agg(F.max("priority")).first()
