@@ -1,0 +1,26 @@
+"""Keeping long texts out of shuffles that need only a few of them."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cabcarbon.frames import broadcast_if_small, can_broadcast
+from cabcarbon.session import checkpoint_counted
+
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame, n_wanted: int, *keys: str) -> DataFrame:
+    """``rows`` with at least those whose ``keys`` are among the ``n_wanted`` rows of ``wanted``.
+
+    Few enough keys are broadcast as hashes, and the other rows go before any shuffle. Otherwise
+    all rows stay. Either way, an exact join must follow.
+    """
+    if not can_broadcast(n_wanted):
+        return rows
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted_hash"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == hashes._wanted_hash, "left_semi")
+
+
+def without(rows: DataFrame, unwanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are not in ``unwanted``. They are matched by their SHA-256."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256))
+    listed, n_listed = checkpoint_counted(unwanted.select(digest.alias("_unwanted")))
+    return rows.join(broadcast_if_small(listed, n_listed), digest == listed._unwanted, "left_anti")

@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import binary_array, offsets_of
+from cabcarbon.llm.class_model import train_class_model
+from cabcarbon.llm.decontamination import index_benchmark
+from cabcarbon.llm.exact_duplicates import DuplicateStream
 from cabcarbon.llm.language import train_language_identifier
+from cabcarbon.llm.licenses import train_license_classifier
+from cabcarbon.llm.near_duplicates import near_duplicate_groups
 from cabcarbon.llm.pieces import PieceCodec
 from cabcarbon.llm.quality import train_quality_classifier
+from cabcarbon.llm.repeats import remove_repeats
 from cabcarbon.llm.sampling import in_fold
+from cabcarbon.llm.sketches import Similarity
+from cabcarbon.llm.web_archive import archive_pages, read_pages
+from cabcarbon.session import scratch_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -40,6 +49,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence families that each document declares, and the paragraphs that do so."""
+    docs = read_corpus_table(spark, data_dir)
+    return train_license_classifier(docs).scan(docs)
+
+
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of token ids, with digests of the ids and of their decoded text."""
 
@@ -58,6 +73,111 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of the rest."""
+    return remove_repeats(read_corpus_table(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, which, and how much of the most complete."""
+    docs = read_corpus_table(spark, data_dir)
+    index = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"), docs)
+    return docs.select("doc_id", index.matches().alias("matches")).select(
+        "doc_id",
+        (F.size("matches") > 0).alias("contaminated"),
+        F.col("matches.item_id").alias("item_ids"),
+        F.zeroifnull(F.array_max("matches.overlap")).alias("overlap"),
+    )
+
+
+UNIGRAM_SCORES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+    FROM documents
+), tokens AS (
+    SELECT doc_id, held_out, unnest(regexp_extract_all(t, '[^\x20\x09-\x0D]+') || ['']) AS token
+    FROM texts
+), counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY token),
+totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
+SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,
+    sum(log10((coalesce(c, 0) + 0.5::DOUBLE) / (n + 0.5::DOUBLE * (v + 1)))) AS base_score
+FROM tokens LEFT JOIN counts USING (token), totals
+GROUP BY doc_id, held_out, n
+"""
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by the class model and by plain word counts.
+
+    A fifth of the documents is held out of training.
+    """
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(1, 5)
+    model = train_class_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their three-word shingles."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), similarity)
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+        max(page_id) OVER (PARTITION BY payload) AS original,
+        payload_bytes >= 1000 AND page_id < original AS is_revisit
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+FROM payloads
+"""
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to a WARC archive, and describe each page as it is read back."""
+    folder = scratch_folder(spark, "archive")
+    archive_pages(read_corpus_table(spark, data_dir, "pages"), folder)
+    size, digest = F.length("payload").cast("long"), F.sha1("payload")
+    summary = F.struct(size.alias("payload_bytes"), digest.alias("payload_digest"))
+    pages = read_pages(spark, folder, summary)
+    return pages.select("page_id", "content.*", "record_type", "refers_to")
+
+
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size,
+    doc_id = keep_id AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, in which the largest id stays."""
+    schema, state = read_corpus_table(spark, data_dir).schema, scratch_folder(spark, "duplicates")
+    stream = DuplicateStream(spark, f"{data_dir}/documents.parquet", state, schema)
+    stream.catch_up()
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    return stream.decisions().select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's predicted quality. A third of the labels is held out of training."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(1, 3)
