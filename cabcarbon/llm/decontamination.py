@@ -151,7 +151,7 @@ def index_benchmark(
     thresholds: Thresholds = Thresholds(),
     rank: int = 128,
     max_fitted_docs: int = 2_000,
-    block_bytes: int = 1 << 20,
+    block_bytes: int = 500_000,
 ) -> BenchmarkIndex:
     """Prepare the items, given as ``item_id`` and ``text``, for a search through ``docs``.
 

@@ -5,7 +5,7 @@ is never missed for lying across two. Words are lower-cased, stripped of punctua
 ``N_TERMS`` terms, which bounds the model whatever the vocabulary.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,15 +50,17 @@ class Passages:
     def __len__(self) -> int:
         return len(self.texts)
 
-    def counts(self) -> SparseMatrix:
-        """How often each passage has each term."""
+    def tf_idf(self, idf: np.ndarray) -> SparseMatrix:
+        """One row of unit length per passage: each term's count times its IDF."""
         terms = np.hstack([self._halves[self._first_halves], self._halves[self._first_halves + 1]])
-        rows, places = np.nonzero(terms != _FILLER)
-        ones = np.ones(len(rows), np.float32)
-        return SparseMatrix((len(self), N_TERMS), rows, terms[rows, places], ones)
+        cells, counts = tally((N_TERMS * np.arange(len(self))[:, None] + terms)[terms != _FILLER])
+        rows, columns = np.divmod(cells, N_TERMS)
+        values = counts * idf[columns]
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+        return SparseMatrix((len(self), N_TERMS), rows, columns, values.astype(np.float32))
 
     def sums(self, term_vectors: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """``counts() @ term_vectors`` in blocks of rows, each with the number of its first.
+        """The sum of the vectors of each passage's words, in blocks with the number of their first.
 
         Every half is summed once for both of its passages.
         """
@@ -73,7 +75,10 @@ class Passages:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``term_vectors`` holds the right singular vectors, each term's row times its ``idf``."""
+    """``term_vectors`` folds term counts into the space: IDF, times ``V``, over singular values.
+
+    That division keeps the directions of function words from outweighing all others.
+    """
 
     idf: np.ndarray
     term_vectors: np.ndarray
@@ -103,52 +108,62 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
     summed = texts.mapInArrow(count, "term long, n long").groupBy("term").sum("n").toArrow()
     counts = np.bincount(*(column.to_numpy() for column in summed), N_TERMS)
-    idf = 1 + np.log((1 + counts[_FILLER]) / (1 + counts))
+    idf = np.log((2 + counts[_FILLER]) / (1 + counts))
     idf[_FILLER] = 0
     return idf.astype(np.float32)
 
 
-def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int, n_passes: int = 2, seed: int = 0
-) -> LatentSpace:
-    """The ``rank`` main directions of the TF-IDF passages of ``text``, each of a given ``weight``.
+def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
+    """The ``rank`` main directions of the passages of ``text``, each counting for ``weight``.
 
-    This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011). The passage matrix
-    ``A`` stays in the tasks, which return ``A'AQ`` for the current basis ``Q``.
+    This is the two-pass randomised SVD of Halko, Martinsson and Tropp (2011). The passage matrix
+    ``A`` stays in the tasks. They first return random mixtures of its rows, which give a basis
+    ``Q``, and then the small Gram matrix of ``AQ``.
     """
-    shape = N_TERMS, rank + _EXTRA_DIMENSIONS
-    basis = np.random.default_rng(seed).standard_normal(shape, np.float32)
-    for _ in range(n_passes - 1):
-        basis = _orthonormal(_gram_product(texts, idf, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _gram_product(texts, idf, basis))
-    return LatentSpace(idf, idf[:, None] * (basis @ rotation[:, -rank:]))
+
+    def mixtures(rows: SparseMatrix, _: None, chance: np.random.Generator) -> np.ndarray:
+        shape = rows.shape[0], rank + _EXTRA_DIMENSIONS
+        return rows.transposed() @ chance.standard_normal(shape, np.float32)
+
+    def gram(rows: SparseMatrix, basis: np.ndarray, _: np.random.Generator) -> np.ndarray:
+        projected = rows @ basis
+        return projected.T @ projected
+
+    basis = _orthonormal(_sum_over(texts, idf, mixtures, None, seed).reshape(N_TERMS, -1))
+    moments = _sum_over(texts, idf, gram, basis, seed).reshape(basis.shape[1], -1)
+    squares, rotation = np.linalg.eigh(moments)
+    main = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
+    return LatentSpace(idf, idf[:, None] * (basis @ (rotation[:, main] / np.sqrt(squares[main]))))
 
 
-def _gram_product(texts: DataFrame, idf: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    shared = share(texts.sparkSession, idf[:, None] * basis)
+def _sum_over(
+    texts: DataFrame, idf: np.ndarray, product: Callable, operand: np.ndarray | None, seed: int
+) -> np.ndarray:
+    """The flattened sum of ``product`` over blocks of passages. Tasks add it up stripe by stripe."""
+    shared = share(texts.sparkSession, operand)
 
-    def product(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text")
-        own_texts, weights = shard["text"].combine_chunks(), shard["weight"].to_numpy()
-        total = np.zeros_like(shared.value)
+    def of_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("text", "ascending"), ("weight", "ascending")])
+        own_texts, scales = shard["text"].combine_chunks(), np.sqrt(shard["weight"].to_numpy())
+        chance, total = np.random.default_rng([seed, shard["shard"][0].as_py()]), 0
         for rows in slices(own_texts):
-            if len(passages := Passages(own_texts[rows])):
-                images = np.vstack([block for _, block in passages.sums(shared.value)])
-                images *= weights[rows][passages.texts, None]
-                total += passages.counts().transposed() @ images
-        stripes = [stripe.tobytes() for stripe in np.split(total, 32)]
-        return pa.table({"stripe": range(len(stripes)), "cells": stripes})
-
-    def add_up(parts: pa.Table) -> pa.Table:
+            passages = Passages(own_texts[rows])
+            matrix = passages.tf_idf(idf)
+            matrix.values[:] *= scales[rows][passages.texts[matrix.rows]]
+            total += product(matrix, shared.value, chance)
+        stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _N_SHARDS)]
+        return pa.table({"stripe": range(_N_SHARDS), "cells": stripes})
+
+    def of_stripe(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["cells"].to_pylist()))
         return pa.table({"stripe": parts["stripe"][:1], "cells": [total.tobytes()]})
 
     schema = "stripe long, cells binary"
     shards = texts.withColumn("shard", F.pmod(F.hash("text"), F.lit(_N_SHARDS))).groupBy("shard")
-    stripes = shards.applyInArrow(product, schema).groupBy("stripe").applyInArrow(add_up, schema)
+    stripes = shards.applyInArrow(of_shard, schema).groupBy("stripe").applyInArrow(of_stripe, schema)
     cells = b"".join(stripe.cells for stripe in sorted(stripes.collect()))
     shared.destroy()
-    return idf[:, None] * np.frombuffer(cells, np.float32).reshape(basis.shape)
+    return np.frombuffer(cells, np.float32)
 
 
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:
@@ -156,6 +171,6 @@ def _orthonormal(vectors: np.ndarray) -> np.ndarray:
     for _ in range(2):
         blocks = (block.astype(float) for block in np.array_split(vectors, 16))
         squares, rotation = np.linalg.eigh(sum(block.T @ block for block in blocks))
-        spanned = squares > 1e-12 * squares[-1]
+        spanned = squares > 1e-10 * squares[-1]
         vectors = vectors @ (rotation[:, spanned] / np.sqrt(squares[spanned])).astype(np.float32)
     return vectors
