@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     ),
     f"{_STATE}.rocksdb.boundedMemoryUsage": "true",
     f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
+    # An open store reserves several MB of local disk however little it holds.
+    f"{_STATE}.unloadOnCommit": "true",
 }
 # ``variant`` is null if the text equals the first one with its digest, and else the text itself.
 _SIGHTINGS = StructType.fromDDL(
