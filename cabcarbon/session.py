@@ -1,16 +1,21 @@
 """Starting a Spark session, and the shared folder where jobs keep intermediate results."""
 
 import atexit
+import io
 import shutil
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from cabcarbon.sources.storage import Storage
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -29,6 +34,8 @@ _LOCAL_SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_supplied_applications: set[str] = set()
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. The library works in any session, whatever its time zone."""
@@ -92,6 +99,30 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let tasks import this library even if executors do not have it installed."""
+    context = spark.sparkContext
+    if context.applicationId in _supplied_applications:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    # A package that is no folder came in an archive, which Spark already hands to executors.
+    if package.is_dir():
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = scratch_folder(spark, package.name) + ".zip"
+        storage = Storage(spark, path)
+        storage.write_bytes(path, content.getvalue())
+        context.addPyFile(storage.uri(path))
+    _supplied_applications.add(context.applicationId)
+
+
+def share(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast a model, whose size its parameters bound, together with the code that it needs."""
+    ship_package(spark)
+    return spark.sparkContext.broadcast(model)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:
