@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import from_each_byte, list_array, mix, struct_array
-from cabcarbon.llm.tasks import map_text, share, ship_package, slices, valid_text
+from cabcarbon.llm.tasks import map_text, slices, valid_text
 from cabcarbon.llm.word_classes import class_bigrams, exchange_clustering
 from cabcarbon.llm.words import Words, split_words
-from cabcarbon.session import stash
+from cabcarbon.session import share, ship_package, stash
 
 _BOUNDARY = 0
 _N_POOLS = 512

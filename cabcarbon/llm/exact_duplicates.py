@@ -27,9 +27,8 @@ _STATE_SETTINGS = {
     f"{_STATE}.unloadOnCommit": "true",
 }
 # ``variant`` is null if the text equals the first one with its digest, and else the text itself.
-_SIGHTINGS = StructType.fromDDL(
-    "digest binary, doc_id long, file string, row long, first_id long, variant binary"
-)
+_SIGHTINGS = "digest binary, doc_id long, file string, row long, first_id long, variant binary"
+_SIGHTING_COLUMNS = _SIGHTINGS.split()[::2]
 
 
 def sha256(text: Column) -> Column:
@@ -124,7 +123,7 @@ class DuplicateStream:
         sightings = firsts.where("n = 1").withColumns(
             {"doc_id": F.col("first_id"), "variant": F.lit(None).cast("binary")}
         )
-        sightings, hit = sightings.select(_SIGHTINGS.names), firsts.where("n > 1")
+        sightings, hit = sightings.select(_SIGHTING_COLUMNS), firsts.where("n > 1")
         hits_by_file = dict(hit.groupBy("file").count().collect())
         if hits_by_file:
             new_files = [file for (file,) in changed.select("new_file").dropna().collect()]
@@ -147,7 +146,7 @@ class DuplicateStream:
         )
         rows = narrowed_to(scan(new_files), hit, n_hit, "digest").join(first_texts, "digest")
         variant = F.when(F.col("text") != F.col("first_text"), F.col("text"))
-        return rows.withColumn("variant", variant).select(_SIGHTINGS.names)
+        return rows.withColumn("variant", variant).select(_SIGHTING_COLUMNS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

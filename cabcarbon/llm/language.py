@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import SparseMatrix, from_each_byte, starts_run, struct_array, utf8_bytes
 from cabcarbon.llm.sampling import bounded_sample
-from cabcarbon.llm.tasks import map_text, share, slices, valid_text
-from cabcarbon.session import stash
+from cabcarbon.llm.tasks import map_text, slices, valid_text
+from cabcarbon.session import share, stash
 
 UNDETERMINED = "und"
 

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import SparseMatrix, expand, offsets_of, tally
-from cabcarbon.llm.tasks import share, ship_package, slices
+from cabcarbon.llm.tasks import slices
 from cabcarbon.llm.words import WITHOUT_PUNCTUATION, split_words
+from cabcarbon.session import share, ship_package
 
 STRIDE = 12
 PASSAGE_WORDS = 2 * STRIDE

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import binary_array, list_array, starts_run, utf8_bytes
 from cabcarbon.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_piece_model
-from cabcarbon.llm.tasks import map_text, share
+from cabcarbon.llm.tasks import map_text
+from cabcarbon.session import share
 from cabcarbon.sources.storage import Storage
 
 _CACHED_WORDS = _CACHED_PAIRS = 1 << 18

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from cabcarbon.frames import broadcast_if_small
 from cabcarbon.llm.arrays import SparseMatrix, mix, starts_run, tally
 from cabcarbon.llm.sampling import bounded_sample
-from cabcarbon.llm.tasks import map_text, share, slices, valid_text
+from cabcarbon.llm.tasks import map_text, slices, valid_text
 from cabcarbon.llm.words import PUNCTUATION_APART, ngram_hashes, split_words
-from cabcarbon.session import stash
+from cabcarbon.session import share, stash
 
 _DITTO, _INTERCEPT = mix(np.array([1, 2], np.uint64))
 _EXAMPLES_PER_SHARD = 2_500

@@ -29,7 +29,7 @@ from cabcarbon.llm import arrays
 from cabcarbon.llm.arrays import GOLDEN, expand, from_each_byte, starts_run
 from cabcarbon.llm.parcels import PARCELS, Route, group_of
 from cabcarbon.llm.suffix_array import sorted_suffixes
-from cabcarbon.llm.tasks import ship_package
+from cabcarbon.session import ship_package
 
 _AT_ONCE = 1 << 15
 _MAX_STRETCH = 64

@@ -1,52 +1,18 @@
 """Running this package's NumPy code in Spark tasks, on slices of text of a bounded size."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
-from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import utf8_bytes
-from cabcarbon.session import scratch_folder
-from cabcarbon.sources.storage import Storage
+from cabcarbon.session import share
 
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
-Value = TypeVar("Value")
-
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let tasks import this library even if executors do not have it installed."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    # A package that is no folder came in an archive, which Spark already hands to executors.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w") as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-        path = scratch_folder(spark, package.name) + ".zip"
-        storage = Storage(spark, path)
-        storage.write_bytes(path, content.getvalue())
-        context.addPyFile(storage.uri(path))
-    _supplied_applications.add(context.applicationId)
-
-
-def share(spark: SparkSession, model: Value) -> Broadcast:
-    """Broadcast a model, whose size its parameters bound, together with the code that it needs."""
-    ship_package(spark)
-    return spark.sparkContext.broadcast(model)
-
 
 def valid_text(text: Column | str) -> Column:
     """The text, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""

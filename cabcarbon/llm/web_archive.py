@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
 from cabcarbon.llm.joins import narrowed_to
-from cabcarbon.llm.tasks import ship_package
 from cabcarbon.llm.warc_source import WarcDataSource
-from cabcarbon.session import checkpoint, checkpoint_counted
+from cabcarbon.session import checkpoint, checkpoint_counted, ship_package
 
 RESPONSE, REVISIT = "response", "revisit"
 
