@@ -46,7 +46,7 @@ def _move_to_best_class(
         transitions[target, target] += sign * with_itself
 
     book(old, -1)
-    sizes, within = transitions.sum(axis=1), transitions.diagonal()
+    sizes, within = transitions.sum(axis=1) + before, transitions.diagonal()
     gains = (
         _growth(transitions, after).sum(axis=1)
         + _growth(transitions, before[:, None]).sum(axis=0)
