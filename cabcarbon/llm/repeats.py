@@ -209,11 +209,14 @@ class _Job:
     def _stretches_of(self, block: _Block) -> _Stretches:
         starts, ends = block.offsets[:-1], block.offsets[1:] - self._width + 1
         is_window = _covered(starts, np.maximum(starts, ends), len(block.data))
+        opens_text = np.zeros(len(block.data) + 1, bool)
+        opens_text[starts] = True
         parts = [_Stretches(*np.zeros((3, 0), np.int64))]
         for first in range(0, len(block.data) - self._width + 1, _AT_ONCE):
             anchors = _anchors(block.data[first : first + _AT_ONCE + self._width - 1], self._width)
-            changes = np.flatnonzero(starts_run(anchors))
-            starts, ends = _runs(is_window[first : first + len(anchors)], breaks=changes)
+            here = slice(first, first + len(anchors))
+            changes = np.flatnonzero(starts_run(anchors) | opens_text[here])
+            starts, ends = _runs(is_window[here], breaks=changes)
             keys = self._keys(arrays.mix(anchors[starts]))
             parts.append(_Stretches(first + starts, ends - starts, keys))
         return _Stretches(*map(np.concatenate, zip(*parts))).in_pieces(_MAX_STRETCH)
