@@ -40,9 +40,12 @@ class Passages:
         sizes = words.per_text()
         n_halves = np.where(sizes > 0, np.maximum(-(-sizes // STRIDE), 2), 0)
         half_offsets = offsets_of(n_halves)
-        self._halves = np.full((half_offsets[-1], STRIDE), _FILLER)
+        self._halves = np.full((half_offsets[-1], STRIDE), _FILLER, np.int32)
         owners, places = expand(sizes)
         self._halves.reshape(-1)[STRIDE * half_offsets[owners] + places] = self.terms
+        # A term counts once in each half, so that a stuttered word cannot drown the others.
+        self._halves.sort(axis=1)
+        self._halves[:, 1:] *= self._halves[:, 1:] != self._halves[:, :-1]
 
         self.texts, numbers = expand(np.maximum(n_halves - 1, 0))
         self.first_words = self.word_offsets[self.texts] + STRIDE * numbers
