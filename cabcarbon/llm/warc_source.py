@@ -8,8 +8,10 @@ Paths are opened with PyArrow, so they may be local or on HDFS, S3, GCS or Azure
     ``false`` leaves out the columns ``http_headers`` and ``payload``, and reads no block at all.
 ``partition_bytes``
     Up to how many bytes of files one task reads. A larger file is a task by itself.
-
-Filters on header columns are pushed down, and a record that fails one is skipped after its header.
+``pushdown``
+    ``true`` takes over filters on header columns, so that a record is skipped after its header.
+    Spark 4.1 goes on applying the filters of one query to later queries on the same DataFrame,
+    so ask for this through :func:`cabcarbon.llm.web_archive.read_warc`, which prevents that.
 """
 
 import io
@@ -63,19 +65,22 @@ class WarcDataSource(api.DataSource):
         return "warc"
 
     def schema(self) -> str:
-        with_payloads = self.options.get("payloads", "true").lower() == "true"
-        names = [*self._header_columns(), *_BLOCK_COLUMNS * with_payloads]
+        names = [*self._header_columns(), *_BLOCK_COLUMNS * self._is_on("payloads", True)]
         return ", ".join(f"`{name}` {_COLUMN_TYPES.get(name, 'string')}" for name in names)
 
     def reader(self, schema: StructType) -> "WarcReader":
         partition_bytes = int(self.options.get("partition_bytes", 16 << 20))
-        return WarcReader(self.options["path"], schema.names, self._header_columns(), partition_bytes)
+        kind = FilteringWarcReader if self._is_on("pushdown", False) else WarcReader
+        return kind(self.options["path"], schema.names, self._header_columns(), partition_bytes)
 
     def writer(self, schema: StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
             raise ValueError("An archive is only ever added to; use the mode 'append'")
         return WarcWriter(self.options["path"], int(self.options.get("file_bytes", 256 << 20)))
 
+    def _is_on(self, option: str, default: bool) -> bool:
+        return str(self.options.get(option, default)).lower() == "true"
+
     def _header_columns(self) -> dict[str, str]:
         further = self.options.get("headers", "").replace(",", " ").split()
         return HEADER_COLUMNS | {field.lower().replace("-", "_"): field for field in further}
@@ -107,14 +112,6 @@ class WarcReader(api.DataSourceReader):
         self._fields = {column: field.lower() for column, field in fields.items()}
         self._filters: list[api.Filter] = []
 
-    def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
-        def is_on_header(condition: api.Filter) -> bool:
-            path = getattr(condition, "child", condition).attribute
-            return len(path) == 1 and path[0] in self._fields
-
-        self._filters = [condition for condition in filters if is_on_header(condition)]
-        return [condition for condition in filters if not is_on_header(condition)]
-
     def partitions(self) -> list[api.InputPartition]:
         """The files packed into tasks, largest first. Names that start with _ or . are hidden."""
         files, root = _open(self._path)
@@ -159,6 +156,16 @@ class WarcReader(api.DataSourceReader):
                     yield row
 
 
+class FilteringWarcReader(WarcReader):
+    def pushFilters(self, filters: list[api.Filter]) -> Iterable[api.Filter]:
+        def is_on_header(condition: api.Filter) -> bool:
+            path = getattr(condition, "child", condition).attribute
+            return len(path) == 1 and path[0] in self._fields
+
+        self._filters = [condition for condition in filters if is_on_header(condition)]
+        return [condition for condition in filters if not is_on_header(condition)]
+
+
 def _split_block(block: bytes, content_type: str) -> dict[str, bytes]:
     if not content_type.lower().startswith("application/http"):
         return {"payload": block}

@@ -1,5 +1,7 @@
 """Storing web pages as WARC files in which a repeated payload is kept once, and reading them."""
 
+from weakref import WeakSet
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,26 @@ _HTTP_HEADERS = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 
+_registered_sessions: WeakSet[SparkSession] = WeakSet()
+
 
 def register_warc(spark: SparkSession) -> None:
-    """Make the format ``warc`` known to a session, and let the session push filters to it."""
+    """Make the format ``warc`` known to a session."""
     ship_package(spark)
+    if spark not in _registered_sessions:
+        spark.dataSource.register(WarcDataSource)
+        _registered_sessions.add(spark)
+
+
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str = "true", **options: object
+) -> DataFrame:
+    """The records that meet ``where``. No payload is decoded for those whose headers fail it."""
+    register_warc(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
-    spark.dataSource.register(WarcDataSource)
+    records = spark.read.load(path, "warc", pushdown=True, **options).where(where)
+    # No later filter passes this non-deterministic one, so every query pushes the same ones down.
+    return records.where(F.spark_partition_id() >= 0)
 
 
 def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000) -> None:
@@ -77,7 +93,7 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
 
     def records(kind: str) -> DataFrame:
         options = {"headers": "X-Page-Id", "payloads": kind == RESPONSE}
-        return spark.read.load(folder, "warc", **options).where(F.col("record_type") == kind)
+        return read_warc(spark, folder, F.col("record_type") == kind, **options)
 
     responses = records(RESPONSE).select(*page, "record_type", content.alias("content"), "record_id")
     revisits, n_revisits = checkpoint_counted(
