@@ -1,4 +1,4 @@
-"""File metadata and small text files on any file system that Spark can reach."""
+"""File metadata, folders and small files on any file system that Spark can reach."""
 
 from collections.abc import Callable
 from contextlib import closing
@@ -10,6 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+# The folders that this run of the program has made. Nothing else is ever removed.
+_own_folders: set[str] = set()
+
 
 class Storage:
     """The Hadoop file system that holds ``location``."""
@@ -40,6 +43,57 @@ class Storage:
         """Bytes in a file or under a folder."""
         return self._files.getContentSummary(self._path(path)).getLength()
 
+    def stamp(self, path: str) -> str | None:
+        """``<bytes>@<time>`` of a file or a folder of parts, or ``None`` if there is none."""
+        place = self._path(path)
+        if not self._files.exists(place):
+            return None
+        status = self._files.getFileStatus(place)
+        if status.isFile():
+            return f"{status.getLen()}@{status.getModificationTime()}"
+        # Folders in an object store have no time of their own, so a part lends its time as well.
+        times = [entry.getModificationTime() for entry in (status, *self._files.listStatus(place)[:1])]
+        return f"{self.size(path)}@{max(times)}"
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names in a folder, if it exists, but for those that start with _ or a dot."""
+        place = self._path(folder)
+        entries = self._files.listStatus(place) if self._files.exists(place) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def folders_below(self, folder: str, depth: int) -> list[str]:
+        """The relative paths that lie ``depth`` levels down. At depth 0 that is the empty path."""
+        found = [""]
+        for _ in range(depth):
+            found = [f"{up}/{name}" for up in found for name in self.names_in(folder + up)]
+        return [path.removeprefix("/") for path in found]
+
+    def make_folder(self, folder: str) -> None:
+        self._files.mkdirs(self._path(folder))
+
+    def make_own_folder(self, folder: str) -> None:
+        """Make a new folder that :meth:`remove_if_own` may remove."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        _own_folders.add(folder)
+
+    def is_own(self, folder: str) -> bool:
+        return folder in _own_folders
+
+    def remove_if_own(self, folder: str) -> None:
+        """Remove a folder that this run made with :meth:`make_own_folder`; leave any other."""
+        if self.is_own(folder):
+            self._files.delete(self._path(folder), True)
+            _own_folders.discard(folder)
+
+    def move(self, source: str, target: str) -> None:
+        place = self._path(target)
+        self._files.mkdirs(place.getParent())
+        if not self._files.rename(self._path(source), place):
+            raise OSError(f"Could not move {source} to {target}")
+
     def parquet_layout(self, path: str) -> str:
         """The columns and types in the footer of a Parquet file, or of a folder's first part.
 

@@ -1,9 +1,11 @@
-"""Named Parquet tables in one folder, registered in Spark's catalog."""
+"""Named Parquet tables and views in one folder, registered in Spark's catalog."""
 
 import hashlib
 import json
+import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any, Self
 from urllib.parse import unquote
@@ -17,21 +19,33 @@ from cabcarbon.session import scratch_folder, side_by_side
 from cabcarbon.sources.storage import Storage
 from cabcarbon.sql_text import identifier, string
 
+log = logging.getLogger(__name__)
+
 
 class MissingTableError(LookupError):
-    """A job needs a table or view that has not been built."""
+    """A job needs a warehouse, table or view that has not been built."""
 
 
 def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(f.name)} {f.dataType.simpleString()}" for f in fields)
 
 
+def _partition_values(path: str) -> dict[str, str]:
+    return dict(unquote(level).split("=", 1) for level in path.split("/"))
+
+
+def _partition_clause(partition: Mapping[str, object]) -> str:
+    values = ", ".join(f"{identifier(key)} = {string(value)}" for key, value in partition.items())
+    return f"PARTITION ({values})"
+
+
 class Warehouse:
     """A catalog database whose tables live in subfolders of ``root``.
 
-    Tables are external and their rows change only through Spark's own writes. Each table's
-    definition is also noted under ``root``, so a session without a lasting metastore finds the
-    tables of earlier sessions.
+    Each version of a table has a folder of its own. A note under ``root`` says which one is
+    current, or how a view is defined, so a session without a lasting metastore finds what earlier
+    sessions built. A version that is replaced or dropped is never read again. Its folder is removed
+    if this run of the program made it; :meth:`leftovers` lists the others for their owner.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
@@ -39,6 +53,7 @@ class Warehouse:
         self._storage = Storage(spark, root)
         self.root = self._storage.absolute(root)
         self.database = database or f"trips_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}"
+        self._registered: dict[str, dict] = {}
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {identifier(self.database)}"
             f" LOCATION {string(self.root)}"
@@ -49,35 +64,72 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, database: str | None = None) -> Self:
+        """An existing warehouse, with all its tables and views ready to be read by name in SQL."""
+        if not Storage(spark, root).exists(f"{root}/_notes/tables"):
+            raise MissingTableError(f"There is no warehouse in {root}")
+        warehouse = cls(spark, root, database)
+        for table in warehouse._names():
+            warehouse.exists(table)
+        return warehouse
+
     def full_name(self, table: str) -> str:
         """The name under which Spark SQL finds a table."""
         return f"{identifier(self.database)}.{identifier(table)}"
 
     def exists(self, table: str) -> bool:
-        """Whether this warehouse has the table. One from an earlier session is registered now."""
-        definition = self.note(f"tables/{table}")
-        if definition and not self.spark.catalog.tableExists(self.full_name(table)):
-            self._register(table, **definition)
+        """Whether this warehouse has the table or view. The catalog is brought up to date on it."""
+        definition = self._definition(table)
+        if "staged" in definition:
+            self._move_staged_files_in(table)
+        elif definition:
+            for source in definition.get("reads", ()):
+                self._require(source)
+            self._register(table, definition)
         return bool(definition)
 
+    def is_view(self, table: str) -> bool:
+        return "select" in self._definition(table)
+
     def read(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise MissingTableError(f"There is no table {table} in {self.root}")
+        self._require(table)
         return self.spark.table(self.full_name(table))
 
+    def location(self, table: str) -> str | None:
+        """The folder of a table's current version."""
+        version = self._definition(table).get("version")
+        return version and f"{self._home(table)}/{version}"
+
     def row_counts(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``n_rows`` of each table. One that does not exist counts 0."""
         stored = {t: self.read(t) if self.exists(t) else self.spark.range(0) for t in tables}
         counts = {name: rows.selectExpr("count(*) AS n_rows") for name, rows in stored.items()}
         return union_labelled("table_name", counts)
 
+    def data_files(self, table: str, all_versions: bool = False) -> DataFrame:
+        """The ``path`` and ``length`` of a table's files, none of which is opened."""
+        folder = self._home(table) if all_versions else self.location(table)
+        folders = [folder] if folder and self._storage.exists(folder) else []
+        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
+        return self.spark.read.load(folders, "binaryFile", **options).select("path", "length")
+
+    def leftovers(self) -> list[str]:
+        """The folders that no table uses any more, and that their owner may remove."""
+        return [
+            f"{self._home(table)}/{name}"
+            for table in self._names()
+            for name in self._storage.names_in(self._home(table))
+            if name not in map(self._definition(table).get, ("version", "staged"))
+        ]
+
     def partitions(self, table: str) -> list[dict[str, str]]:
         """The values of the partition columns, as text, for each partition in the catalog."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
-        return [
-            dict(unquote(level).split("=", 1) for level in row.partition.split("/"))
-            for row in listed
-        ]
+        return [_partition_values(row.partition) for row in listed]
+
+    def partition_columns(self, table: str) -> list[str]:
+        return self._definition(table).get("partition_by", [])
 
     def ensure_table(
         self, table: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -86,18 +138,14 @@ class Warehouse:
 
         Nothing is dropped, retyped or rewritten: old rows read as null in an added column.
         """
-        if not self.exists(table):
-            self._claim(table)
-            self._define(table, schema, partition_by)
+        if not self.exists(table) or self.is_view(table):
+            self._switch_to(table, self._new_folder(table), schema, partition_by)
             return schema.names
         stored = self.read(table).schema
         known = {name.lower() for name in stored.names}
         added = [field for field in schema if field.name.lower() not in known]
         if added:
-            name = self.full_name(table)
-            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
-            partitioned_by = [c.name for c in self.spark.catalog.listColumns(name) if c.isPartition]
-            self._note_definition(table, [*stored, *added], partitioned_by)
+            self._define(table, self._definition(table) | {"columns": _column_list([*stored, *added])})
         return [field.name for field in added]
 
     def replace_table(
@@ -105,12 +153,9 @@ class Warehouse:
     ) -> DataFrame:
         """Store ``rows`` in place of the whole table and return them read back.
 
-        The table is absent while it is written, so a failure never leaves half of one in view.
+        They are written as a new version. Until that is whole, readers see the old one.
         """
-        self._claim(table)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self._folder(table))
-        self._define(table, rows.schema, partition_by)
+        self._switch_to(table, self._write_aside(table, rows, partition_by), rows.schema, partition_by)
         return self.spark.table(self.full_name(table))
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -118,10 +163,36 @@ class Warehouse:
         stored = side_by_side(self.spark, lambda t: self.replace_table(t, tables[t]), list(tables))
         return dict(zip(tables, stored))
 
+    def replace_view(self, view: str, select: str) -> DataFrame:
+        """Publish a lasting view. In ``select``, ``{name}`` stands for a table or view in here."""
+        self._claim(view)
+        reads = re.findall(r"\{(\w+)\}", select)
+        for source in reads:
+            self._require(source)
+        self._define(view, {"select": select, "reads": reads})
+        self._remove_unused(view)
+        return self.spark.table(self.full_name(view))
+
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows, matching columns by name. Columns that they lack are null."""
         self._insert(table, rows, overwrite=False)
 
+    def append_once(self, table: str, rows: DataFrame, writer: str, batch_id: int) -> None:
+        """Add all rows or none, unless ``writer`` has added this batch or a later one before."""
+        fitted = conform_schema(rows, self.read(table).schema)
+        batches = self._definition(table).get("batches", {})
+        if batch_id > batches.get(writer, -1):
+            staged = self._write_aside(table, fitted, self.partition_columns(table))
+            self._commit_staged(table, staged=staged, batches=batches | {writer: batch_id})
+
+    def swap_partitions(
+        self, table: str, rows: DataFrame, check: Callable[[DataFrame], None], max_rows_per_file: int
+    ) -> None:
+        """Replace the partitions that ``rows`` fall in, unless ``check`` raises on them as stored."""
+        fitted, keys = conform_schema(rows, self.read(table).schema), self.partition_columns(table)
+        staged = self._write_aside(table, fitted, keys, check, maxRecordsPerFile=max_rows_per_file)
+        self._commit_staged(table, staged=staged, displaces=True)
+
     def replace_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in. Nothing changes unless all are written."""
         self._insert(table, rows, overwrite=True)
@@ -140,19 +211,20 @@ class Warehouse:
 
     def clear_partition(self, table: str, partition: Mapping[str, object]) -> None:
         """Replace the rows of one fully named partition with none."""
-        name = self.full_name(table)
-        spec = ", ".join(f"{identifier(key)} = {string(value)}" for key, value in partition.items())
+        name, clause = self.full_name(table), _partition_clause(partition)
         nulls = ", ".join("NULL" for column in self.read(table).columns if column not in partition)
-        self.spark.sql(f"INSERT OVERWRITE {name} PARTITION ({spec}) SELECT {nulls} WHERE false")
-        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({spec})")
+        self.spark.sql(f"INSERT OVERWRITE {name} {clause} SELECT {nulls} WHERE false")
+        self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {clause}")
 
     def drop(self, table: str) -> None:
-        """Take the table out of the catalog.
-
-        Its files stay, as for any external table, and :meth:`ensure_table` would adopt them again.
-        """
-        if self.exists(table):
-            self._claim(table)
+        """Drop a table or view, if there is one. A later table of that name starts empty."""
+        if not self._definition(table):
+            return
+        self.save_note(f"tables/{table}", None)
+        self._unregister(table)
+        self._remove_unused(table)
+        if self._storage.names_in(self._home(table)):
+            log.warning("Earlier runs left unused files in %s; remove them at will", self._home(table))
 
     def note(self, name: str) -> Any:
         """The value last given to :meth:`save_note`, or ``None``."""
@@ -167,41 +239,133 @@ class Warehouse:
     def _note_path(self, name: str) -> str:
         return f"{self.root}/_notes/{name}.json"
 
-    def _folder(self, table: str) -> str:
+    def _names(self) -> list[str]:
+        return [n.removesuffix(".json") for n in self._storage.names_in(f"{self.root}/_notes/tables")]
+
+    def _definition(self, table: str) -> dict:
+        return self.note(f"tables/{table}") or {}
+
+    def _require(self, table: str) -> None:
+        if not self.exists(table):
+            raise MissingTableError(f"There is no table or view {table} in {self.root}")
+
+    def _home(self, table: str) -> str:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", table):
             raise ValueError(f"Table names use lower-case letters, digits and _, got {table!r}")
         return f"{self.root}/{table}"
 
     def _claim(self, table: str) -> None:
-        """Free a name for a new table, unless its folder or catalog entry is someone else's."""
-        folder, name = self._folder(table), self.full_name(table)
-        is_ours = self._storage.exists(self._note_path(f"tables/{table}"))
-        if not is_ours and (self._storage.exists(folder) or self.spark.catalog.tableExists(name)):
-            raise FileExistsError(f"{folder} or {name} exists but was not made by this warehouse")
-        self.save_note(f"tables/{table}", None)
-        if is_ours:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-    def _define(self, table: str, schema: StructType, partition_by: Sequence[str]) -> None:
-        self._register(table, _column_list(schema), partition_by)
-        self._note_definition(table, schema, partition_by)
-
-    def _note_definition(
-        self, table: str, fields: Iterable[StructField], partition_by: Sequence[str]
+        """Reserve a name, unless its folder or catalog entry is someone else's."""
+        home, name = self._home(table), self.full_name(table)
+        if not self._storage.exists(self._note_path(f"tables/{table}")):
+            if self._storage.exists(home) or self.spark.catalog.tableExists(name):
+                raise FileExistsError(f"{home} or {name} exists but was not made by this warehouse")
+            self.save_note(f"tables/{table}", None)
+
+    def _new_folder(self, table: str) -> str:
+        self._claim(table)
+        name = f"v{uuid.uuid4().hex[:16]}"
+        self._storage.make_own_folder(f"{self._home(table)}/{name}")
+        return name
+
+    def _write_aside(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str],
+        check: Callable[[DataFrame], None] | None = None,
+        **options: object,
+    ) -> str:
+        """Write rows to a new folder that no reader knows of, and return its name."""
+        name = self._new_folder(table)
+        folder = f"{self._home(table)}/{name}"
+        try:
+            rows.write.mode("append").options(**options).partitionBy(*partition_by).parquet(folder)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(folder))
+        except Exception:
+            self._storage.remove_if_own(folder)
+            raise
+        return name
+
+    def _switch_to(
+        self, table: str, version: str, schema: StructType, partition_by: Sequence[str]
     ) -> None:
-        definition = {"columns": _column_list(fields), "partition_by": list(partition_by)}
+        """Make a version current. The one before it is spared, for queries that are under way."""
+        previous = self._definition(table).get("version")
+        layout = {"columns": _column_list(schema), "partition_by": list(partition_by)}
+        self._define(table, layout | {"version": version})
+        if previous:
+            self._remove_unused(table, version, previous)
+
+    def _remove_unused(self, table: str, *in_use: str) -> None:
+        for name in set(self._storage.names_in(self._home(table))).difference(in_use):
+            self._storage.remove_if_own(f"{self._home(table)}/{name}")
+
+    def _commit_staged(self, table: str, **change: object) -> None:
+        """From the moment of this note the change counts. After a stop, any reader completes it."""
+        self.save_note(f"tables/{table}", self._definition(table) | change)
+        self._move_staged_files_in(table)
+
+    def _move_staged_files_in(self, table: str) -> None:
+        definition, storage, live = self._definition(table), self._storage, self.location(table)
+        staged = f"{self._home(table)}/{definition.pop('staged')}"
+        displaces, displaced = definition.pop("displaces", False), f"{staged}-displaced"
+        if displaces and storage.is_own(live) and not storage.exists(displaced):
+            storage.make_own_folder(displaced)
+        partitions = storage.folders_below(staged, len(definition["partition_by"]))
+        for part in partitions:
+            is_displaced = not displaces or storage.exists(f"{displaced}/old/{part}")
+            if not is_displaced:
+                storage.make_folder(f"{live}/{part}")
+                storage.move(f"{live}/{part}", f"{displaced}/old/{part}")
+            for name in storage.names_in(f"{staged}/{part}"):
+                storage.move(f"{staged}/{part}/{name}", f"{live}/{part}/{name}")
+        self._register(table, definition)
+        if clauses := [_partition_clause(_partition_values(part)) for part in partitions if part]:
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
+        self.spark.catalog.refreshTable(self.full_name(table))
         self.save_note(f"tables/{table}", definition)
+        storage.remove_if_own(staged)
+        storage.remove_if_own(displaced)
 
-    def _register(self, table: str, columns: str, partition_by: Sequence[str]) -> None:
-        name, folder = self.full_name(table), self._folder(table)
-        keys = ", ".join(map(identifier, partition_by))
-        partitioning = f"PARTITIONED BY ({keys})" if keys else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {partitioning} LOCATION {string(folder)}"
-        )
-        if partition_by and self._storage.exists(folder):
-            self.spark.catalog.recoverPartitions(name)
+    def _define(self, table: str, definition: dict) -> None:
+        self._register(table, definition)
+        self.save_note(f"tables/{table}", definition)
+
+    def _register(self, table: str, definition: dict) -> None:
+        """Make the catalog agree with a definition, without a gap where the layout allows."""
+        wanted = {key: value for key, value in definition.items() if key != "batches"}
+        known, name = self._registered.get(table, {}), self.full_name(table)
+        if wanted == known:
+            return
+        if "select" in wanted:
+            if "select" not in known:
+                self._unregister(table)
+            select = wanted["select"].format_map({t: self.full_name(t) for t in wanted["reads"]})
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {select}")
+        else:
+            location = string(f"{self._home(table)}/{wanted['version']}")
+            keys = ", ".join(map(identifier, wanted["partition_by"]))
+            if not keys and known | {"version": wanted["version"]} == wanted:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            else:
+                self._unregister(table)
+                self.spark.sql(
+                    f"CREATE TABLE {name} ({wanted['columns']}) USING parquet"
+                    " OPTIONS (partitionOverwriteMode 'dynamic')"
+                    f" {keys and f'PARTITIONED BY ({keys})'} LOCATION {location}"
+                )
+                if keys:
+                    self.spark.catalog.recoverPartitions(name)
+        self._registered[table] = wanted
+
+    def _unregister(self, table: str) -> None:
+        name, catalog = self.full_name(table), self.spark.catalog
+        self._registered.pop(table, None)
+        if catalog.tableExists(name):
+            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:
         name = self.full_name(table)

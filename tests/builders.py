@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cabcarbon.frames import small_frame
 from cabcarbon.schema import GREEN, SOURCE_MONTH, YELLOW, Service, trip_schema
 from cabcarbon.sources.tables import TABLE_SCHEMAS
+from cabcarbon.sources.warehouse import Warehouse
 
 # These give yellow 380 and green 350 grams per mile.
 VEHICLES = [
@@ -77,6 +78,10 @@ def write_month(folder: Path, month: str, trips: Iterable[dict], service: Servic
     return path
 
 
+def table_folder(warehouse: Warehouse, table: str) -> Path:
+    return Path(warehouse.location(table).removeprefix("file:"))
+
+
 def files_under(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 

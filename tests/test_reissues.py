@@ -10,7 +10,15 @@ from cabcarbon.plans.dataset import TripDataset
 from cabcarbon.plans.load import load_service
 from cabcarbon.plans.monthly_totals import TOTALS_TABLE, MonthlyTotals
 from cabcarbon.schema import REVISION, SOURCE_MONTH, YELLOW
-from tests.builders import files_under, odd_reissues, odd_trips, trip, write_dataset, write_month
+from tests.builders import (
+    files_under,
+    odd_reissues,
+    odd_trips,
+    table_folder,
+    trip,
+    write_dataset,
+    write_month,
+)
 
 JANUARY, FEBRUARY, MARCH, APRIL, MAY = (date(2024, month, 1) for month in range(1, 6))
 
@@ -29,9 +37,9 @@ def data(spark, tmp_path):
     return TripDataset(spark, folder)
 
 
-def test_only_newer_revisions_are_written(warehouse, data, tmp_path):
-    table = tmp_path / "warehouse" / YELLOW.raw_table
+def test_only_newer_revisions_are_written(warehouse, data):
     reissues.store_first_delivery(warehouse, data.raw(YELLOW))
+    table = table_folder(warehouse, YELLOW.raw_table)
     january = files_under(table / f"source_month={JANUARY}")
     assert reissues.replace_reissued_months(warehouse, data.reissues()) == [FEBRUARY, MAY]
     replaced = files_under(table)
@@ -70,9 +78,7 @@ def test_reload_equals_applying_the_files_one_by_one(spark, warehouse, tmp_path)
     assert Counter(map(tuple, stored.collect())) == Counter(table)
 
 
-def test_totals_are_updated_inserted_and_deleted_even_after_a_stop(
-    warehouse, data, tmp_path, monkeypatch
-):
+def test_totals_are_updated_inserted_and_deleted_even_after_a_stop(warehouse, data, monkeypatch):
     def stop(*_):
         raise KeyboardInterrupt
 
@@ -82,7 +88,7 @@ def test_totals_are_updated_inserted_and_deleted_even_after_a_stop(
     )
     totals = MonthlyTotals(warehouse, data.rates())
     totals.rebuild(first)
-    january_folder = tmp_path / "warehouse" / TOTALS_TABLE / f"pickup_month={JANUARY}"
+    january_folder = table_folder(warehouse, TOTALS_TABLE) / f"pickup_month={JANUARY}"
     january = files_under(january_folder)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse, "append", stop)

@@ -4,8 +4,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from cabcarbon.frames import small_frame
+from cabcarbon.plans.clean import ReconciliationError
+from cabcarbon.plans.compaction import compact_table, partition_sizes
+from cabcarbon.sources.storage import Storage
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
-from tests.builders import files_under
+from tests.builders import files_under, table_folder
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -43,9 +46,86 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, filled):
     )
     with pytest.raises(Exception, match="made-up failure"):
         filled.replace_months("t", failing, [JANUARY, FEBRUARY])
+    with pytest.raises(Exception, match="made-up failure"):
+        filled.replace_table("t", failing)
     assert sorted(filled.read("t").collect()) == [(1, JANUARY), (2, FEBRUARY)]
 
 
+@pytest.mark.parametrize("is_same_run", [True, False])
+def test_dropped_rows_never_return_and_only_this_runs_files_are_removed(
+    spark, filled, tmp_path, monkeypatch, is_same_run
+):
+    if not is_same_run:
+        monkeypatch.setattr("cabcarbon.sources.storage._own_folders", set())
+    folder = filled.location("t")
+    filled.drop("t")
+    filled.drop("t")
+    assert bool(files_under(tmp_path)) != is_same_run
+    filled.ensure_table("t", rows(spark).schema, ["source_month"])
+    filled.append("t", rows(spark, (3, MARCH)))
+    assert filled.read("t").collect() == [(3, MARCH)]
+    assert filled.leftovers() == ([] if is_same_run else [folder])
+
+
+def test_a_query_under_way_outlives_a_replacement_and_versions_do_not_pile_up(spark, warehouse):
+    onlooker = Warehouse(spark.newSession(), warehouse.root, f"{warehouse.database}_onlooker")
+    previous = warehouse.replace_table("t", spark.range(0))
+    for size in (1, 2, 3):
+        current = warehouse.replace_table("t", spark.range(size))
+        assert (previous.count(), onlooker.read("t").count()) == (size - 1, size)
+        previous = current
+    assert len(warehouse.leftovers()) == 1
+
+
+def fail_at_second_move(monkeypatch):
+    move, calls = Storage.move, iter(range(99))
+
+    def move_or_fail(*args):
+        if next(calls) == 1:
+            raise OSError("made-up failure")
+        move(*args)
+
+    monkeypatch.setattr(Storage, "move", move_or_fail)
+
+
+def test_a_batch_is_appended_once_even_if_it_stops_halfway(spark, filled, monkeypatch):
+    batch = rows(spark, (3, JANUARY), (4, MARCH))
+    fail_at_second_move(monkeypatch)
+    with pytest.raises(OSError, match="made-up"):
+        filled.append_once("t", batch, "job", 0)
+    filled.append_once("t", batch, "job", 0)
+    assert sorted(row.n for row in filled.read("t").collect()) == [1, 2, 3, 4]
+
+
+@pytest.fixture
+def fragmented(spark, filled):
+    scattered = spark.range(99, numPartitions=9).selectExpr("7 AS n", f"DATE '{JANUARY}' AS source_month")
+    filled.append("t", scattered)
+    return filled
+
+
+def test_compaction_rewrites_only_fragmented_months_and_only_once(fragmented, tmp_path):
+    before = sorted(fragmented.read("t").collect())
+    february = files_under(table_folder(fragmented, "t") / f"source_month={FEBRUARY}")
+    assert compact_table(fragmented, "t", rows_per_file=30) == 1
+    compacted = files_under(tmp_path)
+    assert compact_table(fragmented, "t", rows_per_file=30) == 0
+    assert set() != february < compacted == files_under(tmp_path)
+    assert 2 <= min(partition_sizes(fragmented, "t").collect()).n_files == len(compacted) - 1 <= 4
+    assert sorted(fragmented.read("t").collect()) == before
+
+
+def test_a_failed_compaction_leaves_every_row_once(fragmented, monkeypatch):
+    before, swap = sorted(fragmented.read("t").collect()), fragmented.swap_partitions
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        patch.setattr(fragmented, "swap_partitions", lambda t, new, *a, **k: swap(t, new.limit(9), *a, **k))
+        compact_table(fragmented, "t")
+    fail_at_second_move(monkeypatch)
+    with pytest.raises(OSError, match="made-up"):
+        compact_table(fragmented, "t")
+    assert sorted(fragmented.read("t").collect()) == before
+
+
 def test_a_new_catalog_finds_the_tables_as_they_were_left(spark, filled):
     filled.ensure_table("t", StructType.fromDDL("note string"))
     filled.clear_partition("t", {"source_month": FEBRUARY})
