@@ -7,15 +7,16 @@ therefore replaces exactly the rows of its file, wherever their pickups fall, an
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
+from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField
 
-from cabcarbon.frames import small_frame, union_all, union_labelled
-from cabcarbon.functions.clock import in_months
+from cabcarbon.frames import union_all, union_labelled
 from cabcarbon.operators.factors import emission_factors
 from cabcarbon.period import DEFAULT_PERIOD, Period
+from cabcarbon.plans.load_ledger import LoadLedger
 from cabcarbon.schema import SERVICES, SOURCE_MONTH, Service
 from cabcarbon.session import side_by_side
 from cabcarbon.sources.csv_files import read_vehicles
@@ -23,9 +24,9 @@ from cabcarbon.sources.monthly_files import (
     MonthFile,
     MonthlyFiles,
     NoReadableMonthError,
-    Skip,
     isolate_faults,
 )
+from cabcarbon.sources.storage import Storage
 from cabcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,15 +35,20 @@ LOOKUP_TABLE = "vehicle_emissions"
 MANIFEST_TABLE = "load_manifest"
 VEHICLES_FILE = "vehicle_emissions.csv"
 
-LOADED = "loaded"
-MAX_ERROR_LENGTH = 160
-
-# Months are committed in groups of about this many bytes, which is the most that a stop can cost.
-COMMIT_BYTES = 1 << 40
+# A commit ends once it has this many bytes, which with one month is the most that a stop can cost.
+COMMIT_BYTES = 64 << 30
 
 _RUN = StructField("loaded_by_run", IntegerType())
 
 
+class Reload(Enum):
+    """Which of the files that were loaded before are loaded again."""
+
+    ALL = "all of them"
+    CHANGED = "those whose size or time has changed"
+    CHANGED_OR_DROPPED = "those too whose rows were dropped with a raw table"
+
+
 def load_service(
     warehouse: Warehouse,
     service: Service,
@@ -50,6 +56,7 @@ def load_service(
     period: Period = DEFAULT_PERIOD,
     resume_from: date | None = None,
     run_number: int | None = None,
+    reload: Reload = Reload.ALL,
     commit_bytes: int = COMMIT_BYTES,
 ) -> DataFrame:
     """Load one service's files into its raw table and return a manifest, one row per month.
@@ -66,58 +73,50 @@ def load_service(
     warehouse.ensure_table(table, service.schema(*lineage, SOURCE_MONTH), [SOURCE_MONTH.name])
 
     delivery = MonthlyFiles(warehouse.spark, f"{source_dir}/{service.file_template}")
+    ledger = LoadLedger(warehouse, service)
     first_month = (resume_from or period.start).replace(day=1)
     expected = [month for month in period.months() if month >= first_month]
-    found, skipped = delivery.find(expected)
+    due = [
+        month
+        for month in expected
+        if reload is Reload.ALL
+        or not ledger.has_loaded(month, delivery.stamp(month))
+        or (reload is Reload.CHANGED_OR_DROPPED and month not in ledger.months_in_table())
+    ]
+    found, skipped = delivery.find(due, service.schema())
 
     def store(files: Sequence[MonthFile]) -> None:
         rows = delivery.read(files, service.schema()).withColumn(_RUN.name, F.lit(run_number))
         warehouse.replace_months(table, rows, [file.month for file in files])
+        ledger.record_loaded(files, run_number)
 
-    for group in _commit_groups(found, commit_bytes):
-        skipped |= isolate_faults(group, store)
+    try:
+        for group in _commit_groups(found, commit_bytes):
+            skipped |= isolate_faults(group, store)
+    finally:
+        ledger.record_skipped(skipped)
 
     for month, (status, error) in sorted(skipped.items()):
         log.warning("%s: skipped %s month %s: %s", table, status, f"{month:%Y-%m}", error)
     if expected and len(skipped) == len(expected):
         raise NoReadableMonthError(f"No readable file matches {delivery.template}")
-    log.info("%s: loaded %d of %d months", table, len(expected) - len(skipped), len(expected))
-    return _manifest(warehouse, service, expected, skipped)
+    log.info("%s: loaded %d of %d months", table, len(due) - len(skipped), len(expected))
+    return ledger.manifest(expected).drop(_RUN.name)
 
 
 def _commit_groups(files: Sequence[MonthFile], commit_bytes: int) -> Iterator[list[MonthFile]]:
-    """Consecutive files, grouped until they reach ``commit_bytes``."""
+    """Consecutive files in groups that start with single months and grow.
+
+    No group has more files than are stored before it, so a stop keeps at least half of the work,
+    and ten years of small files still take only eight commits.
+    """
     group, n_bytes = [], 0
-    for file in files:
+    for position, file in enumerate(files, start=1):
         group.append(file)
         n_bytes += file.n_bytes
-        if n_bytes >= commit_bytes:
+        if 2 * len(group) >= position or n_bytes >= commit_bytes or position == len(files):
             yield group
             group, n_bytes = [], 0
-    if group:
-        yield group
-
-
-def _manifest(
-    warehouse: Warehouse,
-    service: Service,
-    expected: Sequence[date],
-    skipped: Mapping[date, Skip],
-) -> DataFrame:
-    outcomes = small_frame(
-        warehouse.spark,
-        [(service.name, month, *skipped.get(month, (LOADED, None))) for month in expected],
-        "taxi_type string, source_month date, status string, error string",
-    )
-    loaded = in_months("source_month", [month for month in expected if month not in skipped])
-    stored = warehouse.read(service.raw_table).where(loaded).groupBy("source_month").count()
-    return outcomes.join(stored, "source_month", "left").selectExpr(
-        "taxi_type",
-        "source_month",
-        "status",
-        "coalesce(count, 0) AS n_rows",
-        f"left(error, {MAX_ERROR_LENGTH}) AS error",
-    )
 
 
 def load_trips(
@@ -126,9 +125,12 @@ def load_trips(
     period: Period = DEFAULT_PERIOD,
     resume_from: Mapping[Service, date] | None = None,
     run_number: int | None = None,
+    reload: Reload = Reload.ALL,
     require_every_service: bool = True,
 ) -> DataFrame:
-    """Load both services at once, each from its own resume month, and return one manifest.
+    """Load both services at once and return one manifest.
+
+    A service with a resume month loads all files from that month on, whatever ``reload`` says.
 
     Raises:
         NoReadableMonthError: nothing of one service loaded. Without ``require_every_service``
@@ -136,9 +138,10 @@ def load_trips(
     """
 
     def load(service: Service) -> DataFrame | None:
-        first_month = (resume_from or {}).get(service)
+        first = (resume_from or {}).get(service)
+        which = Reload.ALL if first else reload
         try:
-            return load_service(warehouse, service, source_dir, period, first_month, run_number)
+            return load_service(warehouse, service, source_dir, period, first, run_number, which)
         except NoReadableMonthError as error:
             if require_every_service:
                 raise
@@ -151,6 +154,13 @@ def load_trips(
     return union_all(manifests)
 
 
+def delivery_stamps(warehouse: Warehouse, source_dir: str, period: Period) -> list[str | None]:
+    """The size and time of every file that the stage looks for. No file is opened."""
+    names = [s.file_template.format(month=f"{m:%Y-%m}") for s in SERVICES for m in period.months()]
+    storage = Storage(warehouse.spark, source_dir)
+    return [storage.stamp(f"{source_dir}/{name}") for name in (VEHICLES_FILE, *names)]
+
+
 def stored_months(warehouse: Warehouse) -> DataFrame:
     """Each month in the raw tables of numbered runs, with its size and the run that wrote it."""
     months = {
@@ -173,9 +183,20 @@ def run_load(
     source_dir: str,
     period: Period = DEFAULT_PERIOD,
     resume_from: Mapping[Service, date] | None = None,
+    run_number: int | None = None,
+    reload: Reload = Reload.ALL,
 ) -> DataFrame:
-    """Run the whole stage, store its manifest, and return the row count of each loaded table."""
-    load_lookup(warehouse, f"{source_dir}/{VEHICLES_FILE}")
-    manifest = load_trips(warehouse, source_dir, period, resume_from, require_every_service=False)
-    warehouse.replace_table(MANIFEST_TABLE, manifest)
+    """Run the whole stage and return the row count of each loaded table.
+
+    However it ends, the stored manifest has every month of the period for both services, with
+    the latest outcome of this or an earlier run.
+    """
+    try:
+        load_lookup(warehouse, f"{source_dir}/{VEHICLES_FILE}")
+        load_trips(
+            warehouse, source_dir, period, resume_from, run_number, reload, require_every_service=False
+        )
+    finally:
+        manifests = [LoadLedger(warehouse, s).manifest(period.months()) for s in SERVICES]
+        warehouse.replace_table(MANIFEST_TABLE, union_all(manifests).coalesce(1))
     return warehouse.row_counts([*(service.raw_table for service in SERVICES), LOOKUP_TABLE])

@@ -5,20 +5,30 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-# Standard CSV: a quote inside a quoted field is doubled, and such a field may span lines.
-CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True}
+from cabcarbon.session import session_with
 
+# Standard CSV doubles a quote inside quotes. A null marker that never occurs keeps "" from
+# being read as null, which a field with nothing in it still is.
+_OPTIONS = {"header": True, "escape": '"', "nullValue": "\0null"}
 
-def scan_csv(spark: SparkSession, path: str, text_columns: Collection[str] = ()) -> DataFrame:
-    """Read CSV with inferred types, except that ``text_columns`` stay exactly as typed."""
-    inferred = spark.read.csv(path, inferSchema=True, **CSV_OPTIONS).schema
+
+def scan_csv(
+    spark: SparkSession, path: str, text_columns: Collection[str] = (), multi_line: bool = False
+) -> DataFrame:
+    """Read CSV with inferred types, except that ``text_columns`` stay exactly as typed.
+
+    A time without a zone is a local clock reading, whatever the session's zone. Set ``multi_line``
+    only if quoted fields hold line breaks, because each file is then read by a single task.
+    """
+    options = _OPTIONS | {"multiLine": multi_line}
+    zoneless = session_with(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"})
     fields = [
         StructField(field.name, StringType()) if field.name.lower() in text_columns else field
-        for field in inferred
+        for field in zoneless.read.csv(path, inferSchema=True, **options).schema
     ]
-    return spark.read.csv(path, schema=StructType(fields), **CSV_OPTIONS)
+    return spark.read.csv(path, schema=StructType(fields), **options)
 
 
 def read_vehicles(spark: SparkSession, path: str) -> DataFrame:
-    """The vehicle list. Its rate stays text, since inference would take "12d" for a number."""
-    return scan_csv(spark, path, text_columns={"vehicle_type", "co2_grams_per_mile"})
+    """The vehicle list, all as text, since inference would take a rate of "12d" for a number."""
+    return spark.read.csv(path, multiLine=True, **_OPTIONS)

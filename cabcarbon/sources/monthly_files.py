@@ -18,6 +18,7 @@ from cabcarbon.frames import union_all
 from cabcarbon.operators.conform import conform_schema
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.schema import SOURCE_MONTH
+from cabcarbon.sources.parquet_layout import Layout, read_layout, wanted_columns
 from cabcarbon.sources.storage import Storage
 
 log = logging.getLogger(__name__)
@@ -42,8 +43,12 @@ class MonthFile:
 
     month: date
     path: str
-    n_bytes: int
-    layout: str
+    stamp: str
+    layout: Layout
+
+    @property
+    def n_bytes(self) -> int:
+        return int(self.stamp.partition("@")[0])
 
 
 class Skip(NamedTuple):
@@ -69,33 +74,35 @@ class MonthlyFiles:
     def path(self, month: date) -> str:
         return self.template.replace(MONTH_PLACEHOLDER, f"{month:%Y-%m}")
 
-    def find(self, months: Iterable[date]) -> tuple[list[MonthFile], dict[date, Skip]]:
+    def stamp(self, month: date) -> str | None:
+        return self._storage.stamp(self.path(month))
+
+    def find(
+        self, months: Iterable[date], schema: StructType
+    ) -> tuple[list[MonthFile], dict[date, Skip]]:
         """The files of the months, and why the other months have none. Only footers are read."""
         found, skipped = [], {}
         for month in months:
-            path = self.path(month)
-            if not self._storage.exists(path):
+            path, stamp = self.path(month), self.stamp(month)
+            if stamp is None:
                 skipped[month] = Skip(MISSING, f"There is no file {basename(path)}")
                 continue
             try:
-                layout = self._storage.parquet_layout(path)
+                layout = wanted_columns(self._storage.parquet_layout(path), schema)
             except OSError as error:
                 skipped[month] = _unreadable(str(error))
             else:
-                found.append(MonthFile(month, path, self._storage.size(path), layout))
+                found.append(MonthFile(month, path, stamp, layout))
         return found, skipped
 
     def read(self, files: Sequence[MonthFile], schema: StructType) -> DataFrame:
         """The files' rows, fitted to ``schema`` plus ``source_month``. Each layout is one scan."""
-        paths_by_layout: dict[str, list[str]] = {}
+        paths_by_layout: dict[Layout, list[str]] = {}
         for file in files:
             paths_by_layout.setdefault(file.layout, []).append(file.path)
-        reader, month = self._spark.read.option("mergeSchema", True), self._month_in_path()
-        target = StructType([*schema, SOURCE_MONTH])
-        return union_all(
-            conform_schema(reader.parquet(*paths).withColumn(SOURCE_MONTH.name, month), target)
-            for paths in paths_by_layout.values()
-        )
+        month, target = self._month_in_path(), StructType([*schema, SOURCE_MONTH])
+        scans = (read_layout(self._spark, *group) for group in paths_by_layout.items())
+        return union_all(conform_schema(s.withColumn(SOURCE_MONTH.name, month), target) for s in scans)
 
     def _month_in_path(self) -> Column:
         """Each row's month, taken from its fixed place in the path: far cheaper than a pattern."""
@@ -115,9 +122,9 @@ def isolate_faults(
 ) -> dict[date, Skip]:
     """Apply ``action`` to the files together, leaving out those that make it fail.
 
-    A sound footer can hide damaged pages or a column that cannot be converted. Only then are the
-    files split and tried again: at the one that the error names, or else in the middle. Errors
-    that are not the fault of a file are raised.
+    A sound footer can hide damaged pages or a column that cannot be converted. The file that the
+    error names is then set aside and the others are tried again; if it names none, they are tried
+    in two halves. Errors that are not the fault of a file are raised.
     """
     if not files:
         return {}
@@ -128,11 +135,12 @@ def isolate_faults(
         fault = _FILE_FAULT.search(str(error))
         if not fault:
             raise
-    if len(files) == 1:
-        return {files[0].month: _unreadable(fault.group())}
-    named = (max(i, 1) for i, file in enumerate(files) if basename(file.path) in fault.group())
-    cut = next(named, len(files) // 2)
-    return isolate_faults(files[:cut], action) | isolate_faults(files[cut:], action)
+    named = [file for file in files if len(files) == 1 or basename(file.path) in fault.group()]
+    if named:
+        others = [file for file in files if file != named[0]]
+        return {named[0].month: _unreadable(fault.group())} | isolate_faults(others, action)
+    middle = len(files) // 2
+    return isolate_faults(files[:middle], action) | isolate_faults(files[middle:], action)
 
 
 def scan_monthly_parquet(
@@ -140,7 +148,7 @@ def scan_monthly_parquet(
 ) -> DataFrame:
     """The rows of every month of ``period`` that can be opened, without storing them anywhere."""
     delivery = MonthlyFiles(spark, template)
-    files, skipped = delivery.find(period.months())
+    files, skipped = delivery.find(period.months(), schema)
     for month, skip in skipped.items():
         log.warning("Skipped %s: %s", delivery.path(month), skip.error)
     if not files:

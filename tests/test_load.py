@@ -1,4 +1,5 @@
 from datetime import date, datetime
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -6,7 +7,9 @@ import pytest
 
 from cabcarbon.period import Period
 from cabcarbon.plans import load
+from cabcarbon.plans.load_ledger import LOADED, MAX_ERROR_LENGTH
 from cabcarbon.schema import YELLOW
+from cabcarbon.sources.csv_files import scan_csv
 from cabcarbon.sources.monthly_files import NoReadableMonthError, scan_monthly_parquet
 from tests.builders import trip, write_month
 
@@ -24,8 +27,8 @@ def source(tmp_path):
 
 def run(warehouse, source, **settings):
     manifest = load.load_service(warehouse, YELLOW, str(source), SPRING, **settings).collect()
-    assert all((row.error is None) == (row.status == load.LOADED) for row in manifest)
-    assert all(len(row.error or "") <= load.MAX_ERROR_LENGTH for row in manifest)
+    assert all((row.error is None) == (row.status == LOADED) for row in manifest)
+    assert all(len(row.error or "") <= MAX_ERROR_LENGTH for row in manifest)
     return {row.source_month.month: (row.status, row.n_rows) for row in manifest}
 
 
@@ -83,6 +86,67 @@ def test_a_column_that_cannot_be_converted_costs_only_its_month(warehouse, sourc
     assert stored(warehouse) == {1: 1, 3: 3}
 
 
+def test_nanoseconds_and_other_types_load_and_dropped_columns_do_no_harm(warehouse, source):
+    moments = [datetime(2024, 3, 10, 2, 30, 0, 999_999), datetime(1969, 12, 31, 23, 59, 59, 1)]
+    nanos = pa.array(pa.array(moments).cast("int64").to_numpy() * 1000 + 999)
+    columns = {
+        YELLOW.pickup: nanos.cast(pa.timestamp("ns")),
+        YELLOW.dropoff: nanos.cast(pa.timestamp("ns", "UTC")),
+        "VendorID": ["2", "x"],
+        "pulocationid": pa.array([2**32 - 1, 1], pa.uint32()),
+        "ratecodeid": pa.array([1, 2], pa.int8()),
+        "fare_amount": [Decimal("7.25"), None],
+        "seen at (UTC)": nanos.cast(pa.timestamp("ns")),
+        "shift_start": pa.array([1, 2], pa.time64("ns")),
+        "stops": [[{"extra": 1}], None],
+    }
+    pq.write_table(pa.table(columns), source / "yellow_tripdata_2024-04.parquet")
+    pq.write_table(pa.table({"other": [1]}), source / "yellow_tripdata_2024-05.parquet")
+    assert [run(warehouse, source)[month] for month in (4, 5)] == [("loaded", 2), ("loaded", 1)]
+    april = warehouse.read(YELLOW.raw_table).where("month(source_month) = 4")
+    assert april.select(*list(columns)[:6]).collect() == [
+        (moments[0], moments[0], 2, 2**32 - 1, 1, 7.25),
+        (moments[1], moments[1], None, 1, 2, None),
+    ]
+
+
+def test_one_damaged_file_costs_one_retry(warehouse, source, monkeypatch):
+    attempts, replace_months = [], warehouse.replace_months
+
+    def note_attempt(table, rows, months):
+        attempts.append([month.month for month in months])
+        replace_months(table, rows, months)
+
+    paths = {month: write_month(source, f"2024-0{month}", [trip()]) for month in range(4, 9)}
+    # Bad pages under a sound footer, made up for the test.
+    paths[6].write_bytes(b"PAR1" + b"\xff" * 60 + paths[6].read_bytes()[64:])
+    monkeypatch.setattr(warehouse, "replace_months", note_attempt)
+    load.load_service(warehouse, YELLOW, str(source))
+    assert attempts == [[1], [2], [3, 4], [5, 6, 7, 8], [5, 7, 8]]
+
+
+def test_the_stored_manifest_has_every_month_after_a_stop_a_resume_or_a_failed_service(
+    warehouse, source, monkeypatch
+):
+    def outcomes():
+        rows = sorted(warehouse.read(load.MANIFEST_TABLE).collect())
+        assert [row.status for row in rows[:6]] == ["missing"] * 6
+        return [(row.status, row.n_rows) for row in rows[6:]]
+
+    def stop_after_one(table, rows, months):
+        if warehouse.partitions(table):
+            raise KeyboardInterrupt
+        warehouse.replace_partitions(table, rows)
+
+    (source / load.VEHICLES_FILE).write_text("vehicle_type,co2_grams_per_mile\nyellow,380\n")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse, "replace_months", stop_after_one)
+        load.run_load(warehouse, str(source), SPRING)
+    assert outcomes() == [("loaded", 1), ("pending", 0), ("pending", 0), *[("missing", 0)] * 3]
+    load.run_load(warehouse, str(source), SPRING, resume_from={YELLOW: date(2024, 3, 1)})
+    assert outcomes() == [("loaded", 1), ("pending", 0), ("loaded", 3), *[("missing", 0)] * 3]
+
+
 def test_a_failure_of_the_target_is_not_blamed_on_the_files(warehouse, source, monkeypatch):
     def fail(*_):
         warehouse.spark.sql("SELECT raise_error('made-up full disk')").collect()
@@ -114,7 +178,7 @@ def test_a_stopped_load_keeps_whole_months_and_resumes(warehouse, source, monkey
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(warehouse, "replace_months", stop_at_march)
-        run(warehouse, source, run_number=1, commit_bytes=1)
+        run(warehouse, source, run_number=1)
     assert stored(warehouse) == {1: 1, 2: 2}
 
     write_month(source, "2024-01", []).write_text("never read again")
@@ -141,3 +205,18 @@ def test_type_inference_does_not_turn_a_mistyped_rate_into_a_number(warehouse, t
     path = tmp_path / "vehicles.csv"
     path.write_text("vehicle_type,co2_grams_per_mile\nyellow cab,300\nyellow van,12d\n")
     assert load.load_lookup(warehouse, str(path)).collect() == [("yellow", 300.0)]
+
+
+def test_csv_keeps_clock_readings_and_empty_text_and_is_read_by_several_tasks(spark, tmp_path):
+    path = tmp_path / "trips.csv"
+    lines = ['2024-03-10 02:30:00.000001,""," a ""b""",1.5', "2024-11-03 01:30:00,,x,"] * 2_000
+    path.write_text("\n".join(["pickup,flag,note,miles", *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32k")
+    rows = scan_csv(session, str(path))
+    assert sorted(rows.distinct().collect()) == [
+        (datetime(2024, 3, 10, 2, 30, 0, 1), "", ' a "b"', 1.5),
+        (datetime(2024, 11, 3, 1, 30), None, "x", None),
+    ]
+    assert rows.count() == 4_000
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
