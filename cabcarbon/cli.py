@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcarbon import queries
 from cabcarbon.period import DEFAULT_PERIOD, Period, parse_month
+from cabcarbon.plans.compaction import ROWS_PER_FILE, compact_table
 from cabcarbon.plans.end_to_end import Settings, apply_reissues, run_all, run_stage
 from cabcarbon.plans.load import LOOKUP_TABLE
-from cabcarbon.plans.transform import ENRICHED_FACT
+from cabcarbon.plans.models import ENRICHED_FACT
 from cabcarbon.schema import SERVICES
 from cabcarbon.session import checkpoint, get_session
 from cabcarbon.sources.monthly_files import NoReadableMonthError
@@ -29,7 +30,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _SHOWN_ROWS = 40
 _STAGE_COMMANDS = {
-    "run": "run every stage that is not stored yet, then reconcile the layers",
+    "run": "bring all stages in step with the source folder, then reconcile the layers",
     "load": "load the monthly files and the vehicle list",
     "clean": "remove impossible trips and verify the result",
     "transform": "build and test the facts",
@@ -108,6 +109,16 @@ def _parser() -> argparse.ArgumentParser:
     reissue.add_argument("--rows", required=True, help="Parquet with source_month and revision")
     reissue.set_defaults(action=_run_reissue)
 
+    compact = commands.add_parser("compact", help="merge the small files of a table")
+    compact.add_argument("table")
+    _warehouse_options(compact)
+    compact.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    compact.set_defaults(action=_run_compaction)
+
+    leftovers = commands.add_parser("leftovers", help="list the folders that no table uses")
+    _warehouse_options(leftovers)
+    leftovers.set_defaults(action=_list_leftovers)
+
     stream = commands.add_parser("stream", help="keep a table current while files arrive")
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_CO2_STREAMS])
     _warehouse_options(stream)
@@ -149,6 +160,15 @@ def _run_reissue(spark: SparkSession, args: argparse.Namespace) -> None:
     apply_reissues(Warehouse(spark, args.warehouse, args.database), spark.read.parquet(args.rows))
 
 
+def _run_compaction(spark: SparkSession, args: argparse.Namespace) -> None:
+    compact_table(Warehouse(spark, args.warehouse, args.database), args.table, args.rows_per_file)
+
+
+def _list_leftovers(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in Warehouse.open(spark, args.warehouse, args.database).leftovers():
+        print(folder)
+
+
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.database)
     rows = trip_stream(spark, {service: f"{args.inbox}/{service.colour}" for service in SERVICES})

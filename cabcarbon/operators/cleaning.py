@@ -86,6 +86,15 @@ def rejected_trips(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Da
     )
 
 
+def rule_outcomes(rows: DataFrame, rules: Sequence[Rule], *keys: str) -> DataFrame:
+    """Per value of ``keys``, the ``n_rows`` with each list of ``broken_rules``, in rule order."""
+    bits = " + ".join(f"if({rule.passes}, 0, {1 << place})" for place, rule in enumerate(rules))
+    names = ", ".join(string(rule.name) for rule in rules)
+    listed = f"filter(array({names}), (name, place) -> getbit(bits, place) = 1) AS broken_rules"
+    counts = rows.groupBy(*keys, F.expr(f"{bits} AS bits")).count()
+    return counts.selectExpr(*keys, listed, "count AS n_rows")
+
+
 def cleaning_funnel(rows: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """The starting count as step 0, then the rows that each rule removes and leaves.
 

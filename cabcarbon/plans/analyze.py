@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.functions.clock import in_months, month_start
@@ -83,15 +83,20 @@ def run_analysis(
     return summarize_extremes(stored[LARGEST_TABLE], stored[EXTREMES_TABLE])
 
 
+def _figure(column: str, decimals: int) -> Column:
+    shown = F.format_string(f"%.{decimals}f", column)
+    return F.when(F.col(column).isNull(), "unknown").otherwise(shown)
+
+
 def labelled_answers(largest: DataFrame, extremes: DataFrame) -> list[str]:
     """The answers as sentences with their CO2 figures: five for each service."""
     trips = largest.select(
         F.format_string(
-            "%s largest trip: %.3f kg CO2 over %.2f miles at %.2f mph, picked up %s",
+            "%s largest trip: %s kg CO2 over %s miles at %s mph, picked up %s",
             "taxi_type",
-            "trip_co2_kgs",
-            "trip_distance",
-            "avg_mph",
+            _figure("trip_co2_kgs", 3),
+            _figure("trip_distance", 2),
+            _figure("avg_mph", 2),
             F.col("pickup_ts").cast("string"),
         )
     )
@@ -102,13 +107,13 @@ def labelled_answers(largest: DataFrame, extremes: DataFrame) -> list[str]:
     )
     buckets = extremes.select(
         F.format_string(
-            "%s mean CO2 per trip by %s: heaviest %s with %.4f kg, lightest %s with %.4f kg",
+            "%s mean CO2 per trip by %s: heaviest %s with %s kg, lightest %s with %s kg",
             "taxi_type",
             F.when(is_weekday, "weekday").otherwise(F.col("bucket_kind")),
             heavy,
-            "heavy_avg_co2",
+            _figure("heavy_avg_co2", 4),
             light,
-            "light_avg_co2",
+            _figure("light_avg_co2", 4),
         )
     )
     return sorted(line for (line,) in trips.union(buckets).collect())

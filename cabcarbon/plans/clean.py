@@ -1,26 +1,39 @@
-"""The clean stage, and two companions that keep what it rejects and remove repeated trips."""
+"""The clean stage, and two companions that keep what it rejects and remove repeated trips.
+
+Clean tables are partitioned like the raw ones. The warehouse notes, for each month, a fingerprint
+of the raw files that it was cleaned from, so a later run cleans only the months that have changed.
+"""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
+from itertools import accumulate
+from operator import call
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField
 
-from cabcarbon.frames import union_labelled
+from cabcarbon.frames import small_frame
+from cabcarbon.functions.clock import in_months
 from cabcarbon.operators.cleaning import (
     DEFAULT_RULES,
     FAILED,
     PASSED,
     Rule,
     clean_trips,
-    cleaning_funnel,
     cleaning_rules,
     rejected_trips,
-    verify_clean,
+    rule_outcomes,
 )
+from cabcarbon.operators.conform import conform_schema
 from cabcarbon.operators.duplicates import count_surplus_copies, drop_duplicate_trips
 from cabcarbon.period import DEFAULT_PERIOD, Period
-from cabcarbon.schema import SERVICES, Service
+from cabcarbon.plans.load_ledger import LoadLedger
+from cabcarbon.schema import SERVICES, SOURCE_MONTH, Service
+from cabcarbon.session import side_by_side
 from cabcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +44,12 @@ QUARANTINE_TABLE = "quarantined_trips"
 KEPT_TABLE = "kept_trips"
 DISTINCT_TABLE = "distinct_trips"
 
+CLEANED_BY_RUN = StructField("cleaned_by_run", IntegerType())
+
+_START, _DUPLICATES = "start", "duplicates"
+_RUNS = "cleaned/runs"
+_MONTH = SOURCE_MONTH.name
+
 
 class ReconciliationError(RuntimeError):
     """What a job stored does not agree with what it read."""
@@ -38,8 +57,9 @@ class ReconciliationError(RuntimeError):
 
 @dataclass(frozen=True)
 class CleaningReport:
-    """What each rule removed, the checklist on the stored tables, and whether all of it passed."""
+    """The months that a run cleaned, what each rule removed there, and the whole tables' check."""
 
+    months: Mapping[Service, list[date]]
     funnel: DataFrame
     checklist: DataFrame
     passed: bool
@@ -52,36 +72,164 @@ def run_clean(
     drop_duplicates: bool = False,
     drop_raw: bool = False,
 ) -> CleaningReport:
-    """Replace each service's clean table, then check the rules again on what was stored.
+    """Bring each service's clean table up to date, and check the rules again on what was stored.
 
-    ``raw`` defaults to the warehouse's raw tables. A failed check is reported, not raised, and
-    keeps the raw tables even if ``drop_raw`` is set.
+    Only the months of the warehouse's raw tables that have changed are read and rewritten; with
+    ``drop_duplicates`` one such month makes all due, as copies cross months. Rows given as ``raw``
+    replace the whole table instead. The stored funnel and checklist always cover all months.
+
+    A failed check is reported, not raised. Its months stay due, and the raw tables stay even if
+    ``drop_raw`` is set.
     """
-    raw = raw or {service: warehouse.read(service.raw_table) for service in SERVICES}
-    rules = {service: cleaning_rules(service.pickup, service.dropoff, period) for service in raw}
+    run_number = (warehouse.note(_RUNS) or 0) + 1
+    cleaners = [_Cleaner(warehouse, s, period, drop_duplicates, run_number) for s in raw or SERVICES]
+    cleaned = side_by_side(
+        warehouse.spark, lambda c: c.rebuild(raw[c.service]) if raw else c.catch_up(), cleaners
+    )
+    warehouse.save_note(_RUNS, run_number)
+
+    def funnel_frame(steps: list[tuple]) -> DataFrame:
+        columns = "taxi_type string, step int, rule string, n_removed bigint, n_remaining bigint"
+        return small_frame(warehouse.spark, steps, columns).coalesce(1)
 
-    clean = {service: clean_trips(rows, rules[service]) for service, rows in raw.items()}
-    if drop_duplicates:
-        clean = {s: drop_duplicate_trips(rows, s.schema().names) for s, rows in clean.items()}
-    funnels = {service.name: cleaning_funnel(rows, rules[service]) for service, rows in raw.items()}
+    steps = [step for cleaner, months in zip(cleaners, cleaned) for step in cleaner.funnel(months)]
+    checks = [check for cleaner in cleaners for check in cleaner.checklist()]
+    columns = "taxi_type string, rule string, n_violations bigint, status string"
     stored = warehouse.replace_tables(
-        {service.clean_table: rows for service, rows in clean.items()}
-        | {FUNNEL_TABLE: union_labelled("taxi_type", funnels)}
+        {
+            FUNNEL_TABLE: funnel_frame([step for c in cleaners for step in c.funnel(c.months)]),
+            CHECKLIST_TABLE: small_frame(warehouse.spark, checks, columns).coalesce(1),
+        }
     )
-    checks = {s.name: verify_clean(stored[s.clean_table], rules[s]) for s in raw}
-    checklist = warehouse.replace_table(CHECKLIST_TABLE, union_labelled("taxi_type", checks))
 
-    for step in sorted(stored[FUNNEL_TABLE].collect()):
+    for step in steps:
         log.info("%s step %d, %s: %d removed, %d remain", *step)
-    violations = checklist.where("n_violations > 0").drop("status").collect()
+    violations = [(service, rule, n) for service, rule, n, _ in checks if n]
     for violation in violations:
         log.error("%s still breaks %s in %d rows", *violation)
     log.info(FAILED if violations else PASSED)
 
-    if drop_raw and not violations:
-        for service in raw:
-            warehouse.drop(service.raw_table)
-    return CleaningReport(stored[FUNNEL_TABLE], checklist, passed=not violations)
+    if drop_raw:
+        retire_raw_tables(warehouse, period, drop_duplicates)
+    months = {cleaner.service: months for cleaner, months in zip(cleaners, cleaned)}
+    return CleaningReport(months, funnel_frame(steps), stored[CHECKLIST_TABLE], not violations)
+
+
+def retire_raw_tables(
+    warehouse: Warehouse, period: Period = DEFAULT_PERIOD, drop_duplicates: bool = False
+) -> bool:
+    """Drop the raw tables if all their months were cleaned with these settings and verified."""
+    services = [service for service in SERVICES if warehouse.exists(service.raw_table)]
+    if any(_Cleaner(warehouse, s, period, drop_duplicates).due() for s in services):
+        log.warning("The raw tables stay, because some of their months are not verified as clean")
+        return False
+    for service in services:
+        warehouse.drop(service.raw_table)
+    return True
+
+
+class _Cleaner:
+    """One service's clean table, with what is noted about each of its ``months``."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        service: Service,
+        period: Period,
+        drop_duplicates: bool,
+        run_number: int | None = None,
+    ) -> None:
+        self.service, self._warehouse, self._run_number = service, warehouse, run_number
+        self._rules = cleaning_rules(service.pickup, service.dropoff, period)
+        self._drop_duplicates = drop_duplicates
+        self._settings = [str(period.start), str(period.end), drop_duplicates]
+        self._note = f"cleaned/{service.colour}"
+        noted = warehouse.exists(service.clean_table) and warehouse.note(self._note) or {}
+        self.months = {date.fromisoformat(month): entry for month, entry in noted.items()}
+
+    def due(self) -> dict[date, dict]:
+        """The months to clean, each with a description of the raw rows that it now has."""
+        warehouse, table = self._warehouse, self.service.raw_table
+        month = F.regexp_extract("path", f"{_MONTH}=([-0-9]+)/[^/]*$", 1).cast("date")
+        listed = warehouse.data_files(table).groupBy(month).agg(F.expr("bit_xor(xxhash64(*))"))
+        folder, fingerprints = warehouse.location(table), dict(listed.collect())
+        # A month without files is empty if it was ever in this table, and else was dropped.
+        known = {month for month, entry in self.months.items() if entry["raw"].get("in") == folder}
+        known |= LoadLedger(warehouse, self.service).months_in_table()
+        sources = {
+            month: {"in": folder, "files": fingerprints.get(month), "settings": self._settings}
+            for month in sorted(known | fingerprints.keys())
+        }
+        sound = {m: entry["raw"] for m, entry in self.months.items() if not entry["violations"]}
+        due = {month: source for month, source in sources.items() if sound.get(month) != source}
+        return sources if due and self._drop_duplicates else due
+
+    def catch_up(self) -> list[date]:
+        raw, table = self._warehouse.read(self.service.raw_table), self.service.clean_table
+        due, is_new = self.due(), not self._warehouse.exists(table)
+        if due or is_new:
+            rows = raw.where(in_months(_MONTH, due))
+            self._clean(rows, due, is_whole=is_new, is_by_month=not self._drop_duplicates)
+        return list(due)
+
+    def rebuild(self, raw: DataFrame) -> list[date]:
+        self.months = {}
+        self._clean(raw, {}, is_whole=True, is_by_month=False)
+        return sorted(self.months)
+
+    def _clean(
+        self, raw: DataFrame, sources: Mapping[date, dict], is_whole: bool, is_by_month: bool
+    ) -> None:
+        warehouse, table = self._warehouse, self.service.clean_table
+        rows = clean_trips(raw, self._rules)
+        if self._drop_duplicates:
+            rows = drop_duplicate_trips(rows, self.service.schema().names)
+        rows = conform_schema(
+            rows.withColumn(CLEANED_BY_RUN.name, F.lit(self._run_number)),
+            self.service.schema(CLEANED_BY_RUN, SOURCE_MONTH),
+        )
+        if not is_by_month:
+            rows = rows.hint("rebalance", _MONTH)
+
+        def store_and_recheck() -> list:
+            if is_whole:
+                stored = warehouse.replace_table(table, rows, [_MONTH])
+            else:
+                warehouse.replace_months(table, rows, sources)
+                stored = warehouse.read(table).where(in_months(_MONTH, sources))
+            return rule_outcomes(stored, self._rules, _MONTH).collect()
+
+        jobs = [rule_outcomes(raw, self._rules, _MONTH).collect, store_and_recheck]
+        self._record(sources, *side_by_side(warehouse.spark, call, jobs))
+
+    def _record(self, sources: Mapping[date, dict], read: list, stored: list) -> None:
+        entries = {
+            month: {"raw": sources.get(month, {}), "funnel": Counter(), "violations": Counter()}
+            for month in {*sources, *(row[_MONTH] for row in read)}
+        }
+        for month, broken, n_rows in read:
+            entries[month]["funnel"].update({_START: n_rows, [*broken, _DUPLICATES][0]: n_rows})
+        for month, broken, n_rows in stored:
+            entries[month]["funnel"][_DUPLICATES] -= n_rows
+            entries[month]["violations"].update(dict.fromkeys(broken, n_rows))
+        self.months |= entries
+        self._warehouse.save_note(self._note, {str(m): entry for m, entry in self.months.items()})
+
+    def funnel(self, months: Iterable[date]) -> list[tuple]:
+        """The rows at the start, then those that each step removes and leaves."""
+        totals = sum((Counter(self.months[month]["funnel"]) for month in months), Counter())
+        names = [rule.name for rule in self._rules] + [_DUPLICATES] * self._drop_duplicates
+        removed = [0, *(totals[name] for name in names)]
+        steps = zip([_START, *names], removed, accumulate(removed))
+        return [
+            (self.service.name, number, name, n_removed, totals[_START] - n_gone)
+            for number, (name, n_removed, n_gone) in enumerate(steps)
+        ]
+
+    def checklist(self) -> list[tuple]:
+        totals = sum((Counter(entry["violations"]) for entry in self.months.values()), Counter())
+        status = FAILED if totals else PASSED
+        return [(self.service.name, rule.name, totals[rule.name], status) for rule in self._rules]
 
 
 def quarantine(

@@ -1,5 +1,6 @@
-"""From delivered files to the report: the four stages in order, restartable between them."""
+"""From delivered files to the report: the four stages in order, each only when it is due."""
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -10,18 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import union_all
+from cabcarbon.operators.conform import standardize
+from cabcarbon.operators.facts import with_co2
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.analyze import LARGEST_TABLE, MONTHLY_TABLE, run_analysis
-from cabcarbon.plans.clean import FUNNEL_TABLE, run_clean
-from cabcarbon.plans.load import run_load
+from cabcarbon.plans.clean import FUNNEL_TABLE, retire_raw_tables, run_clean
+from cabcarbon.plans.load import LOOKUP_TABLE, MANIFEST_TABLE, Reload, delivery_stamps, run_load
+from cabcarbon.plans.load_ledger import LOADED, LoadLedger
+from cabcarbon.plans.models import ENRICHED_FACT, TRIP_FACT
 from cabcarbon.plans.reissues import replace_reissued_months
-from cabcarbon.plans.transform import (
-    ENRICHED_FACT,
-    TRIP_FACT,
-    publish_stored_views,
-    run_transform,
-)
-from cabcarbon.schema import SERVICES, YELLOW, Service
+from cabcarbon.plans.transform import run_transform
+from cabcarbon.schema import SERVICES, SOURCE_MONTH, YELLOW, Service
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,8 @@ log = logging.getLogger(__name__)
 STAGES = ("load", "clean", "transform", "analyze")
 
 _PROGRESS = "progress"
+_FINISHED_RUNS = "finished_runs"
+_LAST_CLEANING = "last_cleaning"
 
 
 @dataclass(frozen=True)
@@ -43,26 +45,51 @@ class Settings:
     store_fact: bool = False
     fact_name: str = ENRICHED_FACT
 
-    def signature(self, stage: str) -> list:
-        """The settings that shape a stage's result. If they change, the stage must run again."""
-        own = {
-            "load": self.source_dir,
-            "clean": self.drop_duplicates,
-            "transform": self.store_fact,
-            "analyze": self.fact_name,
-        }
-        return [str(self.period.start), str(self.period.end), own[stage]]
-
 
-def run_stage(warehouse: Warehouse, stage: str, settings: Settings) -> DataFrame:
+def _signature(warehouse: Warehouse, stage: str, settings: Settings) -> str:
+    """A digest of the settings and files that shape a stage's result. If it changes, that is due."""
+    if stage == "load":
+        if settings.source_dir is None:
+            raise ValueError("The load stage needs a source folder")
+        stamps = delivery_stamps(warehouse, settings.source_dir, settings.period)
+        own = settings.source_dir, [settings.resume_from.get(s) for s in SERVICES], stamps
+    else:
+        own = {
+            "clean": settings.drop_duplicates,
+            "transform": settings.store_fact,
+            "analyze": settings.fact_name,
+        }[stage]
+    return hashlib.sha256(repr((settings.period, own)).encode()).hexdigest()
+
+
+def run_stage(
+    warehouse: Warehouse,
+    stage: str,
+    settings: Settings,
+    reload: Reload = Reload.ALL,
+    run_number: int | None = None,
+) -> DataFrame:
     """Run one stage on what earlier ones stored, and return its report.
 
     Later stages count as out of date from the moment it starts.
     """
-    done = _outdate_from(warehouse, stage)
+    signature, done = _signature(warehouse, stage, settings), _outdate_from(warehouse, stage)
     log.info("Running the %s stage", stage)
-    report = _stage_report(warehouse, stage, settings)
-    warehouse.save_note(_PROGRESS, done | {stage: settings.signature(stage)})
+    period, fact = settings.period, settings.fact_name
+    if stage == "load":
+        source, resume_from = settings.source_dir, settings.resume_from
+        report = run_load(warehouse, source, period, resume_from, run_number, reload)
+    elif stage == "clean":
+        report = run_clean(
+            warehouse, period, drop_duplicates=settings.drop_duplicates, drop_raw=settings.drop_raw
+        ).checklist
+        warehouse.save_note(_LAST_CLEANING, signature)
+    elif stage == "transform":
+        report = run_transform(warehouse, period, settings.store_fact)
+    else:
+        is_own = warehouse.exists(fact.lower()) or fact.lower() == ENRICHED_FACT
+        report = run_analysis(warehouse, period, warehouse.full_name(fact) if is_own else fact)
+    warehouse.save_note(_PROGRESS, done | {stage: signature})
     return report
 
 
@@ -83,46 +110,64 @@ def _outdate_from(warehouse: Warehouse, stage: str) -> dict[str, list]:
     return done
 
 
-def _stage_report(warehouse: Warehouse, stage: str, settings: Settings) -> DataFrame:
-    period = settings.period
-    if stage == "load":
-        if settings.source_dir is None:
-            raise ValueError("The load stage needs a source folder")
-        return run_load(warehouse, settings.source_dir, period, settings.resume_from)
-    if stage == "clean":
-        return run_clean(
-            warehouse, period, drop_duplicates=settings.drop_duplicates, drop_raw=settings.drop_raw
-        ).checklist
-    if stage == "transform":
-        return run_transform(warehouse, period, settings.store_fact)
-    if warehouse.exists(table := settings.fact_name.lower()):
-        return run_analysis(warehouse, period, warehouse.full_name(table))
-    publish_stored_views(warehouse, period)
-    return run_analysis(warehouse, period, settings.fact_name)
-
+def refresh(warehouse: Warehouse, settings: Settings, from_scratch: bool = False) -> list[str]:
+    """Bring the warehouse in step with the delivery, and return the stages that had to run.
 
-def run_all(warehouse: Warehouse, settings: Settings, from_scratch: bool = False) -> DataFrame:
-    """Run the stages from the first that is not stored with these settings, then reconcile."""
+    Only new and changed files are loaded and cleaned. After a stop, the next call carries on under
+    the same run number. If nothing has changed, no trip is read or written.
+    """
+    run_number = (warehouse.note(_FINISHED_RUNS) or 0) + 1
+    signatures = {stage: _signature(warehouse, stage, settings) for stage in STAGES}
     done = {} if from_scratch else warehouse.note(_PROGRESS) or {}
-    due = list(dropwhile(lambda stage: done.get(stage) == settings.signature(stage), STAGES))
-    if due[:1] == ["clean"] and not all(warehouse.exists(s.raw_table) for s in SERVICES):
+    due = list(dropwhile(lambda stage: done.get(stage) == signatures[stage], STAGES))
+
+    # Cleaning in another way, or across months, also needs the raw rows that were dropped.
+    needs_all = settings.drop_duplicates or warehouse.note(_LAST_CLEANING) != signatures["clean"]
+    reload = Reload.CHANGED_OR_DROPPED if needs_all else Reload.CHANGED
+    if due[:1] == ["clean"] and any(LoadLedger(warehouse, s).has_dropped() for s in SERVICES):
         due.insert(0, "load")
     for stage in due:
-        run_stage(warehouse, stage, settings)
-    return reconcile(warehouse, settings.period)
+        run_stage(warehouse, stage, settings, Reload.ALL if from_scratch else reload, run_number)
+    if settings.drop_raw:
+        retire_raw_tables(warehouse, settings.period, settings.drop_duplicates)
+    warehouse.save_note(_FINISHED_RUNS, run_number)
+    return due
+
+
+def run_all(warehouse: Warehouse, settings: Settings, from_scratch: bool = False) -> DataFrame:
+    """:func:`refresh` the warehouse, then :func:`reconcile` its layers."""
+    refresh(warehouse, settings, from_scratch)
+    return reconcile(warehouse)
+
+
+def summarize_files(warehouse: Warehouse) -> DataFrame:
+    """One row per loaded file: the run that loaded it, its raw and clean rows, and their CO2."""
+    file = ["taxi_type", SOURCE_MONTH.name]
+    clean = union_all(standardize(warehouse.read(s.clean_table), s, SOURCE_MONTH) for s in SERVICES)
+    sums = clean.groupBy(*file).agg(
+        F.expr("count(*) AS n_clean"),
+        F.expr("sum(trip_distance) FILTER (WHERE pickup_ts IS NOT NULL) AS trip_distance"),
+    )
+    co2 = with_co2(sums, warehouse.read(LOOKUP_TABLE)).selectExpr(*file, "trip_co2_kgs AS co2_kg")
+    return (
+        warehouse.read(MANIFEST_TABLE)
+        .where(F.col("status") == LOADED)
+        .join(sums, file, "left")
+        .join(co2, file, "left")
+        .selectExpr(*file, "loaded_by_run", "n_rows AS n_raw", "nvl(n_clean, 0) AS n_clean", "co2_kg")
+    )
 
 
-def reconcile(warehouse: Warehouse, period: Period = DEFAULT_PERIOD) -> DataFrame:
+def reconcile(warehouse: Warehouse) -> DataFrame:
     """One row per service with its size in every layer, and its total and largest CO2.
 
     The raw size is the one that cleaning counted, as the raw tables may since have been dropped.
     """
-    views = publish_stored_views(warehouse, period)
     figures = {
         "n_raw": (warehouse.read(FUNNEL_TABLE).where("step = 0"), "n_remaining"),
-        "n_clean": (union_all(views[service.staging_view] for service in SERVICES), "1"),
-        "n_fact": (views[TRIP_FACT], "1"),
-        "n_enriched": (views[ENRICHED_FACT], "1"),
+        "n_clean": (union_all(warehouse.read(service.staging_view) for service in SERVICES), "1"),
+        "n_fact": (warehouse.read(TRIP_FACT), "1"),
+        "n_enriched": (warehouse.read(ENRICHED_FACT), "1"),
         "total_co2_kg": (warehouse.read(MONTHLY_TABLE), "total_co2_kg"),
         "largest_co2_kg": (warehouse.read(LARGEST_TABLE), "trip_co2_kgs"),
     }

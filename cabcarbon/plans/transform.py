@@ -1,11 +1,12 @@
 """The transform stage: staging views, the trip facts, two inspection tables, and their tests.
 
-The facts are session views over the clean tables. They cost no storage, and publishing them
-again in another session reads no trip.
+The facts are views, which copy no trips. In a warehouse they last, and follow its clean tables and
+lookup. Over DataFrames that are stored nowhere they are views of the session.
 """
 
 import logging
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -23,13 +24,12 @@ from cabcarbon.operators.facts import (
 from cabcarbon.operators.quality import accepted_values, not_null, run_checks
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.load import LOOKUP_TABLE
+from cabcarbon.plans.models import ENRICHED_FACT, TRIP_FACT, view_definitions
 from cabcarbon.schema import SERVICE_NAMES, SERVICES, Service
 from cabcarbon.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-TRIP_FACT = "fct_trips"
-ENRICHED_FACT = "fct_trips_enriched"
 SAMPLE_TABLE = "fct_trips_enriched_sample"
 AUDIT_TABLE = "distinct_taxi_types"
 TESTS_TABLE = "model_tests"
@@ -76,22 +76,28 @@ def publish_views(
     return views | {ENRICHED_FACT: publish_view(ENRICHED_FACT, enriched)}
 
 
-def publish_stored_views(
-    warehouse: Warehouse, period: Period = DEFAULT_PERIOD
+def publish_lasting_views(
+    warehouse: Warehouse, period: Period = DEFAULT_PERIOD, store_fact: bool = False
 ) -> dict[str, DataFrame]:
-    """Publish the views over a warehouse's clean tables and lookup. No trip is read."""
-    clean = {service: warehouse.read(service.clean_table) for service in SERVICES}
-    return publish_views(clean, warehouse.read(LOOKUP_TABLE), period)
+    """Publish the four views in the warehouse's database; return them by name.
+
+    With ``store_fact`` the enriched fact is a table instead, with the factors as they are now.
+    """
+    models = {}
+    for name, select in view_definitions(period).items():
+        if store_fact and name == ENRICHED_FACT:
+            enriched = enrich_trips(models[TRIP_FACT], warehouse.read(LOOKUP_TABLE), period)
+            store_enriched_fact(warehouse, enriched)
+            models[name] = warehouse.read(name).drop(PARTITION_COLUMN)
+        else:
+            models[name] = warehouse.replace_view(name, select)
+    return models
 
 
 def build_models(
-    warehouse: Warehouse,
-    clean: Mapping[Service, DataFrame],
-    factors: DataFrame,
-    period: Period = DEFAULT_PERIOD,
+    warehouse: Warehouse, views: Mapping[str, DataFrame], period: Period = DEFAULT_PERIOD
 ) -> DataFrame:
-    """Build or replace the four views and two tables; return each one's ``kind`` and size."""
-    views = publish_views(clean, factors, period)
+    """Replace the two tables over the published views; return each model's ``kind`` and size."""
     tables = warehouse.replace_tables(
         {
             SAMPLE_TABLE: sample_day(views[ENRICHED_FACT], period.start),
@@ -120,25 +126,19 @@ def store_enriched_fact(
     Rebalancing gives files of an even size and splits a crowded month over many tasks.
     """
     by_month = enriched.select("*", pickup_month())
-    warehouse.replace_table(table, by_month.hint("rebalance", PARTITION_COLUMN), [PARTITION_COLUMN])
+    rows = by_month.hint("rebalance", PARTITION_COLUMN)
+    warehouse.ensure_table(table, rows.schema, [PARTITION_COLUMN])
+    stored = [date.fromisoformat(part[PARTITION_COLUMN]) for part in warehouse.partitions(table)]
+    warehouse.replace_months(table, rows, stored, PARTITION_COLUMN)
     return warehouse.full_name(table)
 
 
 def run_transform(
     warehouse: Warehouse, period: Period = DEFAULT_PERIOD, store_fact: bool = False
 ) -> DataFrame:
-    """Build the models from the warehouse, store and report their tests, and return their sizes.
-
-    With ``store_fact`` the enriched fact also becomes a table, which other sessions can read.
-    """
-    clean = {service: warehouse.read(service.clean_table) for service in SERVICES}
-    factors = warehouse.read(LOOKUP_TABLE)
-    sizes = build_models(warehouse, clean, factors, period)
-    views = {name: warehouse.spark.table(name) for name in MODEL_CHECKS if name != LOOKUP_TABLE}
-    if store_fact:
-        store_enriched_fact(warehouse, views[ENRICHED_FACT])
-    else:
-        warehouse.drop(ENRICHED_FACT)
+    """Build the models from the warehouse, store and report their tests, and return their sizes."""
+    views = publish_lasting_views(warehouse, period, store_fact)
+    sizes, factors = build_models(warehouse, views, period), warehouse.read(LOOKUP_TABLE)
     outcomes = warehouse.replace_table(TESTS_TABLE, check_models(views | {LOOKUP_TABLE: factors}))
     for failure in outcomes.where("NOT passed").drop("passed").collect():
         log.warning("%s.%s fails %s in %d rows", *failure)

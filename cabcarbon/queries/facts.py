@@ -142,7 +142,8 @@ def sample_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the four views and two tables of the transform stage, and report their sizes."""
     data = TripDataset(spark, data_dir)
-    return transform.build_models(Warehouse.scratch(spark), data.clean_tables(), data.rates())
+    views = transform.publish_views(data.clean_tables(), data.rates())
+    return transform.build_models(Warehouse.scratch(spark), views)
 
 
 BUILD_ALL_MODELS_SQL = f"""{TRIP_LAYERS_SQL}

@@ -8,12 +8,22 @@ from cabcarbon import cli
 from cabcarbon.operators.facts import enrich_trips
 from cabcarbon.period import Period
 from cabcarbon.plans import analyze, clean, end_to_end, transform
-from cabcarbon.plans.end_to_end import Settings, run_all, run_stage
+from cabcarbon.plans.dataset import TripDataset
+from cabcarbon.plans.end_to_end import Settings, refresh, run_all, run_stage, summarize_files
 from cabcarbon.plans.load import LOOKUP_TABLE
 from cabcarbon.schema import GREEN, YELLOW
 from cabcarbon.sources.warehouse import MissingTableError, Warehouse
 from cabcarbon.streaming.summaries import TOP_TRIPS_TABLE
-from tests.builders import factors_frame, trip, trips_frame, write_dataset, write_month
+from tests.builders import (
+    factors_frame,
+    files_under,
+    table_folder,
+    trip,
+    trips_frame,
+    write_dataset,
+    write_month,
+)
+from tests.compare import assert_same_rows
 
 RECONCILED = [("GREEN", 1, 0, 0, 0, None, None), ("YELLOW", 5, 4, 3, 3, 15.2, 7.6)]
 
@@ -63,6 +73,86 @@ def test_changed_settings_rerun_only_the_stages_that_they_affect(warehouse, sett
     monkeypatch.delattr(end_to_end, "run_load")
     without_copies = run_all(warehouse, replace(settings, drop_duplicates=True))
     assert max(without_copies.collect())[1:] == pytest.approx((5, 3, 2, 2, 11.4, 7.6))
+    assert max(warehouse.read(clean.FUNNEL_TABLE).collect()) == ("YELLOW", 7, "duplicates", 1, 3)
+
+
+def test_a_run_notices_changed_files_and_touches_no_other_month(warehouse, settings, tmp_path):
+    run_all(warehouse, settings)
+    tables = [table_folder(warehouse, table) for table in (YELLOW.raw_table, YELLOW.clean_table)]
+    june = [files_under(table / "source_month=2024-06-01") for table in tables]
+    write_month(tmp_path / "source", "2024-07", [])
+    write_month(tmp_path / "source", "2024-08", [trip("2024-08-01", trip_distance=30.0)])
+    assert max(run_all(warehouse, settings).collect())[1:] == pytest.approx((5, 4, 3, 3, 19, 11.4))
+    assert [files_under(table / "source_month=2024-06-01") for table in tables] == june
+
+    stored = files_under(tmp_path / "warehouse")
+    assert refresh(warehouse, settings) == []
+    assert files_under(tmp_path / "warehouse") == stored
+    by_file = [row[2:5] for row in sorted(summarize_files(warehouse).collect())]
+    assert by_file == [(1, 1, 0), (1, 4, 3), (2, 0, 0), (2, 1, 1)]
+
+
+def test_a_later_run_honours_resume_months_and_drops_the_raw_tables(warehouse, settings, tmp_path):
+    def yellow_sizes(**changes):
+        return max(run_all(warehouse, replace(settings, drop_raw=True, **changes)).collect())[1:3]
+
+    run_all(warehouse, settings)
+    assert yellow_sizes() == (5, 4)
+    assert not files_under(tmp_path / "warehouse" / YELLOW.raw_table)
+    write_month(tmp_path / "source", "2024-07", [trip("2024-07-01")] * 2)
+    write_month(tmp_path / "source", "2024-08", [trip("2024-08-01")])
+    assert yellow_sizes(resume_from={YELLOW: date(2024, 8, 1)}) == (6, 5)
+    assert not warehouse.exists(YELLOW.raw_table)
+    assert yellow_sizes(drop_duplicates=True) == (7, 4)
+
+
+def test_a_month_whose_cleaning_failed_keeps_its_rows_and_stays_due(
+    warehouse, settings, tmp_path, monkeypatch
+):
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    july = date(2024, 7, 1)
+    run_stage(warehouse, "load", settings)
+    clean.run_clean(warehouse)
+    write_month(tmp_path / "source", "2024-07", [trip(passenger_count=0)] * 2)
+    run_stage(warehouse, "load", replace(settings, resume_from={YELLOW: july, GREEN: july}))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(warehouse, "replace_months", stop)
+        clean.run_clean(warehouse)
+    assert warehouse.read(YELLOW.clean_table).count() == 4
+
+    report = clean.run_clean(warehouse)
+    assert report.months == {YELLOW: [july], GREEN: []}
+    assert report.funnel.where("n_removed > 0").collect() == [("YELLOW", 2, "zero_passengers", 2, 0)]
+    assert warehouse.read(YELLOW.clean_table).count() == 3
+
+
+def test_views_outlive_their_session_and_follow_their_own_warehouse(spark, tmp_path, odd_data):
+    data = TripDataset(spark, odd_data)
+    first, second = (Warehouse(spark, str(tmp_path / name)) for name in ("first", "second"))
+    for warehouse in (first, second):
+        tables = {service.clean_table: rows for service, rows in data.clean_tables().items()}
+        warehouse.replace_tables(tables | {LOOKUP_TABLE: factors_frame(spark)})
+        transform.publish_lasting_views(warehouse)
+    second.replace_table(LOOKUP_TABLE, factors_frame(spark, green=700.0))
+
+    for warehouse in (first, second):
+        session, name = spark.newSession(), f"{warehouse.database}_later"
+        Warehouse.open(session, warehouse.root, name)
+        expected = enrich_trips(data.trips(), warehouse.read(LOOKUP_TABLE)).toArrow()
+        assert_same_rows(session.sql(f"FROM {name}.fct_trips_enriched").toArrow(), expected)
+        assert_same_rows(warehouse.read(transform.ENRICHED_FACT).toArrow(), expected)
+    with pytest.raises(MissingTableError, match="no warehouse"):
+        Warehouse.open(spark, str(tmp_path / "third"))
+
+
+def test_an_unknown_figure_is_reported_as_such(spark, warehouse, caplog):
+    trips = trips_frame(spark, [trip(trip_distance=None)])
+    transform.publish_view("unmeasured", enrich_trips(trips, factors_frame(spark)))
+    with caplog.at_level(logging.INFO, "cabcarbon"):
+        analyze.run_analysis(warehouse, fact_name="unmeasured")
+    assert "largest trip: unknown kg CO2 over unknown miles" in caplog.text
 
 
 def test_a_failed_check_is_reported_and_keeps_the_raw_tables(warehouse, settings, monkeypatch):
