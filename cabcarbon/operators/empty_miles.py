@@ -1,19 +1,23 @@
-"""Estimate the empty driving between fares, by matching cabs that fall free with the next fares.
+"""Estimate the empty driving between fares, by matching cabs that fall free with later fares.
 
-Trips name no vehicle, so this is a reconstruction. Cabs that fall free in an area during one turn
-queue up, and so do the fares that start there in the next turn. The n-th cab takes the n-th fare
-if it can get there in time. Whatever is left tries again in a wider area with longer turns.
+Trips name no vehicle, so this is a reconstruction. Each fare, in order of time, takes the cab that
+last fell free in its own zone. The fares left over then take the nearest cab left over that can
+get there in time. No cab waits or drives beyond the :class:`Limits`.
 
-The queues hold *runs*: counts of cabs or fares in one zone and five-minute slot. Their number
+The matching works on *runs*: counts of the cabs or fares in one zone and minute. Their number
 depends on zones and calendar, not on trips, and no candidate pair is ever listed.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small, union_all
 from cabcarbon.functions.clock import (
-    MICROS_PER_MINUTE,
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
     from_micros,
@@ -23,25 +27,40 @@ from cabcarbon.functions.clock import (
 from cabcarbon.operators.series import totals
 from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint_counted, stash
-
-SLOT_MINUTES = 5
-MAX_EMPTY_MPH = 25
+from cabcarbon.session import checkpoint, share
 
 # The cabs or the fares of one service and duty in one zone and slot.
 CELL = ("slot", "zone", "duty", "taxi_type", "is_cab")
+SLOT_SECONDS = SECONDS_PER_MINUTE
 
 # Cabs change hands at 05:00 and 17:00; all fares of a shift start between two such changes.
 _DUTY_START = 5 * SECONDS_PER_HOUR
 _DUTY_LENGTH = 12 * SECONDS_PER_HOUR
+_DUTIES_AT_ONCE = 8
+
 
-# The searches for a next fare: the area, and the number of slots in a turn.
-_SEARCHES = (("zone", 2), ("district", 4), ("'city'", 8))
-_N_DISTRICTS = 12
+@dataclass(frozen=True)
+class Limits:
+    """What a cab may do between two fares.
+
+    Attributes:
+        max_minutes: the longest time from a drop-off to the next pickup.
+        max_mph: the highest speed on the way there.
+        max_zones: how many of the busiest zones have known distances, which bounds their table.
+            A cab in any other zone only takes fares in that same zone.
+    """
+
+    max_minutes: float = 60
+    max_mph: float = 25
+    max_zones: int = 2_000
 
 
 def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
-    """Two events per trip, each with its :data:`CELL`: a fare needs a cab, and it falls free."""
+    """Two events per trip, each with its :data:`CELL`: a fare needs a cab, and it falls free.
+
+    A fare's time is rounded down and a cab's up, so there is always more real time between the two
+    than their slots show.
+    """
     return (
         trips.withColumns(
             {"start": to_seconds(F.col("pickup_ts")), "stop": to_seconds(F.col("dropoff_ts"))}
@@ -53,109 +72,126 @@ def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
             "stack(2, false, start, pulocationid, true, stop, dolocationid) AS (is_cab, at, zone)",
         )
         .where("at IS NOT NULL AND zone IS NOT NULL")
-        .selectExpr("*", f"at div {SLOT_MINUTES * SECONDS_PER_MINUTE} AS slot")
+        .selectExpr("* EXCEPT (at)", f"at div {SLOT_SECONDS} + int(is_cab) AS slot")
     )
 
 
-def empty_legs(trips: DataFrame) -> DataFrame:
+def empty_legs(trips: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The moves between measured trips: ``n`` cabs drive ``empty_miles`` each to ``n`` fares.
 
     ``cab`` and ``fare`` give the slot and zone of either end, and the ``first`` of the ``n``
     consecutive places in that cell. The miles are the typical length of fares between the two
-    zones; zones that no fare has ever connected are taken to be too far apart.
+    zones; zones that no fare has ever connected are taken to be too far apart. Within one zone a
+    cab drives the typical fare there, or as far as its time allows.
     """
-    mileage, n_routes = checkpoint_counted(_zone_mileage(trips))
-    distances = broadcast_if_small(mileage.drop("n_fares"), n_routes)
-    runs = (
+    mileage = share(trips.sparkSession, _Mileage(trips, limits.max_zones))
+
+    def match(runs: pd.DataFrame) -> pd.DataFrame:
+        return _Matching(runs, mileage.value, limits).legs()
+
+    ends = ", ".join(f"{side}_{name} long" for side in ("cab", "fare") for name in _Matching.END)
+    return (
         trip_ends(trips)
         .groupBy(*CELL)
         .agg(F.expr("count(*) AS n"))
-        .join(broadcast_if_small(_districts(mileage), n_routes), "zone", "left")
-        .selectExpr(*CELL, "n", "coalesce(district, zone) AS district", "0L AS first")
-    )
-    legs = []
-    for area, turn_slots in _SEARCHES:
-        paired = stash(_with_empty_miles(_pair_off(runs, area, turn_slots), distances))
-        legs.append(paired.where("empty_miles IS NOT NULL"))
-        runs = (
-            paired.where("empty_miles IS NULL")
-            .selectExpr("*", "stack(2, true, cab, false, fare) AS (is_cab, run)")
-            .select("taxi_type", "duty", "is_cab", "n", "run.*")
-            .where("slot IS NOT NULL")
+        .withColumn("duties", F.expr(f"duty div {_DUTIES_AT_ONCE}"))
+        .groupBy("duties", "taxi_type")
+        .applyInPandas(match, f"taxi_type string, duty long, n long, empty_miles double, {ends}")
+        .selectExpr(
+            "taxi_type",
+            "duty",
+            "n",
+            "struct(cab_slot AS slot, cab_zone AS zone, cab_first AS first) AS cab",
+            "struct(fare_slot AS slot, fare_zone AS zone, fare_first AS first) AS fare",
+            "empty_miles",
         )
-    return union_all(legs)
-
-
-def _zone_mileage(trips: DataFrame) -> DataFrame:
-    """The geometric mean length of the fares between two zones, listed in both directions."""
-    return (
-        on_known_routes(trips)
-        .groupBy(F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
-        .agg(F.expr("exp(avg(ln(trip_distance))) AS miles"), F.expr("count(*) AS n_fares"))
-        .selectExpr("*", "explode(array_distinct(array(a, b))) AS from_zone")
-        .selectExpr("from_zone", "if(from_zone = a, b, a) AS to_zone", "miles", "n_fares")
-    )
-
-
-def _districts(mileage: DataFrame) -> DataFrame:
-    """Each ``zone`` with its ``district``, the nearest of the busiest zones."""
-    hubs = (
-        mileage.groupBy("to_zone")
-        .agg(F.expr("sum(n_fares) AS n_fares"))
-        .orderBy(F.desc("n_fares"), "to_zone")
-        .limit(_N_DISTRICTS)
-    )
-    return (
-        mileage.join(F.broadcast(hubs), "to_zone", "semi")
-        .groupBy(F.expr("from_zone AS zone"))
-        .agg(F.expr("min_by(to_zone, struct(miles, to_zone)) AS district"))
     )
 
 
-def _pair_off(runs: DataFrame, area: str, turn_slots: int) -> DataFrame:
-    """Lay each stand's two queues side by side and cut both wherever a run of either ends.
+class _Mileage:
+    """The geometric mean length of the fares between two zones, in either direction.
 
-    Each piece has ``n`` places of one ``cab`` run and one ``fare`` run. Where one queue is longer,
-    the other side is null.
+    It is infinite where there was none, and in a last row and column for the unlisted zones.
     """
-    stand = Window.partitionBy("turn", "area", "duty", "taxi_type")
-    from_front = stand.orderBy("slot", "zone", "first").rowsBetween(Window.unboundedPreceding, 0)
-    from_back = stand.orderBy(F.desc("stop")).rowsBetween(Window.unboundedPreceding, 0)
-    cabs_so_far = F.expr("sum(if(is_cab, n, 0))").over(from_front)
-    fares_so_far = F.expr("sum(if(is_cab, 0, n))").over(from_front)
-    # Adding a place in the queue to ``first`` here gives the place in the run's own cell.
-    run = "struct(slot, zone, district, first + n - stop AS first)"
-    return (
-        runs.selectExpr("*", f"{area} AS area", f"slot div {turn_slots} + int(is_cab) AS turn")
-        .withColumn("stop", F.when(F.col("is_cab"), cabs_so_far).otherwise(fares_so_far))
-        .withColumns(
-            {
-                "start": F.lead("stop", 1, 0).over(stand.orderBy(F.desc("stop"))),
-                "cab": F.expr(f"last(if(is_cab, {run}, NULL), true)").over(from_back),
-                "fare": F.expr(f"last(if(is_cab, NULL, {run}), true)").over(from_back),
-            }
-        )
-        .where("stop > start")
-        .select(
-            "taxi_type",
-            "duty",
-            F.expr("stop - start AS n"),
-            *(
-                F.col(side).withField("first", F.expr(f"{side}.first + start")).alias(side)
-                for side in ("cab", "fare")
-            ),
-        )
-    )
-
 
-def _with_empty_miles(pieces: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add ``empty_miles`` where the cabs can reach the fares between their two slots."""
-    miles = "coalesce(miles, if(cab.zone = fare.zone, 0, NULL))"
-    reach = f"{MAX_EMPTY_MPH} * (fare.slot - cab.slot) * {SLOT_MINUTES} / 60"
-    between_them = F.expr("from_zone = cab.zone AND to_zone = fare.zone")
-    return pieces.join(distances, between_them, "left").selectExpr(
-        *pieces.columns, f"if({miles} <= {reach}, {miles}, NULL) AS empty_miles"
-    )
+    def __init__(self, trips: DataFrame, max_zones: int) -> None:
+        routes = checkpoint(
+            on_known_routes(trips)
+            .groupBy(F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
+            .agg(F.expr("round(exp(avg(ln(trip_distance))), 6) AS miles"), F.expr("count(*) AS n"))
+        )
+        by_zone = routes.selectExpr("explode(array(a, b)) AS zone", "n").groupBy("zone").sum("n")
+        busiest = F.broadcast(by_zone.orderBy(F.desc("sum(n)"), "zone").limit(max_zones))
+        for end in ("a", "b"):
+            routes = routes.join(busiest.withColumnRenamed("zone", end), end, "semi")
+        a, b, miles = (column.to_numpy() for column in routes.select("a", "b", "miles").toArrow())
+        self.zones = pd.Index(np.union1d(a, b))
+        self.miles = np.full((len(self.zones) + 1,) * 2, np.inf)
+        a, b = self.zones.get_indexer(a), self.zones.get_indexer(b)
+        self.miles[a, b] = self.miles[b, a] = miles
+
+
+class _Matching:
+    """Matches the runs of one service in a few duties."""
+
+    END = ("slot", "zone", "first")
+
+    def __init__(self, runs: pd.DataFrame, mileage: _Mileage, limits: Limits) -> None:
+        self._service, self._miles = runs.taxi_type.iat[0], mileage.miles
+        columns = [runs[name].to_numpy() for name in ("duty", "slot", "is_cab", "zone", "n")]
+        duty, slot, is_cab, zone, _ = columns
+        order = np.lexsort([zone, ~is_cab, slot, duty])
+        self._duty, self._slot, self._is_cab, self._zone, self._n = (c[order] for c in columns)
+        self._place, self._left = mileage.zones.get_indexer(self._zone), self._n.copy()
+
+        self._miles_per_slot = limits.max_mph * SLOT_SECONDS / SECONDS_PER_HOUR
+        # Rounding hides up to two slots of the real wait.
+        self._patience = limits.max_minutes * SECONDS_PER_MINUTE / SLOT_SECONDS - 2
+        # On this clock different duties lie further apart than any cab waits.
+        self._time = (self._duty << 32) + self._slot
+
+    def legs(self) -> pd.DataFrame:
+        found = np.array([*self._within_zones(), *self._between_zones()]).reshape(-1, 6)
+        cab, fare, cab_first, fare_first, n = found[:, :5].astype(np.int64).T
+        legs = {"taxi_type": self._service, "duty": self._duty[cab], "n": n}
+        for side, runs, first in (("cab", cab, cab_first), ("fare", fare, fare_first)):
+            values = self._slot[runs], self._zone[runs], first
+            legs |= {f"{side}_{name}": value for name, value in zip(self.END, values)}
+        return pd.DataFrame(legs | {"empty_miles": found[:, 5]})
+
+    def _within_zones(self) -> Iterator[tuple]:
+        waiting, time = defaultdict(list), self._time.tolist()
+        for run, (zone, is_cab) in enumerate(zip(self._zone.tolist(), self._is_cab.tolist())):
+            cabs = waiting[zone]
+            if is_cab:
+                cabs.append(run)
+                continue
+            while self._left[run] and cabs and (wait := time[run] - time[cabs[-1]]) <= self._patience:
+                typical = self._miles[self._place[run], self._place[run]]
+                miles = min(typical, wait * self._miles_per_slot) if typical < np.inf else 0
+                yield self._link(cabs[-1], run, miles)
+                if not self._left[cabs[-1]]:
+                    cabs.pop()
+
+    def _between_zones(self) -> Iterator[tuple]:
+        cabs, fares = (np.flatnonzero((self._left > 0) & (self._is_cab == is_cab)) for is_cab in (1, 0))
+        firsts = np.searchsorted(self._time[cabs], self._time[fares] - self._patience)
+        lasts = np.searchsorted(self._time[cabs], self._time[fares], "right")
+        for fare, first, last in zip(fares, firsts, lasts):
+            waiting = cabs[first:last][::-1]
+            miles = self._miles[self._place[fare], self._place[waiting]]
+            reach = (self._time[fare] - self._time[waiting]) * self._miles_per_slot
+            miles[(miles > reach) | (self._left[waiting] == 0)] = np.inf
+            while first < last and self._left[fare] and miles[nearest := miles.argmin()] < np.inf:
+                yield self._link(waiting[nearest], fare, miles[nearest])
+                miles[nearest] = np.inf
+
+    def _link(self, cab: int, fare: int, miles: float) -> tuple:
+        n = min(self._left[cab], self._left[fare])
+        firsts = [self._n[run] - self._left[run] for run in (cab, fare)]
+        self._left[cab] -= n
+        self._left[fare] -= n
+        return cab, fare, *firsts, n, miles
 
 
 def empty_mile_co2(trips: DataFrame, legs: DataFrame) -> DataFrame:
@@ -163,7 +199,7 @@ def empty_mile_co2(trips: DataFrame, legs: DataFrame) -> DataFrame:
 
     Every trip either follows an empty leg or opens a shift.
     """
-    fare_start = from_micros(F.col("fare.slot") * (SLOT_MINUTES * MICROS_PER_MINUTE))
+    fare_start = from_micros(F.col("fare.slot") * (SLOT_SECONDS * 1_000_000))
     empty = legs.groupBy("taxi_type", F.year(fare_start).alias("pickup_year")).agg(
         F.expr("sum(n) AS n_empty_legs"), F.expr("sum(n * empty_miles) AS empty_miles")
     )

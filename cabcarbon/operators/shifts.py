@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import union_all
 from cabcarbon.functions.measures import co2_kg
 from cabcarbon.operators.empty_miles import CELL, trip_ends
 from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_positions
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import stash
+from cabcarbon.session import checkpoint, stash
 
-_N_SALTS = 16_384
+_N_SALTS = 4_096
+_VALUES = ("pickup_ts", "dropoff_ts", *ROUTE, "trip_distance")
 
 
 def number_trips(trips: DataFrame) -> DataFrame:
     """Measured trips with a ``trip_id``, stored so that a retried task cannot renumber them."""
-    columns = ["pickup_ts", "dropoff_ts", "trip_distance", "co2_grams_per_mile", "trip_co2_kgs"]
     trip_id = F.monotonically_increasing_id().alias("trip_id")
-    return stash(trips.select(trip_id, "taxi_type", *ROUTE, *columns))
+    return stash(trips.select(trip_id, "taxi_type", *_VALUES, "co2_grams_per_mile", "trip_co2_kgs"))
 
 
 def link_trips(
@@ -26,12 +27,17 @@ def link_trips(
 
     Trips take the places in their cell, and a leg joins a range of cab places to a range of fare
     places. Cells are joined chunk by chunk, so a crowded one spreads over many tasks.
+
+    A trip's place follows from its values. Ids only order exact copies, which are interchangeable,
+    so neither the partitioning nor ``max_sorted_rows`` changes the shifts.
     """
+    turn = F.struct(F.xxhash64(*_VALUES), F.expr(f"pmod(hash(trip_id), {_N_SALTS})"))
+    ends = trip_ends(trips.withColumn("turn", turn), "trip_id", "turn")
     placed = with_positions(
-        trip_ends(trips, "trip_id").selectExpr("*", "1L AS n_trips"),
+        ends.selectExpr("*", "1L AS n_trips"),
         CELL,
-        band=F.expr(f"pmod(hash(trip_id), {_N_SALTS})"),
-        order=["at", "trip_id"],
+        band=F.col("turn"),
+        order=["turn", "trip_id"],
         max_sorted_rows=max_sorted_rows,
     ).selectExpr(*CELL, "trip_id", "n_before", f"n_before div {max_sorted_rows} AS chunk")
     chunks = f"sequence(side.first div {max_sorted_rows}, (side.first + n) div {max_sorted_rows})"
@@ -54,20 +60,27 @@ def vehicle_shifts(trips: DataFrame, links: DataFrame) -> DataFrame:
     """One row per chain of trips, with its start, end, fares, miles and CO2.
 
     Each linked trip finds the first trip of its chain by repeatedly jumping to where the trip it
-    points at points. That halves the way at every step, and a duty allows only short chains.
+    points at points. That halves the way at every step, and only trips still on their way jump.
     """
-    pointers = stash(links.withColumnRenamed("previous_id", "first_id"))
-    while True:
-        onward = pointers.selectExpr("trip_id AS first_id", "first_id AS earlier_id")
-        jumped = stash(pointers.join(onward, "first_id", "left"))
-        if jumped.where("earlier_id IS NOT NULL").isEmpty():
-            break
-        pointers = jumped.selectExpr(
-            "trip_id", "coalesce(earlier_id, first_id) AS first_id", "empty_miles"
+    pointers = checkpoint(links.withColumnRenamed("previous_id", "first_id"))
+    under_way, arrived = pointers.withColumn("has_arrived", F.lit(False)), []
+    while not under_way.isEmpty():
+        onward = union_all([under_way, *arrived]).selectExpr(
+            "trip_id AS first_id", "first_id AS earlier_id", "has_arrived AS ends_there"
+        )
+        jumped = checkpoint(
+            under_way.join(onward, "first_id", "left").selectExpr(
+                "trip_id",
+                "coalesce(earlier_id, first_id) AS first_id",
+                "empty_miles",
+                "coalesce(ends_there, true) AS has_arrived",
+            )
         )
+        arrived.append(jumped.where("has_arrived"))
+        under_way = jumped.where("NOT has_arrived")
     empty_co2 = co2_kg(F.col("empty_miles"), F.col("co2_grams_per_mile"))
     return (
-        trips.join(pointers, "trip_id", "left")
+        trips.join(union_all(arrived or [pointers]), "trip_id", "left")
         .fillna(0, ["empty_miles"])
         .groupBy("taxi_type", F.coalesce("first_id", "trip_id").alias("shift_id"))
         .agg(

@@ -1,10 +1,12 @@
 import random
+from collections import Counter
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
 from cabcarbon.operators import shifts
-from cabcarbon.operators.empty_miles import MAX_EMPTY_MPH, SLOT_MINUTES, empty_legs
+from cabcarbon.operators.empty_miles import Limits, empty_legs
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.queries import what_if
 from tests.builders import factors_frame, trip, trips_frame
@@ -20,8 +22,8 @@ def ride(clock, minutes, origin, destination, miles, **changes):
     return trip(f"2024-06-03 {clock}", 60 * minutes, **route, **changes)
 
 
-def slot_start(moment):
-    return moment - (moment - datetime.min) % timedelta(minutes=SLOT_MINUTES)
+def shifts_of(trips, limits=Limits()):
+    return shifts.vehicle_shifts(trips, shifts.link_trips(trips, empty_legs(trips, limits))).collect()
 
 
 def test_one_cab_is_followed_through_its_shift(spark):
@@ -38,15 +40,48 @@ def test_one_cab_is_followed_through_its_shift(spark):
             ride("17:05", 15, 2, 1, 2.0),
         ],
     )
-    found = shifts.vehicle_shifts(trips, shifts.link_trips(trips, empty_legs(trips))).collect()
+    found = shifts_of(trips)
     assert sorted(row.n_trips for row in found) == [1, 1, 1, 1, 3]
     longest = max(found, key=lambda row: row.n_trips)
     assert (f"{longest.shift_start:%H:%M}", f"{longest.shift_end:%H:%M}") == ("08:00", "09:15")
     assert longest[4:] == pytest.approx((5.0, 1.0, 1.9, 0.38))
 
 
-@pytest.mark.parametrize("max_sorted_rows", [20, 1_000_000])
-def test_links_are_one_to_one_and_can_be_driven(spark, max_sorted_rows):
+def test_twenty_fares_in_quick_succession_are_one_shift(spark):
+    start = datetime(2024, 6, 3, 6, 0, 20)
+    fares = [
+        trip(start + timedelta(minutes=13 * i), 660, pulocationid=i % 7, dolocationid=(i + 1) % 7)
+        for i in range(20)
+    ]
+    trips = numbered(spark, fares)
+    assert [shift.n_trips for shift in shifts_of(trips)] == [20]
+    assert len(shifts_of(trips, Limits(max_minutes=1))) == 20
+
+
+def test_most_true_links_of_planted_cabs_are_recovered(spark):
+    draw, fares, true_links = random.Random(5), [], set()
+    for cab in range(30):
+        now, zone, own = datetime(2024, 6, 3, 6, cab, 0, cab), draw.randrange(100), []
+        for _ in range(15):
+            destination = (zone + draw.randint(1, 12)) % 100
+            miles = 0.5 * ((destination - zone) % 100)
+            route = {"pulocationid": zone, "dolocationid": destination, "trip_distance": miles}
+            own.append(trip(now, 240 * miles, **route))
+            now = own[-1]["dropoff_ts"] + timedelta(seconds=draw.randint(240, 600))
+            zone = (destination + (draw.random() < 0.25)) % 100
+        fares += own
+        true_links |= {(a["pickup_ts"], b["pickup_ts"]) for a, b in pairwise(own)}
+    # The next day's fares tell how far apart neighbouring zones are.
+    hops = [{"pulocationid": z, "dolocationid": (z + 1) % 100, "trip_distance": 0.5} for z in range(100)]
+    trips = numbered(spark, fares + [trip("2024-06-04 12:00", **hop) for hop in hops])
+    pickups = dict(trips.select("trip_id", "pickup_ts").collect())
+    links = shifts.link_trips(trips, empty_legs(trips)).collect()
+    found = {(pickups[link.previous_id], pickups[link.trip_id]) for link in links}
+    assert len(found & true_links) >= 0.8 * max(len(found), len(true_links))
+
+
+@pytest.fixture(scope="module")
+def busy_morning():
     draw = random.Random(13)
     scattered = [
         trip(
@@ -59,9 +94,30 @@ def test_links_are_one_to_one_and_can_be_driven(spark, max_sorted_rows):
         for _ in range(1_000)
     ]
     rush = [ride("07:00", 5, 30, 31, 1.0)] * 250 + [ride("07:15", 5, 31, 32, 1.0)] * 250
-    trips = numbered(spark, scattered + rush)
+    waves = [ride(f"08:00:{i % 60:02}", 5, 40, 41, 1 + i / 100) for i in range(120)]
+    waves += [ride(f"08:10:{i % 60:02}", 5, 41, 42, 3 + i / 100) for i in range(100)]
+    return scattered + rush + waves
+
+
+def test_neither_sizes_nor_row_order_change_links_or_shifts(spark, busy_morning, monkeypatch):
+    trips = numbered(spark, busy_morning)
     legs = empty_legs(trips)
-    links = shifts.link_trips(trips, legs, max_sorted_rows).collect()
+    sorted_whole = set(shifts.link_trips(trips, legs, 1_000_000).collect())
+    assert set(shifts.link_trips(trips, legs, 20).collect()) == sorted_whole
+
+    def rounded(found):
+        return Counter((*shift[:4], *(round(figure, 7) for figure in shift[4:6])) for shift in found)
+
+    expected = rounded(shifts_of(trips))
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", 0)
+    assert set(shifts.link_trips(trips, empty_legs(trips), 20).collect()) == sorted_whole
+    assert rounded(shifts_of(shifts.number_trips(trips.repartition(3)))) == expected
+
+
+def test_links_are_one_to_one_and_can_be_driven(spark, busy_morning):
+    trips, limits = numbered(spark, busy_morning), Limits(max_minutes=45, max_mph=20)
+    legs = empty_legs(trips, limits)
+    links = shifts.link_trips(trips, legs).collect()
     by_id = {row.trip_id: row for row in trips.collect()}
 
     assert len({link.trip_id for link in links}) == len(links)
@@ -70,9 +126,9 @@ def test_links_are_one_to_one_and_can_be_driven(spark, max_sorted_rows):
     assert sum(by_id[link.trip_id].pulocationid == 31 for link in links) == 250
     for link in links:
         cab, fare = by_id[link.previous_id], by_id[link.trip_id]
-        assert timedelta(0) < fare.pickup_ts - cab.dropoff_ts < timedelta(minutes=80)
-        between_slots = slot_start(fare.pickup_ts) - slot_start(cab.dropoff_ts)
-        assert link.empty_miles <= MAX_EMPTY_MPH * between_slots / timedelta(hours=1)
+        hours = (fare.pickup_ts - cab.dropoff_ts) / timedelta(hours=1)
+        assert 0 < 60 * hours <= limits.max_minutes
+        assert link.empty_miles <= limits.max_mph * hours
 
 
 def test_yearly_summary_accounts_for_every_trip(spark, odd_data):
