@@ -1,12 +1,12 @@
 """Trips that were recorded more than once, as exact copies or as fare reversals.
 
-Everything here is a grouped count. Copies collapse inside each task before the shuffle, so a
-row repeated a billion times costs no more than one that is not.
+Copies collapse inside each task before any shuffle, so a row repeated a billion times costs no
+more than one that is not.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small, can_broadcast
@@ -18,6 +18,8 @@ from cabcarbon.session import checkpoint_counted
 # Rows are copies if they agree on these. Null equals null, NaN equals NaN, and text is exact.
 IDENTITY = ("taxi_type", *TRIP_COLUMNS)
 
+_FINGERPRINT = ("row_hash_1", "row_hash_2")
+
 # A reversal repeats these columns of the trip that it cancels.
 _RIDE = ("taxi_type", "vendorid", "pickup_ts", "dropoff_ts", *ROUTE, "trip_distance")
 
@@ -29,6 +31,29 @@ def drop_duplicate_trips(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> Dat
     )
 
 
+def fingerprint(keys: Sequence[str] = IDENTITY) -> list[Column]:
+    """Two columns with a 128-bit hash of the keys and of which of them are null."""
+    nulls = " + ".join(f"int({key} IS NULL) * {1 << place}" for place, key in enumerate(keys))
+    return [
+        F.xxhash64(F.lit(name), F.expr(nulls), *order).alias(name)
+        for name, order in zip(_FINGERPRINT, (keys, keys[::-1]))
+    ]
+
+
+def unseen_trips(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """One of each set of copies in ``new`` that ``stored`` lacks. Both have a :func:`fingerprint`.
+
+    Trips with the same pickup time and fingerprint are copies, so 24 bytes of each stored trip are
+    all that is read and shuffled.
+    """
+    key = ["pickup_ts", *_FINGERPRINT]
+    both = new.selectExpr("*", "true AS is_new").unionByName(
+        stored.selectExpr(*key, "false AS is_new"), allowMissingColumns=True
+    )
+    turn = F.row_number().over(Window.partitionBy(*key).orderBy("is_new"))
+    return both.withColumn("turn", turn).where("turn = 1 AND is_new").select(*new.columns)
+
+
 def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int:
     """How many rows repeat another one.
 

@@ -11,12 +11,9 @@ from cabcarbon.schema import REVISION, SOURCE_MONTH, YELLOW, Service
 from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.sinks import AppendedTable, start_stream
 
-# The first delivery counts as the batch before the stream's first.
-_FIRST_DELIVERY = -1
-
 
 class RevisedRawTable:
-    """One service's rows, partitioned by month, revision and batch.
+    """One service's rows, partitioned by month and revision.
 
     The catalog thus knows each month's revision without reading a trip, a file that spans batches
     is added to without being rewritten, and a displaced file goes by emptying its partitions.
@@ -33,7 +30,7 @@ class RevisedRawTable:
         )
 
     def read(self) -> DataFrame:
-        return self._warehouse.read(self._table.name).drop("batch_id")
+        return self._warehouse.read(self._table.name)
 
     def summary(self) -> DataFrame:
         """Each stored month with its revision, its size, and its first and last pickup."""
@@ -49,13 +46,13 @@ class RevisedRawTable:
 
     def store_first_delivery(self, rows: DataFrame) -> None:
         """Add the original files as revision 0, for the months that have nothing newer."""
-        self.apply(as_first_delivered(rows), _FIRST_DELIVERY)
+        self.apply(as_first_delivered(rows), 0, writer="first_delivery")
 
     def follow(self, reissues: DataFrame, every: str | None = None) -> StreamingQuery:
         """Apply a stream of reissued rows batch by batch."""
         return start_stream(reissues, self._warehouse, self._table.name, self.apply, every)
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
+    def apply(self, rows: DataFrame, batch_id: int, writer: str = "stream") -> None:
         """A higher revision displaces its month, an equal one adds to it, a lower is ignored."""
         stored = [
             (date.fromisoformat(partition["source_month"]), int(partition["revision"]), partition)
@@ -66,7 +63,7 @@ class RevisedRawTable:
             if month in accepted and revision > accepted[month]:
                 del accepted[month]
         current = rows.where(in_files(accepted)).hint("rebalance", SOURCE_MONTH.name)
-        self._table.append(current, batch_id)
+        self._table.append(current, batch_id, writer)
         for month, revision, partition in stored:
             if month in accepted and revision < accepted[month]:
                 self._warehouse.clear_partition(self._table.name, partition)

@@ -8,16 +8,13 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from cabcarbon.frames import months_in
 from cabcarbon.functions.clock import in_months
 from cabcarbon.sources.warehouse import Warehouse
 
-BATCH_ID = StructField("batch_id", LongType())
-
 
 def start_stream(
     stream: DataFrame,
@@ -58,21 +55,17 @@ def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
 
 
 class AppendedTable:
-    """A table that only grows. Each batch owns its partitions and replaces them if it reruns."""
+    """A table that only grows, by whole batches. The warehouse ignores a batch that reruns."""
 
     def __init__(
         self, warehouse: Warehouse, name: str, schema: StructType, partition_by: Sequence[str] = ()
     ) -> None:
         self._warehouse = warehouse
         self.name = name
-        warehouse.ensure_table(name, StructType([*schema, BATCH_ID]), [*partition_by, "batch_id"])
-
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        self._warehouse.replace_partitions(self.name, rows.withColumn("batch_id", F.lit(batch_id)))
+        warehouse.ensure_table(name, schema, partition_by)
 
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        return self._warehouse.read(self.name).where(f"batch_id < {batch_id}").drop("batch_id")
+    def append(self, rows: DataFrame, batch_id: int, writer: str = "stream") -> None:
+        self._warehouse.append_once(self.name, rows, writer, batch_id)
 
 
 class MergedTable:

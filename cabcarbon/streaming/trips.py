@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabcarbon.frames import can_broadcast
 from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.cleaning import cleaning_rules, first_broken_rule
-from cabcarbon.operators.duplicates import IDENTITY
+from cabcarbon.operators.duplicates import IDENTITY, fingerprint, unseen_trips
 from cabcarbon.operators.facts import enrich_trips
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
@@ -49,22 +49,16 @@ def start_deduplication(
 ) -> StreamingQuery:
     """Append each valid trip when it is first seen, however much later its copies arrive.
 
-    The table itself is the memory, as a state store would have to hold every trip for ever.
+    The table itself is the memory, as a state store would have to hold every trip for ever. Each
+    trip is stored with its fingerprint, and of stored trips only that and the pickup are read.
     """
-    trips = valid_trips(rows, period).select(*IDENTITY, pickup_month())
+    trips = valid_trips(rows, period).select(*IDENTITY, *fingerprint(), pickup_month())
     table = AppendedTable(warehouse, DISTINCT_TABLE, trips.schema, ["pickup_month"])
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         stored_months = {part["pickup_month"] for part in warehouse.partitions(table.name)}
-        seen = _possible_originals(table.before(batch_id), stored_months, batch)
-        unseen = (
-            batch.selectExpr("*", "true AS is_new")
-            .unionByName(seen.selectExpr("*", "false AS is_new"))
-            .groupBy(*batch.columns)
-            .agg(F.expr("every(is_new) AS is_new"))
-            .where("is_new")
-        )
-        table.append(unseen.hint("rebalance", "pickup_month"), batch_id)
+        seen = _possible_originals(warehouse.read(table.name), stored_months, batch)
+        table.append(unseen_trips(batch, seen).hint("rebalance", "pickup_month"), batch_id)
 
     return start_stream(trips, warehouse, table.name, append_unseen, every)
 

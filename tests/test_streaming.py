@@ -2,13 +2,14 @@
 
 import itertools
 import os
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cabcarbon.operators.duplicates import IDENTITY
+from cabcarbon.operators.duplicates import IDENTITY, fingerprint, unseen_trips
 from cabcarbon.operators.facts import ENRICHED_COLUMNS
 from cabcarbon.queries.shared_sql import TRIP_LAYERS_SQL
 from cabcarbon.schema import GREEN, YELLOW
@@ -16,7 +17,7 @@ from cabcarbon.sources.tables import TABLE_SCHEMAS, read_table
 from cabcarbon.streaming import summaries, trips
 from cabcarbon.streaming.reissues import RevisedRawTable
 from cabcarbon.streaming.sources import table_stream, trip_stream
-from tests.builders import factors_frame, odd_trips, trip, trips_table, write_dataset
+from tests.builders import factors_frame, odd_trips, trip, trips_frame, trips_table, write_dataset
 from tests.compare import assert_matches_sql
 
 FIRST = {YELLOW: odd_trips(200, seed=21), GREEN: odd_trips(80, seed=22)}
@@ -78,16 +79,32 @@ def run(spark, warehouse, tmp_path, monkeypatch):
 
 def test_enrichment_appends_each_trip_once(spark, run):
     table = trips.ENRICHED_TABLE
-    check = run(trips.start_enrichment, factors_frame(spark), crash=("replace_partitions", table))
+    check = run(trips.start_enrichment, factors_frame(spark), crash=("append_once", table))
     check(table, ENRICHED_COLUMNS, f"SELECT {', '.join(ENRICHED_COLUMNS)} FROM enriched")
 
 
 @pytest.mark.parametrize("max_broadcast_rows", [0, 1_000])
-def test_deduplication_recognises_trips_from_before_a_restart(run, monkeypatch, max_broadcast_rows):
+def test_deduplication_recognises_trips_from_before_a_restart(
+    run, warehouse, monkeypatch, max_broadcast_rows
+):
     monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
     table = trips.DISTINCT_TABLE
-    check = run(trips.start_deduplication, crash=("replace_partitions", table))
+    check = run(trips.start_deduplication, crash=("append_once", table))
     check(table, IDENTITY, f"SELECT DISTINCT {', '.join(IDENTITY)} FROM trips")
+    months = warehouse.read(table).select("pickup_month").distinct()
+    assert len(warehouse.partitions(table)) == months.count()
+
+
+def test_deduplication_reads_only_the_keys_of_stored_trips(spark, warehouse):
+    def marked(rows):
+        return trips_frame(spark, rows).select(*IDENTITY, *fingerprint())
+
+    stored = warehouse.replace_table("stored", marked([trip(extra=1.0), trip(tip_amount=0.0)]))
+    new = [trip(extra=1.0), trip(tip_amount=-0.0), trip(mta_tax=1.0), trip(mta_tax=1.0)]
+    unseen = unseen_trips(marked(new), stored)
+    assert [row.mta_tax for row in unseen.collect()] == [1.0]
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"ReadSchema: struct<pickup_ts:\w+,row_hash_1:bigint,row_hash_2:bigint>", plan)
 
 
 @pytest.mark.parametrize("last_write", [f"{trips.OUTCOMES_TABLE}_pending", trips.OUTCOMES_TABLE])
@@ -162,7 +179,7 @@ def test_raw_table_ends_at_the_newest_revisions_in_any_order(
         inbox = str(tmp_path / "inbox")
         return table.follow(table_stream(spark, inbox, "yellow_reissues", batch_bytes=1))
 
-    stop_after(monkeypatch, warehouse, "replace_partitions", "live_raw_yellow_all", start)
+    stop_after(monkeypatch, warehouse, "append_once", "live_raw_yellow_all", start)
     start().awaitTermination()
     stored = table.read().selectExpr(f"date({YELLOW.pickup})", "revision", "passenger_count")
     assert sorted(stored.collect()) == [
