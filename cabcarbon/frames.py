@@ -13,6 +13,7 @@ from cabcarbon.sql_text import identifier, string
 
 # Every table checked against this limit has a few fixed-width columns: some tens of MB in all.
 MAX_BROADCAST_ROWS = 500_000
+_N_SALTS = 64
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -42,6 +43,20 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if can_broadcast(n_rows) else rows
 
 
+def look_up(
+    rows: DataFrame, table: DataFrame, n_rows: int, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows, some of whose keys may be very common, to a table of ``n_rows`` rows.
+
+    A table too large to broadcast is copied once per salt, so that a key spreads over many tasks.
+    """
+    if can_broadcast(n_rows):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_N_SALTS)))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0L, {_N_SALTS - 1}))"))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few Python tuples as a DataFrame. Going through Arrow avoids starting Python workers."""
     if isinstance(schema, str):

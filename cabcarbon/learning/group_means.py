@@ -6,13 +6,13 @@ groups that a row falls in, and leans on those with the least variance. A clue t
 unseen for a row drops out of the blend, so every row gets an answer.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small
+from cabcarbon.frames import can_broadcast, look_up
 from cabcarbon.session import checkpoint
 
 # A clue is a tuple of SQL expressions whose values name the group.
@@ -51,7 +51,7 @@ class GroupMeans:
 
     clues: Sequence[Clue]
     groups: DataFrame
-    n_groups: int
+    n_groups_by_clue: Mapping[int, int]
     mean: float | None
     precision: float
 
@@ -69,10 +69,9 @@ class GroupMeans:
                 "_votes": F.lit(self.mean).cast("double") * weight,
             }
         )
-        groups = broadcast_if_small(self.groups, self.n_groups)
         for number, clue in enumerate(self.clues):
             keyed = blend.selectExpr("*", f"{_group_key(number, clue)} AS group_key")
-            blend = keyed.join(groups, "group_key", "left").selectExpr(
+            blend = look_up(keyed, *self._groups_for(number), ["group_key"], "left").selectExpr(
                 *rows.columns,
                 "_precisions + coalesce(precision, 0) AS _precisions",
                 "_weights + coalesce(precision * precision, 0) AS _weights",
@@ -84,6 +83,13 @@ class GroupMeans:
             f"sqrt(_precisions / _weights) AS {name}_spread",
         )
 
+    def _groups_for(self, number: int) -> tuple[DataFrame, int]:
+        """A table with a clue's groups, and its size. While it is small, one serves all clues."""
+        n_all = sum(self.n_groups_by_clue.values())
+        if can_broadcast(n_all):
+            return self.groups, n_all
+        return self.groups.where(f"clue = {number}"), self.n_groups_by_clue[number]
+
 
 def fit_group_means(
     rows: DataFrame, target: str, clues: Sequence[Clue], min_rows: int = 1
@@ -106,13 +112,13 @@ def fit_group_means(
         .where("n > 0")
     )
     # Every clue covers every row, counting the group of those for which it is unknown.
-    n_groups, mean, mean_square = sums.selectExpr(
-        "count(*)", "sum(total) / sum(n)", "sum(squares) / sum(n)"
-    ).first()
+    moments = ("count(*)", "sum(total) / sum(n)", "sum(squares) / sum(n)")
+    by_clue = sorted(sums.groupBy("clue").agg(*map(F.expr, moments)).collect())
+    mean, mean_square = by_clue[0][2:] if by_clue else (None, None)
     groups = _with_precision(sums.where("group_key IS NOT NULL"), len(clues))
-    groups = groups.where(f"n >= {min_rows}").select("group_key", "mean", "precision")
-    precision = 1 / max(mean_square - mean**2 if n_groups else 0, _MIN_VARIANCE)
-    return GroupMeans(clues, groups, n_groups, mean, precision)
+    groups = groups.where(f"n >= {min_rows}").select("clue", "group_key", "mean", "precision")
+    precision = 1 / max(mean_square - mean**2 if by_clue else 0, _MIN_VARIANCE)
+    return GroupMeans(clues, groups, dict(row[:2] for row in by_clue), mean, precision)
 
 
 def _with_precision(sums: DataFrame, n_clues: int) -> DataFrame:

@@ -7,7 +7,7 @@ weighs no more than a quiet one, and the list of zones never meets the trips the
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small
+from cabcarbon.frames import look_up
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.functions.measures import co2_kg
 from cabcarbon.functions.numbers import comparable
@@ -86,7 +86,7 @@ def route_distance_outliers(trips: DataFrame, times: float = 3, min_trips: int =
     medians, n_routes = checkpoint_counted(route_medians(trips, min_trips))
     excess = co2_kg(F.expr("trip_distance - median_miles"), F.col("co2_grams_per_mile"))
     return (
-        trips.join(broadcast_if_small(medians, n_routes), list(ROUTE))
+        look_up(trips, medians, n_routes, ROUTE)
         .where(f"trip_distance > {times} * median_miles + {_SLACK_MILES}")
         .select(
             "taxi_type",

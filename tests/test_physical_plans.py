@@ -5,6 +5,7 @@ import re
 import pytest
 
 from cabcarbon.cli import available_queries
+from cabcarbon.learning.group_means import fit_group_means
 
 QUERIES = available_queries()
 
@@ -68,3 +69,16 @@ def test_the_largest_trip_is_found_without_sorting(spark, small_data):
 def test_a_period_of_the_stored_fact_prunes_partitions(spark, odd_data):
     plan = executed_plan(spark, "scan_fact_window", odd_data)
     assert re.search(r"PartitionFilters: \[pickup_month", plan)
+
+
+def test_a_large_model_shuffles_trips_only_for_its_large_clue_and_salts_that(spark, monkeypatch):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(2_000).selectExpr("id % 24 AS hour", "id % 6 AS tariff", "id % 500 AS route")
+    predicted = fit_group_means(rows, "double(route)", [("hour",), ("tariff",), ("route",)]).predict(rows, "y")
+    assert len(predicted.collect()) == 2_000
+    plan = predicted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)
+    assert plan.count("BroadcastHashJoin") == len(shuffles) == 2
+    assert all("_salt" in shuffle for shuffle in shuffles)
