@@ -174,15 +174,16 @@ def index_benchmark(
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     idf = inverse_document_frequencies(texts.select("text"))
     sample = stash(bounded_sample(texts, max_fitted_docs).select("text"))
-    sample = sample.withColumn("weight", F.lit(1 / max(_n_bytes(sample, "text"), 1)))
+    sample_bytes = max(_n_bytes(sample, "text"), 1)
 
     blocks = []
     for number in range(n_blocks):
         own = items.where(F.col("block") == number)
         table = own.toArrow().sort_by("item_id")
         if len(Passages(table["text"].combine_chunks())):
-            weighted = own.select("text", F.lit(1 / table["text"].nbytes).alias("weight"))
-            space = fit_latent_space(sample.unionByName(weighted), idf, rank)
+            weight = table["text"].nbytes / sample_bytes
+            fitted = sample.withColumn("weight", F.lit(weight)).union(own.select("text", F.lit(1.0)))
+            space = fit_latent_space(fitted, idf, rank, ridge=1)
             blocks.append(_Block(table, space, thresholds))
     return BenchmarkIndex(blocks)
 

@@ -117,12 +117,15 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
     return idf.astype(np.float32)
 
 
-def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0) -> LatentSpace:
+def fit_latent_space(
+    texts: DataFrame, idf: np.ndarray, rank: int, ridge: float = 0, seed: int = 0
+) -> LatentSpace:
     """The ``rank`` main directions of the passages of ``text``, each counting for ``weight``.
 
     This is the two-pass randomised SVD of Halko, Martinsson and Tropp (2011). The passage matrix
     ``A`` stays in the tasks. They first return random mixtures of its rows, which give a basis
-    ``Q``, and then the small Gram matrix of ``AQ``.
+    ``Q``, and then the small Gram matrix of ``AQ``. ``ridge`` is added to the squared singular
+    values, so that directions with less weight than that are not blown up.
     """
 
     def mixtures(rows: SparseMatrix, _: None, chance: np.random.Generator) -> np.ndarray:
@@ -137,7 +140,8 @@ def fit_latent_space(texts: DataFrame, idf: np.ndarray, rank: int, seed: int = 0
     moments = _sum_over(texts, idf, gram, basis, seed).reshape(basis.shape[1], -1)
     squares, rotation = np.linalg.eigh(moments)
     main = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
-    return LatentSpace(idf, idf[:, None] * (basis @ (rotation[:, main] / np.sqrt(squares[main]))))
+    folding = rotation[:, main] / np.sqrt(squares[main] + ridge)
+    return LatentSpace(idf, idf[:, None] * (basis @ folding))
 
 
 def _sum_over(
