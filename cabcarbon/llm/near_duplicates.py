@@ -9,8 +9,12 @@ their full shingle sets, and it returns only enough links to connect what it fou
    compared along a tree, which takes linear work and connects nearly all that belongs together.
 3. A bucket is *open* if its members now lie in several components and were not all in one part.
    There, everything outside the largest component is compared with everything, so no link is lost.
+   Where that would take many tasks, as with texts that are mostly one boilerplate, the documents
+   that provably have too much of their own to be linked are first set aside.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,6 +27,7 @@ from cabcarbon.llm.tasks import map_text, valid_text
 from cabcarbon.session import checkpoint, checkpoint_counted, stash
 
 _TREE_FAN_OUT = 8
+_CROWDED_PARTS = 8
 # A document counts as so many shingles more than it has, which bounds the documents in a part.
 _SHINGLES_PER_ROW = 400
 
@@ -56,12 +61,18 @@ def near_duplicate_groups(
     )
     members = _bucket_members(linkable.join(copies, ["doc_id", "digest"], "left_anti"))
     candidates, n_candidates = checkpoint_counted(_in_first_groups(members, part_shingles))
-    compare = _Comparer(stash(narrowed_to(texts, candidates, n_candidates, "doc_id")), similarity)
+    texts = stash(narrowed_to(texts, candidates, n_candidates, "doc_id"))
+    compare = partial(_links_in_tiles, texts, similarity)
 
     links = compare(candidates, _tiles_along_tree()).union(copies.drop("digest"))
     components = connected_components(checkpoint(links))
-    doubtful = _in_open_groups(members, candidates, components, part_shingles)
-    late_links, n_late = checkpoint_counted(compare(doubtful, _tiles_with_outsiders()))
+    doubtful = checkpoint(_open_members(members, candidates, components))
+    sizes = _group_sizes(doubtful, part_shingles)
+    if sizes.where(F.col("n_outside") > _CROWDED_PARTS).count():
+        doubtful = checkpoint(_without_loners(doubtful, texts, similarity))
+        sizes = _group_sizes(doubtful, part_shingles)
+    late_links = compare(doubtful.join(sizes, "group"), _tiles_with_outsiders())
+    late_links, n_late = checkpoint_counted(late_links)
     if n_late:
         components = connected_components(late_links.union(components))
 
@@ -117,13 +128,8 @@ def _tiles_along_tree() -> Column:
     return F.array_append(F.filter(children, lambda child: child < F.col("n_parts")), part)
 
 
-def _in_open_groups(
-    members: DataFrame, candidates: DataFrame, components: DataFrame, part_shingles: int
-) -> DataFrame:
-    """The members of open buckets. Buckets with the same smallest id are one ``group``.
-
-    The first ``n_outside`` parts of a group hold the members outside its largest component.
-    """
+def _open_members(members: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of open buckets. Buckets with the same smallest id are one ``group``."""
     known = candidates.select("doc_id", F.xxhash64("group", "part").alias("first_part"))
     known = known.join(components, "doc_id", "left")
     labelled = members.join(known, "doc_id").withColumn(
@@ -133,24 +139,53 @@ def _in_open_groups(
         _several("component_id"), _several("first_part", "apart")
     )
     opened = checkpoint(buckets.where("several AND apart").select("bucket"))
-    doubtful = checkpoint(labelled.join(opened, "bucket").drop("bucket", "first_part").distinct())
+    return labelled.join(opened, "bucket").drop("bucket", "first_part").distinct()
+
+
+def _without_loners(doubtful: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that might still be linked with another component of their group.
+
+    A shingle that only one component has is in no intersection between components, but it is in
+    their union. So is at least the smallest number of such shingles that any member has.
+    """
+    hashes = map_text("text", similarity.shingle_hashes, "array<long>")
+    members = doubtful.select("doc_id", "component_id").distinct()
+    documents = members.join(texts, "doc_id").distinct().withColumn("row", F.xxhash64("text"))
+    sets = stash(documents.select("doc_id", "component_id", "row", hashes.alias("shingle")))
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    spread = checkpoint(shingles.groupBy("shingle").agg(_several("component_id")).where("several"))
+    counts = (
+        shingles.join(spread, "shingle", "left")
+        .groupBy("doc_id", "row")
+        .agg(F.expr("count(several) AS n_shared"), F.expr("count_if(several IS NULL) AS n_own"))
+    )
+    counted = checkpoint(doubtful.join(counts, "doc_id"))
+    fewest = checkpoint(counted.groupBy("group").agg(F.min("n_own").alias("fewest")))
+    return (
+        counted.join(fewest, "group")
+        .where(f"100 * n_shared >= {similarity.min_percent} * (n_shared + n_own + fewest)")
+        .select("group", "doc_id", "component_id", "weight")
+        .distinct()
+    )
 
+
+def _group_sizes(doubtful: DataFrame, part_shingles: int) -> DataFrame:
+    """Each group's ``largest`` component, and the number of parts inside and outside of it."""
     weights = doubtful.groupBy("group", "component_id").agg(F.sum("weight").alias("weight"))
     groups = weights.groupBy("group").agg(
         F.max_by("component_id", "weight").alias("largest"),
         _n_parts(F.max("weight"), part_shingles).alias("n_inside"),
         _n_parts(F.sum("weight") - F.max("weight"), part_shingles).alias("n_outside"),
     )
-    lot = F.xxhash64("doc_id")
-    part = F.when(
-        F.col("component_id") == F.col("largest"), F.col("n_outside") + F.pmod(lot, "n_inside")
-    ).otherwise(F.pmod(lot, "n_outside"))
-    return doubtful.join(checkpoint(groups), "group").withColumn("part", part)
+    return checkpoint(groups.where("n_outside > 0"))
 
 
 def _tiles_with_outsiders() -> Column:
-    """The tiles of a part: one for each part that it must meet, itself included."""
-    part, n_parts = F.col("part"), F.col("n_outside") + F.col("n_inside")
+    """A member's tiles: one for each part that its own must meet. Outsiders' parts come first."""
+    lot, n_parts = F.xxhash64("doc_id"), F.col("n_outside") + F.col("n_inside")
+    part = F.when(
+        F.col("component_id") == F.col("largest"), F.col("n_outside") + F.pmod(lot, "n_inside")
+    ).otherwise(F.pmod(lot, "n_outside"))
     n_partners = F.when(part < F.col("n_outside"), n_parts).otherwise(F.col("n_outside"))
     return F.transform(
         F.sequence(F.lit(0), n_partners - 1),
@@ -158,25 +193,22 @@ def _tiles_with_outsiders() -> Column:
     )
 
 
-class _Comparer:
-    def __init__(self, texts: DataFrame, similarity: Similarity) -> None:
-        self._texts, self._similarity = texts, similarity
-
-    def __call__(self, dealt: DataFrame, tiles: Column) -> DataFrame:
-        """Links between the ``component_id`` of documents that are alike and meet in a tile."""
-        similarity = self._similarity
+def _links_in_tiles(
+    texts: DataFrame, similarity: Similarity, dealt: DataFrame, tiles: Column
+) -> DataFrame:
+    """Links between the ``component_id`` of documents that are alike and meet in a tile."""
 
-        def links_in(tile: pa.Table) -> pa.Table:
-            tile = tile.sort_by("component_id")
-            ids = tile["component_id"].to_numpy()
-            linked = similarity.linked(tile["text"].combine_chunks()) | (ids == ids[:, None])
-            links = np.unique(np.column_stack([ids, ids[_first_reachable(linked)]]), axis=0)
-            return pa.table(list(links[links[:, 0] > links[:, 1]].T.copy()), ["high", "low"])
+    def links_in(tile: pa.Table) -> pa.Table:
+        tile = tile.group_by(["component_id", "text"]).aggregate([]).sort_by("component_id")
+        ids = tile["component_id"].to_numpy()
+        linked = similarity.linked(tile["text"].combine_chunks()) | (ids == ids[:, None])
+        links = np.unique(np.column_stack([ids, ids[_first_reachable(linked)]]), axis=0)
+        return pa.table(list(links[links[:, 0] > links[:, 1]].T.copy()), ["high", "low"])
 
-        rows = dealt.join(self._texts, "doc_id").select(
-            "group", F.explode(tiles).alias("tile"), F.col("component_id").cast("long"), "text"
-        )
-        return rows.groupBy("group", "tile").applyInArrow(links_in, "high long, low long")
+    rows = dealt.join(texts, "doc_id").select(
+        "group", F.explode(tiles).alias("tile"), F.col("component_id").cast("long"), "text"
+    )
+    return rows.groupBy("group", "tile").applyInArrow(links_in, "high long, low long")
 
 
 def _first_reachable(linked: np.ndarray) -> np.ndarray:

@@ -89,17 +89,22 @@ class Similarity:
         misses = (1 - (self.min_percent / 100) ** sizes) ** (self.n_bins // sizes)
         return int(sizes[misses <= self.max_miss].max(initial=1))
 
-    def sketch(self, texts: pa.Array) -> pa.Array:
-        """The size of each text's set and a hash of each band. An empty set has no bands."""
+    def shingle_hashes(self, texts: pa.Array) -> pa.Array:
+        """The hashes of each text's distinct shingles."""
         words = split_words(pc.ascii_lower(texts))
         owners, columns = _shingle_words(words, words.hashes(), self.shingle_words)
         shingles = np.zeros(len(owners), np.uint64)
         for column in columns:
             shingles = mix(shingles * GOLDEN + column)
         is_new = ~pd.Index(shingles + owners.view(np.uint64) * GOLDEN).duplicated()
-        owners, shingles = owners[is_new], shingles[is_new]
-        sizes = np.bincount(owners, minlength=len(texts))
+        offsets = offsets_of(np.bincount(owners[is_new], minlength=len(texts)))
+        return list_array(offsets, shingles[is_new].view(np.int64))
 
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """The size of each text's set and a hash of each band. An empty set has no bands."""
+        sets = self.shingle_hashes(texts)
+        sizes = sets.value_lengths().to_numpy().astype(np.int64)
+        owners, shingles = expand(sizes)[0], sets.values.to_numpy().view(np.uint64)
         sketches = similarity_sketches(owners, shingles, len(texts), self.n_bins)[sizes > 0]
         n_bands, n_spare = divmod(self.n_bins, self.band_size)
         salted = mix(sketches + np.arange(self.n_bins, dtype=np.uint64) * GOLDEN)[:, n_spare:]
