@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame, GroupedData
 
 from cabcarbon.llm.arrays import starts_run
 
-PARCELS = "group long, parcel binary"
+PARCELS = "group int, parcel binary"
+
+_MAX_TASKS = 20_000
+
+
+def by_group(rows: DataFrame, n_groups: int) -> GroupedData:
+    """Rows grouped by their number ``group``. Dealing groups out in turn keeps the tasks even."""
+    most = max(_MAX_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(n_groups, most), "group").groupBy("group")
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,7 @@ class Route:
         """The parcels, grouped by the destination of their records."""
         for hop in range(2, self.n_hops + 1):
             parcels = self._forward(parcels, hop)
-        return parcels.groupBy("group")
+        return by_group(parcels, self.n_groups)
 
     def unpack(self, parcels: pa.Table) -> pa.Table:
         decompress = zstandard.ZstdDecompressor().decompress
@@ -51,7 +59,7 @@ class Route:
         def repack(arrived: pa.Table) -> pa.Table:
             return self._pack(group_of(arrived), self.unpack(arrived), hop)
 
-        return parcels.groupBy("group").applyInArrow(repack, PARCELS)
+        return by_group(parcels, self.n_groups).applyInArrow(repack, PARCELS)
 
     def _pack(self, sender: int, records: pa.Table, hop: int) -> pa.Table:
         settled = (int(self.n_groups ** (1 / self.n_hops)) + 1) ** hop
@@ -65,7 +73,8 @@ class Route:
             for batch in records.to_batches()
             for start, end in pairwise([*firsts.tolist(), len(stops)])
         ]
-        return pa.table({"group": stops[firsts], "parcel": pa.array(contents, pa.binary())})
+        groups = stops[firsts].astype(np.int32)
+        return pa.table({"group": groups, "parcel": pa.array(contents, pa.binary())})
 
 
 def group_of(rows: pa.Table) -> int:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm import arrays
 from cabcarbon.llm.arrays import GOLDEN, expand, from_each_byte, starts_run
-from cabcarbon.llm.parcels import PARCELS, Route, group_of
+from cabcarbon.llm.parcels import PARCELS, Route, by_group, group_of
 from cabcarbon.llm.suffix_array import sorted_suffixes
 from cabcarbon.session import ship_package
 
@@ -48,7 +48,7 @@ def remove_repeats(
     min_bytes: int = 50,
     block_bytes: int = 4 << 20,
     common_from: int = 30_000,
-    max_fan_out: int = 1024,
+    max_fan_out: int = 4096,
 ) -> DataFrame:
     """Remove each byte covered by ``min_bytes`` bytes that a smaller ``doc_id`` also has.
 
@@ -57,7 +57,8 @@ def remove_repeats(
     others. Only ``doc_id`` and ``text`` are read. The last three settings never change the result.
 
     Args:
-        block_bytes: about how much text a task holds at a time. A longer text is held whole.
+        block_bytes: about how much text a task holds at a time, or up to four times that where it
+            saves a hop. A longer text is held whole.
         common_from: the number of stretches from which an anchor's windows are spread.
         max_fan_out: the most groups that one group sends to; beyond it a shuffle takes more hops.
 
@@ -71,11 +72,13 @@ def remove_repeats(
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     (n_bytes,) = texts.agg(F.sum(F.length("text") + min_bytes)).first()
     n_blocks = max(math.ceil((n_bytes or 0) / block_bytes), spark.sparkContext.defaultParallelism)
+    if n_blocks <= 4 * max_fan_out:
+        n_blocks = min(n_blocks, max_fan_out)
     job = _Job(min_bytes, n_blocks, common_from, max_fan_out)
 
     # All three readers of the blocks share one shuffle of the text.
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = texts.withColumn("group", block).groupBy("group")
+    blocks = by_group(texts.withColumn("group", block.cast("int")), n_blocks)
     counts = blocks.applyInArrow(lambda rows: job.count_anchors(rows), PARCELS)
     repeated = job.counts.deliver(counts).applyInArrow(lambda rows: job.sift(rows), PARCELS)
     stretches = blocks.cogroup(job.repeated.deliver(repeated)).applyInArrow(
@@ -196,13 +199,14 @@ class _Job:
         removed_before = arrays.offsets_of(ends - starts)[span_offsets]
         origins = np.repeat(block.offsets[:-1], np.diff(span_offsets))
         spans = arrays.struct_array(start=starts - origins, end=ends - origins)
+        kept = arrays.binary_array(block.data[~is_removed], block.offsets - removed_before)
         return pa.table(
             {
                 "doc_id": block.doc_ids,
                 "n_bytes": np.diff(block.offsets),
                 "n_removed": np.diff(removed_before),
                 "spans": arrays.list_array(span_offsets, spans),
-                "kept": arrays.binary_array(block.data[~is_removed], block.offsets - removed_before),
+                "kept": kept,
             }
         )
 
