@@ -231,7 +231,7 @@ def _words_per_unit(vocabulary: DataFrame, single: pa.Table) -> np.ndarray:
 
 
 def _witten_bell(transitions: np.ndarray) -> np.ndarray:
-    """Each row as probabilities, leaning on the overall shares the more kinds of follower it has."""
+    """Each row as probabilities. The more kinds of follower, the more it leans on the average."""
     shares = (transitions.sum(axis=0) + 1) / (transitions.sum() + len(transitions))
     leaning = np.count_nonzero(transitions, axis=1, keepdims=True) + 1
     return (transitions + leaning * shares) / (transitions.sum(axis=1, keepdims=True) + leaning)

@@ -182,7 +182,8 @@ def index_benchmark(
         table = own.toArrow().sort_by("item_id")
         if len(Passages(table["text"].combine_chunks())):
             weight = table["text"].nbytes / sample_bytes
-            fitted = sample.withColumn("weight", F.lit(weight)).union(own.select("text", F.lit(1.0)))
+            weighted = sample.withColumn("weight", F.lit(weight))
+            fitted = weighted.union(own.select("text", F.lit(1.0)))
             space = fit_latent_space(fitted, idf, rank, ridge=1)
             blocks.append(_Block(table, space, thresholds))
     return BenchmarkIndex(blocks)

@@ -147,7 +147,7 @@ def fit_latent_space(
 def _sum_over(
     texts: DataFrame, idf: np.ndarray, product: Callable, operand: np.ndarray | None, seed: int
 ) -> np.ndarray:
-    """The flattened sum of ``product`` over blocks of passages. Tasks add it up stripe by stripe."""
+    """The flattened sum of ``product`` over blocks of passages. Tasks add it up in stripes."""
     shared = share(texts.sparkSession, operand)
 
     def of_shard(shard: pa.Table) -> pa.Table:
@@ -168,7 +168,8 @@ def _sum_over(
 
     schema = "stripe long, cells binary"
     shards = texts.withColumn("shard", F.pmod(F.hash("text"), F.lit(_N_SHARDS))).groupBy("shard")
-    stripes = shards.applyInArrow(of_shard, schema).groupBy("stripe").applyInArrow(of_stripe, schema)
+    parts = shards.applyInArrow(of_shard, schema)
+    stripes = parts.groupBy("stripe").applyInArrow(of_stripe, schema)
     cells = b"".join(stripe.cells for stripe in sorted(stripes.collect()))
     shared.destroy()
     return np.frombuffer(cells, np.float32)

@@ -31,7 +31,7 @@ CLASSES = (UNKNOWN, *notices.FAMILIES)
 # A blank line or a line that ends a sentence. Other line ends are taken for wrapping.
 _PARAGRAPH_END = r"[.!?\n][ \t\r]*\n"
 # Sampled paragraphs with such words may be notices, so they are no examples of prose.
-_LEGAL_WORDS = r"(?i)licen[cs]|rights|rechte|droits|derechos|permi|redistrib|domain|gpl|\bcc.?(by|0)"
+_LEGAL_WORDS = r"(?i)licen[cs]|rights|rechte|droits|derechos|permi|redistr|domain|gpl|\bcc.?(by|0)"
 _MAX_ORDER = 3
 _LONGEST_EXAMPLE = 5_000
 _VARIANTS_PER_CLASS = 160

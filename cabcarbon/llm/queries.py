@@ -99,7 +99,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 UNIGRAM_SCORES_SQL = r"""
 WITH texts AS (
     SELECT doc_id, crc32(doc_id::VARCHAR) % 5 = 1 AS held_out,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS t
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS t
     FROM documents
 ), tokens AS (
     SELECT doc_id, held_out, unnest(regexp_extract_all(t, '[^\x20\x09-\x0D]+') || ['']) AS token
@@ -146,7 +147,8 @@ WITH payloads AS (
     FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
 )
 SELECT page_id, payload_bytes, payload_digest,
-    if(is_revisit, 'revisit', 'response') AS record_type, if(is_revisit, original, NULL) AS refers_to
+    if(is_revisit, 'revisit', 'response') AS record_type,
+    if(is_revisit, original, NULL) AS refers_to
 FROM payloads
 """
 

@@ -3,7 +3,7 @@
 Paths are opened with PyArrow, so they may be local or on HDFS, S3, GCS or Azure. Read options:
 
 ``headers``
-    Further header fields to show as columns, separated by commas. ``X-Page-Id`` gives ``x_page_id``.
+    More header fields to show as columns, separated by commas. ``X-Page-Id`` gives ``x_page_id``.
 ``payloads``
     ``false`` leaves out the columns ``http_headers`` and ``payload``, and reads no block at all.
 ``partition_bytes``
@@ -16,6 +16,7 @@ Paths are opened with PyArrow, so they may be local or on HDFS, S3, GCS or Azure
 
 import io
 import operator
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -45,6 +46,7 @@ _BLOCK_COLUMNS = ("http_headers", "payload")
 _COLUMN_TYPES = {"content_length": "long"} | dict.fromkeys(_BLOCK_COLUMNS, "binary")
 _ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary(), "string": pa.string()}
 _BATCH_BYTES = 4 << 20
+_HIDDEN = re.compile("(^|/)[_.]")
 
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -120,7 +122,7 @@ class WarcReader(api.DataSourceReader):
             found = [
                 info
                 for info in files.get_file_info(fs.FileSelector(root, recursive=True))
-                if info.is_file and all(n[0] not in "_." for n in relpath(info.path, root).split("/"))
+                if info.is_file and not _HIDDEN.search(relpath(info.path, root))
             ]
         packs, n_bytes = [[]], 0
         for info in sorted(found, key=lambda info: (-info.size, info.path)):
@@ -221,5 +223,5 @@ class WarcWriter(api.DataSourceArrowWriter):
         if "record_id" not in given:
             given["record_id"] = f"<{uuid.uuid4().urn}>"
         values = {"record_type": "resource", "date": self._date} | given
-        fields = {HEADER_COLUMNS.get(c) or c.replace("_", "-").title(): v for c, v in values.items()}
-        return encode_record(fields, block)
+        names = (HEADER_COLUMNS.get(column, column.replace("_", "-").title()) for column in values)
+        return encode_record(dict(zip(names, values.values())), block)

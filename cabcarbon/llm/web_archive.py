@@ -48,7 +48,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     """
     register_warc(pages.sparkSession)
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("key"))
+    key = F.sha2(payload, 256).alias("key")
+    rows = pages.select("page_id", "url", payload.alias("payload"), key)
     repeated = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("key")
@@ -72,9 +73,10 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
 
 
 def _record_id(page_id: str) -> Column:
-    """A name-based UUID of a page and its payload, so that a revisit can work out its response's."""
+    """A name-based UUID of a page and its payload, so a revisit can work out its response's."""
     digits = F.md5(F.concat_ws(":", page_id, "key"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def read_pages(spark: SparkSession, folder: str, content: Column | None = None) -> DataFrame:
@@ -95,7 +97,9 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
         options = {"headers": "X-Page-Id", "payloads": kind == RESPONSE}
         return read_warc(spark, folder, F.col("record_type") == kind, **options)
 
-    responses = records(RESPONSE).select(*page, "record_type", content.alias("content"), "record_id")
+    responses = records(RESPONSE).select(
+        *page, "record_type", content.alias("content"), "record_id"
+    )
     revisits, n_revisits = checkpoint_counted(
         records(REVISIT).select(*page, "record_type", F.col("refers_to").alias("record_id"))
     )
