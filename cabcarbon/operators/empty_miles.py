@@ -166,7 +166,8 @@ class _Matching:
             if is_cab:
                 cabs.append(run)
                 continue
-            while self._left[run] and cabs and (wait := time[run] - time[cabs[-1]]) <= self._patience:
+            while self._left[run] and cabs and time[run] - time[cabs[-1]] <= self._patience:
+                wait = time[run] - time[cabs[-1]]
                 typical = self._miles[self._place[run], self._place[run]]
                 miles = min(typical, wait * self._miles_per_slot) if typical < np.inf else 0
                 yield self._link(cabs[-1], run, miles)
@@ -174,7 +175,8 @@ class _Matching:
                     cabs.pop()
 
     def _between_zones(self) -> Iterator[tuple]:
-        cabs, fares = (np.flatnonzero((self._left > 0) & (self._is_cab == is_cab)) for is_cab in (1, 0))
+        cabs = np.flatnonzero((self._left > 0) & self._is_cab)
+        fares = np.flatnonzero((self._left > 0) & ~self._is_cab)
         firsts = np.searchsorted(self._time[cabs], self._time[fares] - self._patience)
         lasts = np.searchsorted(self._time[cabs], self._time[fares], "right")
         for fare, first, last in zip(fares, firsts, lasts):

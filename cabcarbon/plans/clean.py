@@ -82,7 +82,8 @@ def run_clean(
     ``drop_raw`` is set.
     """
     run_number = (warehouse.note(_RUNS) or 0) + 1
-    cleaners = [_Cleaner(warehouse, s, period, drop_duplicates, run_number) for s in raw or SERVICES]
+    services = raw or SERVICES
+    cleaners = [_Cleaner(warehouse, s, period, drop_duplicates, run_number) for s in services]
     cleaned = side_by_side(
         warehouse.spark, lambda c: c.rebuild(raw[c.service]) if raw else c.catch_up(), cleaners
     )

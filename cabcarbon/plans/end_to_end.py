@@ -47,7 +47,7 @@ class Settings:
 
 
 def _signature(warehouse: Warehouse, stage: str, settings: Settings) -> str:
-    """A digest of the settings and files that shape a stage's result. If it changes, that is due."""
+    """A digest of the settings and files that shape a stage. If it changes, the stage is due."""
     if stage == "load":
         if settings.source_dir is None:
             raise ValueError("The load stage needs a source folder")
@@ -154,7 +154,8 @@ def summarize_files(warehouse: Warehouse) -> DataFrame:
         .where(F.col("status") == LOADED)
         .join(sums, file, "left")
         .join(co2, file, "left")
-        .selectExpr(*file, "loaded_by_run", "n_rows AS n_raw", "nvl(n_clean, 0) AS n_clean", "co2_kg")
+        .selectExpr(*file, "loaded_by_run", "n_rows AS n_raw", "n_clean", "co2_kg")
+        .fillna(0, ["n_clean"])
     )
 
 

@@ -126,14 +126,14 @@ def load_trips(
     resume_from: Mapping[Service, date] | None = None,
     run_number: int | None = None,
     reload: Reload = Reload.ALL,
-    require_every_service: bool = True,
+    need_both: bool = True,
 ) -> DataFrame:
     """Load both services at once and return one manifest.
 
     A service with a resume month loads all files from that month on, whatever ``reload`` says.
 
     Raises:
-        NoReadableMonthError: nothing of one service loaded. Without ``require_every_service``
+        NoReadableMonthError: nothing of one service loaded. Without ``need_both``
             that is only logged, as long as the other one did load.
     """
 
@@ -143,7 +143,7 @@ def load_trips(
         try:
             return load_service(warehouse, service, source_dir, period, first, run_number, which)
         except NoReadableMonthError as error:
-            if require_every_service:
+            if need_both:
                 raise
             log.error("%s", error)
             return None
@@ -193,9 +193,7 @@ def run_load(
     """
     try:
         load_lookup(warehouse, f"{source_dir}/{VEHICLES_FILE}")
-        load_trips(
-            warehouse, source_dir, period, resume_from, run_number, reload, require_every_service=False
-        )
+        load_trips(warehouse, source_dir, period, resume_from, run_number, reload, need_both=False)
     finally:
         manifests = [LoadLedger(warehouse, s).manifest(period.months()) for s in SERVICES]
         warehouse.replace_table(MANIFEST_TABLE, union_all(manifests).coalesce(1))

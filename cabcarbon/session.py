@@ -49,7 +49,7 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session like ``spark`` but for ``settings``, which leaves the caller's own as they are."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    changed = {key: value for key, value in spark.conf.getAll.items() if inherited.get(key) != value}
+    changed = dict(spark.conf.getAll.items() - inherited.items())
     for key, value in (changed | settings).items():
         session.conf.set(key, value)
     return session

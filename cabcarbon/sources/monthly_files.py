@@ -102,7 +102,8 @@ class MonthlyFiles:
             paths_by_layout.setdefault(file.layout, []).append(file.path)
         month, target = self._month_in_path(), StructType([*schema, SOURCE_MONTH])
         scans = (read_layout(self._spark, *group) for group in paths_by_layout.items())
-        return union_all(conform_schema(s.withColumn(SOURCE_MONTH.name, month), target) for s in scans)
+        dated = (scan.withColumn(SOURCE_MONTH.name, month) for scan in scans)
+        return union_all(conform_schema(rows, target) for rows in dated)
 
     def _month_in_path(self) -> Column:
         """Each row's month, taken from its fixed place in the path: far cheaper than a pattern."""

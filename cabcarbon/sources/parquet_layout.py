@@ -37,7 +37,7 @@ def wanted_columns(footer_schema: str, wanted: StructType) -> Layout:
         OSError: a wanted column is nested, or of a type that holds no number, time or text.
     """
     names = {name.lower() for name in wanted.names}
-    found = (column for column in _COLUMN.finditer(footer_schema) if column["name"].lower() in names)
+    found = (match for match in _COLUMN.finditer(footer_schema) if match["name"].lower() in names)
     return tuple(sorted((column["name"], _type_of(column)) for column in found))
 
 
@@ -54,8 +54,9 @@ def _type_of(column: re.Match) -> str:
 
 def read_layout(spark: SparkSession, layout: Layout, paths: list[str]) -> DataFrame:
     """Files of one layout. Spark has no nanosecond times, so those are cut to microseconds."""
-    columns = [f"{identifier(name)} {kind.replace(_NANOSECONDS, 'bigint')}" for name, kind in layout]
+    columns = [f"{identifier(n)} {kind.replace(_NANOSECONDS, 'bigint')}" for n, kind in layout]
     rows = spark.read.schema(", ".join(columns) or StructType()).parquet(*paths)
-    reading = "TIMESTAMP_NTZ '1970-01-01' + ({0} div 1000 - int({0} % 1000 < 0)) * INTERVAL 1 MICROSECOND"
+    micros = "({0} div 1000 - int({0} % 1000 < 0))"
+    reading = f"TIMESTAMP_NTZ '1970-01-01' + {micros} * INTERVAL 1 MICROSECOND"
     fine = [name for name, kind in layout if kind == _NANOSECONDS]
     return rows.withColumns({name: F.expr(reading.format(identifier(name))) for name in fine})

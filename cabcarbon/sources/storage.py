@@ -52,7 +52,8 @@ class Storage:
         if status.isFile():
             return f"{status.getLen()}@{status.getModificationTime()}"
         # Folders in an object store have no time of their own, so a part lends its time as well.
-        times = [entry.getModificationTime() for entry in (status, *self._files.listStatus(place)[:1])]
+        entries = status, *self._files.listStatus(place)[:1]
+        times = [entry.getModificationTime() for entry in entries]
         return f"{self.size(path)}@{max(times)}"
 
     def names_in(self, folder: str) -> list[str]:

@@ -145,7 +145,8 @@ class Warehouse:
         known = {name.lower() for name in stored.names}
         added = [field for field in schema if field.name.lower() not in known]
         if added:
-            self._define(table, self._definition(table) | {"columns": _column_list([*stored, *added])})
+            columns = _column_list([*stored, *added])
+            self._define(table, self._definition(table) | {"columns": columns})
         return [field.name for field in added]
 
     def replace_table(
@@ -155,7 +156,8 @@ class Warehouse:
 
         They are written as a new version. Until that is whole, readers see the old one.
         """
-        self._switch_to(table, self._write_aside(table, rows, partition_by), rows.schema, partition_by)
+        version = self._write_aside(table, rows, partition_by)
+        self._switch_to(table, version, rows.schema, partition_by)
         return self.spark.table(self.full_name(table))
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -186,9 +188,13 @@ class Warehouse:
             self._commit_staged(table, staged=staged, batches=batches | {writer: batch_id})
 
     def swap_partitions(
-        self, table: str, rows: DataFrame, check: Callable[[DataFrame], None], max_rows_per_file: int
+        self,
+        table: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None],
+        max_rows_per_file: int,
     ) -> None:
-        """Replace the partitions that ``rows`` fall in, unless ``check`` raises on them as stored."""
+        """Replace the partitions that ``rows`` fall in, unless ``check`` rejects them as stored."""
         fitted, keys = conform_schema(rows, self.read(table).schema), self.partition_columns(table)
         staged = self._write_aside(table, fitted, keys, check, maxRecordsPerFile=max_rows_per_file)
         self._commit_staged(table, staged=staged, displaces=True)
@@ -224,7 +230,7 @@ class Warehouse:
         self._unregister(table)
         self._remove_unused(table)
         if self._storage.names_in(self._home(table)):
-            log.warning("Earlier runs left unused files in %s; remove them at will", self._home(table))
+            log.warning("Earlier runs left files in %s that are now unused", self._home(table))
 
     def note(self, name: str) -> Any:
         """The value last given to :meth:`save_note`, or ``None``."""
@@ -240,7 +246,8 @@ class Warehouse:
         return f"{self.root}/_notes/{name}.json"
 
     def _names(self) -> list[str]:
-        return [n.removesuffix(".json") for n in self._storage.names_in(f"{self.root}/_notes/tables")]
+        notes = self._storage.names_in(f"{self.root}/_notes/tables")
+        return [name.removesuffix(".json") for name in notes]
 
     def _definition(self, table: str) -> dict:
         return self.note(f"tables/{table}") or {}
@@ -323,7 +330,8 @@ class Warehouse:
                 storage.move(f"{staged}/{part}/{name}", f"{live}/{part}/{name}")
         self._register(table, definition)
         if clauses := [_partition_clause(_partition_values(part)) for part in partitions if part]:
-            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {' '.join(clauses)}")
+            listed = " ".join(clauses)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {listed}")
         self.spark.catalog.refreshTable(self.full_name(table))
         self.save_note(f"tables/{table}", definition)
         storage.remove_if_own(staged)

@@ -75,8 +75,9 @@ def test_a_large_model_shuffles_trips_only_for_its_large_clue_and_salts_that(spa
     monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", 100)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    rows = session.range(2_000).selectExpr("id % 24 AS hour", "id % 6 AS tariff", "id % 500 AS route")
-    predicted = fit_group_means(rows, "double(route)", [("hour",), ("tariff",), ("route",)]).predict(rows, "y")
+    rows = session.range(2_000).selectExpr("id % 24 hour", "id % 6 tariff", "id % 500 route")
+    model = fit_group_means(rows, "double(route)", [("hour",), ("tariff",), ("route",)])
+    predicted = model.predict(rows, "guess")
     assert len(predicted.collect()) == 2_000
     plan = predicted._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)

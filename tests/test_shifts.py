@@ -23,7 +23,8 @@ def ride(clock, minutes, origin, destination, miles, **changes):
 
 
 def shifts_of(trips, limits=Limits()):
-    return shifts.vehicle_shifts(trips, shifts.link_trips(trips, empty_legs(trips, limits))).collect()
+    links = shifts.link_trips(trips, empty_legs(trips, limits))
+    return shifts.vehicle_shifts(trips, links).collect()
 
 
 def test_one_cab_is_followed_through_its_shift(spark):
@@ -72,7 +73,7 @@ def test_most_true_links_of_planted_cabs_are_recovered(spark):
         fares += own
         true_links |= {(a["pickup_ts"], b["pickup_ts"]) for a, b in pairwise(own)}
     # The next day's fares tell how far apart neighbouring zones are.
-    hops = [{"pulocationid": z, "dolocationid": (z + 1) % 100, "trip_distance": 0.5} for z in range(100)]
+    hops = [dict(pulocationid=z, dolocationid=(z + 1) % 100, trip_distance=0.5) for z in range(100)]
     trips = numbered(spark, fares + [trip("2024-06-04 12:00", **hop) for hop in hops])
     pickups = dict(trips.select("trip_id", "pickup_ts").collect())
     links = shifts.link_trips(trips, empty_legs(trips)).collect()
@@ -106,7 +107,7 @@ def test_neither_sizes_nor_row_order_change_links_or_shifts(spark, busy_morning,
     assert set(shifts.link_trips(trips, legs, 20).collect()) == sorted_whole
 
     def rounded(found):
-        return Counter((*shift[:4], *(round(figure, 7) for figure in shift[4:6])) for shift in found)
+        return Counter((*shift[:4], *(round(miles, 7) for miles in shift[4:6])) for shift in found)
 
     expected = rounded(shifts_of(trips))
     monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", 0)

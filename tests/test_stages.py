@@ -124,7 +124,8 @@ def test_a_month_whose_cleaning_failed_keeps_its_rows_and_stays_due(
 
     report = clean.run_clean(warehouse)
     assert report.months == {YELLOW: [july], GREEN: []}
-    assert report.funnel.where("n_removed > 0").collect() == [("YELLOW", 2, "zero_passengers", 2, 0)]
+    removals = report.funnel.where("n_removed > 0").collect()
+    assert removals == [("YELLOW", 2, "zero_passengers", 2, 0)]
     assert warehouse.read(YELLOW.clean_table).count() == 3
 
 

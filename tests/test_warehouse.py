@@ -99,7 +99,8 @@ def test_a_batch_is_appended_once_even_if_it_stops_halfway(spark, filled, monkey
 
 @pytest.fixture
 def fragmented(spark, filled):
-    scattered = spark.range(99, numPartitions=9).selectExpr("7 AS n", f"DATE '{JANUARY}' AS source_month")
+    columns = "7 AS n", f"DATE '{JANUARY}' AS source_month"
+    scattered = spark.range(99, numPartitions=9).selectExpr(*columns)
     filled.append("t", scattered)
     return filled
 
@@ -117,8 +118,12 @@ def test_compaction_rewrites_only_fragmented_months_and_only_once(fragmented, tm
 
 def test_a_failed_compaction_leaves_every_row_once(fragmented, monkeypatch):
     before, swap = sorted(fragmented.read("t").collect()), fragmented.swap_partitions
+
+    def swap_too_few(table, new, *args, **options):
+        swap(table, new.limit(9), *args, **options)
+
     with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
-        patch.setattr(fragmented, "swap_partitions", lambda t, new, *a, **k: swap(t, new.limit(9), *a, **k))
+        patch.setattr(fragmented, "swap_partitions", swap_too_few)
         compact_table(fragmented, "t")
     fail_at_second_move(monkeypatch)
     with pytest.raises(OSError, match="made-up"):
