@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import SparseMatrix, from_each_byte, starts_run, struct_array, utf8_bytes
 from cabcarbon.llm.sampling import bounded_sample
-from cabcarbon.llm.tasks import map_text, slices, valid_text
+from cabcarbon.llm.tasks import in_groups, map_text, slices, valid_text
 from cabcarbon.session import share, stash
 
 UNDETERMINED = "und"
@@ -167,7 +167,7 @@ def _moments(examples: DataFrame, landmarks: Landmarks, languages: list[str]) ->
         kernel = np.vstack([shared.value.kernel(texts[rows]) for rows in slices(texts)])
         return pa.table({"cells": [(kernel.T @ np.hstack([kernel, indicators])).tobytes()]})
 
-    shards = examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(_N_SHARDS)))
-    parts = shards.groupBy("shard").applyInArrow(moments_of, "cells binary").collect()
+    shards = in_groups(examples, _N_SHARDS, "doc_id")
+    parts = shards.applyInArrow(moments_of, "cells binary").collect()
     total = sum(np.frombuffer(cells) for (cells,) in sorted(parts))
     return total.reshape(landmarks.presence.shape[0], -1)

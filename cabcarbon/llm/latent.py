@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import SparseMatrix, expand, offsets_of, tally
-from cabcarbon.llm.tasks import slices
+from cabcarbon.llm.tasks import by_group, group_of, in_groups, slices
 from cabcarbon.llm.words import WITHOUT_PUNCTUATION, split_words
 from cabcarbon.session import share, ship_package
 
@@ -153,23 +153,22 @@ def _sum_over(
     def of_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("text", "ascending"), ("weight", "ascending")])
         own_texts, scales = shard["text"].combine_chunks(), np.sqrt(shard["weight"].to_numpy())
-        chance, total = np.random.default_rng([seed, shard["shard"][0].as_py()]), 0
+        chance, total = np.random.default_rng([seed, group_of(shard)]), 0
         for rows in slices(own_texts):
             passages = Passages(own_texts[rows])
             matrix = passages.tf_idf(idf)
             matrix.values[:] *= scales[rows][passages.texts[matrix.rows]]
             total += product(matrix, shared.value, chance)
         stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _N_SHARDS)]
-        return pa.table({"stripe": range(_N_SHARDS), "cells": stripes})
+        return pa.table({"group": np.arange(_N_SHARDS, dtype=np.int32), "cells": stripes})
 
     def of_stripe(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["cells"].to_pylist()))
-        return pa.table({"stripe": parts["stripe"][:1], "cells": [total.tobytes()]})
+        return pa.table({"group": parts["group"][:1], "cells": [total.tobytes()]})
 
-    schema = "stripe long, cells binary"
-    shards = texts.withColumn("shard", F.pmod(F.hash("text"), F.lit(_N_SHARDS))).groupBy("shard")
-    parts = shards.applyInArrow(of_shard, schema)
-    stripes = parts.groupBy("stripe").applyInArrow(of_stripe, schema)
+    schema = "group int, cells binary"
+    parts = in_groups(texts, _N_SHARDS, "text").applyInArrow(of_shard, schema)
+    stripes = by_group(parts, _N_SHARDS).applyInArrow(of_stripe, schema)
     cells = b"".join(stripe.cells for stripe in sorted(stripes.collect()))
     shared.destroy()
     return np.frombuffer(cells, np.float32)

@@ -15,17 +15,10 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 
 from cabcarbon.llm.arrays import starts_run
+from cabcarbon.llm.tasks import by_group, group_of
 
 PARCELS = "group int, parcel binary"
 
-_MAX_TASKS = 20_000
-
-
-def by_group(rows: DataFrame, n_groups: int) -> GroupedData:
-    """Rows grouped by their number ``group``. Dealing groups out in turn keeps the tasks even."""
-    most = max(_MAX_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartitionById(min(n_groups, most), "group").groupBy("group")
-
 
 @dataclass(frozen=True)
 class Route:
@@ -75,7 +68,3 @@ class Route:
         ]
         groups = stops[firsts].astype(np.int32)
         return pa.table({"group": groups, "parcel": pa.array(contents, pa.binary())})
-
-
-def group_of(rows: pa.Table) -> int:
-    return rows["group"][0].as_py()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cabcarbon.frames import broadcast_if_small
 from cabcarbon.llm.arrays import SparseMatrix, mix, starts_run, tally
 from cabcarbon.llm.sampling import bounded_sample
-from cabcarbon.llm.tasks import map_text, slices, valid_text
+from cabcarbon.llm.tasks import in_groups, map_text, slices, valid_text
 from cabcarbon.llm.words import PUNCTUATION_APART, ngram_hashes, split_words
 from cabcarbon.session import share, stash
 
@@ -122,14 +122,13 @@ def train_quality_classifier(
 
     state = np.zeros((2, n_features), np.float32)
     for number in range(n_passes if n_shards else 0):
-        turn = F.xxhash64("doc_id", F.lit(number))
-        dealt = examples.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(n_shards))})
-        state = _mean_state_after_pass(dealt, state, rule, max_order)
+        shuffled = examples.withColumn("turn", F.xxhash64("doc_id", F.lit(number)))
+        state = _mean_state_after_pass(shuffled, n_shards, state, rule, max_order)
     return QualityClassifier(rule.weights(state.astype(float)), max_order)
 
 
 def _mean_state_after_pass(
-    examples: DataFrame, start: np.ndarray, rule: Ftrl, max_order: int
+    examples: DataFrame, n_shards: int, start: np.ndarray, rule: Ftrl, max_order: int
 ) -> np.ndarray:
     shared = share(examples.sparkSession, start)
 
@@ -140,6 +139,6 @@ def _mean_state_after_pass(
             rule.learn(state, hashed_ngrams(texts[rows], state.shape[1], max_order), labels[rows])
         return pa.table({"state": [state.tobytes()]})
 
-    states = examples.groupBy("shard").applyInArrow(one_pass, "state binary").collect()
+    states = in_groups(examples, n_shards, "turn").applyInArrow(one_pass, "state binary").collect()
     total = sum(np.frombuffer(state, start.dtype) for (state,) in sorted(states))
     return total.reshape(start.shape) / len(states)

@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm import arrays
 from cabcarbon.llm.arrays import GOLDEN, expand, from_each_byte, starts_run
-from cabcarbon.llm.parcels import PARCELS, Route, by_group, group_of
+from cabcarbon.llm.parcels import PARCELS, Route
 from cabcarbon.llm.suffix_array import sorted_suffixes
+from cabcarbon.llm.tasks import group_of, in_groups
 from cabcarbon.session import ship_package
 
 _AT_ONCE = 1 << 15
@@ -77,8 +78,7 @@ def remove_repeats(
     job = _Job(min_bytes, n_blocks, common_from, max_fan_out)
 
     # All three readers of the blocks share one shuffle of the text.
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))
-    blocks = by_group(texts.withColumn("group", block.cast("int")), n_blocks)
+    blocks = in_groups(texts, n_blocks, "doc_id", "text")
     counts = blocks.applyInArrow(lambda rows: job.count_anchors(rows), PARCELS)
     repeated = job.counts.deliver(counts).applyInArrow(lambda rows: job.sift(rows), PARCELS)
     stretches = blocks.cogroup(job.repeated.deliver(repeated)).applyInArrow(

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import utf8_bytes
@@ -13,6 +13,8 @@ from cabcarbon.session import share
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1024
 
+_MAX_TASKS = 20_000
+
 
 def valid_text(text: Column | str) -> Column:
     """The text, with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
@@ -42,3 +44,19 @@ def map_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result
         return pa.concat_arrays([shared.value(texts[rows]) for rows in slices(texts)])
 
     return on_texts(valid_text(text))
+
+
+def by_group(rows: DataFrame, n_groups: int) -> GroupedData:
+    """Rows grouped by their number ``group``. Dealing groups out in turn keeps the tasks even."""
+    most = max(_MAX_TASKS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(min(n_groups, most), "group").groupBy("group")
+
+
+def in_groups(rows: DataFrame, n_groups: int, *keys: Column | str) -> GroupedData:
+    """Rows dealt into ``n_groups`` by a hash of ``keys``, with the number in a column ``group``."""
+    number = F.pmod(F.xxhash64(F.lit("group"), *keys), F.lit(n_groups)).cast("int")
+    return by_group(rows.withColumn("group", number), n_groups)
+
+
+def group_of(rows: pa.Table) -> int:
+    return rows["group"][0].as_py()
