@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small, can_broadcast
+from cabcarbon.frames import broadcast_if_small
 from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
+from cabcarbon.prefilter import KeyFilter
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
 from cabcarbon.session import checkpoint_counted
 
@@ -87,14 +88,11 @@ def voided_trip_co2(trips: DataFrame, factors: DataFrame) -> DataFrame:
     """Per service and year: the reversals, how many cancel a trip, and the CO2 counted twice.
 
     A reversal pairs with a trip of the same ride and the opposite amount, each at most once. So a
-    ride forms as many pairs as the smaller of its two counts, and no pair is ever listed. While
-    reversals are few, the rides without any are also spared the shuffle.
+    ride forms as many pairs as the smaller of its two counts, and no pair is ever listed. A bit
+    filter spares most rides without a reversal the shuffle.
     """
-    trips = trips.withColumn("ride_hash", F.xxhash64("pickup_ts", *ROUTE))
-    reversals = trips.where("total_amount < 0")
-    reversed_rides, n_reversed = checkpoint_counted(reversals.select("ride_hash").distinct())
-    if can_broadcast(n_reversed):
-        trips = trips.join(F.broadcast(reversed_rides), "ride_hash", "semi")
+    ride = F.xxhash64("pickup_ts", *ROUTE)
+    trips = KeyFilter(trips.where("total_amount < 0").select(ride)).possible(trips, ride)
     rides = (
         trips.groupBy(*_RIDE, F.expr("abs(total_amount) AS amount"))
         .agg(

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cabcarbon.frames import can_broadcast
+from cabcarbon.frames import months_in
 from cabcarbon.functions.clock import in_months, pickup_month
 from cabcarbon.operators.cleaning import cleaning_rules, first_broken_rule
 from cabcarbon.operators.duplicates import IDENTITY, fingerprint, unseen_trips
 from cabcarbon.operators.facts import enrich_trips
 from cabcarbon.period import DEFAULT_PERIOD, Period
 from cabcarbon.plans.dataset import valid_trips
+from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import side_by_side
 from cabcarbon.sources.warehouse import Warehouse
 from cabcarbon.streaming.sinks import AppendedTable, MergedTable, start_stream
@@ -66,15 +67,14 @@ def start_deduplication(
 def _possible_originals(stored: DataFrame, stored_months: set[str], batch: DataFrame) -> DataFrame:
     """The stored trips of which the batch may hold a copy.
 
-    Copies share their pickup, so only months that both have are read. While the batch has few trips
-    in those, stored trips with other pickup times are spared the shuffle too.
+    Copies share their pickup, so only months that both have are read, and a bit filter of the
+    batch's pickups in those months spares most stored trips the shuffle.
     """
-    counts = dict(batch.groupBy("pickup_month").count().collect())
-    shared = [month for month in counts if str(month) in stored_months]
+    shared = [month for month in months_in(batch, "pickup_month") if str(month) in stored_months]
     stored, late = (trips.where(in_months("pickup_month", shared)) for trips in (stored, batch))
-    if not can_broadcast(sum(counts[month] for month in shared)):
+    if not shared:
         return stored
-    return stored.join(F.broadcast(late.select("pickup_ts")), "pickup_ts", "semi")
+    return KeyFilter(late.select("pickup_ts")).possible(stored, F.col("pickup_ts"))
 
 
 def start_rule_monitor(
