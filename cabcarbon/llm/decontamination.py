@@ -3,10 +3,11 @@
 Every passage of every document is compared with the items' passages by cosine in a latent
 semantic space. Each candidate is then checked on the words around it, weighted by their IDF: how
 much of the item they have in the same order (the longest common subsequence), and how much of the
-item's answer in any order. Documents are never shuffled; the benchmark goes to them in blocks.
+item's answer in any order. The benchmark goes to the documents, one bounded block at a time.
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import union_all
 from cabcarbon.llm.arrays import tally
 from cabcarbon.llm.latent import (
     PASSAGE_WORDS,
@@ -24,7 +26,8 @@ from cabcarbon.llm.latent import (
 )
 from cabcarbon.llm.sampling import bounded_sample
 from cabcarbon.llm.tasks import map_text, valid_text
-from cabcarbon.session import stash
+from cabcarbon.prefilter import KeyFilter
+from cabcarbon.session import checkpoint, stash
 
 _MATCHES = "array<struct<item_id: long, overlap: double, answer_overlap: double>>"
 _MATCH = pa.struct({"item_id": "int64", "overlap": "double", "answer_overlap": "double"})
@@ -70,7 +73,7 @@ class _Phrase:
         return sum(self._share_of[word] for word in self._share_of.keys() & words)
 
 
-class _Block:
+class BenchmarkBlock:
     """Some of the items, with the vectors of their passages."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, thresholds: Thresholds) -> None:
@@ -131,17 +134,37 @@ class _Block:
         return (overlap, answered) if is_paraphrase or overlap >= least.quotation else None
 
 
-@dataclass(frozen=True)
-class BenchmarkIndex:
-    blocks: list[_Block]
+def find_leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:
+    """For each row, ``doc_id`` and ``matches``: the items that its whole ``text`` leaks.
+
+    Matches are ordered by ``item_id`` and have their best overlaps. Case and punctuation do not
+    matter. A null or empty text leaks nothing.
+    """
+    leaks = _leaks(docs, blocks).groupBy("digest").agg(F.collect_list("match").alias("matches"))
+    matches = F.coalesce(F.sort_array("matches"), F.array().cast(_MATCHES))
+    rows = docs.select("doc_id", _digest().alias("digest"))
+    return rows.join(checkpoint(leaks), "digest", "left").select("doc_id", matches.alias("matches"))
+
+
+def drop_leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:
+    """The rows, with all their columns, for which :func:`find_leaks` has no match."""
+    return KeyFilter(_leaks(docs, blocks).select("digest")).without(docs, _digest())
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
+def _leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:
+    """One row for each distinct text and item that it leaks: ``digest`` and ``match``."""
 
-    def matches(self, text: Column | str = "text") -> Column:
-        """The items that each whole text leaks, by ``item_id``, with their best overlaps.
+    def listed(matches: Column) -> DataFrame:
+        return docs.select(_digest().alias("digest"), F.explode(matches).alias("match"))
 
-        Case and punctuation do not matter. A null or empty text leaks nothing.
-        """
-        found = [map_text(text, block.matches, _MATCHES) for block in self.blocks]
-        return F.sort_array(F.concat(F.array().cast(_MATCHES), *found))
+    found = [listed(F.array().cast(_MATCHES)).limit(0)]
+    for block in blocks:
+        found.append(checkpoint(listed(map_text("text", block.matches, _MATCHES)).distinct()))
+    return union_all(found)
 
 
 def index_benchmark(
@@ -152,7 +175,7 @@ def index_benchmark(
     rank: int = 128,
     max_fitted_docs: int = 2_000,
     block_bytes: int = 500_000,
-) -> BenchmarkIndex:
+) -> Iterator[BenchmarkBlock]:
     """Prepare the items, given as ``item_id`` and ``text``, for a search through ``docs``.
 
     The IDF is counted over all documents. Null, empty and repeated items add nothing.
@@ -176,7 +199,6 @@ def index_benchmark(
     sample = stash(bounded_sample(texts, max_fitted_docs).select("text"))
     sample_bytes = max(_n_bytes(sample, "text"), 1)
 
-    blocks = []
     for number in range(n_blocks):
         own = items.where(F.col("block") == number)
         table = own.toArrow().sort_by("item_id")
@@ -185,8 +207,7 @@ def index_benchmark(
             weighted = sample.withColumn("weight", F.lit(weight))
             fitted = weighted.union(own.select("text", F.lit(1.0)))
             space = fit_latent_space(fitted, idf, rank, ridge=1)
-            blocks.append(_Block(table, space, thresholds))
-    return BenchmarkIndex(blocks)
+            yield BenchmarkBlock(table, space, thresholds)
 
 
 def _n_bytes(rows: DataFrame, *columns: str) -> int:

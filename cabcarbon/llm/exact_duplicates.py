@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cabcarbon.llm.joins import narrowed_to, without
+from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, scratch_folder, session_with
 from cabcarbon.sources.storage import Storage
 
@@ -40,6 +40,15 @@ def locator() -> list[Column]:
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
 
 
+def _place() -> Column:
+    return F.struct("file", "row")
+
+
+def _values(rows: DataFrame, file_column: str) -> list[str]:
+    """The distinct file names in a column. There are no more than the source has files."""
+    return [file for (file,) in rows.select(file_column).dropna().distinct().collect()]
+
+
 class DuplicateStream:
     """Deduplicates the ``doc_id`` and ``text`` of the Parquet files at ``source`` as they arrive.
 
@@ -124,29 +133,28 @@ class DuplicateStream:
             {"doc_id": F.col("first_id"), "variant": F.lit(None).cast("binary")}
         )
         sightings, hit = sightings.select(_SIGHTING_COLUMNS), firsts.where("n > 1")
-        hits_by_file = dict(hit.groupBy("file").count().collect())
-        if hits_by_file:
-            new_files = [file for (file,) in changed.select("new_file").dropna().collect()]
-            sightings = sightings.unionByName(self._checked_hits(new_files, hit, hits_by_file))
+        if first_files := _values(hit, "file"):
+            checked = self._checked_hits(hit, first_files, _values(changed, "new_file"))
+            sightings = sightings.unionByName(checked)
         sightings.write.mode("overwrite").parquet(f"{self._sightings}/batch={batch_id}")
 
     def _checked_hits(
-        self, new_files: list[str], hit: DataFrame, hits_by_file: dict[str, int]
+        self, hit: DataFrame, first_files: list[str], new_files: list[str]
     ) -> DataFrame:
         """The batch's rows whose digest was hit, each compared with that digest's first text."""
-        spark, n_hit = hit.sparkSession, sum(hits_by_file.values())
-        storage = Storage(spark, self._source)
+        spark, storage = hit.sparkSession, Storage(hit.sparkSession, self._source)
 
         def scan(uris: list[str]) -> DataFrame:
             return self._keyed(spark.read.schema(self._schema).parquet(*map(storage.path_of, uris)))
 
-        located = narrowed_to(scan([*hits_by_file]), hit, n_hit, "file", "row")
+        located = KeyFilter(hit.select(_place())).possible(scan(first_files), _place())
         first_texts = hit.join(located.select("file", "row", "text"), ["file", "row"]).select(
             "digest", "first_id", F.col("text").alias("first_text")
         )
-        rows = narrowed_to(scan(new_files), hit, n_hit, "digest").join(first_texts, "digest")
+        rows = KeyFilter(hit.select("digest")).possible(scan(new_files), F.col("digest"))
         variant = F.when(F.col("text") != F.col("first_text"), F.col("text"))
-        return rows.withColumn("variant", variant).select(_SIGHTING_COLUMNS)
+        compared = rows.join(first_texts, "digest").withColumn("variant", variant)
+        return compared.select(_SIGHTING_COLUMNS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -163,5 +171,5 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     stream = DuplicateStream(spark, f"{folder}/documents", f"{folder}/state", stored.schema)
     stream.catch_up()
     rows = spark.read.schema(stored.schema).parquet(f"{folder}/documents").select("*", *locator())
-    dropped = stream.decisions().where(~F.col("kept"))
-    return without(rows, dropped, "file", "row").select(names).toDF(*docs.columns)
+    dropped = KeyFilter(stream.decisions().where(~F.col("kept")).select(_place()))
+    return dropped.without(rows, _place()).select(names).toDF(*docs.columns)

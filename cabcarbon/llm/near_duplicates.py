@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.components import connected_components
-from cabcarbon.llm.joins import narrowed_to, without
 from cabcarbon.llm.sketches import Similarity
 from cabcarbon.llm.tasks import map_text, valid_text
+from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, checkpoint_counted, stash
 
 _TREE_FAN_OUT = 8
@@ -60,8 +60,8 @@ def near_duplicate_groups(
         .select("doc_id", "digest", "low")
     )
     members = _bucket_members(linkable.join(copies, ["doc_id", "digest"], "left_anti"))
-    candidates, n_candidates = checkpoint_counted(_in_first_groups(members, part_shingles))
-    texts = stash(narrowed_to(texts, candidates, n_candidates, "doc_id"))
+    candidates = checkpoint(_in_first_groups(members, part_shingles))
+    texts = stash(KeyFilter(candidates.select("doc_id")).among(texts, F.col("doc_id")))
     compare = partial(_links_in_tiles, texts, similarity)
 
     links = compare(candidates, _tiles_along_tree()).union(copies.drop("digest"))
@@ -87,7 +87,8 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, whose id :func:`near_duplicate_groups` keeps."""
-    return without(docs, near_duplicate_groups(docs, similarity).where(~F.col("kept")), "doc_id")
+    dropped = near_duplicate_groups(docs, similarity).where(~F.col("kept"))
+    return KeyFilter(dropped.select("doc_id")).without(docs, F.col("doc_id"))
 
 
 def _several(column: Column | str, name: str = "several") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import binary_array, offsets_of
 from cabcarbon.llm.class_model import train_class_model
-from cabcarbon.llm.decontamination import index_benchmark
+from cabcarbon.llm.decontamination import find_leaks, index_benchmark
 from cabcarbon.llm.exact_duplicates import DuplicateStream
 from cabcarbon.llm.language import train_language_identifier
 from cabcarbon.llm.licenses import train_license_classifier
@@ -87,8 +87,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document leaks benchmark items, which, and how much of the most complete."""
     docs = read_corpus_table(spark, data_dir)
-    index = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"), docs)
-    return docs.select("doc_id", index.matches().alias("matches")).select(
+    blocks = index_benchmark(read_corpus_table(spark, data_dir, "benchmark"), docs)
+    return find_leaks(docs, blocks).select(
         "doc_id",
         (F.size("matches") > 0).alias("contaminated"),
         F.col("matches.item_id").alias("item_ids"),

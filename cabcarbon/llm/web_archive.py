@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import broadcast_if_small
-from cabcarbon.llm.joins import narrowed_to
 from cabcarbon.llm.warc_source import WarcDataSource
+from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, checkpoint_counted, ship_package
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -100,11 +100,12 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
     responses = records(RESPONSE).select(
         *page, "record_type", content.alias("content"), "record_id"
     )
-    revisits, n_revisits = checkpoint_counted(
+    revisits = checkpoint(
         records(REVISIT).select(*page, "record_type", F.col("refers_to").alias("record_id"))
     )
     originals = (
-        narrowed_to(responses, revisits, n_revisits, "record_id")
+        KeyFilter(revisits.select("record_id"))
+        .possible(responses, F.col("record_id"))
         .select("record_id", "content", F.col("page_id").alias("refers_to"))
         .dropDuplicates(["record_id"])
     )

@@ -21,6 +21,7 @@ SYLLABLES = {
 CLASHING = (
     "row group digest file key n score weight shard label word sketch bucket component_id kept"
     " findings found partial payload original content stratum draw priority _metadata ids"
+    " _bits _bitmap _listed match matches turn hub"
 ).split()
 
 

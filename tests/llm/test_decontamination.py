@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import small_frame
-from cabcarbon.llm.decontamination import common_subsequence_weight, index_benchmark
+from cabcarbon.llm.decontamination import common_subsequence_weight, find_leaks, index_benchmark
 from cabcarbon.llm.latent import N_TERMS, Passages, fit_latent_space
 from cabcarbon.llm.queries import read_corpus_table
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
@@ -17,8 +17,9 @@ from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 def leaks(spark, items, rows, **settings):
     benchmark = with_clashes(small_frame(spark, items, "item_id long, text string, reply string"))
     docs = documents(spark, rows)
-    index = index_benchmark(benchmark, docs, answer="reply", **settings)
-    return [ids for (ids,) in docs.select(index.matches().item_id).collect()]
+    found = find_leaks(docs, index_benchmark(benchmark, docs, answer="reply", **settings))
+    ordered = found.orderBy(F.asc_nulls_last("doc_id")).select("matches.item_id")
+    return [ids for (ids,) in ordered.collect()]
 
 
 def test_weighted_subsequence_equals_the_recursive_definition():
@@ -80,7 +81,7 @@ def test_an_empty_benchmark_is_never_leaked(spark):
 
 def test_candidates_include_what_brute_force_cosine_finds(spark, medium_data):
     tables = [read_corpus_table(spark, medium_data, name) for name in ("benchmark", "documents")]
-    (block,) = index_benchmark(*tables).blocks
+    (block,) = index_benchmark(*tables)
     items, passages = (
         Passages(pq.read_table(f"{medium_data}/{name}.parquet")["text"].combine_chunks())
         for name in ("benchmark", "documents")

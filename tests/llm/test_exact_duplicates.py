@@ -18,11 +18,8 @@ def length_only(text):
     return F.length(text).cast("string").cast("binary")
 
 
-@pytest.mark.parametrize("digest, max_broadcast_rows", [(sha256, 1_000), (length_only, 0)])
-def test_copies_are_found_across_restarts_whatever_the_digest(
-    spark, tmp_path, monkeypatch, digest, max_broadcast_rows
-):
-    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
+@pytest.mark.parametrize("digest", [sha256, length_only])
+def test_copies_are_found_across_restarts_whatever_the_digest(spark, tmp_path, monkeypatch, digest):
     inbox, state = tmp_path / "in böx", str(tmp_path / "state")
     record = DuplicateStream._record
 
