@@ -5,8 +5,9 @@ pairs. Candidates are dealt into *parts* of a bounded size, a task compares one
 their full shingle sets, and it returns only enough links to connect what it found.
 
 1. Equal texts are reduced to one representative.
-2. Each candidate joins the smallest id that it shares a bucket with. The parts of such a group are
-   compared along a tree, which takes linear work and connects nearly all that belongs together.
+2. Each candidate joins the most central document that it shares a bucket with, its *hub*. Each part
+   of such a group meets the hub and one other part, which takes linear work and connects nearly all
+   that belongs together.
 3. A bucket is *open* if its members now lie in several components and were not all in one part.
    There, everything outside the largest component is compared with everything, so no link is lost.
    Where that would take many tasks, as with texts that are mostly one boilerplate, the documents
@@ -64,7 +65,7 @@ def near_duplicate_groups(
     texts = stash(KeyFilter(candidates.select("doc_id")).among(texts, F.col("doc_id")))
     compare = partial(_links_in_tiles, texts, similarity)
 
-    links = compare(candidates, _tiles_along_tree()).union(copies.drop("digest"))
+    links = compare(candidates, _tiles_around_hubs()).union(copies.drop("digest"))
     components = connected_components(checkpoint(links))
     doubtful = checkpoint(_open_members(members, candidates, components))
     sizes = _group_sizes(doubtful, part_shingles)
@@ -100,17 +101,32 @@ def _n_parts(weight: Column, part_shingles: int) -> Column:
 
 
 def _bucket_members(sketched: DataFrame) -> DataFrame:
-    """The members of all buckets that have several. ``group`` is a bucket's smallest id."""
-    weight = (F.col("n_shingles") + _SHINGLES_PER_ROW).alias("weight")
-    entries = sketched.select("doc_id", weight, F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("doc_id").alias("group"), _several("doc_id"))
-    return checkpoint(entries.join(checkpoint(buckets.where("several").drop("several")), "bucket"))
+    """The members of all buckets that have several, each with the bucket's ``hub``.
+
+    That is the member whose buckets are largest in total, as the original among its variants is.
+    """
+    entries = sketched.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), _several("doc_id"))
+    candidates = checkpoint(
+        entries.join(checkpoint(buckets.where("several")), "bucket")
+        .groupBy("doc_id")
+        .agg(
+            (F.max("n_shingles") + _SHINGLES_PER_ROW).alias("weight"),
+            F.collect_set(F.struct("bucket", "size")).alias("buckets"),
+        )
+    )
+    centrality = F.expr("reduce(buckets.size, 0L, (total, size) -> total + size) AS centrality")
+    members = candidates.withColumn("hub", F.struct(centrality, "doc_id")).select(
+        "doc_id", "weight", "hub", F.explode("buckets.bucket").alias("bucket")
+    )
+    hubs = checkpoint(members.groupBy("bucket").agg(F.max("hub").alias("hub")))
+    return checkpoint(members.drop("hub").join(hubs, "bucket"))
 
 
 def _in_first_groups(members: DataFrame, part_shingles: int) -> DataFrame:
-    """Each candidate once, with its ``group``, its ``part`` and the group's ``n_parts``."""
+    """Each candidate once, with its hub's id as ``group``, its ``part``, and ``n_parts``."""
     candidates = members.groupBy("doc_id").agg(
-        F.min("group").alias("group"), F.max("weight").alias("weight")
+        F.max("hub").doc_id.alias("group"), F.max("weight").alias("weight")
     )
     n_parts = _n_parts(F.sum("weight"), part_shingles).alias("n_parts")
     return candidates.join(checkpoint(candidates.groupBy("group").agg(n_parts)), "group").select(
@@ -122,15 +138,17 @@ def _in_first_groups(members: DataFrame, part_shingles: int) -> DataFrame:
     )
 
 
-def _tiles_along_tree() -> Column:
-    """The tiles of a part. Each part has a tile, in which it meets its parent."""
-    part = F.col("part")
+def _tiles_around_hubs() -> Column:
+    """A member's tiles. Each part has one, in which it meets the hub and its parent in a tree."""
+    part, n_parts = F.col("part"), F.col("n_parts")
     children = F.sequence(part * _TREE_FAN_OUT + 1, (part + 1) * _TREE_FAN_OUT)
-    return F.array_append(F.filter(children, lambda child: child < F.col("n_parts")), part)
+    own = F.array_append(F.filter(children, lambda child: child < n_parts), part)
+    is_hub = F.col("doc_id") == F.col("group")
+    return F.when(is_hub, F.sequence(F.lit(0), n_parts - 1)).otherwise(own)
 
 
 def _open_members(members: DataFrame, candidates: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of open buckets. Buckets with the same smallest id are one ``group``."""
+    """The members of open buckets. Buckets with the same hub are one ``group``."""
     known = candidates.select("doc_id", F.xxhash64("group", "part").alias("first_part"))
     known = known.join(components, "doc_id", "left")
     labelled = members.join(known, "doc_id").withColumn(
@@ -140,7 +158,8 @@ def _open_members(members: DataFrame, candidates: DataFrame, components: DataFra
         _several("component_id"), _several("first_part", "apart")
     )
     opened = checkpoint(buckets.where("several AND apart").select("bucket"))
-    return labelled.join(opened, "bucket").drop("bucket", "first_part").distinct()
+    columns = F.col("hub.doc_id").alias("group"), "doc_id", "component_id", "weight"
+    return labelled.join(opened, "bucket").select(*columns).distinct()
 
 
 def _without_loners(doubtful: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -16,18 +16,18 @@ import pyarrow.compute as pc
 
 from cabcarbon.llm.arrays import (
     GOLDEN,
-    SparseMatrix,
     expand,
     list_array,
     mix,
     offsets_of,
+    starts_run,
     struct_array,
     tally,
 )
 from cabcarbon.llm.words import Words, split_words
 
 _EMPTY_BIN = np.iinfo(np.uint64).max
-_COLUMNS_AT_ONCE = 2048
+_SHINGLES_AT_ONCE = 2048
 
 
 def _shingle_words(words: Words, codes: np.ndarray, width: int) -> tuple[np.ndarray, list]:
@@ -120,17 +120,17 @@ class Similarity:
         shingles = columns[0].astype(np.int64)
         for column in columns[1:]:
             shingles, _ = pd.factorize(shingles << 32 | column)
-        members, _ = tally(owners << 32 | shingles)
-        owners, shingles = members >> 32, members & 0xFFFFFFFF
+        members, _ = tally(shingles << 32 | owners)
+        shingles, owners = members >> 32, members & 0xFFFFFFFF
         sizes = np.bincount(owners, minlength=len(texts))
 
-        is_shared = np.bincount(shingles) > 1
-        counts = is_shared[shingles]
-        renumbered = (np.cumsum(is_shared) - 1)[shingles[counts]]
-        ones = np.ones(len(renumbered), np.float32)
-        shared = SparseMatrix((len(texts), is_shared.sum()), owners[counts], renumbered, ones)
+        is_shared = (np.bincount(shingles) > 1)[shingles]
+        shingles, owners = np.cumsum(starts_run(shingles[is_shared])) - 1, owners[is_shared]
+        blocks, shingles = np.divmod(shingles, _SHINGLES_AT_ONCE)
+        cuts = np.flatnonzero(starts_run(blocks))[1:]
         common = np.zeros((len(texts), len(texts)))
-        for first in range(0, shared.shape[1], _COLUMNS_AT_ONCE):
-            block = shared.dense_columns(first, min(_COLUMNS_AT_ONCE, shared.shape[1] - first))
+        for rows, places in zip(np.split(owners, cuts), np.split(shingles, cuts)):
+            block = np.zeros((len(texts), places.max(initial=0) + 1), np.float32)
+            block[rows, places] = 1
             common += block @ block.T
         return (common > 0) & (100 * common >= self.min_percent * (sizes + sizes[:, None] - common))

@@ -64,7 +64,18 @@ def test_groups_equal_brute_force(
     assert Counter(map(tuple, found)) == Counter(brute_force(rows, similarity))
 
 
-def test_texts_that_are_mostly_boilerplate_are_not_all_compared(spark, monkeypatch):
+def mostly_boilerplate(i):
+    return f"{prose(0, 100)} {prose(i, 14 + i % 20)}"
+
+
+def close_only_to_the_original(i):
+    return edited(prose(0, 100), [] if i == 700 else [5 + i % 41, 52 + i % 43], f"w{i}")
+
+
+@pytest.mark.parametrize(
+    "text_of, n_groups", [(mostly_boilerplate, 1_499), (close_only_to_the_original, 1)]
+)
+def test_a_crowd_of_similar_texts_takes_linear_work(spark, monkeypatch, text_of, n_groups):
     dealt_rows, links_in_tiles = [], near_duplicates._links_in_tiles
 
     def count_rows(texts, similarity, dealt, tiles):
@@ -72,9 +83,9 @@ def test_texts_that_are_mostly_boilerplate_are_not_all_compared(spark, monkeypat
         return links_in_tiles(texts, similarity, dealt, tiles)
 
     monkeypatch.setattr(near_duplicates, "_links_in_tiles", count_rows)
-    rows = [(i, f"{prose(0, 100)} {prose(i, 14 + i % 20)}") for i in range(1, 1_500)]
+    rows = [(i, text_of(i)) for i in range(1, 1_500)]
     found = near_duplicate_groups(documents(spark, rows), part_shingles=15_000)
-    assert found.where("kept").count() == len(rows)
+    assert found.where("kept").count() == n_groups
     assert sum(dealt_rows) < 3 * len(rows)
 
 
