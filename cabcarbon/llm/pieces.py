@@ -1,21 +1,8 @@
-"""SentencePiece encoding and decoding for merge-type models, by a table of last tokens.
+"""SentencePiece encoding and decoding as column functions, for models of the merge type."""
 
-Merging the best pair again and again gives the one tokenisation in which every two neighbours
-would also come out of merging their own text alone. So each prefix of a word has exactly one last
-token: among the tokens that end there, which an automaton lists, it is the one that is compatible
-with the last token of what precedes it. The ids are then read off the table backwards. That takes
-time in proportion to the length of the word, however long it is.
-"""
-
-import math
 import re
-from array import array
-from collections.abc import Callable
-from functools import cached_property, lru_cache
-from itertools import pairwise
-from typing import NamedTuple, Self
+from typing import Self
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,27 +10,19 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import binary_array, list_array, starts_run, utf8_bytes
+from cabcarbon.llm.last_tokens import WordEncoder
 from cabcarbon.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_piece_model
-from cabcarbon.llm.tasks import map_text
+from cabcarbon.llm.tasks import SLICE_ROWS, map_text
 from cabcarbon.session import share
 from cabcarbon.sources.storage import Storage
 
-_CACHED_WORDS = _CACHED_PAIRS = 1 << 18
-_LONGEST_CACHED_WORD = 40
-_NEVER = -math.inf
+# Bytes that are in no UTF-8 text, and what they stand for while ids are decoded.
+_PIECE_SPACE, _BAD_BYTE, _CONTROL = b"\xfd", b"\xfe", b"\xff"
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
 
-class _Step(NamedTuple):
-    """A moment in the making of a token: its outer symbols, and the score of its next merge."""
-
-    first: str
-    last: str
-    next_score: float
-
-
 class PieceCodec:
-    """Column functions that give the same ids and texts as the SentencePiece library."""
+    """Gives the same ids and texts as the SentencePiece library."""
 
     def __init__(self, model: PieceModel) -> None:
         self._encoder, self._decoder = _Encoder(model), _Decoder(model)
@@ -66,102 +45,26 @@ class PieceCodec:
 
         @F.arrow_udf("string")
         def decode(batch: pa.Array) -> pa.Array:
-            return decoder.value.decode(batch)
+            parts = (batch.slice(start, SLICE_ROWS) for start in range(0, len(batch), SLICE_ROWS))
+            return pa.concat_arrays([decoder.value.decode(rows) for rows in parts])
 
         return decode(ids)
 
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
-        self._texts = [piece.text for piece in model.pieces]
-        self._scores = {text: score for text, score, kind in model.pieces if kind == Kind.NORMAL}
-        self._byte_ids = [self._texts.index(f"<0x{byte:02X}>") for byte in range(256)]
-        self._frame = [array("i", [token]).tobytes() for token in (model.begin_id, model.end_id)]
+        self._words, self._frame = WordEncoder(model), [model.begin_id, model.end_id]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each distinct word of the texts is encoded once, and the ids are pieced together."""
-        words, offsets = _split_before_spaces(texts)
+        words, text_offsets = _split_before_spaces(texts)
         words = words.dictionary_encode()
-        short, long = self._encode_short_word, self._encode_word
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [(short if len(w) <= _LONGEST_CACHED_WORD else long)(w) for w in distinct]
-        by_text = list_array(offsets, pa.array(encoded, pa.binary()).take(words.indices))
-        begin, end = self._frame
-        framed = pc.binary_join_element_wise(begin, pc.binary_join(by_text, b""), end, b"")
-        data, offsets = utf8_bytes(framed)
-        return list_array(offsets // 4, data.view(np.int32))
-
-    def _encode_word(self, utf8: bytes) -> bytes:
-        word, texts, are_compatible = utf8.decode(), self._texts, self._are_compatible
-        # None stands for the empty prefix and for one that ends in a character without a token.
-        last_token: list[int | None] = [None] * (len(word) + 1)
-        for end, token in self._automaton.iter(word):
-            if last_token[end + 1] is None:
-                before = last_token[end + 1 - len(texts[token])]
-                if before is None or are_compatible(before, token):
-                    last_token[end + 1] = token
-
-        ids, length = array("i"), len(word)
-        while length:
-            token = last_token[length]
-            if token is None:
-                ids.extend(self._byte_ids[byte] for byte in reversed(word[length - 1].encode()))
-                length -= 1
-            else:
-                ids.append(token)
-                length -= len(texts[token])
-        ids.reverse()
-        return ids.tobytes()
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Whether both tokens get made before any merge joins them. The leftmost wins a tie."""
-        left_steps, right_steps = iter(self._steps[left]), iter(self._steps[right])
-        on_left, on_right = next(left_steps), next(right_steps)
-        while True:
-            across = self._scores.get(on_left.last + on_right.first, _NEVER)
-            if across > on_left.next_score and across >= on_right.next_score:
-                return False
-            if on_right.next_score > on_left.next_score:
-                on_right = next(right_steps)
-            elif on_left.next_score > _NEVER:
-                on_left = next(left_steps)
-            else:
-                return True
-
-    def _making_of(self, text: str) -> list[_Step]:
-        symbols, steps = list(text), []
-        while True:
-            scores = [self._scores.get(left + right, _NEVER) for left, right in pairwise(symbols)]
-            best = max(scores, default=_NEVER)
-            steps.append(_Step(symbols[0], symbols[-1], best))
-            if best == _NEVER:
-                return steps
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-
-    # The tables and caches below are made on first use, so by each worker for itself.
-
-    @cached_property
-    def _steps(self) -> dict[int, list[_Step]]:
-        """How each token is made. One that merging cannot reach is left out."""
-        made = {i: self._making_of(t) for i, t in enumerate(self._texts) if t in self._scores}
-        return {i: steps for i, steps in made.items() if steps[-1].first == self._texts[i]}
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for token in self._steps:
-            automaton.add_word(self._texts[token], token)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _are_compatible(self) -> Callable[[int, int], bool]:
-        return lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    @cached_property
-    def _encode_short_word(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_CACHED_WORDS)(self._encode_word)
+        ids, id_offsets = self._words.encode(*utf8_bytes(words.dictionary))
+        by_word = list_array(id_offsets, ids).take(words.indices)
+        offsets = by_word.offsets.to_numpy()[text_offsets]
+        places, frames = offsets.repeat(2)[1:-1], self._frame * len(texts)
+        framed = np.insert(by_word.values.to_numpy(), places, frames)
+        return list_array(offsets + 2 * np.arange(len(offsets)), framed)
 
 
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -177,39 +80,26 @@ def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class _Decoder:
-    _ROWS_AT_ONCE = 256
-
     def __init__(self, model: PieceModel) -> None:
         spelling = {
-            Kind.NORMAL: str.encode,
-            Kind.BYTE: lambda text: bytes.fromhex(text[3:5]),
+            Kind.NORMAL: lambda text: text.encode().replace(b" ", _PIECE_SPACE),
+            Kind.BYTE: lambda text: bytes.fromhex(text[3:5]) if text < "<0xF8>" else _BAD_BYTE,
             Kind.UNKNOWN: lambda _: model.unknown_text.encode(),
-            # No text holds this byte. It keeps the bytes on either side from forming a character.
-            Kind.CONTROL: lambda _: b"\xff",
+            Kind.CONTROL: lambda _: _CONTROL,
         }
-        surfaces = [spelling[kind](text) for text, _, kind in model.pieces]
-        surfaces[[piece.text for piece in model.pieces].index("<0xFF>")] = b"\xfe"
-        self._surfaces = pa.array(surfaces, pa.binary())
-        self._kinds = np.array([piece.kind for piece in model.pieces])
-
-    def decode(self, batch: pa.Array) -> pa.Array:
-        starts = range(0, len(batch), self._ROWS_AT_ONCE)
-        return pa.concat_arrays([self._decode(batch.slice(i, self._ROWS_AT_ONCE)) for i in starts])
-
-    def _decode(self, rows: pa.Array) -> pa.Array:
-        texts = [self._text_of(row.values.drop_null()) if row.is_valid else "" for row in rows]
-        return pa.array(texts, pa.string())
-
-    def _text_of(self, ids: pa.Array) -> str:
-        kinds = self._kinds[ids.to_numpy()]
-        shown = np.flatnonzero(kinds != Kind.CONTROL)
-        if not len(shown):
-            return ""
-        utf8 = utf8_bytes(self._surfaces.take(ids[shown[0] : shown[-1] + 1]))[0].tobytes()
-        if kinds[shown[0]] == Kind.NORMAL:
-            utf8 = utf8.removeprefix(b" ")
-        try:
-            return utf8.decode()
-        except UnicodeDecodeError:
-            escaped = utf8.decode(errors="surrogateescape").replace("\udcff", "")
-            return _STRAY_BYTE.sub("�", escaped)
+        self._surfaces = pa.array([spelling[kind](text) for text, _, kind in model.pieces])
+
+    def decode(self, rows: pa.Array) -> pa.Array:
+        offsets = np.append(0, np.cumsum(rows.value_lengths().fill_null(0)))
+        pieces = list_array(offsets, self._surfaces.take(rows.flatten()).fill_null(b""))
+        return pa.array([*map(_as_text, pc.binary_join(pieces, b"").to_pylist())], pa.string())
+
+
+def _as_text(joined: bytes) -> str:
+    """Control pieces show nothing, but keep the bytes around them from forming a character."""
+    utf8 = joined.strip(_CONTROL).removeprefix(_PIECE_SPACE).replace(_PIECE_SPACE, b" ")
+    try:
+        return utf8.decode()
+    except UnicodeDecodeError:
+        parts = (part.decode(errors="surrogateescape") for part in utf8.split(_CONTROL))
+        return _STRAY_BYTE.sub("�", "".join(parts))
