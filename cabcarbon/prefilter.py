@@ -10,8 +10,11 @@ from cabcarbon.session import checkpoint_counted
 # A filter never exceeds this many of Spark's 4 KB bitmaps, which is 64 MB.
 MAX_BITMAPS = 16_384
 
-_BITMAP_BITS = 32_768
+_WORDS = 512
+_BITMAP_BITS = 64 * _WORDS
 _BITS_PER_KEY = 64
+# Flipping these bits of a position reverses the bytes of its word.
+_BYTE_ORDER = 0b111000
 
 
 class KeyFilter:
@@ -25,8 +28,12 @@ class KeyFilter:
         self._keys, n_keys = checkpoint_counted(keys.toDF("_listed").dropna())
         self._n_bitmaps = min(math.ceil((n_keys + 1) * _BITS_PER_KEY / _BITMAP_BITS), MAX_BITMAPS)
         bitmap, bit = self._place(F.col("_listed"))
-        self._bitmaps = self._keys.groupBy(bitmap.alias("_bitmap")).agg(
-            F.bitmap_construct_agg(bit).alias("_bits")
+        # As an array of numbers, a bitmap is probed in place. Bytes would be copied for each row.
+        word = "bigint(conv(hex(substring(bytes, 8 * i + 1, 8)), 16, -10))"
+        self._bitmaps = (
+            self._keys.groupBy(bitmap.alias("_bitmap"))
+            .agg(F.bitmap_construct_agg(bit.bitwiseXOR(_BYTE_ORDER)).alias("bytes"))
+            .selectExpr("_bitmap", f"transform(sequence(0, {_WORDS - 1}), i -> {word}) AS _bits")
         )
 
     def possible(self, rows: DataFrame, key: Column) -> DataFrame:
@@ -48,7 +55,6 @@ class KeyFilter:
 
     def _with_bit(self, rows: DataFrame, key: Column, value: int) -> DataFrame:
         bitmaps, (bitmap, bit) = self._bitmaps, self._place(key)
-        byte = F.substring(bitmaps._bits, (bit / 8).cast("int") + 1, 1)
-        found = F.zeroifnull(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), bit % 8))
+        found = F.zeroifnull(F.getbit(F.get(bitmaps._bits, (bit / 64).cast("int")), bit % 64))
         joined = rows.join(F.broadcast(bitmaps), bitmap == bitmaps._bitmap, "left")
         return joined.where(found == value).drop(bitmaps._bitmap, bitmaps._bits)
