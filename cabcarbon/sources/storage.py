@@ -1,5 +1,6 @@
 """File metadata, folders and small files on any file system that Spark can reach."""
 
+import re
 from collections.abc import Callable
 from contextlib import closing
 from functools import cached_property
@@ -14,6 +15,10 @@ from pyspark.sql import SparkSession
 _own_folders: set[str] = set()
 
 
+class TornFileError(OSError):
+    """A file does not match its checksum, as while it is being written."""
+
+
 class Storage:
     """The Hadoop file system that holds ``location``."""
 
@@ -119,8 +124,13 @@ class Storage:
         return lambda status: open_file(as_input(status, self._settings), options)
 
     def read_bytes(self, path: str) -> bytes:
-        with closing(self._files.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes())
+        try:
+            with closing(self._files.open(self._path(path))) as stream:
+                return bytes(stream.readAllBytes())
+        except Py4JJavaError as error:
+            if re.search("(Checksum|EOF)Exception", error.java_exception.getClass().getName()):
+                raise TornFileError(path) from error
+            raise
 
     def write_bytes(self, path: str, content: bytes) -> None:
         with closing(self._files.create(self._path(path), True)) as stream:

@@ -16,11 +16,13 @@ from pyspark.sql.types import StructField, StructType
 from cabcarbon.frames import months_in, union_labelled
 from cabcarbon.operators.conform import conform_schema
 from cabcarbon.session import scratch_folder, side_by_side
-from cabcarbon.sources.storage import Storage
+from cabcarbon.sources.storage import Storage, TornFileError
 from cabcarbon.sql_text import identifier, string
 
 log = logging.getLogger(__name__)
 
+_PROGRESS_KEYS = ("batches", "staged")
+
 
 class MissingTableError(LookupError):
     """A job needs a warehouse, table or view that has not been built."""
@@ -81,7 +83,7 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         """Whether this warehouse has the table or view. The catalog is brought up to date on it."""
         definition = self._definition(table)
-        if "staged" in definition:
+        if "displaces" in definition:
             self._move_staged_files_in(table)
         elif definition:
             for source in definition.get("reads", ()):
@@ -180,8 +182,10 @@ class Warehouse:
         self._insert(table, rows, overwrite=False)
 
     def append_once(self, table: str, rows: DataFrame, writer: str, batch_id: int) -> None:
-        """Add all rows or none, unless ``writer`` has added this batch or a later one before."""
+        """Add the rows, unless ``writer`` has added this batch or a later one before."""
         fitted = conform_schema(rows, self.read(table).schema)
+        if "staged" in self._definition(table):
+            self._move_staged_files_in(table)
         batches = self._definition(table).get("batches", {})
         if batch_id > batches.get(writer, -1):
             staged = self._write_aside(table, fitted, self.partition_columns(table))
@@ -196,6 +200,8 @@ class Warehouse:
     ) -> None:
         """Replace the partitions that ``rows`` fall in, unless ``check`` rejects them as stored."""
         fitted, keys = conform_schema(rows, self.read(table).schema), self.partition_columns(table)
+        if "staged" in self._definition(table):
+            raise RuntimeError(f"A batch is only partly in {table}; let its stream finish it first")
         staged = self._write_aside(table, fitted, keys, check, maxRecordsPerFile=max_rows_per_file)
         self._commit_staged(table, staged=staged, displaces=True)
 
@@ -226,17 +232,19 @@ class Warehouse:
         """Drop a table or view, if there is one. A later table of that name starts empty."""
         if not self._definition(table):
             return
-        self.save_note(f"tables/{table}", None)
+        self._save_definition(table, {})
         self._unregister(table)
         self._remove_unused(table)
         if self._storage.names_in(self._home(table)):
             log.warning("Earlier runs left files in %s that are now unused", self._home(table))
 
     def note(self, name: str) -> Any:
-        """The value last given to :meth:`save_note`, or ``None``."""
+        """The value last given to :meth:`save_note`, or ``None`` if it is not all there."""
         path = self._note_path(name)
-        text = self._storage.read_text(path) if self._storage.exists(path) else ""
-        return json.loads(text) if text else None
+        try:
+            return json.loads(self._storage.read_text(path)) if self._storage.exists(path) else None
+        except (json.JSONDecodeError, TornFileError):
+            return None
 
     def save_note(self, name: str, value: Any) -> None:
         """Keep a small JSON value beside the tables, such as the progress of a job."""
@@ -250,7 +258,14 @@ class Warehouse:
         return [name.removesuffix(".json") for name in notes]
 
     def _definition(self, table: str) -> dict:
-        return self.note(f"tables/{table}") or {}
+        definition = self.note(f"tables/{table}")
+        return self.note(f"spare/{table}") or {} if definition is None else definition
+
+    def _save_definition(self, table: str, definition: dict) -> None:
+        """A spare copy stands in while the note is being rewritten, or if that was cut short."""
+        if self._definition(table):
+            self.save_note(f"spare/{table}", definition)
+        self.save_note(f"tables/{table}", definition)
 
     def _require(self, table: str) -> None:
         if not self.exists(table):
@@ -267,7 +282,7 @@ class Warehouse:
         if not self._storage.exists(self._note_path(f"tables/{table}")):
             if self._storage.exists(home) or self.spark.catalog.tableExists(name):
                 raise FileExistsError(f"{home} or {name} exists but was not made by this warehouse")
-            self.save_note(f"tables/{table}", None)
+            self.save_note(f"tables/{table}", {})
 
     def _new_folder(self, table: str) -> str:
         self._claim(table)
@@ -310,8 +325,8 @@ class Warehouse:
             self._storage.remove_if_own(f"{self._home(table)}/{name}")
 
     def _commit_staged(self, table: str, **change: object) -> None:
-        """From the moment of this note the change counts. After a stop, any reader completes it."""
-        self.save_note(f"tables/{table}", self._definition(table) | change)
+        """Note the change, so that after a stop the next append or, for a swap, read ends it."""
+        self._save_definition(table, self._definition(table) | change)
         self._move_staged_files_in(table)
 
     def _move_staged_files_in(self, table: str) -> None:
@@ -333,17 +348,17 @@ class Warehouse:
             listed = " ".join(clauses)
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {listed}")
         self.spark.catalog.refreshTable(self.full_name(table))
-        self.save_note(f"tables/{table}", definition)
+        self._save_definition(table, definition)
         storage.remove_if_own(staged)
         storage.remove_if_own(displaced)
 
     def _define(self, table: str, definition: dict) -> None:
         self._register(table, definition)
-        self.save_note(f"tables/{table}", definition)
+        self._save_definition(table, definition)
 
     def _register(self, table: str, definition: dict) -> None:
         """Make the catalog agree with a definition, without a gap where the layout allows."""
-        wanted = {key: value for key, value in definition.items() if key != "batches"}
+        wanted = {key: value for key, value in definition.items() if key not in _PROGRESS_KEYS}
         known, name = self._registered.get(table, {}), self.full_name(table)
         if wanted == known:
             return
@@ -372,7 +387,9 @@ class Warehouse:
         name, catalog = self.full_name(table), self.spark.catalog
         self._registered.pop(table, None)
         if catalog.tableExists(name):
-            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(catalog.getTable(name).tableType)
+            if not kind:
+                raise FileExistsError(f"{name} exists but was not made by this warehouse")
             self.spark.sql(f"DROP {kind} {name}")
 
     def _insert(self, table: str, rows: DataFrame, overwrite: bool) -> None:

@@ -77,6 +77,13 @@ def test_a_query_under_way_outlives_a_replacement_and_versions_do_not_pile_up(sp
     assert len(warehouse.leftovers()) == 1
 
 
+def test_a_table_survives_a_stop_while_its_definition_is_written(spark, filled, tmp_path):
+    filled.replace_table("t", spark.range(1))
+    # A note that was cut short, made up for the test.
+    (tmp_path / "warehouse" / "_notes" / "tables" / "t.json").write_text('{"columns": "`i')
+    assert filled.read("t").collect() == [(0,)]
+
+
 def fail_at_second_move(monkeypatch):
     move, calls = Storage.move, iter(range(99))
 
@@ -116,6 +123,12 @@ def test_compaction_rewrites_only_fragmented_months_and_only_once(fragmented, tm
     assert sorted(fragmented.read("t").collect()) == before
 
 
+def test_a_table_without_partitions_is_compacted_as_a_whole(spark, warehouse, tmp_path):
+    warehouse.replace_table("t", spark.range(50, numPartitions=5))
+    assert compact_table(warehouse, "t") == len(files_under(tmp_path)) == 1
+    assert sorted(warehouse.read("t").collect()) == spark.range(50).collect()
+
+
 def test_a_failed_compaction_leaves_every_row_once(fragmented, monkeypatch):
     before, swap = sorted(fragmented.read("t").collect()), fragmented.swap_partitions
 
