@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cabcarbon.llm.arrays import SparseMatrix, expand, offsets_of, tally
 from cabcarbon.llm.tasks import by_group, group_of, in_groups, slices

@@ -1,4 +1,4 @@
-"""Finding licence notices with a paragraph classifier whose verdicts templates must confirm.
+"""Finding licence notices with a paragraph classifier whose findings templates must confirm.
 
 A multinomial logistic regression on word n-grams gives each paragraph a licence family or
 ``unknown``. It learns from variants of the standard notices, and from the corpus's own prose as
@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm import license_notices as notices

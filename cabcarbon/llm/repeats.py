@@ -40,8 +40,8 @@ _REMOVED = -1
 _ANCHOR_COUNTS = pa.schema({"to": "int32", "block": "int32", "anchor": "uint32", "n": "uint16"})
 _REPEATED_ANCHORS = pa.schema({"to": "int32", "key": "int64", "is_common": "bool"})
 # ``like`` is _REMOVED, or the start of equal windows in the same document whose fate these share.
-_VERDICTS = pa.schema({"to": "int32", "start": "int32", "n_windows": "uint8", "like": "int32"})
-_STRETCHES = pa.schema([*_VERDICTS, ("block", "int32"), ("doc_id", "int64"), ("text", "binary")])
+_RULINGS = pa.schema({"to": "int32", "start": "int32", "n_windows": "uint8", "like": "int32"})
+_STRETCHES = pa.schema([*_RULINGS, ("block", "int32"), ("doc_id", "int64"), ("text", "binary")])
 
 
 def remove_repeats(
@@ -84,8 +84,8 @@ def remove_repeats(
     stretches = blocks.cogroup(job.repeated.deliver(repeated)).applyInArrow(
         lambda rows, parcels: job.send_stretches(rows, parcels), PARCELS
     )
-    verdicts = job.stretches.deliver(stretches).applyInArrow(lambda rows: job.judge(rows), PARCELS)
-    return blocks.cogroup(job.verdicts.deliver(verdicts)).applyInArrow(
+    rulings = job.stretches.deliver(stretches).applyInArrow(lambda rows: job.compare(rows), PARCELS)
+    return blocks.cogroup(job.rulings.deliver(rulings)).applyInArrow(
         lambda rows, parcels: job.cut(rows, parcels),
         "doc_id long, n_bytes long, n_removed long,"
         " spans array<struct<start: long, end: long>>, kept binary",
@@ -126,9 +126,9 @@ class _Job:
 
     def __init__(self, width: int, n_groups: int, common_from: int, max_fan_out: int) -> None:
         self._width, self._n_groups, self._common_from = width, n_groups, common_from
-        self.counts, self.repeated, self.stretches, self.verdicts = (
+        self.counts, self.repeated, self.stretches, self.rulings = (
             Route(schema, n_groups, max_fan_out)
-            for schema in (_ANCHOR_COUNTS, _REPEATED_ANCHORS, _STRETCHES, _VERDICTS)
+            for schema in (_ANCHOR_COUNTS, _REPEATED_ANCHORS, _STRETCHES, _RULINGS)
         )
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
@@ -157,7 +157,7 @@ class _Job:
         return self.repeated.pack(shard, pa.table(replies))
 
     def send_stretches(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        """The stretches for shards to judge, and verdicts on those that repeat in the block."""
+        """The stretches for shards to compare, and rulings on those that repeat in the block."""
         block, repeated = _Block(rows), self.repeated.unpack(parcels)
         stretches = self._stretches_of(block)
         found = pd.Index(repeated["key"].to_numpy()).get_indexer(stretches.key)
@@ -175,11 +175,11 @@ class _Job:
         ]
         return self.stretches.pack(block.number, pa.concat_tables(records))
 
-    def judge(self, parcels: pa.Table) -> pa.Table:
-        """The verdicts of a shard. Those that a block reached by itself have no text, and pass."""
+    def compare(self, parcels: pa.Table) -> pa.Table:
+        """The rulings of a shard. Those that a block reached by itself have no text, and pass."""
         records = self.stretches.unpack(parcels)
-        is_verdict = pc.equal(records["text"], b"")
-        passing, stretches = records.filter(is_verdict), records.filter(pc.invert(is_verdict))
+        is_ruling = pc.equal(records["text"], b"")
+        passing, stretches = records.filter(is_ruling), records.filter(pc.invert(is_ruling))
         stretch, first, n_windows = _repeated_windows(stretches, self._width)
         found = {
             "to": stretches["block"].to_numpy()[stretch],
@@ -187,12 +187,12 @@ class _Job:
             "n_windows": n_windows,
             "like": np.full(len(stretch), _REMOVED),
         }
-        verdicts = {name: np.append(values, passing[name]) for name, values in found.items()}
-        return self.verdicts.pack(group_of(parcels), pa.table(verdicts))
+        rulings = {name: np.append(values, passing[name]) for name, values in found.items()}
+        return self.rulings.pack(group_of(parcels), pa.table(rulings))
 
     def cut(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         block = _Block(rows)
-        starts, ends = _runs(_removed_windows(self.verdicts.unpack(parcels), len(block.data)))
+        starts, ends = _runs(_removed_windows(self.rulings.unpack(parcels), len(block.data)))
         is_removed = _covered(starts, ends + self._width - 1, len(block.data))
         starts, ends = _runs(is_removed, breaks=block.offsets)
         span_offsets = np.searchsorted(starts, block.offsets)
@@ -232,7 +232,7 @@ class _Job:
         return arrays.substrings(block.data, stretches.start, stretches.n_windows + self._width - 1)
 
     def _without_copies(self, block: _Block, stretches: _Stretches) -> tuple[_Stretches, pa.Table]:
-        """The first of each set of equal stretches, and the verdicts on the others."""
+        """The first of each set of equal stretches, and the rulings on the others."""
         codes = self._texts(block, stretches).dictionary_encode().indices.to_numpy()
         is_first = starts_run(np.maximum.accumulate(codes))
         firsts, copies = stretches.where(is_first), stretches.where(~is_first)
@@ -241,15 +241,15 @@ class _Job:
         return firsts, self._records(block, copies, like)
 
     def _records(
-        self, block: _Block, stretches: _Stretches, verdicts: np.ndarray | None = None
+        self, block: _Block, stretches: _Stretches, rulings: np.ndarray | None = None
     ) -> pa.Table:
-        """Stretches for their shards, or verdicts on them for the shard of the block's number."""
-        home, is_open = np.full(len(stretches.start), block.number), verdicts is None
+        """Stretches for their shards, or rulings on them for the shard of the block's number."""
+        home, is_open = np.full(len(stretches.start), block.number), rulings is None
         columns = {
             "to": stretches.key >> 32 if is_open else home,
             "start": stretches.start,
             "n_windows": stretches.n_windows,
-            "like": np.zeros_like(home) if is_open else verdicts,
+            "like": np.zeros_like(home) if is_open else rulings,
             "block": home,
             "doc_id": block.id_at(stretches.start),
             "text": self._texts(block, stretches) if is_open else pa.repeat(b"", len(home)),
@@ -299,8 +299,8 @@ def _repeated_windows(stretches: pa.Table, width: int) -> tuple[np.ndarray, ...]
     return stretch[starts], place[starts], ends - starts
 
 
-def _removed_windows(verdicts: pa.Table, n_positions: int) -> np.ndarray:
-    start, n_windows, like = (verdicts[name].to_numpy() for name in ("start", "n_windows", "like"))
+def _removed_windows(rulings: pa.Table, n_positions: int) -> np.ndarray:
+    start, n_windows, like = (rulings[name].to_numpy() for name in ("start", "n_windows", "like"))
     is_direct = like == _REMOVED
     removed = _covered(start[is_direct], (start + n_windows)[is_direct], n_positions)
     followers = np.flatnonzero(~is_direct)
