@@ -45,15 +45,21 @@ class Limits:
 
     Attributes:
         max_minutes: the longest time from a drop-off to the next pickup.
-        max_mph: the highest speed on the way there.
+        max_miles: the longest way there.
+        max_mph: the highest speed on that way.
         max_zones: how many of the busiest zones have known distances, which bounds their table.
             A cab in any other zone only takes fares in that same zone.
     """
 
     max_minutes: float = 60
+    max_miles: float = 4
     max_mph: float = 25
     max_zones: int = 2_000
 
+    def reach(self, n_slots: np.ndarray | int) -> np.ndarray:
+        """The miles that a cab may drive in so many slots."""
+        return np.minimum(n_slots * SLOT_SECONDS / SECONDS_PER_HOUR * self.max_mph, self.max_miles)
+
 
 def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
     """Two events per trip, each with its :data:`CELL`: a fare needs a cab, and it falls free.
@@ -144,7 +150,7 @@ class _Matching:
         self._duty, self._slot, self._is_cab, self._zone, self._n = (c[order] for c in columns)
         self._place, self._left = mileage.zones.get_indexer(self._zone), self._n.copy()
 
-        self._miles_per_slot = limits.max_mph * SLOT_SECONDS / SECONDS_PER_HOUR
+        self._reach = limits.reach
         # Rounding hides up to two slots of the real wait.
         self._patience = limits.max_minutes * SECONDS_PER_MINUTE / SLOT_SECONDS - 2
         # On this clock different duties lie further apart than any cab waits.
@@ -169,7 +175,7 @@ class _Matching:
             while self._left[run] and cabs and time[run] - time[cabs[-1]] <= self._patience:
                 wait = time[run] - time[cabs[-1]]
                 typical = self._miles[self._place[run], self._place[run]]
-                miles = min(typical, wait * self._miles_per_slot) if typical < np.inf else 0
+                miles = min(typical, self._reach(wait)) if typical < np.inf else 0
                 yield self._link(cabs[-1], run, miles)
                 if not self._left[cabs[-1]]:
                     cabs.pop()
@@ -182,7 +188,7 @@ class _Matching:
         for fare, first, last in zip(fares, firsts, lasts):
             waiting = cabs[first:last][::-1]
             miles = self._miles[self._place[fare], self._place[waiting]]
-            reach = (self._time[fare] - self._time[waiting]) * self._miles_per_slot
+            reach = self._reach(self._time[fare] - self._time[waiting])
             miles[(miles > reach) | (self._left[waiting] == 0)] = np.inf
             while first < last and self._left[fare] and miles[nearest := miles.argmin()] < np.inf:
                 yield self._link(waiting[nearest], fare, miles[nearest])

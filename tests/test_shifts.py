@@ -129,7 +129,7 @@ def test_links_are_one_to_one_and_can_be_driven(spark, busy_morning):
         cab, fare = by_id[link.previous_id], by_id[link.trip_id]
         hours = (fare.pickup_ts - cab.dropoff_ts) / timedelta(hours=1)
         assert 0 < 60 * hours <= limits.max_minutes
-        assert link.empty_miles <= limits.max_mph * hours
+        assert link.empty_miles <= min(limits.max_mph * hours, limits.max_miles)
 
 
 def test_yearly_summary_accounts_for_every_trip(spark, odd_data):
