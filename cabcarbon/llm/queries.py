@@ -173,7 +173,8 @@ WINDOW equal AS (PARTITION BY coalesce(text, ''))
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts, in which the largest id stays."""
-    schema, state = read_corpus_table(spark, data_dir).schema, scratch_folder(spark, "duplicates")
+    schema = read_corpus_table(spark, data_dir).select("doc_id", "text").schema
+    state = scratch_folder(spark, "duplicates")
     stream = DuplicateStream(spark, f"{data_dir}/documents.parquet", state, schema)
     stream.catch_up()
     digest = F.lower(F.hex("digest")).alias("text_sha256")

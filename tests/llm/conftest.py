@@ -1,12 +1,12 @@
 import pytest
 
-from tests.llm.corpus import prose, write_table
+from tests.llm.corpus import CLASHING, prose, write_table
 
 
 def _write_corpus(folder, texts):
-    rows = list(enumerate(texts))
+    rows, columns = list(enumerate(texts)), ["text", "lang", "held_out", *CLASHING]
     for name, table, types in (
-        ("documents", [(*row, "north") for row in rows], dict(text="string", lang="string")),
+        ("documents", [(*row, "north") for row in rows], dict.fromkeys(columns, "string")),
         ("labels", [(i, i % 2) for i, _ in rows], dict(quality="int32")),
     ):
         write_table(folder / f"{name}.parquet", table, doc_id="int64", **types)

@@ -50,7 +50,8 @@ def test_query_matches_its_sql(spark, request, query, dataset):
 
 
 @pytest.mark.parametrize("query", OTHERS)
-def test_empty_tables_give_no_rows(spark, empty_corpus, query):
+def test_odd_and_empty_tables_give_a_row_per_document(spark, odd_corpus, empty_corpus, query):
+    assert sorted(row.doc_id for row in query(spark, odd_corpus).collect()) == list(range(25))
     assert query(spark, empty_corpus).collect() == []
 
 
