@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding as column functions, for models of the merge type."""
 
 import re
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import binary_array, list_array, starts_run, utf8_bytes
+from cabcarbon.llm.arrays import binary_array, list_array, starts_run, struct_array, utf8_bytes
 from cabcarbon.llm.last_tokens import WordEncoder
 from cabcarbon.llm.piece_model import SPACE_MARK, Kind, PieceModel, parse_piece_model
 from cabcarbon.llm.tasks import SLICE_ROWS, map_text
@@ -34,7 +35,8 @@ class PieceCodec:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of each whole text between the begin and end ids. Null is the empty text."""
-        return map_text(text, self._encoder.encode, "array<int>")
+        # Spark would copy a bare Python call into every other one that uses its result.
+        return F.coalesce(map_text(text, self._encoder.encode, "array<int>"), F.array())
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each array of ids. Null ids add nothing, and a null array is the empty text.
@@ -50,6 +52,22 @@ class PieceCodec:
 
         return decode(ids)
 
+    def round_trip(self, text: Column | str = "text", packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and of the ``text`` that they decode to, in one pass.
+
+        With ``packed`` the ids are one byte string of little-endian unsigned 32-bit integers.
+        """
+        result = f"struct<ids: {'binary' if packed else 'array<int>'}, text: string>"
+        return map_text(text, partial(self._round_trip, packed), result)
+
+    def _round_trip(self, packed: bool, texts: pa.Array) -> pa.Array:
+        ids = self._encoder.encode(texts)
+        decoded = self._decoder.decode(ids)
+        if packed:
+            data = ids.values.to_numpy().astype("<u4").view(np.uint8)
+            ids = binary_array(data, 4 * ids.offsets.to_numpy())
+        return struct_array(ids=ids, text=decoded)
+
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:

@@ -7,11 +7,9 @@ name ends in ``_SQL`` states a result in plain DuckDB SQL, for the tests to comp
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import binary_array, offsets_of
 from cabcarbon.llm.class_model import train_class_model
 from cabcarbon.llm.decontamination import find_leaks, index_benchmark
 from cabcarbon.llm.exact_duplicates import DuplicateStream
@@ -57,19 +55,13 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of token ids, with digests of the ids and of their decoded text."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(ids: pa.Array) -> pa.Array:
-        data = ids.flatten().to_numpy().astype("<u4").view("u1")
-        return binary_array(data, 4 * offsets_of(ids.value_lengths().to_numpy()))
-
-    codec = load_piece_codec(spark)
-    encoded = read_corpus_table(spark, data_dir).select("doc_id", codec.encode().alias("ids"))
+    coded = load_piece_codec(spark).round_trip(packed=True)
+    encoded = read_corpus_table(spark, data_dir).select("doc_id", coded.alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.expr("length(coded.ids) div 4 AS n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"),
     )
 
 

@@ -40,8 +40,9 @@ def map_text(text: Column | str, compute: Callable[[pa.Array], pa.Array], result
     shared = share(SparkSession.active(), compute)
 
     @F.arrow_udf(result)
-    def on_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([shared.value(texts[rows]) for rows in slices(texts)])
+    def on_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (shared.value(texts[rows]) for rows in slices(texts))
 
     return on_texts(valid_text(text))
 
