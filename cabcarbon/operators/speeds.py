@@ -1,28 +1,24 @@
 """Typical speeds, measured so that the absurd ones that pass cleaning do not distort them."""
 
-import json
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Row
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import small_frame
+from cabcarbon.frames import broadcast_if_small, small_frame
 from cabcarbon.functions.measures import service_number
+from cabcarbon.functions.numbers import magnitude_band
 from cabcarbon.operators.ordering import exact_median
 from cabcarbon.schema import SERVICE_NAMES
 from cabcarbon.session import stash
-from cabcarbon.sql_text import string
 
 # Speeds are clipped in cells, one for each service and hour of the day.
 _HOURS = 24
-_N_CELLS = len(SERVICE_NAMES) * _HOURS
 
 # Keeps rounding error from discarding a speed that lies exactly on the limit.
 _SLACK_MPH = 1e-9
-# A variance this much smaller than the mean square it came from has lost too many digits.
-_MIN_VARIANCE_SHARE = 1e-6
+_FIRST_RESOLUTION = 16
+_SLICES = 1_024
 
 
 def _timed_mph() -> Column:
@@ -41,21 +37,13 @@ def hour_weekday_profile(trips: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class _Limits:
-    """The speeds that a cell still keeps, and a value near their mean to take sums around."""
-
-    low: float = -math.inf
-    high: float = math.inf
-    centre: float = 0.0
-
-
 def clip_speeds(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Mean speed per service and hour, before and after repeatedly discarding outliers.
 
     Each pass discards the speeds over ``sigmas`` standard deviations from the mean of those left,
-    until none goes. What is left is always one range of speeds, so a cell's whole state is two
-    limits. Trips are read once; the passes run over stored counts of distinct speeds.
+    until none goes. The passes run on the sums of bands of speeds, whose number does not depend on
+    the trips. Only bands that some pass's limit fell into are summed again, in finer slices, until
+    every band is kept or discarded whole and the outcome is therefore exact.
     """
     cell_number = (service_number() * _HOURS + F.col("hour_of_day")).cast("int")
     speeds = stash(
@@ -64,18 +52,18 @@ def clip_speeds(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
         .agg(F.expr("count_if(trip_seconds > 0) AS n_trips"))
         .where("n_trips > 0")
     )
-    start = _describe(speeds, dict.fromkeys(range(_N_CELLS), _Limits()))
-    kept, limits = dict(start), dict.fromkeys(start, _Limits())
-    while limits := {
-        cell: tighter
-        for cell, current in limits.items()
-        if (tighter := _tighten(current, kept[cell], sigmas))
-    }:
-        kept |= _describe(speeds, limits)
+    band = magnitude_band(F.col("mph"), _FIRST_RESOLUTION)
+    bands = _sum_bands(speeds, F.expm1(band / _FIRST_RESOLUTION))
+    while True:
+        outcomes = {cell: _clip(own, sigmas) for cell, own in bands.groupby("cell")}
+        cut = [label for _, labels in outcomes.values() for label in labels]
+        if not cut:
+            break
+        bands = pd.concat([bands.drop(cut), _slices(speeds, bands.loc[cut])], ignore_index=True)
     rows = [
         (SERVICE_NAMES[cell // _HOURS], cell % _HOURS)
-        + (start[cell].n_trips, start[cell].mean, end.n_trips, end.mean, end.fastest)
-        for cell, end in sorted(kept.items())
+        + (*_count_and_mean(bands[bands.cell == cell]), *_count_and_mean(kept), kept.high.max())
+        for cell, (kept, _) in outcomes.items()
     ]
     return small_frame(
         trips.sparkSession,
@@ -85,35 +73,57 @@ def clip_speeds(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def _describe(speeds: DataFrame, limits: Mapping[int, _Limits]) -> dict[int, Row]:
-    """Count, range and moments of the speeds within each given cell's limits."""
-    by_cell = json.dumps([vars(limits[c]) if c in limits else None for c in range(_N_CELLS)])
-    schema = "array<struct<low: double, high: double, centre: double>>"
-    described = (
-        speeds.selectExpr("*", f"from_json({string(by_cell)}, '{schema}')[cell] AS limits")
-        .where("mph BETWEEN limits.low AND limits.high")
-        .selectExpr("*", "mph - limits.centre AS offset")
-        .groupBy("cell")
+def _sum_bands(speeds: DataFrame, centre: Column, *keys: str) -> pd.DataFrame:
+    """The count, range, mean and ``scatter`` of the speeds around each value of ``centre``."""
+    offsets, squares = "sum(n_trips * (mph - centre))", "sum(n_trips * pow(mph - centre, 2))"
+    return (
+        speeds.withColumn("centre", centre)
+        .groupBy("cell", "centre", *keys)
         .agg(
-            F.expr("sum(n_trips) AS n_trips"),
-            F.expr("min(mph) AS slowest"),
-            F.expr("max(mph) AS fastest"),
-            F.expr("min(limits.centre) + sum(n_trips * offset) / sum(n_trips) AS mean"),
-            F.expr("sum(n_trips * offset * offset) / sum(n_trips) AS square"),
+            F.expr("sum(n_trips) AS n"),
+            F.expr("min(mph) AS low"),
+            F.expr("max(mph) AS high"),
+            F.expr(f"{offsets} / sum(n_trips) AS offset"),
+            F.expr(f"{squares} AS squares"),
+        )
+        .selectExpr(
+            "cell",
+            "n",
+            "low",
+            "high",
+            "least(greatest(centre + offset, low), high) AS mph",
+            "if(low < high, greatest(squares - n * offset * offset, 0), 0) AS scatter",
         )
+        .toArrow()
+        .to_pandas()
     )
-    return {row.cell: row for row in described.collect()}
-
-
-def _tighten(limits: _Limits, kept: Row, sigmas: float) -> _Limits | None:
-    """The limits for a cell's next pass, or ``None`` if that pass would discard nothing."""
-    if kept.slowest == kept.fastest:
-        return None
-    variance = kept.square - (kept.mean - limits.centre) ** 2
-    if variance < _MIN_VARIANCE_SHARE * kept.square:
-        return _Limits(limits.low, limits.high, centre=kept.mean)
-    reach = sigmas * math.sqrt(variance) + _SLACK_MPH
-    low, high = kept.mean - reach, kept.mean + reach
-    if low <= kept.slowest and kept.fastest <= high:
-        return None
-    return _Limits(max(low, limits.low), min(high, limits.high), centre=kept.mean)
+
+
+def _slices(speeds: DataFrame, bands: pd.DataFrame) -> pd.DataFrame:
+    ends = list(bands[["cell", "low", "high"]].itertuples(index=False))
+    ranges = small_frame(speeds.sparkSession, ends, "cell int, first double, last double")
+    inside = speeds.join(broadcast_if_small(ranges, len(ends)), "cell")
+    width = f"((last - first) / {_SLICES})"
+    centre = F.expr(f"first + rint((mph - first) / {width}) * {width}")
+    return _sum_bands(inside.where("mph BETWEEN first AND last"), centre, "first")
+
+
+def _count_and_mean(bands: pd.DataFrame) -> tuple[int, float]:
+    return bands.n.sum(), np.average(bands.mph, weights=bands.n)
+
+
+def _clip(bands: pd.DataFrame, sigmas: float) -> tuple[pd.DataFrame, pd.Index]:
+    """The bands of one cell that stay, going by their means, and those that a limit fell into."""
+    n, low, high, mph, scatter = bands[["n", "low", "high", "mph", "scatter"]].to_numpy().T
+    stays, is_cut = np.ones(len(n), bool), np.zeros(len(n), bool)
+    while True:
+        mean = np.average(mph[stays], weights=n[stays])
+        variance = (scatter + n * (mph - mean) ** 2)[stays].sum() / n[stays].sum()
+        reach = sigmas * np.sqrt(variance) + _SLACK_MPH
+        side_of_low, side_of_high, side = (
+            np.sign(speed - mean) * (abs(speed - mean) > reach) for speed in (low, high, mph)
+        )
+        is_cut |= stays & (side_of_low != side_of_high)
+        if not side[stays].any() or side[stays].all():
+            return bands[stays], bands.index[is_cut]
+        stays &= side == 0
