@@ -26,6 +26,7 @@ _FILLER = 0
 _HALVES_AT_ONCE = 512
 _EXTRA_DIMENSIONS = 8
 _N_SHARDS = 4
+_N_STRIPES = 32
 
 
 class Passages:
@@ -140,7 +141,8 @@ def fit_latent_space(
     squares, rotation = np.linalg.eigh(moments)
     main = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
     folding = rotation[:, main] / np.sqrt(squares[main] + ridge)
-    return LatentSpace(idf, idf[:, None] * (basis @ folding))
+    basis *= idf[:, None]
+    return LatentSpace(idf, _multiply_in_place(basis, folding))
 
 
 def _sum_over(
@@ -158,8 +160,8 @@ def _sum_over(
             matrix = passages.tf_idf(idf)
             matrix.values[:] *= scales[rows][passages.texts[matrix.rows]]
             total += product(matrix, shared.value, chance)
-        stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _N_SHARDS)]
-        return pa.table({"group": np.arange(_N_SHARDS, dtype=np.int32), "cells": stripes})
+        stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _N_STRIPES)]
+        return pa.table({"group": np.arange(_N_STRIPES, dtype=np.int32), "cells": stripes})
 
     def of_stripe(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["cells"].to_pylist()))
@@ -167,8 +169,8 @@ def _sum_over(
 
     schema = "group int, cells binary"
     parts = in_groups(texts, _N_SHARDS, "text").applyInArrow(of_shard, schema)
-    stripes = by_group(parts, _N_SHARDS).applyInArrow(of_stripe, schema)
-    cells = b"".join(stripe.cells for stripe in sorted(stripes.collect()))
+    stripes = by_group(parts, _N_STRIPES).applyInArrow(of_stripe, schema)
+    cells = bytearray().join(stripe.cells for stripe in sorted(stripes.collect()))
     shared.destroy()
     return np.frombuffer(cells, np.float32)
 
@@ -176,8 +178,16 @@ def _sum_over(
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:
     """An orthonormal basis of the columns' span. The second round removes the first's rounding."""
     for _ in range(2):
-        blocks = (block.astype(float) for block in np.array_split(vectors, 16))
+        blocks = (block.astype(float) for block in np.array_split(vectors, _N_STRIPES))
         squares, rotation = np.linalg.eigh(sum(block.T @ block for block in blocks))
         spanned = squares > 1e-10 * squares[-1]
-        vectors = vectors @ (rotation[:, spanned] / np.sqrt(squares[spanned])).astype(np.float32)
+        vectors = _multiply_in_place(vectors, rotation[:, spanned] / np.sqrt(squares[spanned]))
     return vectors
+
+
+def _multiply_in_place(tall: np.ndarray, small: np.ndarray) -> np.ndarray:
+    """``tall @ small`` in the memory of ``tall``. The product must have no more columns than it."""
+    product = tall.reshape(-1)[: len(tall) * small.shape[1]].reshape(len(tall), -1)
+    for rows, target in zip(np.array_split(tall, _N_STRIPES), np.array_split(product, _N_STRIPES)):
+        target[:] = rows @ small.astype(tall.dtype)
+    return product

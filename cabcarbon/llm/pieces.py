@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding as column functions, for models of the merge type."""
 
 import re
-from functools import partial
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -71,7 +71,12 @@ class PieceCodec:
 
 class _Encoder:
     def __init__(self, model: PieceModel) -> None:
-        self._words, self._frame = WordEncoder(model), [model.begin_id, model.end_id]
+        self._model, self._frame = model, [model.begin_id, model.end_id]
+
+    @cached_property
+    def _words(self) -> WordEncoder:
+        """Made by each worker, as the tables are many times the size of the model."""
+        return WordEncoder(self._model)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each distinct word of the texts is encoded once, and the ids are pieced together."""
