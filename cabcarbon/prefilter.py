@@ -40,6 +40,10 @@ class KeyFilter:
         """The rows whose ``key`` is listed and a few others, without any shuffle of ``rows``."""
         return self._with_bit(rows, key, 1)
 
+    def impossible(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rows that :meth:`possible` leaves out, likewise without a shuffle."""
+        return self._with_bit(rows, key, 0)
+
     def among(self, rows: DataFrame, key: Column) -> DataFrame:
         """Exactly the rows whose ``key`` is listed."""
         return self.possible(rows, key).join(self._keys, key == self._keys._listed, "semi")
@@ -47,7 +51,7 @@ class KeyFilter:
     def without(self, rows: DataFrame, key: Column) -> DataFrame:
         """Exactly the other rows. They are read twice, and only the doubtful ones shuffled."""
         cleared = self.possible(rows, key).join(self._keys, key == self._keys._listed, "anti")
-        return self._with_bit(rows, key, 0).union(cleared)
+        return self.impossible(rows, key).union(cleared)
 
     def _place(self, key: Column) -> tuple[Column, Column]:
         hashed = F.xxhash64(key)
