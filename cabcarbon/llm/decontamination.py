@@ -152,11 +152,13 @@ def drop_leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:
 
 
 def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
+    """A row's key. With the id in it, the copies of one text do not meet in one task."""
+    doc_id = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
+    return F.unhex(F.sha2(F.concat(F.sha2(valid_text("text"), 256), doc_id), 256))
 
 
 def _leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:
-    """One row for each distinct text and item that it leaks: ``digest`` and ``match``."""
+    """One row for each distinct document and item that it leaks: ``digest`` and ``match``."""
 
     def listed(matches: Column) -> DataFrame:
         return docs.select(_digest().alias("digest"), F.explode(matches).alias("match"))

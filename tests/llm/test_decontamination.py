@@ -75,6 +75,11 @@ def test_a_corpus_that_is_nothing_but_one_item(spark):
     assert leaks(spark, [(None, prose(1), None)], [(1, prose(1))] * 3) == [[None]] * 3
 
 
+def test_rows_that_share_an_id_or_a_text_are_each_judged_by_their_own_text(spark):
+    rows = [(1, prose(1)), (1, prose(2)), (2, prose(1)), (None, prose(1)), (None, None)]
+    assert sorted(leaks(spark, [(7, prose(1), None)], rows)) == [[], [], [7], [7], [7]]
+
+
 def test_an_empty_benchmark_is_never_leaked(spark):
     assert leaks(spark, [], [(1, prose(1))]) == [[]]
 
