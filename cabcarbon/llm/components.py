@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabcarbon.llm.crowds import Crowds
 from cabcarbon.session import checkpoint
 
 
@@ -17,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         parents = checkpoint(links.groupBy("high").agg(F.min("low").alias("parent")))
         of_low = parents.select(F.col("high").alias("low"), F.col("parent").alias("beyond"))
-        joined = links.join(of_low, "low", "left").join(parents, "high")
+        roots = Crowds(links.groupBy("low").count())
+        joined = roots.join(links, of_low, "low", "left").join(parents, "high")
         ends = [
             F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("parent")),
             F.coalesce("beyond", "low"),

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabcarbon.llm.crowds import Crowds, with_summary
 from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, scratch_folder, session_with
 from cabcarbon.sources.storage import Storage
@@ -107,9 +108,9 @@ class DuplicateStream:
         seen = self._spark.read.schema(_SIGHTINGS).parquet(*[self._sightings] * is_started)
         seen = seen.withColumn("content", F.struct("digest", "variant"))
         own = F.struct("doc_id", "file", "row")
-        groups = seen.groupBy("content").agg(F.max(own).alias("keeper"), F.count("*").alias("n"))
+        group = F.max(own).alias("keeper"), F.count("*").alias("n")
         keeper = F.coalesce("keeper", own)
-        return seen.join(checkpoint(groups.where("n > 1")), "content", "left").select(
+        return with_summary(seen, "content", *group, only="n > 1", how="left").select(
             "doc_id",
             keeper.doc_id.alias("keep_id"),
             F.coalesce("n", F.lit(1)).alias("group_size"),
@@ -153,8 +154,8 @@ class DuplicateStream:
         )
         rows = KeyFilter(hit.select("digest")).possible(scan(new_files), F.col("digest"))
         variant = F.when(F.col("text") != F.col("first_text"), F.col("text"))
-        compared = rows.join(first_texts, "digest").withColumn("variant", variant)
-        return compared.select(_SIGHTING_COLUMNS)
+        paired = Crowds(hit.select("digest", "n")).join(rows, first_texts, "digest")
+        return paired.withColumn("variant", variant).select(_SIGHTING_COLUMNS)
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

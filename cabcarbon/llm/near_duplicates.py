@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.llm.components import connected_components
+from cabcarbon.llm.crowds import Crowds, with_summary
 from cabcarbon.llm.sketches import Similarity
 from cabcarbon.llm.tasks import map_text, valid_text
 from cabcarbon.prefilter import KeyFilter
@@ -54,12 +55,7 @@ def near_duplicate_groups(
     sketched = stash(texts.select("doc_id", digest, sketch).select("doc_id", "digest", "sketch.*"))
     linkable = sketched.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
-    originals = linkable.groupBy("digest").agg(F.min("doc_id").alias("low"), _several("doc_id"))
-    copies = checkpoint(
-        linkable.join(checkpoint(originals.where("several")), "digest")
-        .where(F.col("doc_id") > F.col("low"))
-        .select("doc_id", "digest", "low")
-    )
+    copies = _later_copies(linkable.select("doc_id", "digest"))
     members = _bucket_members(linkable.join(copies, ["doc_id", "digest"], "left_anti"))
     candidates = checkpoint(_in_first_groups(members, part_shingles))
     texts = stash(KeyFilter(candidates.select("doc_id")).among(texts, F.col("doc_id")))
@@ -72,8 +68,8 @@ def near_duplicate_groups(
     if sizes.where(F.col("n_outside") > _CROWDED_PARTS).count():
         doubtful = checkpoint(_without_loners(doubtful, texts, similarity))
         sizes = _group_sizes(doubtful, part_shingles)
-    late_links = compare(doubtful.join(sizes, "group"), _tiles_with_outsiders())
-    late_links, n_late = checkpoint_counted(late_links)
+    sized = Crowds(sizes.select("group", "n_members")).join(doubtful, sizes, "group")
+    late_links, n_late = checkpoint_counted(compare(sized, _tiles_with_outsiders()))
     if n_late:
         components = connected_components(late_links.union(components))
 
@@ -100,15 +96,22 @@ def _n_parts(weight: Column, part_shingles: int) -> Column:
     return F.ceil(weight / part_shingles)
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    """The rows whose ``digest`` a smaller id has too, with the smallest such id as ``low``."""
+    low = F.min("doc_id").alias("low")
+    repeated = with_summary(digests, "digest", low, _several("doc_id"), only="several")
+    return checkpoint(repeated.where("doc_id > low").select("doc_id", "digest", "low"))
+
+
 def _bucket_members(sketched: DataFrame) -> DataFrame:
     """The members of all buckets that have several, each with the bucket's ``hub``.
 
     That is the member whose buckets are largest in total, as the original among its variants is.
     """
     entries = sketched.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), _several("doc_id"))
+    size = F.count("*").alias("size")
     candidates = checkpoint(
-        entries.join(checkpoint(buckets.where("several")), "bucket")
+        with_summary(entries, "bucket", size, _several("doc_id"), only="several")
         .groupBy("doc_id")
         .agg(
             (F.max("n_shingles") + _SHINGLES_PER_ROW).alias("weight"),
@@ -116,11 +119,10 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
         )
     )
     centrality = F.expr("reduce(buckets.size, 0L, (total, size) -> total + size) AS centrality")
-    members = candidates.withColumn("hub", F.struct(centrality, "doc_id")).select(
-        "doc_id", "weight", "hub", F.explode("buckets.bucket").alias("bucket")
+    members = candidates.withColumn("own", F.struct(centrality, "doc_id")).select(
+        "doc_id", "weight", "own", F.explode("buckets.bucket").alias("bucket")
     )
-    hubs = checkpoint(members.groupBy("bucket").agg(F.max("hub").alias("hub")))
-    return checkpoint(members.drop("hub").join(hubs, "bucket"))
+    return checkpoint(with_summary(members, "bucket", F.max("own").alias("hub")).drop("own"))
 
 
 def _in_first_groups(members: DataFrame, part_shingles: int) -> DataFrame:
@@ -129,7 +131,7 @@ def _in_first_groups(members: DataFrame, part_shingles: int) -> DataFrame:
         F.max("hub").doc_id.alias("group"), F.max("weight").alias("weight")
     )
     n_parts = _n_parts(F.sum("weight"), part_shingles).alias("n_parts")
-    return candidates.join(checkpoint(candidates.groupBy("group").agg(n_parts)), "group").select(
+    return with_summary(candidates, "group", n_parts).select(
         "doc_id",
         F.col("doc_id").alias("component_id"),
         "group",
@@ -154,12 +156,10 @@ def _open_members(members: DataFrame, candidates: DataFrame, components: DataFra
     labelled = members.join(known, "doc_id").withColumn(
         "component_id", F.coalesce("component_id", "doc_id")
     )
-    buckets = labelled.groupBy("bucket").agg(
-        _several("component_id"), _several("first_part", "apart")
-    )
-    opened = checkpoint(buckets.where("several AND apart").select("bucket"))
+    signs = _several("component_id"), _several("first_part", "apart")
+    opened = with_summary(labelled, "bucket", *signs, only="several AND apart")
     columns = F.col("hub.doc_id").alias("group"), "doc_id", "component_id", "weight"
-    return labelled.join(opened, "bucket").select(*columns).distinct()
+    return opened.select(*columns).distinct()
 
 
 def _without_loners(doubtful: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,16 +173,14 @@ def _without_loners(doubtful: DataFrame, texts: DataFrame, similarity: Similarit
     documents = members.join(texts, "doc_id").distinct().withColumn("row", F.xxhash64("text"))
     sets = stash(documents.select("doc_id", "component_id", "row", hashes.alias("shingle")))
     shingles = sets.withColumn("shingle", F.explode("shingle"))
-    spread = checkpoint(shingles.groupBy("shingle").agg(_several("component_id")).where("several"))
     counts = (
-        shingles.join(spread, "shingle", "left")
+        with_summary(shingles, "shingle", _several("component_id"), only="several", how="left")
         .groupBy("doc_id", "row")
         .agg(F.expr("count(several) AS n_shared"), F.expr("count_if(several IS NULL) AS n_own"))
     )
     counted = checkpoint(doubtful.join(counts, "doc_id"))
-    fewest = checkpoint(counted.groupBy("group").agg(F.min("n_own").alias("fewest")))
     return (
-        counted.join(fewest, "group")
+        with_summary(counted, "group", F.min("n_own").alias("fewest"))
         .where(f"100 * n_shared >= {similarity.min_percent} * (n_shared + n_own + fewest)")
         .select("group", "doc_id", "component_id", "weight")
         .distinct()
@@ -191,8 +189,11 @@ def _without_loners(doubtful: DataFrame, texts: DataFrame, similarity: Similarit
 
 def _group_sizes(doubtful: DataFrame, part_shingles: int) -> DataFrame:
     """Each group's ``largest`` component, and the number of parts inside and outside of it."""
-    weights = doubtful.groupBy("group", "component_id").agg(F.sum("weight").alias("weight"))
+    weights = doubtful.groupBy("group", "component_id").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("n_members")
+    )
     groups = weights.groupBy("group").agg(
+        F.sum("n_members").alias("n_members"),
         F.max_by("component_id", "weight").alias("largest"),
         _n_parts(F.max("weight"), part_shingles).alias("n_inside"),
         _n_parts(F.sum("weight") - F.max("weight"), part_shingles).alias("n_outside"),

@@ -5,7 +5,8 @@ from weakref import WeakSet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import broadcast_if_small
+from cabcarbon.frames import can_broadcast
+from cabcarbon.llm.crowds import Crowds
 from cabcarbon.llm.warc_source import WarcDataSource
 from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, checkpoint_counted, ship_package
@@ -50,14 +51,8 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     payload = F.coalesce("html", F.lit("")).cast("binary")
     key = F.sha2(payload, 256).alias("key")
     rows = pages.select("page_id", "url", payload.alias("payload"), key)
-    repeated = (
-        rows.where(F.length("payload") >= min_revisit_bytes)
-        .groupBy("key")
-        .agg(F.max("page_id").alias("original"), F.min("page_id").alias("lowest"))
-        .where(F.col("lowest") < F.col("original"))
-    )
     is_revisit = F.coalesce(F.col("page_id") < F.col("original"), F.lit(False))
-    records = rows.join(broadcast_if_small(*checkpoint_counted(repeated)), "key", "left").select(
+    records = _with_originals(rows, min_revisit_bytes).select(
         F.when(is_revisit, REVISIT).otherwise(RESPONSE).alias("record_type"),
         _record_id("page_id").alias("record_id"),
         F.coalesce("url", F.lit("about:blank")).alias("target_uri"),
@@ -72,6 +67,23 @@ def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = 1000)
     records.write.format("warc").mode("append").save(folder)
 
 
+def _with_originals(rows: DataFrame, min_bytes: int) -> DataFrame:
+    """Add ``original``: the largest id with the row's payload, if that is long and has several."""
+    repeated, n_repeated = checkpoint_counted(
+        rows.where(F.length("payload") >= min_bytes)
+        .groupBy("key")
+        .agg(*map(F.expr, ["max(page_id) AS original", "min(page_id) AS lowest", "count(*) AS n"]))
+        .where("lowest < original")
+    )
+    originals = repeated.select("key", "original")
+    if can_broadcast(n_repeated):
+        return rows.join(F.broadcast(originals), "key", "left")
+    listed, key = KeyFilter(repeated.select("key")), F.col("key")
+    crowds = Crowds(repeated.select("key", "n"))
+    joined = crowds.join(listed.possible(rows, key), originals, "key", "left")
+    return joined.unionByName(listed.impossible(rows, key), allowMissingColumns=True)
+
+
 def _record_id(page_id: str) -> Column:
     """A name-based UUID of a page and its payload, so a revisit can work out its response's."""
     digits = F.md5(F.concat_ws(":", page_id, "key"))
@@ -109,5 +121,6 @@ def read_pages(spark: SparkSession, folder: str, content: Column | None = None)
         .select("record_id", "content", F.col("page_id").alias("refers_to"))
         .dropDuplicates(["record_id"])
     )
-    resolved = revisits.join(checkpoint(originals), "record_id", "left")
+    much_revisited = Crowds(revisits.groupBy("record_id").count())
+    resolved = much_revisited.join(revisits, checkpoint(originals), "record_id", "left")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("record_id")
