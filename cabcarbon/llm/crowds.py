@@ -1,9 +1,12 @@
 """Joins that stay even when one key, such as the digest of a much-copied text, has many rows.
 
-Spark splits skewed joins by itself only under adaptive execution, which the batches of a stateful
-stream go without. Here the crowded keys are salted by their counted sizes, and no others.
+Spark splits skewed joins by itself only under adaptive execution, and only in some plans. Here the
+crowded keys are salted by their counted sizes, and no others.
 """
 
+import json
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,17 +26,17 @@ class Crowds:
 
     def __init__(self, sizes: DataFrame) -> None:
         crowded = sizes.toDF("key", "size").where(F.col("size") > ROWS_PER_SALT)
-        n_salts = F.ceil(F.max("size") / ROWS_PER_SALT).alias("_wanted")
-        hashed = crowded.groupBy(F.xxhash64("key").alias("_crowd")).agg(n_salts)
-        largest = hashed.orderBy(F.desc("_wanted"), "_crowd").limit(MAX_CROWDS)
-        self._crowds = checkpoint(largest) if crowded.count() else None
+        largest = crowded.select(F.xxhash64("key"), "size").orderBy(F.desc("size")).take(MAX_CROWDS)
+        self._n_salts = {
+            hashed: min(math.ceil(size / ROWS_PER_SALT), MAX_SALTS) for hashed, size in largest
+        }
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """An inner or left join of ``rows`` with a ``table`` that has few rows for each ``key``.
 
         A crowd is dealt out by a hash of all its columns, and its row in ``table`` is copied.
         """
-        if self._crowds is None:
+        if not self._n_salts:
             return rows.join(table, key, how)
         own_salt = F.pmod(F.xxhash64(*rows.columns), "_n_salts")
         salted = self._with_salt(rows, key, own_salt)
@@ -41,8 +44,12 @@ class Crowds:
         return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
     def _with_salt(self, rows: DataFrame, key: str, salt: Column) -> DataFrame:
-        sized = rows.join(F.broadcast(self._crowds), F.xxhash64(key) == F.col("_crowd"), "left")
-        sized = sized.withColumn("_n_salts", F.expr(f"least(coalesce(_wanted, 1), {MAX_SALTS})"))
+        # As one literal, the list reaches Spark without a Python worker.
+        listed = json.dumps([{"_crowd": hashed, "_n": n} for hashed, n in self._n_salts.items()])
+        entries = F.from_json(F.lit(listed), "array<struct<_crowd: long, _n: long>>")
+        crowds = rows.sparkSession.range(1, numPartitions=1).select(F.inline(entries))
+        sized = rows.join(F.broadcast(crowds), F.xxhash64(key) == F.col("_crowd"), "left")
+        sized = sized.withColumn("_n_salts", F.coalesce("_n", F.lit(1)))
         return sized.select(*rows.columns, salt.alias("_salt"))
 
 
