@@ -3,10 +3,10 @@
 A text's tokens are its words, with A to Z lower-cased, and then one end token. A token's
 probability is that of its class after the previous class, times that of the token in its class.
 
-The vocabulary is a Spark table with every training word's exact count. Classes are learned for a
-fixed number of *units*: the most frequent words each by itself, and all other words pooled by their
-last three bytes, which also gives unseen words a class. Tasks hold the counts of the frequent
-words, which are the hot keys, and only the rare words are looked up by a join.
+The vocabulary is a Spark table with every training word's exact count, and every word in it is
+clustered by its own neighbours. Only an unseen word takes its class from its last three bytes.
+Tasks hold all classes by word number, and the spellings and counts of the frequent words, which are
+the hot keys. The rare words are looked up by a join.
 """
 
 from collections.abc import Iterator
@@ -15,19 +15,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import from_each_byte, list_array, mix, struct_array
+from cabcarbon.llm.arrays import from_each_byte, list_array, mix, offsets_of, struct_array
 from cabcarbon.llm.tasks import map_text, slices, valid_text
-from cabcarbon.llm.word_classes import class_bigrams, exchange_clustering
+from cabcarbon.llm.word_bigrams import BOUNDARY, WordBigrams, pack
+from cabcarbon.llm.word_classes import count_class_bigrams, exchange_clustering, exchange_words
 from cabcarbon.llm.words import Words, split_words
-from cabcarbon.session import share, ship_package, stash
+from cabcarbon.session import checkpoint, freeing_shuffles, share, ship_package, stash
 
-_BOUNDARY = 0
 _N_POOLS = 512
 _ENDING_BYTES = 3
 _LONGEST_HELD_WORD = 64
+_BUCKETS_PER_POOL = 16
+_SLICES_PER_CHUNK = 6
+_CHUNKS = "tokens binary, word array<binary>, pool array<int>, n array<long>"
 
 
 def _words_of(texts: pa.Array) -> Words:
@@ -35,7 +38,7 @@ def _words_of(texts: pa.Array) -> Words:
 
 
 def _pools(words: Words) -> np.ndarray:
-    """The unit, from 1 to ``_N_POOLS``, that each word's ending belongs to."""
+    """The pool, from 1 to ``_N_POOLS``, that each word's ending belongs to."""
     lengths = np.minimum(words.ends - words.starts, _ENDING_BYTES)
     endings = from_each_byte(words.data, "<u4")[words.ends - lengths] & (1 << 8 * lengths) - 1
     return 1 + (mix(endings.view(np.uint64)) % _N_POOLS).astype(np.int32)
@@ -46,50 +49,52 @@ def _look_up(words: pa.Array, listed: pa.Array) -> np.ndarray:
     return pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
 
 
-def _unit_pairs(words: Words, ranks: np.ndarray, n_single: int) -> tuple[np.ndarray, np.ndarray]:
-    """The unit before each token, and its own. The words below rank ``n_single`` are not pooled."""
-    units = np.where(ranks < n_single, 1 + _N_POOLS + ranks, _pools(words))
-    tokens = np.insert(units, words.offsets[1:], _BOUNDARY)
-    return np.roll(tokens, 1), tokens
-
-
 @dataclass(frozen=True)
 class _HeldPart:
     """What tasks hold of the model.
 
     ``steps[a, b]`` is the log10 probability of class ``b`` after ``a``, less the log10 of the
     smoothed number of tokens in ``b``. A token's own smoothed count completes its probability.
+    ``classes`` has those of the boundary, of each pool's unseen words, and of ``words``.
     """
 
     words: pa.Array
     log_counts: np.ndarray
-    n_single: int
     classes: np.ndarray
     steps: np.ndarray
 
-    SCORES = "struct<n_words: long, held_sum: double, class_sum: double, rare: array<binary>>"
+    SCORES = """struct<
+        n_words: long, held_sum: double, classes: array<short>,
+        rare: array<struct<place: int, word: binary>>
+    >"""
 
     def score(self, texts: pa.Array) -> pa.Array:
         words = _words_of(texts)
         strings = words.strings()
         ranks = _look_up(strings, self.words)
-        before, own = _unit_pairs(words, ranks, self.n_single)
-        steps = self.steps[self.classes[before], self.classes[own]]
-        rare = np.flatnonzero(ranks == len(self.words))
+        is_rare, owners = ranks == len(self.words), words.owners()
+        classes = self.classes[np.where(is_rare, _pools(words), 1 + _N_POOLS + ranks)]
+        rare = np.flatnonzero(is_rare)
+        places = (rare - words.offsets[owners[rare]]).astype(np.int32)
+        listed = struct_array(place=places, word=strings.take(rare))
         log_counts = np.append(self.log_counts, 0)[ranks]
         return struct_array(
             n_words=words.per_text(),
-            held_sum=np.bincount(words.owners(), log_counts, len(texts)).astype(float),
-            class_sum=np.add.reduceat(steps, words.offsets[:-1] + np.arange(len(texts))),
-            rare=list_array(np.searchsorted(rare, words.offsets), strings.take(rare)),
+            held_sum=np.bincount(owners, log_counts, len(texts)).astype(float),
+            classes=list_array(words.offsets, classes.astype(np.int16)),
+            rare=list_array(np.searchsorted(rare, words.offsets), listed),
         )
 
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """``vocabulary`` has each ``word`` and its count ``n``. The totals include end tokens."""
+    """``vocabulary`` has each ``word``, its count ``n``, and its ``number`` in ``classes``.
+
+    The totals include end tokens.
+    """
 
     vocabulary: DataFrame
+    classes: np.ndarray
     held: _HeldPart
     n_texts: int
     n_tokens: int
@@ -108,13 +113,14 @@ class ClassLanguageModel:
         # Row numbers are fixed by storing them, so a retried task cannot hand out others.
         row = F.monotonically_increasing_id().alias("row")
         texts = stash(docs.select("doc_id", partial).select(row, "doc_id", "partial.*"))
-        rare_words = texts.select("row", F.explode("rare").alias("word"))
+        rare_words = texts.select("row", F.inline("rare"))
         looked_up = (
             rare_words.join(self.vocabulary, "word")
             .groupBy("row")
             .agg(
                 F.count("*").alias("n_found"),
                 F.sum(F.log10(F.col("n") + self.smoothing)).alias("found_sum"),
+                F.collect_list(F.struct("place", "number")).alias("found"),
             )
         )
 
@@ -128,8 +134,8 @@ class ClassLanguageModel:
         )
         log_total = np.log10(self.n_tokens + self.smoothing * (self.n_types + 1))
         score = log_counts + F.col("class_sum")
-        sized = texts.withColumn("n_rare", F.size("rare"))
-        return sized.join(looked_up, "row", "left").select(
+        joined = texts.withColumn("n_rare", F.size("rare.place")).join(looked_up, "row", "left")
+        return joined.withColumn("class_sum", self._class_sum()).select(
             "doc_id",
             n_tokens.alias("n_tokens"),
             (F.col("n_words") - n_unseen + int(self.n_texts > 0)).alias("n_known"),
@@ -138,13 +144,32 @@ class ClassLanguageModel:
             (log_counts - n_tokens * log_total).alias("unigram_score"),
         )
 
+    def _class_sum(self) -> Column:
+        """The sum of the steps along ``classes``, once the ``found`` words have their own."""
+        shared = share(self.vocabulary.sparkSession, (self.classes, self.held.steps))
+
+        @F.arrow_udf("double")
+        def summed(guessed: pa.Array, found: pa.Array) -> pa.Array:
+            classes, steps = shared.value
+            offsets = offsets_of(guessed.value_lengths().to_numpy())
+            own, known = guessed.flatten().to_numpy().copy(), found.flatten()
+            firsts = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
+            places, numbers = (field.to_numpy() for field in known.flatten())
+            own[firsts + places] = classes[numbers]
+            tokens = np.insert(own, offsets[1:], BOUNDARY)
+            starts = offsets[:-1] + np.arange(len(guessed))
+            return pa.array(np.add.reduceat(steps[np.roll(tokens, 1), tokens], starts))
+
+        return summed("classes", "found")
+
 
 def train_class_model(
     docs: DataFrame,
     n_classes: int = 48,
-    n_single_words: int = 1_000,
+    n_seed_words: int = 1_000,
     max_held_words: int = 100_000,
     smoothing: float = 0.5,
+    tolerance: float = 1e-3,
 ) -> ClassLanguageModel:
     """Count and cluster the words of every row's ``text``. A repeated row counts each time.
 
@@ -152,42 +177,94 @@ def train_class_model(
 
     Args:
         n_classes: the number of word classes.
-        n_single_words: how many of the most frequent words are clustered each by itself.
+        n_seed_words: how many frequent words are clustered first, beside pools of the others by
+            ending. That is only where the exchange of all words starts from.
         max_held_words: the most words whose counts are broadcast.
         smoothing: what is added to each word's count, and to one unseen word's in each class.
+        tolerance: the gain in log likelihood per token that is not worth another pass. With 0,
+            passes go on until no word has a better class.
     """
     ship_package(docs.sparkSession)
-    texts = docs.select(valid_text("text").alias("text"))
-    counted = texts.mapInArrow(_count_words, "word binary, pool int, n long")
-    vocabulary = stash(counted.groupBy("word", "pool").agg(F.sum("n").alias("n")))
-    frequent = _most_frequent(vocabulary, max(max_held_words, n_single_words))
-    single = frequent.slice(0, n_single_words)
-
-    bigrams = _count_bigrams(texts, single["word"].combine_chunks())
-    classes = exchange_clustering(bigrams, n_classes)
-    transitions = class_bigrams(bigrams, classes, n_classes + 1)
-    n_words = np.bincount(classes, _words_per_unit(vocabulary, single), n_classes + 1)
+    with freeing_shuffles(docs.sparkSession):
+        vocabulary, pool_sizes, bigrams = _count(docs)
+
+    frequent = _most_frequent(vocabulary, max(max_held_words, n_seed_words))
+    held_numbers = frequent["number"].to_numpy()
+    seeded = _seed_classes(bigrams, pool_sizes, held_numbers[:n_seed_words], n_classes)
+    classes, transitions = exchange_words(bigrams, seeded, n_classes, tolerance)
+
+    pools = np.split(classes[1:], np.cumsum(pool_sizes)[:-1])
+    by_pool = np.array([np.bincount(pool, minlength=n_classes + 1) for pool in pools])
+    n_words = by_pool.sum(axis=0)
+    # An unseen word joins most of the words with its ending, or else most of all words.
+    unseen = 1 + (by_pool + n_words / len(classes))[:, 1:].argmax(axis=1)
     # Beside its words a class has one unseen word. The boundary class has the end token instead.
     smoothed_sizes = transitions.sum(axis=0) + smoothing * (n_words + 1)
     held = _HeldPart(
         frequent["word"].combine_chunks(),
         np.log10(frequent["n"].to_numpy() + smoothing),
-        len(single),
-        classes,
+        np.concatenate([[BOUNDARY], unseen, classes[held_numbers]]),
         np.log10(_witten_bell(transitions) / smoothed_sizes),
     )
-    n_texts = int(transitions[_BOUNDARY].sum())
+    n_texts, n_tokens = int(transitions[BOUNDARY].sum()), int(transitions.sum())
     n_types = int(n_words.sum()) + (n_texts > 0)
-    return ClassLanguageModel(vocabulary, held, n_texts, int(bigrams.sum()), n_types, smoothing)
+    return ClassLanguageModel(vocabulary, classes, held, n_texts, n_tokens, n_types, smoothing)
+
 
+def _count(docs: DataFrame) -> tuple[DataFrame, list[int], WordBigrams]:
+    """The numbered vocabulary, the number of its words in each pool, and their bigrams."""
+    coded = docs.select(valid_text("text").alias("text")).mapInArrow(_code_chunks, _CHUNKS)
+    chunks = checkpoint(coded.withColumn("chunk", F.monotonically_increasing_id()))
+    counted = chunks.select(F.inline(F.arrays_zip("word", "pool", "n")))
+    summed = checkpoint(counted.groupBy("word", "pool").agg(F.sum("n").alias("n")))
+    vocabulary, pool_sizes, n_tokens = _number_words(summed)
+    codes = chunks.select("chunk", F.posexplode("word").alias("place", "word"))
+    numbers = codes.join(vocabulary, "word").selectExpr("chunk", "place + 1 AS code", "number")
+    bigrams = WordBigrams(chunks.select("chunk", "tokens"), numbers, sum(pool_sizes), n_tokens)
+    return vocabulary, pool_sizes, bigrams
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _code_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each few slices of text: its distinct words, and its tokens as codes from 1."""
     for batch in batches:
-        parts = (_words_of(batch["text"][rows]) for rows in slices(batch["text"]))
-        tables = [pa.table({"word": words.strings(), "pool": _pools(words)}) for words in parts]
-        grouped = pa.concat_tables(tables).group_by(["word", "pool"], use_threads=False)
-        counts = grouped.aggregate([([], "count_all")])
-        yield from counts.rename_columns({"count_all": "n"}).to_batches()
+        ranges = list(slices(batch["text"]))
+        for first in range(0, len(ranges), _SLICES_PER_CHUNK):
+            own = ranges[first : first + _SLICES_PER_CHUNK]
+            words = _words_of(batch["text"][own[0].start : own[-1].stop])
+            coded = words.strings().dictionary_encode()
+            places, distinct = coded.indices.to_numpy(), coded.dictionary
+            pools = np.zeros(len(distinct), np.int32)
+            pools[places] = _pools(words)
+            fields = {"word": distinct, "pool": pools, "n": np.bincount(places)}
+            lists = {name: list_array([0, len(pools)], values) for name, values in fields.items()}
+            tokens = np.insert(places + 1, words.offsets[1:], BOUNDARY)
+            yield pa.record_batch({"tokens": [pack(tokens)], **lists})
+
+
+def _number_words(words: DataFrame) -> tuple[DataFrame, list[int], int]:
+    """The words numbered from 1, pool after pool; each pool's size; and the sum of all counts."""
+    part = F.pmod(F.xxhash64("word"), F.lit(_BUCKETS_PER_POOL))
+    dealt = words.withColumn("bucket", (F.col("pool") - 1) * _BUCKETS_PER_POOL + part)
+    totals = dealt.groupBy("bucket").agg(F.count("*"), F.sum("n")).toArrow()
+    buckets, n_words, n_tokens = (column.to_numpy() for column in totals)
+    sizes = np.zeros(_N_POOLS * _BUCKETS_PER_POOL, np.int64)
+    sizes[buckets] = n_words
+    offsets = pa.table({"bucket": np.arange(len(sizes)), "offset": offsets_of(sizes)[:-1]})
+    placed = dealt.join(F.broadcast(words.sparkSession.createDataFrame(offsets)), "bucket")
+    number = F.col("offset") + F.row_number().over(Window.partitionBy("bucket").orderBy("word"))
+    numbered = stash(placed.select("word", "n", number.alias("number")))
+    return numbered, sizes.reshape(_N_POOLS, -1).sum(axis=1).tolist(), int(n_tokens.sum())
+
+
+def _seed_classes(
+    bigrams: WordBigrams, pool_sizes: list[int], seed_words: np.ndarray, n_classes: int
+) -> np.ndarray:
+    """A first class for each word, from clustering the seed words and the pools of the others."""
+    n_units = 1 + _N_POOLS + len(seed_words)
+    units = np.arange(1 + _N_POOLS, dtype=np.min_scalar_type(n_units)).repeat([1, *pool_sizes])
+    units[seed_words] = np.arange(1 + _N_POOLS, n_units)
+    classes = exchange_clustering(count_class_bigrams(bigrams, units, n_units), n_classes)
+    return classes.astype(np.min_scalar_type(n_classes))[units]
 
 
 def _most_frequent(vocabulary: DataFrame, n_words: int) -> pa.Table:
@@ -202,34 +279,6 @@ def _most_frequent(vocabulary: DataFrame, n_words: int) -> pa.Table:
     return short.where(level >= lowest).orderBy(F.desc("n"), "word").limit(n_words).toArrow()
 
 
-def _count_bigrams(texts: DataFrame, single_words: pa.Array) -> np.ndarray:
-    """How often each unit follows each other. Every task sums its own texts before the shuffle."""
-    n_units = 1 + _N_POOLS + len(single_words)
-    shared = share(texts.sparkSession, single_words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_units**2, np.int64)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                words = _words_of(batch["text"][rows])
-                ranks = _look_up(words.strings(), shared.value)
-                before, own = _unit_pairs(words, ranks, len(shared.value))
-                np.add.at(counts, before.astype(np.int64) * n_units + own, 1)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "n": counts[cells]})
-
-    summed = texts.mapInArrow(count, "cell long, n long").groupBy("cell").sum("n").toArrow()
-    cells, counts = (column.to_numpy() for column in summed)
-    return np.bincount(cells, counts, n_units**2).astype(float).reshape(n_units, n_units)
-
-
-def _words_per_unit(vocabulary: DataFrame, single: pa.Table) -> np.ndarray:
-    pools, sizes = (column.to_numpy() for column in vocabulary.groupBy("pool").count().toArrow())
-    pooled = np.bincount(pools, sizes, 1 + _N_POOLS)
-    pooled = pooled - np.bincount(single["pool"].to_numpy(), minlength=1 + _N_POOLS)
-    return np.concatenate([pooled, np.ones(len(single))])
-
-
 def _witten_bell(transitions: np.ndarray) -> np.ndarray:
     """Each row as probabilities. The more kinds of follower, the more it leans on the average."""
     shares = (transitions.sum(axis=0) + 1) / (transitions.sum() + len(transitions))

@@ -1,7 +1,155 @@
-"""Exchange clustering (Kneser and Ney, 1993): the classes of a class bigram model."""
+"""Exchange clustering (Kneser and Ney, 1993): the classes of a class bigram model.
+
+A small dense matrix is clustered one move at a time. A whole vocabulary is clustered in Spark, many
+moves at a time (Uszkoreit and Brants, 2008). Its bigrams stay in the tasks, and only each word's
+class and the class bigrams travel.
+"""
+
+from functools import partial
 
 import numpy as np
 
+from cabcarbon.llm.arrays import SparseMatrix
+from cabcarbon.llm.word_bigrams import BOUNDARY, Shard, WordBigrams
+
+_WORDS_AT_ONCE = 2_048
+# Smaller gains, for each counted token, cannot be told from rounding.
+_ROUNDING = 1e-13
+# The share of their separate gains that moves must keep when they are made together.
+_KEPT_GAIN = 0.25
+# If all moved, two neighbours could go on for ever adapting to each other's former class.
+_MOVING_SHARE = 0.7
+
+
+def exchange_words(
+    bigrams: WordBigrams, classes: np.ndarray, n_classes: int, tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Improve the ``classes`` of all words, and return them with their class bigrams.
+
+    In each pass every word finds its best class while all others stay. Moves made together can
+    undo each other, so a share is made, and halved until the counted likelihood has grown. Passes
+    end when all moves left would add at most ``tolerance`` to the log likelihood per token.
+    """
+    transitions = count_class_bigrams(bigrams, classes, n_classes + 1)
+    chance = np.random.default_rng(0)
+    while True:
+        best, gain = _best_classes(bigrams, classes, transitions)
+        if gain <= tolerance * transitions.sum():
+            return classes, transitions
+        movers = chance.permutation(np.flatnonzero(best != classes))
+        least_per_move = _KEPT_GAIN * gain / len(movers)
+        movers = movers[: round(_MOVING_SHARE * len(movers))]
+        while True:
+            moved = classes.copy()
+            moved[movers] = best[movers]
+            counted = count_class_bigrams(bigrams, moved, n_classes + 1)
+            grown = _log_likelihood(counted) - _log_likelihood(transitions)
+            if grown >= least_per_move * len(movers) or len(movers) == 1:
+                break
+            movers = movers[: len(movers) // 2]
+        classes, transitions = moved, counted
+
+
+def count_class_bigrams(bigrams: WordBigrams, classes: np.ndarray, n_classes: int) -> np.ndarray:
+    """Like :func:`class_bigrams`, for counts that lie in Spark."""
+    with bigrams.mapped(partial(_class_cells, classes, n_classes), "cell long, n double") as parts:
+        cells, counts = (column.to_numpy() for column in parts.groupBy("cell").sum("n").toArrow())
+    return np.bincount(cells, counts, n_classes**2).astype(float).reshape(n_classes, n_classes)
+
+
+def _class_cells(classes: np.ndarray, n_classes: int, shard: Shard) -> dict:
+    rows = classes[shard.words].astype(np.int64) * n_classes
+    cells = rows[shard.places] + classes[shard.neighbours]
+    sums = np.bincount(cells, shard.counts * ~shard.is_before)
+    return {"cell": np.flatnonzero(sums), "n": sums[sums > 0]}
+
+
+def _best_classes(
+    bigrams: WordBigrams, classes: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """Each word's best class if it alone moved, and the sum of what these moves would gain."""
+    schema = "first long, step long, best binary, gain double"
+    with bigrams.mapped(partial(_best_in_shard, classes, transitions), schema) as parts:
+        shards = sorted(parts.collect())
+    best = classes.copy()
+    for shard in shards:
+        best[shard.first :: shard.step] = np.frombuffer(shard.best, classes.dtype)
+    return best, sum(shard.gain for shard in shards)
+
+
+def _best_in_shard(classes: np.ndarray, transitions: np.ndarray, shard: Shard) -> dict:
+    best, n_classes, gain = classes[shard.words].copy(), len(transitions), 0.0
+    first, step, width = shard.words.start, shard.words.step, 2 * n_classes + 1
+    for start in range(0, len(best), _WORDS_AT_ONCE):
+        own = best[start : start + _WORDS_AT_ONCE]
+        cells = slice(*np.searchsorted(shard.places, [start, start + len(own)]))
+        places, neighbours = shard.places[cells], shard.neighbours[cells]
+        columns = classes[neighbours] + n_classes * shard.is_before[cells]
+        columns[neighbours == first + step * places] = width - 1
+        targets = (places - start) * width + columns
+        sums = np.bincount(targets, shard.counts[cells], len(own) * width)
+        gains = _gains(sums.reshape(-1, width), own, transitions)
+        moves = np.flatnonzero(gains.max(axis=1) > _ROUNDING * transitions.sum())
+        own[moves] = gains[moves].argmax(axis=1)
+        gain += gains[moves, own[moves]].sum()
+    return {"first": [first], "step": [step], "best": [best.tobytes()], "gain": [gain]}
+
+
+def _gains(contexts: np.ndarray, old: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """How the log likelihood changes if a word (row) alone moves from ``old`` to a class (column).
+
+    A row of ``contexts`` counts the other words after the word by class, then those before it, and
+    last how often it has itself on either side.
+    """
+    (after, before), with_itself = np.hsplit(contexts[:, :-1], 2), contexts[:, -1] / 2
+    sizes, within, words = transitions.sum(axis=1), transitions.diagonal(), np.arange(len(old))
+    lines = np.vstack([transitions.T, transitions])
+
+    # Most counts are small and recur, so the growth is worked out once for each distinct one.
+    rows, columns = np.nonzero(contexts[:, :-1] > 0)
+    counts = contexts[rows, columns]
+    many = counts > 1
+    keys = counts[many].astype(np.int64) * len(lines) + columns[many]
+    kinds, kind_of = np.unique(keys, return_inverse=True)
+    uses = SparseMatrix((len(old), len(kinds)), rows[many], kind_of, np.ones(len(keys)))
+    gains = uses @ _growth(lines[kinds % len(lines)], (kinds // len(lines))[:, None])
+    gains += (contexts[:, :-1] == 1).astype(float) @ _growth(lines, 1)
+    totals, total_of = np.unique(after.sum(axis=1) + with_itself, return_inverse=True)
+    gains -= (2 * _growth(sizes, totals[:, None]))[total_of]
+
+    # The four cells where the rows and columns of both classes cross change twice.
+    old_after, old_before = after[words, old], before[words, old]
+    gains += (
+        np.bincount(rows, _growth(lines[columns, old[rows]], -counts), len(old))
+        - 2 * _growth(sizes[old], -totals[total_of])
+        + _joint_growth(within[old], -old_after, -old_before, -with_itself)
+    )[:, None]
+    has_after, has_before = after > 0, before > 0
+    word, new = np.nonzero(has_after & has_before | (with_itself > 0)[:, None])
+    both = after[word, new], before[word, new]
+    gains[word, new] += _joint_growth(within[new], *both, with_itself[word])
+    for cells, joining, leaving, is_met in (
+        (transitions, old_after, before, has_before),
+        (transitions.T, old_before, after, has_after),
+    ):
+        word, new = np.nonzero(is_met & (joining > 0)[:, None])
+        gains[word, new] += _joint_growth(cells[new, old[word]], joining[word], -leaving[word, new])
+    gains[words, old] = gains[:, BOUNDARY] = gains[old == BOUNDARY] = 0
+    return gains
+
+
+def _joint_growth(
+    counts: np.ndarray, one: np.ndarray, other: np.ndarray, more: np.ndarray | int = 0
+) -> np.ndarray:
+    """The :func:`_growth` by all three amounts, less that by ``one`` and by ``other`` alone."""
+    return _growth(counts + one, other + more) - _growth(counts, other)
+
+
+def _log_likelihood(transitions: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes."""
+    sizes = transitions.sum(axis=1)
+    return _growth(0 * transitions, transitions).sum() - 2 * _growth(0 * sizes, sizes).sum()
+
 
 def exchange_clustering(bigrams: np.ndarray, n_classes: int, max_sweeps: int = 10) -> np.ndarray:
     """A class for each unit, given how often each unit (row) is followed by each other (column).

@@ -79,6 +79,41 @@ def test_counts_equal_brute_force_however_many_words_tasks_hold(spark):
     assert scores[0] == pytest.approx(scores[1]) and max(scores[0]) < 0
 
 
+def test_rare_words_with_one_ending_are_told_apart_by_their_neighbours(spark):
+    texts = [f"the noun{i}ion will verb{i}ion" for i in range(1_200)]
+    model = train_class_model(documents(spark, enumerate(texts * 2)), 4, max_held_words=10)
+    pair = ["the noun999ion will verb999ion", "the verb999ion will noun999ion"]
+    usual, swapped = sorted(model.score(documents(spark, enumerate(pair))).collect())
+    assert usual.score == pytest.approx(math.log10(1_200.0**-2), abs=0.01)
+    assert swapped.score < usual.score - 5
+
+
+def test_every_word_ends_in_its_best_class_and_is_scored_by_it(spark, monkeypatch):
+    monkeypatch.setattr("cabcarbon.llm.word_bigrams.TOKENS_PER_SHARD", 100)
+    draw, words = random.Random(0), [f"w{i}ion" for i in range(14)]
+    texts = [" ".join(draw.choices(words, range(1, 15), k=size)) for size in range(25)]
+    docs = documents(spark, enumerate(texts)).repartition(3)
+    model = train_class_model(docs, 3, 2, max_held_words=2, tolerance=0)
+    numbers = {None: 0} | dict(model.vocabulary.select("word", "number").collect())
+    walks = [np.array([numbers[token] for token in tokens(text)]) for text in texts]
+    bigrams, classes = np.zeros((15, 15)), model.classes
+    for walk in walks:
+        np.add.at(bigrams, (np.roll(walk, 1), walk), 1)
+    for word in range(1, 15):
+        for target in range(1, 4):
+            moved = np.where(np.arange(15) == word, target, classes)
+            assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-9
+
+    counts, smoothed = class_bigrams(bigrams, classes, 4), bigrams.sum(axis=0) + 0.5
+    leaning = (counts > 0).sum(axis=1, keepdims=True) + 1
+    steps = counts + leaning * (counts.sum(axis=0) + 1) / (counts.sum() + 4)
+    steps /= steps.sum(axis=1, keepdims=True)
+    in_class = smoothed / (np.bincount(classes, smoothed)[classes] + 0.5 * (classes > 0))
+    for row, walk in zip(sorted(model.score(docs).collect()), walks, strict=True):
+        chances = steps[classes[np.roll(walk, 1)], classes[walk]] * in_class[walk]
+        assert row.score == pytest.approx(np.log10(chances).sum())
+
+
 def test_a_model_without_training_text_knows_nothing(spark):
     (row,) = train_class_model(documents(spark, [])).score(documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
