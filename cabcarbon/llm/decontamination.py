@@ -3,7 +3,9 @@
 Every passage of every document is compared with the items' passages by cosine in a latent
 semantic space. Each candidate is then checked on the words around it, weighted by their IDF: how
 much of the item they have in the same order (the longest common subsequence), and how much of the
-item's answer in any order. The benchmark goes to the documents, one bounded block at a time.
+item's answer in any order. An excerpt is a leak too, however long its item: nearly all of one of the
+item's passages in order, or an unbroken run of its words. Such runs are looked up at every word,
+whatever the cosine. The benchmark goes to the documents, one bounded block at a time.
 """
 
 import math
@@ -16,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import union_all
-from cabcarbon.llm.arrays import tally
+from cabcarbon.llm.arrays import GOLDEN, expand, tally
 from cabcarbon.llm.latent import (
     PASSAGE_WORDS,
+    STRIDE,
     LatentSpace,
     Passages,
     fit_latent_space,
@@ -31,6 +34,7 @@ from cabcarbon.session import checkpoint, stash
 
 _MATCHES = "array<struct<item_id: long, overlap: double, answer_overlap: double>>"
 _MATCH = pa.struct({"item_id": "int64", "overlap": "double", "answer_overlap": "double"})
+_SIEVE_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -42,6 +46,8 @@ class Thresholds:
         quotation: the share of an item, in order, that is a leak by itself.
         paraphrase: the smaller share that is one if ``answer`` of the item's answer is there too.
         item_words: the fewest words of an item. Shorter ones cannot be told from chance.
+        excerpt: the share of one of an item's passages, in order, that is a leak by itself.
+        run_words: how many of an item's words in an unbroken run are a leak by themselves.
     """
 
     cosine: float = 0.5
@@ -49,6 +55,8 @@ class Thresholds:
     paraphrase: float = 0.4
     answer: float = 0.8
     item_words: int = 6
+    excerpt: float = 0.8
+    run_words: int = 13
 
 
 def common_subsequence_weight(words: np.ndarray, weights: np.ndarray, other: np.ndarray) -> float:
@@ -72,6 +80,42 @@ class _Phrase:
     def share_among(self, words: list[int]) -> float:
         return sum(self._share_of[word] for word in self._share_of.keys() & words)
 
+    def share_in_order(self, words: np.ndarray) -> float:
+        return round(common_subsequence_weight(self.words, self.shares, words), 6)
+
+
+def _run_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
+    """A hash of the ``n_words`` words from each place that has so many left."""
+    hashes = np.zeros(max(len(words) - n_words + 1, 0), np.uint64)
+    for place in range(n_words):
+        hashes *= GOLDEN
+        hashes += words[place : place + len(hashes)]
+    return hashes
+
+
+class _Runs:
+    """Every run of ``n_words`` words in the items."""
+
+    def __init__(self, items: list[_Phrase], n_words: int) -> None:
+        self._n_words = n_words
+        by_item = [np.unique(_run_hashes(item.words, n_words)) for item in items]
+        hashes, (owners, _) = np.concatenate(by_item), expand(np.array([*map(len, by_item)]))
+        order = np.argsort(hashes)
+        self._hashes, self._owners = hashes[order], owners[order]
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[hashes >> 64 - _SIEVE_BITS] = True
+
+    def find(self, passages: Passages) -> list[tuple[int, int, int]]:
+        """For the runs in the texts: the text, the first word of a passage there, and the item."""
+        hashes, offsets = _run_hashes(passages.words, self._n_words), passages.word_offsets
+        starts = np.flatnonzero(self._sieve[hashes >> 64 - _SIEVE_BITS])
+        firsts = np.searchsorted(self._hashes, hashes[starts])
+        hits, places = expand(np.searchsorted(self._hashes, hashes[starts], "right") - firsts)
+        starts, items = starts[hits], self._owners[firsts[hits] + places]
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        found = np.column_stack([texts, starts - (starts - offsets[texts]) % STRIDE, items])
+        return [*map(tuple, found[starts + self._n_words <= offsets[texts + 1]].tolist())]
+
 
 class BenchmarkBlock:
     """Some of the items, with the vectors of their passages."""
@@ -82,7 +126,9 @@ class BenchmarkBlock:
         passages, answers = (Passages(items[name].combine_chunks()) for name in ("text", "answer"))
         self._vectors = np.vstack([vectors for _, vectors in space.embed(passages)])
         self._owners = passages.texts
+        self._places = passages.first_words - passages.word_offsets[passages.texts]
         self._items = self._phrases(passages)
+        self._runs = _Runs(self._items, max(thresholds.run_words, thresholds.item_words))
         self._answers = [
             answer if len(answer.words) else self._ending(item)
             for item, answer in zip(self._items, self._phrases(answers))
@@ -99,39 +145,68 @@ class BenchmarkBlock:
 
     def candidates(self, passages: Passages) -> np.ndarray:
         """The pairs of a passage and an item that one of the item's passages is close to."""
+        rows, columns = self._close(passages)
+        pairs, _ = tally(rows * len(self._items) + self._owners[columns])
+        return np.column_stack(np.divmod(pairs, len(self._items)))
+
+    def _close(self, passages: Passages) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the passages and of the items' passages that are close to each other."""
         pairs = [np.zeros(0, np.int64)]
         for first, vectors in self.space.embed(passages):
             close = np.flatnonzero(vectors @ self._vectors.T >= self._thresholds.cosine)
-            rows, columns = np.divmod(close, len(self._vectors))
-            pairs.append(tally((first + rows) * len(self._items) + self._owners[columns])[0])
-        return np.column_stack(np.divmod(np.concatenate(pairs), len(self._items)))
+            pairs.append(first * len(self._vectors) + close)
+        return np.divmod(np.concatenate(pairs), len(self._vectors))
 
     def matches(self, texts: pa.Array) -> pa.Array:
         passages = Passages(texts)
+        verbatim = set(self._runs.find(passages))
+        suspects: dict[tuple[int, int, int], list[int]] = {key: [] for key in verbatim}
+        rows, columns = self._close(passages)
+        keys = passages.texts[rows], passages.first_words[rows], self._owners[columns]
+        for *key, place in np.column_stack([*keys, self._places[columns]]).tolist():
+            suspects.setdefault(tuple(key), []).append(place)
+
         best: list[dict[int, tuple[float, float]]] = [{} for _ in range(len(texts))]
-        for passage, item in self.candidates(passages).tolist():
-            text, start = passages.texts[passage], passages.first_words[passage]
+        for (text, start, item), places in suspects.items():
             so_far = best[text].get(item, (0.0, 0.0))
             if so_far < (1.0, 1.0):
                 reach = len(self._items[item].words) + len(self._answers[item].words)
                 first = max(start - reach, passages.word_offsets[text])
                 last = min(start + PASSAGE_WORDS + reach, passages.word_offsets[text + 1])
-                if overlaps := self._leak(item, passages.words[first:last]):
+                around, has_run = passages.words[first:last], (text, start, item) in verbatim
+                if overlaps := self._leak(item, around, places, has_run):
                     best[text][item] = max(so_far, overlaps)
         found = [[(self._item_ids[item], *leaks[item]) for item in leaks] for leaks in best]
         return pa.array(found, pa.list_(_MATCH))
 
-    def _leak(self, number: int, around: np.ndarray) -> tuple[float, float] | None:
-        """The shares of an item and of its answer among the words, if they make a leak."""
+    def _leak(
+        self, number: int, around: np.ndarray, places: list[int], has_run: bool
+    ) -> tuple[float, float] | None:
+        """The shares of an item and of its answer among the words, if they make a leak.
+
+        ``places`` tells where the item's passages start that are close to these words.
+        """
         item, words, least = self._items[number], around.tolist(), self._thresholds
+        if len(item.words) < least.item_words:
+            return None
+        is_excerpt = has_run or any(self._has_passage(item, place, around) for place in places)
         # The share in any order is quick to find, and the share in order cannot exceed it.
         is_possible = round(item.share_among(words), 6) >= min(least.paraphrase, least.quotation)
-        if not is_possible or len(item.words) < least.item_words:
+        if not (is_possible or is_excerpt):
             return None
-        overlap = round(common_subsequence_weight(item.words, item.shares, around), 6)
+        overlap = item.share_in_order(around)
         answered = round(self._answers[number].share_among(words), 6)
         is_paraphrase = overlap >= least.paraphrase and answered >= least.answer
-        return (overlap, answered) if is_paraphrase or overlap >= least.quotation else None
+        is_leak = is_excerpt or is_paraphrase or overlap >= least.quotation
+        return (overlap, answered) if is_leak else None
+
+    def _has_passage(self, item: _Phrase, place: int, around: np.ndarray) -> bool:
+        """Whether nearly all of an item's passage is there. A short last one is filled up."""
+        first = max(min(place, len(item.words) - PASSAGE_WORDS), 0)
+        words, shares = (part[first : first + PASSAGE_WORDS] for part in (item.words, item.shares))
+        least = self._thresholds.excerpt * shares.sum()
+        is_possible = shares @ (words[:, None] == around).any(axis=1) >= least
+        return is_possible and common_subsequence_weight(words, shares, around) >= least
 
 
 def find_leaks(docs: DataFrame, blocks: Iterable[BenchmarkBlock]) -> DataFrame:

@@ -71,6 +71,28 @@ def test_quotations_and_paraphrases_are_found_and_clean_texts_spared(spark, bloc
     assert len(found) == len(rows) and not any(found[len(planted) + 1 :])
 
 
+def test_excerpts_of_long_items_are_leaks(spark):
+    items = [(i, prose(100 + i, 300), None) for i in range(8)]
+
+    def excerpt(item, first, n_words):
+        return " ".join(items[item][1].split()[first : first + n_words])
+
+    planted = {
+        excerpt(0, 0, 150): [0],
+        excerpt(1, 0, 25): [1],
+        excerpt(2, 131, 13): [2],
+        excerpt(3, 287, 13): [3],
+        edited(excerpt(4, 100, 60), range(5, 60, 11)): [4],
+        excerpt(5, 131, 12): [],
+        " ".join(reversed(excerpt(6, 100, 60).split())): [],
+    }
+    texts = [f"{prose(i, 30 + i)} {text} {prose(50 + i)}" for i, text in enumerate(planted)]
+    clean = [excerpt(7, first, 10) for first in range(0, 300, 10)]
+    clean += [prose(seed) for seed in range(300, 400)]
+    found = leaks(spark, items, enumerate(texts + clean))
+    assert found == [*planted.values()] + [[]] * len(clean)
+
+
 def test_a_corpus_that_is_nothing_but_one_item(spark):
     assert leaks(spark, [(None, prose(1), None)], [(1, prose(1))] * 3) == [[None]] * 3
 
