@@ -5,7 +5,8 @@ semantic space. Each candidate is then checked on the words around it, weighted
 much of the item they have in the same order (the longest common subsequence), and how much of the
 item's answer in any order. An excerpt is a leak too, however long its item: nearly all of one of the
 item's passages in order, or an unbroken run of its words. Such runs are looked up at every word,
-whatever the cosine. The benchmark goes to the documents, one bounded block at a time.
+whatever the cosine. So are a few words in a row of a short item, which the rest of a passage would
+drown; they make a candidate. The benchmark goes to the documents, one bounded block at a time.
 """
 
 import math
@@ -35,6 +36,8 @@ from cabcarbon.session import checkpoint, stash
 _MATCHES = "array<struct<item_id: long, overlap: double, answer_overlap: double>>"
 _MATCH = pa.struct({"item_id": "int64", "overlap": "double", "answer_overlap": "double"})
 _SIEVE_BITS = 20
+# Six words with one of them changed still have so many in a row.
+_CUE_WORDS = 3
 
 
 @dataclass(frozen=True)
@@ -96,9 +99,9 @@ def _run_hashes(words: np.ndarray, n_words: int) -> np.ndarray:
 class _Runs:
     """Every run of ``n_words`` words in the items."""
 
-    def __init__(self, items: list[_Phrase], n_words: int) -> None:
+    def __init__(self, items: list[np.ndarray], n_words: int) -> None:
         self._n_words = n_words
-        by_item = [np.unique(_run_hashes(item.words, n_words)) for item in items]
+        by_item = [np.unique(_run_hashes(words, n_words)) for words in items]
         hashes, (owners, _) = np.concatenate(by_item), expand(np.array([*map(len, by_item)]))
         order = np.argsort(hashes)
         self._hashes, self._owners = hashes[order], owners[order]
@@ -128,7 +131,10 @@ class BenchmarkBlock:
         self._owners = passages.texts
         self._places = passages.first_words - passages.word_offsets[passages.texts]
         self._items = self._phrases(passages)
-        self._runs = _Runs(self._items, max(thresholds.run_words, thresholds.item_words))
+        words = [item.words for item in self._items]
+        self._runs = _Runs(words, max(thresholds.run_words, thresholds.item_words))
+        short = [own if len(own) < thresholds.run_words else own[:0] for own in words]
+        self._cues = _Runs(short, _CUE_WORDS)
         self._answers = [
             answer if len(answer.words) else self._ending(item)
             for item, answer in zip(self._items, self._phrases(answers))
@@ -160,7 +166,8 @@ class BenchmarkBlock:
     def matches(self, texts: pa.Array) -> pa.Array:
         passages = Passages(texts)
         verbatim = set(self._runs.find(passages))
-        suspects: dict[tuple[int, int, int], list[int]] = {key: [] for key in verbatim}
+        cued = verbatim.union(self._cues.find(passages))
+        suspects: dict[tuple[int, int, int], list[int]] = {key: [] for key in cued}
         rows, columns = self._close(passages)
         keys = passages.texts[rows], passages.first_words[rows], self._owners[columns]
         for *key, place in np.column_stack([*keys, self._places[columns]]).tolist():

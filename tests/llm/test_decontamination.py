@@ -93,6 +93,18 @@ def test_excerpts_of_long_items_are_leaks(spark):
     assert found == [*planted.values()] + [[]] * len(clean)
 
 
+def test_short_items_are_found_in_a_full_block_and_beyond_the_sample(spark):
+    # Most texts have these words backwards, so they weigh little in any passage.
+    common = "what is it all good for".split()
+    short = [prose(10_000 + i, 6 + i % 7) for i in range(210)] + [" ".join(common)]
+    long = [prose(20_000 + i, 40) for i in range(1_650)]
+    items = [(i, text, None) for i, text in enumerate(short + long)]
+    texts = [f"{prose(i, 30 + i % 12)} {text} {prose(500 + i)}" for i, text in enumerate(short)]
+    clean = [" ".join([prose(30_000 + i, 40), *reversed(common)]) for i in range(2_300)]
+    found = leaks(spark, items, enumerate(texts + clean))
+    assert found == [[i] for i in range(len(short))] + [[]] * len(clean)
+
+
 def test_a_corpus_that_is_nothing_but_one_item(spark):
     assert leaks(spark, [(None, prose(1), None)], [(1, prose(1))] * 3) == [[None]] * 3
 
