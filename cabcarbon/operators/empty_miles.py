@@ -14,9 +14,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from cabcarbon.frames import can_broadcast
 from cabcarbon.functions.clock import (
     SECONDS_PER_HOUR,
     SECONDS_PER_MINUTE,
@@ -27,7 +28,7 @@ from cabcarbon.functions.clock import (
 from cabcarbon.operators.series import totals
 from cabcarbon.operators.zones import on_known_routes
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint, share
+from cabcarbon.session import checkpoint, checkpoint_counted, share, ship_package
 
 # The cabs or the fares of one service and duty in one zone and slot.
 CELL = ("slot", "zone", "duty", "taxi_type", "is_cab")
@@ -37,6 +38,7 @@ SLOT_SECONDS = SECONDS_PER_MINUTE
 _DUTY_START = 5 * SECONDS_PER_HOUR
 _DUTY_LENGTH = 12 * SECONDS_PER_HOUR
 _DUTIES_AT_ONCE = 8
+_GROUP = ("duties", "taxi_type")
 
 
 @dataclass(frozen=True)
@@ -47,14 +49,11 @@ class Limits:
         max_minutes: the longest time from a drop-off to the next pickup.
         max_miles: the longest way there.
         max_mph: the highest speed on that way.
-        max_zones: how many of the busiest zones have known distances, which bounds their table.
-            A cab in any other zone only takes fares in that same zone.
     """
 
     max_minutes: float = 60
     max_miles: float = 4
     max_mph: float = 25
-    max_zones: int = 2_000
 
     def reach(self, n_slots: np.ndarray | int) -> np.ndarray:
         """The miles that a cab may drive in so many slots."""
@@ -90,51 +89,77 @@ def empty_legs(trips: DataFrame, limits: Limits = Limits()) -> DataFrame:
     zones; zones that no fare has ever connected are taken to be too far apart. Within one zone a
     cab drives the typical fare there, or as far as its time allows.
     """
-    mileage = share(trips.sparkSession, _Mileage(trips, limits.max_zones))
-
-    def match(runs: pd.DataFrame) -> pd.DataFrame:
-        return _Matching(runs, mileage.value, limits).legs()
-
-    ends = ", ".join(f"{side}_{name} long" for side in ("cab", "fare") for name in _Matching.END)
-    return (
+    routes, n_routes = checkpoint_counted(_drivable_routes(trips, limits))
+    runs = (
         trip_ends(trips)
         .groupBy(*CELL)
         .agg(F.expr("count(*) AS n"))
         .withColumn("duties", F.expr(f"duty div {_DUTIES_AT_ONCE}"))
-        .groupBy("duties", "taxi_type")
-        .applyInPandas(match, f"taxi_type string, duty long, n long, empty_miles double, {ends}")
-        .selectExpr(
-            "taxi_type",
-            "duty",
-            "n",
-            "struct(cab_slot AS slot, cab_zone AS zone, cab_first AS first) AS cab",
-            "struct(fare_slot AS slot, fare_zone AS zone, fare_first AS first) AS fare",
-            "empty_miles",
-        )
+    )
+    ends = ", ".join(f"{side}_{name} long" for side in ("cab", "fare") for name in _Matching.END)
+    schema = f"taxi_type string, duty long, n long, empty_miles double, {ends}"
+
+    if can_broadcast(n_routes):
+        mileage = share(trips.sparkSession, _Mileage(routes.toArrow().to_pandas()))
+
+        def match(own: pd.DataFrame) -> pd.DataFrame:
+            return _Matching(own, mileage.value, limits).legs()
+
+        legs = runs.groupBy(*_GROUP).applyInPandas(match, schema)
+    else:
+        ship_package(trips.sparkSession)
+        runs = checkpoint(runs)
+
+        def match_on(own: pd.DataFrame, own_routes: pd.DataFrame) -> pd.DataFrame:
+            return _Matching(own, _Mileage(own_routes), limits).legs()
+
+        paired = runs.groupBy(*_GROUP).cogroup(_routes_by_group(runs, routes))
+        legs = paired.applyInPandas(match_on, schema)
+    return legs.selectExpr(
+        "taxi_type",
+        "duty",
+        "n",
+        "struct(cab_slot AS slot, cab_zone AS zone, cab_first AS first) AS cab",
+        "struct(fare_slot AS slot, fare_zone AS zone, fare_first AS first) AS fare",
+        "empty_miles",
+    )
+
+
+def _drivable_routes(trips: DataFrame, limits: Limits) -> DataFrame:
+    """The geometric mean length of the fares between zones ``a <= b``, in either direction."""
+    return (
+        on_known_routes(trips)
+        .groupBy(F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
+        .agg(F.expr("round(exp(avg(ln(trip_distance))), 6) AS miles"))
+        .where((F.col("a") == F.col("b")) | (F.col("miles") <= limits.max_miles))
     )
 
 
+def _routes_by_group(runs: DataFrame, routes: DataFrame) -> GroupedData:
+    """For each group of runs, the routes that have both ends among its zones."""
+    keys = [f"of_{name}" for name in _GROUP]
+    zones = runs.select(*_GROUP, "zone").distinct()
+    from_own = zones.toDF(*keys, "a").join(routes, "a")
+    return from_own.join(zones.toDF(*keys, "b"), [*keys, "b"], "semi").groupBy(*keys)
+
+
 class _Mileage:
-    """The geometric mean length of the fares between two zones, in either direction.
+    """The miles of the given routes, by the places of their ends in ``zones``."""
 
-    It is infinite where there was none, and in a last row and column for the unlisted zones.
-    """
+    def __init__(self, routes: pd.DataFrame) -> None:
+        self.zones = pd.Index(np.union1d(routes.a, routes.b))
+        a, b = self.zones.get_indexer(routes.a), self.zones.get_indexer(routes.b)
+        # The last cell lies beyond all others, so that every search ends on one.
+        cells = np.concatenate([(a << 32) + b, (b << 32) + a, [len(self.zones) << 32]])
+        order = np.argsort(cells)
+        self._cells = cells[order]
+        self._miles = np.concatenate([routes.miles, routes.miles, [np.inf]])[order]
 
-    def __init__(self, trips: DataFrame, max_zones: int) -> None:
-        routes = checkpoint(
-            on_known_routes(trips)
-            .groupBy(F.least(*ROUTE).alias("a"), F.greatest(*ROUTE).alias("b"))
-            .agg(F.expr("round(exp(avg(ln(trip_distance))), 6) AS miles"), F.expr("count(*) AS n"))
-        )
-        by_zone = routes.selectExpr("explode(array(a, b)) AS zone", "n").groupBy("zone").sum("n")
-        busiest = F.broadcast(by_zone.orderBy(F.desc("sum(n)"), "zone").limit(max_zones))
-        for end in ("a", "b"):
-            routes = routes.join(busiest.withColumnRenamed("zone", end), end, "semi")
-        a, b, miles = (column.to_numpy() for column in routes.select("a", "b", "miles").toArrow())
-        self.zones = pd.Index(np.union1d(a, b))
-        self.miles = np.full((len(self.zones) + 1,) * 2, np.inf)
-        a, b = self.zones.get_indexer(a), self.zones.get_indexer(b)
-        self.miles[a, b] = self.miles[b, a] = miles
+    def between(self, places: np.ndarray | int, others: np.ndarray) -> np.ndarray:
+        """Infinite where there is no route, as for the place -1 of an unlisted zone."""
+        cells = (places << 32) + others
+        found = self._cells.searchsorted(cells)
+        return np.where(self._cells[found] == cells, self._miles[found], np.inf)
 
 
 class _Matching:
@@ -143,7 +168,7 @@ class _Matching:
     END = ("slot", "zone", "first")
 
     def __init__(self, runs: pd.DataFrame, mileage: _Mileage, limits: Limits) -> None:
-        self._service, self._miles = runs.taxi_type.iat[0], mileage.miles
+        self._service, self._miles = runs.taxi_type.iat[0], mileage.between
         columns = [runs[name].to_numpy() for name in ("duty", "slot", "is_cab", "zone", "n")]
         duty, slot, is_cab, zone, _ = columns
         order = np.lexsort([zone, ~is_cab, slot, duty])
@@ -167,6 +192,7 @@ class _Matching:
 
     def _within_zones(self) -> Iterator[tuple]:
         waiting, time = defaultdict(list), self._time.tolist()
+        within = self._miles(self._place, self._place)
         for run, (zone, is_cab) in enumerate(zip(self._zone.tolist(), self._is_cab.tolist())):
             cabs = waiting[zone]
             if is_cab:
@@ -174,7 +200,7 @@ class _Matching:
                 continue
             while self._left[run] and cabs and time[run] - time[cabs[-1]] <= self._patience:
                 wait = time[run] - time[cabs[-1]]
-                typical = self._miles[self._place[run], self._place[run]]
+                typical = within[run]
                 miles = min(typical, self._reach(wait)) if typical < np.inf else 0
                 yield self._link(cabs[-1], run, miles)
                 if not self._left[cabs[-1]]:
@@ -187,7 +213,7 @@ class _Matching:
         lasts = np.searchsorted(self._time[cabs], self._time[fares], "right")
         for fare, first, last in zip(fares, firsts, lasts):
             waiting = cabs[first:last][::-1]
-            miles = self._miles[self._place[fare], self._place[waiting]]
+            miles = self._miles(self._place[fare], self._place[waiting])
             reach = self._reach(self._time[fare] - self._time[waiting])
             miles[(miles > reach) | (self._left[waiting] == 0)] = np.inf
             while first < last and self._left[fare] and miles[nearest := miles.argmin()] < np.inf:

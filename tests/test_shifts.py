@@ -81,6 +81,21 @@ def test_most_true_links_of_planted_cabs_are_recovered(spark):
     assert len(found & true_links) >= 0.8 * max(len(found), len(true_links))
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 500_000])
+def test_quiet_zones_keep_their_distances_among_thousands(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr("cabcarbon.frames.MAX_BROADCAST_ROWS", max_broadcast_rows)
+    busy = [ride("06:00", 5, zone, zone, 1.0) for zone in range(2_100)] * 3
+    quiet = [
+        ride("08:00", 10, 9_001, 9_001, 0.5),
+        ride("08:30", 10, 9_001, 9_002, 2.0),
+        ride("09:00", 10, 9_001, 9_003, 9.0),
+        ride("09:00", 10, 9_004, 9_005, 9.0, taxi_type="GREEN"),
+    ]
+    legs = empty_legs(numbered(spark, busy + quiet)).collect()
+    found = sorted((leg.cab.zone, leg.fare.zone, leg.empty_miles) for leg in legs)
+    assert found == [(9_001, 9_001, 0.5), (9_002, 9_001, 2.0)]
+
+
 @pytest.fixture(scope="module")
 def busy_morning():
     draw = random.Random(13)
