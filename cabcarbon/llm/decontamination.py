@@ -25,10 +25,10 @@ from cabcarbon.llm.latent import (
     STRIDE,
     LatentSpace,
     Passages,
+    as_terms,
     fit_latent_space,
     inverse_document_frequencies,
 )
-from cabcarbon.llm.sampling import bounded_sample
 from cabcarbon.llm.tasks import map_text, valid_text
 from cabcarbon.prefilter import KeyFilter
 from cabcarbon.session import checkpoint, stash
@@ -38,6 +38,8 @@ _MATCH = pa.struct({"item_id": "int64", "overlap": "double", "answer_overlap": "
 _SIEVE_BITS = 20
 # Six words with one of them changed still have so many in a row.
 _CUE_WORDS = 3
+# A task that fits a space reads about so much text, many times the matrix that it sends on.
+_BYTES_PER_TASK = 256 << 20
 
 
 @dataclass(frozen=True)
@@ -257,18 +259,17 @@ def index_benchmark(
     answer: str | None = None,
     thresholds: Thresholds = Thresholds(),
     rank: int = 128,
-    max_fitted_docs: int = 2_000,
     block_bytes: int = 500_000,
 ) -> Iterator[BenchmarkBlock]:
     """Prepare the items, given as ``item_id`` and ``text``, for a search through ``docs``.
 
-    The IDF is counted over all documents. Null, empty and repeated items add nothing.
+    The IDF is counted over all documents. Each block's latent space is fitted on all documents and
+    on its items, which weigh as much as the documents together. Null, empty and repeated items add
+    nothing.
 
     Args:
         answer: the column with the items' answers. Where an item has none, its last third is used.
         rank: the number of latent dimensions.
-        max_fitted_docs: the most documents that a latent space is fitted on. The items take part
-            too, and weigh as much as those documents together.
         block_bytes: about how much item text shares one latent space and one broadcast.
     """
     answers = valid_text(answer) if answer else F.lit("")
@@ -279,18 +280,19 @@ def index_benchmark(
     items = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)))
 
     texts = docs.select("doc_id", valid_text("text").alias("text"))
-    idf = inverse_document_frequencies(texts.select("text"))
-    sample = stash(bounded_sample(texts, max_fitted_docs).select("text"))
-    sample_bytes = max(_n_bytes(sample, "text"), 1)
+    corpus = stash(as_terms(texts.withColumn("n_bytes", F.octet_length("text"))))
+    idf = inverse_document_frequencies(corpus.select("terms"))
+    corpus_bytes = corpus.agg(F.sum("n_bytes")).first()[0] or 1
+    n_tasks = math.ceil(corpus_bytes / _BYTES_PER_TASK)
 
     for number in range(n_blocks):
         own = items.where(F.col("block") == number)
         table = own.toArrow().sort_by("item_id")
         if len(Passages(table["text"].combine_chunks())):
-            weight = table["text"].nbytes / sample_bytes
-            weighted = sample.withColumn("weight", F.lit(weight))
-            fitted = weighted.union(own.select("text", F.lit(1.0)))
-            space = fit_latent_space(fitted, idf, rank, ridge=1)
+            weighted = corpus.withColumn("weight", F.lit(table["text"].nbytes / corpus_bytes))
+            own_terms = as_terms(own.select("text", F.lit(1.0).alias("weight")).coalesce(1))
+            fitted = weighted.unionByName(checkpoint(own_terms), allowMissingColumns=True)
+            space = fit_latent_space(fitted, idf, rank, ridge=1, n_tasks=n_tasks)
             yield BenchmarkBlock(table, space, thresholds)
 
 

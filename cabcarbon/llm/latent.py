@@ -12,9 +12,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from cabcarbon.llm.arrays import SparseMatrix, expand, offsets_of, tally
-from cabcarbon.llm.tasks import by_group, group_of, in_groups, slices
+from pyspark.sql import functions as F
+
+from cabcarbon.llm.arrays import (
+    GOLDEN,
+    SparseMatrix,
+    binary_array,
+    expand,
+    mix,
+    offsets_of,
+    tally,
+    utf8_bytes,
+)
+from cabcarbon.llm.tasks import by_group, map_text, slices
 from cabcarbon.llm.words import WITHOUT_PUNCTUATION, split_words
 from cabcarbon.session import share, ship_package
 
@@ -25,19 +35,34 @@ N_TERMS = 1 << 15
 _FILLER = 0
 _HALVES_AT_ONCE = 512
 _EXTRA_DIMENSIONS = 8
-_N_SHARDS = 4
+_MIXTURES_PER_PASSAGE = 4
 _N_STRIPES = 32
 
 
-class Passages:
-    """The passages of a batch of texts. A text with any word has at least one."""
+def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the term of each word, and the offsets that divide the texts' words."""
+    words = split_words(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
+    hashes = words.hashes()
+    return hashes, 1 + (hashes % (N_TERMS - 1)).view(np.int64), words.offsets
 
-    def __init__(self, texts: pa.Array) -> None:
-        words = split_words(pc.utf8_lower(texts), WITHOUT_PUNCTUATION)
-        self.words, self.word_offsets = words.hashes(), words.offsets
-        self.terms = 1 + (self.words % (N_TERMS - 1)).view(np.int64)
 
-        sizes = words.per_text()
+def _packed_terms(texts: pa.Array) -> pa.Array:
+    _, terms, offsets = _split(texts)
+    return binary_array(terms.astype("<u2").view(np.uint8), 2 * offsets)
+
+
+def as_terms(texts: DataFrame) -> DataFrame:
+    """The rows with ``terms``, two bytes for each word, in place of ``text``."""
+    return texts.withColumn("terms", map_text("text", _packed_terms, "binary")).drop("text")
+
+
+class TermPassages:
+    """The passages of texts that are given as terms. A text with any word has at least one."""
+
+    def __init__(self, terms: np.ndarray, word_offsets: np.ndarray) -> None:
+        self.terms, self.word_offsets = terms, word_offsets
+
+        sizes = np.diff(word_offsets)
         n_halves = np.where(sizes > 0, np.maximum(-(-sizes // STRIDE), 2), 0)
         half_offsets = offsets_of(n_halves)
         self._halves = np.full((half_offsets[-1], STRIDE), _FILLER, np.int32)
@@ -54,9 +79,20 @@ class Passages:
     def __len__(self) -> int:
         return len(self.texts)
 
+    def term_rows(self) -> np.ndarray:
+        """One row of terms per passage, padded with the filler."""
+        return np.hstack([self._halves[self._first_halves], self._halves[self._first_halves + 1]])
+
+    def lengths(self, idf: np.ndarray) -> np.ndarray:
+        """The length of each passage's vector of term counts times IDF."""
+        terms = np.sort(self.term_rows(), axis=1)
+        squares = idf.take(terms) ** 2 * (terms != _FILLER)
+        in_both_halves = np.einsum("ij,ij->i", squares[:, 1:], terms[:, 1:] == terms[:, :-1])
+        return np.sqrt(squares.sum(axis=1) + 2 * in_both_halves).clip(min=1e-20)
+
     def tf_idf(self, idf: np.ndarray) -> SparseMatrix:
         """One row of unit length per passage: each term's count times its IDF."""
-        terms = np.hstack([self._halves[self._first_halves], self._halves[self._first_halves + 1]])
+        terms = self.term_rows()
         cells, counts = tally((N_TERMS * np.arange(len(self))[:, None] + terms)[terms != _FILLER])
         rows, columns = np.divmod(cells, N_TERMS)
         values = counts * idf[columns]
@@ -77,6 +113,19 @@ class Passages:
             yield first, halves[starts - starts[0]] + halves[starts - starts[0] + 1]
 
 
+class Passages(TermPassages):
+    """The passages of a batch of texts, with the hashes of their ``words``."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words, terms, word_offsets = _split(texts)
+        super().__init__(terms, word_offsets)
+
+
+def _unpacked(terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = utf8_bytes(terms)
+    return data.view("<u2"), offsets // 2
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """``term_vectors`` folds term counts into the space: IDF, times ``V``, over singular values.
@@ -95,17 +144,17 @@ class LatentSpace:
 
 
 def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
-    """Each term's smoothed IDF over all rows of the valid, non-null column ``text``."""
+    """Each term's smoothed IDF over all rows of a result of :func:`as_terms`."""
     ship_package(texts.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(N_TERMS, np.int64)
         for batch in batches:
             counts[_FILLER] += len(batch)
-            for rows in slices(batch["text"]):
-                found = Passages(batch["text"][rows])
-                owners, _ = expand(np.diff(found.word_offsets))
-                cells, _ = tally(owners * N_TERMS + found.terms)
+            for rows in slices(batch["terms"]):
+                found, offsets = _unpacked(batch["terms"][rows])
+                firsts = N_TERMS * np.arange(len(offsets) - 1, dtype=np.int32)
+                cells, _ = tally(firsts.repeat(np.diff(offsets)) + found)
                 counts += np.bincount(cells % N_TERMS, minlength=N_TERMS)
         terms = np.flatnonzero(counts)
         yield pa.record_batch({"term": terms, "n": counts[terms]})
@@ -118,61 +167,88 @@ def inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def fit_latent_space(
-    texts: DataFrame, idf: np.ndarray, rank: int, ridge: float = 0, seed: int = 0
+    texts: DataFrame, idf: np.ndarray, rank: int, ridge: float = 0, seed: int = 0, n_tasks: int = 1
 ) -> LatentSpace:
-    """The ``rank`` main directions of the passages of ``text``, each counting for ``weight``.
+    """The ``rank`` main directions of all passages of ``text``, each counting for ``weight``.
 
     This is the two-pass randomised SVD of Halko, Martinsson and Tropp (2011). The passage matrix
-    ``A`` stays in the tasks. They first return random mixtures of its rows, which give a basis
-    ``Q``, and then the small Gram matrix of ``AQ``. ``ridge`` is added to the squared singular
-    values, so that directions with less weight than that are not blown up.
+    ``A`` stays in the tasks that read it. They first return sparse random mixtures of its rows,
+    which give a basis ``Q``, and then the small Gram matrix of ``AQ``. A row's random numbers
+    follow from all its columns, so an id keeps copies apart and the partitioning does not matter.
+    Rows that were stored from :func:`as_terms` may be given too, and are not split again.
+
+    Args:
+        ridge: what is added to the squared singular values, so that directions with less weight
+            than that are not blown up.
+        n_tasks: how many tasks share a pass, if that is more than the cores. Each sends one matrix.
     """
+    n_tasks = max(n_tasks, texts.sparkSession.sparkContext.defaultParallelism)
+    coded = as_terms(texts) if "text" in texts.columns else texts
+    chance = F.xxhash64(F.lit(seed), *coded.columns).alias("chance")
+    rows = coded.select("terms", "weight", chance).coalesce(n_tasks)
 
-    def mixtures(rows: SparseMatrix, _: None, chance: np.random.Generator) -> np.ndarray:
-        shape = rows.shape[0], rank + _EXTRA_DIMENSIONS
-        return rows.transposed() @ chance.standard_normal(shape, np.float32)
-
-    def gram(rows: SparseMatrix, basis: np.ndarray, _: np.random.Generator) -> np.ndarray:
-        projected = rows @ basis
-        return projected.T @ projected
-
-    basis = _orthonormal(_sum_over(texts, idf, mixtures, None, seed).reshape(N_TERMS, -1))
-    moments = _sum_over(texts, idf, gram, basis, seed).reshape(basis.shape[1], -1)
+    basis = _sum_over(rows, idf, _add_mixtures, None, (N_TERMS, rank + _EXTRA_DIMENSIONS))
+    basis[_FILLER] = 0
+    basis *= idf[:, None]
+    basis = _orthonormal(basis)
+    basis *= idf[:, None]
+    moments = _sum_over(rows, idf, _add_gram, basis, (basis.shape[1], basis.shape[1]))
     squares, rotation = np.linalg.eigh(moments)
     main = np.flatnonzero(squares > 1e-6 * squares[-1])[-rank:]
     folding = rotation[:, main] / np.sqrt(squares[main] + ridge)
-    basis *= idf[:, None]
     return LatentSpace(idf, _multiply_in_place(basis, folding))
 
 
+def _add_mixtures(
+    total: np.ndarray, passages: TermPassages, scales: np.ndarray, chances: np.ndarray, _: None
+) -> None:
+    """Add each passage's scaled term counts to a few random columns, with random signs."""
+    places = passages.first_words - passages.word_offsets[passages.texts]
+    draws = chances[passages.texts] + places.view(np.uint64) * GOLDEN
+    firsts = passages.term_rows() * np.int64(total.shape[1])
+    for columns in np.array_split(np.arange(total.shape[1]), _MIXTURES_PER_PASSAGE):
+        draws = mix(draws)
+        cells = firsts + columns[draws % len(columns), None]
+        signed = np.where(draws >> 63, scales, -scales)
+        np.add.at(total.reshape(-1), cells.ravel(), signed.repeat(PASSAGE_WORDS))
+
+
+def _add_gram(
+    total: np.ndarray, passages: TermPassages, scales: np.ndarray, _: np.ndarray, basis: np.ndarray
+) -> None:
+    for first, vectors in passages.sums(basis):
+        vectors *= scales[first : first + len(vectors), None]
+        total += vectors.T @ vectors
+
+
 def _sum_over(
-    texts: DataFrame, idf: np.ndarray, product: Callable, operand: np.ndarray | None, seed: int
+    texts: DataFrame, idf: np.ndarray, add: Callable, operand: np.ndarray | None, shape: tuple
 ) -> np.ndarray:
-    """The flattened sum of ``product`` over blocks of passages. Tasks add it up in stripes."""
+    """The matrix that ``add`` gathers from all blocks of passages. Tasks add it up in stripes."""
     shared = share(texts.sparkSession, operand)
 
-    def of_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("text", "ascending"), ("weight", "ascending")])
-        own_texts, scales = shard["text"].combine_chunks(), np.sqrt(shard["weight"].to_numpy())
-        chance, total = np.random.default_rng([seed, group_of(shard)]), 0
-        for rows in slices(own_texts):
-            passages = Passages(own_texts[rows])
-            matrix = passages.tf_idf(idf)
-            matrix.values[:] *= scales[rows][passages.texts[matrix.rows]]
-            total += product(matrix, shared.value, chance)
-        stripes = [stripe.tobytes() for stripe in np.array_split(total.ravel(), _N_STRIPES)]
-        return pa.table({"group": np.arange(_N_STRIPES, dtype=np.int32), "cells": stripes})
+    def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(shape, np.float32)
+        for batch in batches:
+            roots = np.sqrt(batch["weight"].to_numpy()).astype(np.float32)
+            chances = batch["chance"].to_numpy().view(np.uint64)
+            for rows in slices(batch["terms"]):
+                passages = TermPassages(*_unpacked(batch["terms"][rows]))
+                scales = roots[rows][passages.texts] / passages.lengths(idf)
+                add(total, passages, scales, chances[rows], shared.value)
+        for number, stripe in enumerate(np.array_split(total.ravel(), _N_STRIPES)):
+            yield pa.record_batch({"group": np.int32([number]), "cells": [stripe.tobytes()]})
 
     def of_stripe(parts: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(part, np.float32) for part in sorted(parts["cells"].to_pylist()))
         return pa.table({"group": parts["group"][:1], "cells": [total.tobytes()]})
 
     schema = "group int, cells binary"
-    parts = in_groups(texts, _N_SHARDS, "text").applyInArrow(of_shard, schema)
+    parts = texts.mapInArrow(of_task, schema)
     stripes = by_group(parts, _N_STRIPES).applyInArrow(of_stripe, schema)
     cells = bytearray().join(stripe.cells for stripe in sorted(stripes.collect()))
     shared.destroy()
-    return np.frombuffer(cells, np.float32)
+    return np.frombuffer(cells, np.float32).reshape(shape)
 
 
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:

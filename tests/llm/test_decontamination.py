@@ -131,3 +131,10 @@ def test_candidates_include_what_brute_force_cosine_finds(spark, medium_data):
     found = set(map(tuple, block.candidates(passages)))
     assert len(wanted & found) >= 0.95 * len(wanted) > 50
     assert len(found) < 0.2 * len(passages)
+
+
+def test_every_document_shapes_the_latent_space(spark):
+    texts = [f"topic{i}" for i in range(2_500)]
+    benchmark = small_frame(spark, [(1, prose(1))], "item_id long, text string")
+    (block,) = index_benchmark(benchmark, documents(spark, enumerate(texts)))
+    assert block.space.term_vectors[Passages(pa.array(texts)).terms].any(axis=1).all()
