@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cabcarbon.frames import can_broadcast
@@ -60,6 +60,12 @@ class Limits:
         return np.minimum(n_slots * SLOT_SECONDS / SECONDS_PER_HOUR * self.max_mph, self.max_miles)
 
 
+def pickup_duty() -> Column:
+    """The number of the ``duty`` in which a trip starts."""
+    since_first = to_seconds(F.col("pickup_ts")) - _DUTY_START
+    return F.call_function("div", since_first, F.lit(_DUTY_LENGTH)).alias("duty")
+
+
 def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
     """Two events per trip, each with its :data:`CELL`: a fare needs a cab, and it falls free.
 
@@ -70,10 +76,11 @@ def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
         trips.withColumns(
             {"start": to_seconds(F.col("pickup_ts")), "stop": to_seconds(F.col("dropoff_ts"))}
         )
+        .withColumn("duty", pickup_duty())
         .selectExpr(
             *keep,
             "taxi_type",
-            f"(start - {_DUTY_START}) div {_DUTY_LENGTH} AS duty",
+            "duty",
             "stack(2, false, start, pulocationid, true, stop, dolocationid) AS (is_cab, at, zone)",
         )
         .where("at IS NOT NULL AND zone IS NOT NULL")

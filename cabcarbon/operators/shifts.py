@@ -1,17 +1,62 @@
-"""Turn the counted moves of :mod:`cabcarbon.operators.empty_miles` into chains of single trips."""
+"""Turn the counted moves of :mod:`cabcarbon.operators.empty_miles` into chains of single trips.
 
-from pyspark.sql import DataFrame
+No chain leaves its duty, so whole duties are dealt out in *lots*, and a task links and follows the
+trips of a lot without further shuffles. A duty too crowded for one task is worked off by joins.
+"""
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.frames import union_all
+from cabcarbon.frames import small_frame, union_all
 from cabcarbon.functions.measures import co2_kg
-from cabcarbon.operators.empty_miles import CELL, trip_ends
+from cabcarbon.operators.empty_miles import CELL, pickup_duty, trip_ends
 from cabcarbon.operators.ordering import MAX_SORTED_ROWS, with_positions
 from cabcarbon.schema import ROUTE
-from cabcarbon.session import checkpoint, stash
+from cabcarbon.session import checkpoint, ship_package, stash
 
 _N_SALTS = 4_096
 _VALUES = ("pickup_ts", "dropoff_ts", *ROUTE, "trip_distance")
+# As multiples of ``max_sorted_rows``: the trips that fill a lot, and the most of an uncrowded duty.
+_FULL_LOT = 2
+_LARGEST_DUTY = 5
+
+
+class _Lots:
+    """Consecutive duties, packed by their counted trips. There are only two duties a day."""
+
+    def __init__(self, trips: DataFrame, max_sorted_rows: int) -> None:
+        self._spark = trips.sparkSession
+        ship_package(self._spark)
+        sizes = sorted(trips.groupBy(pickup_duty()).count().dropna().collect())
+        per_core = sum(n for _, n in sizes) // self._spark.sparkContext.defaultParallelism
+        full = min(_FULL_LOT * max_sorted_rows, per_core + 1)
+        self._lots, self._crowded, n_dealt = [], [], 0
+        for duty, n_trips in sizes:
+            if n_trips > _LARGEST_DUTY * max_sorted_rows:
+                self._crowded.append((duty,))
+            else:
+                self._lots.append((duty, n_dealt // full))
+                n_dealt += n_trips
+        self._n_lots, self.has_crowds = n_dealt // full + 1, bool(self._crowded)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """The rows of uncrowded duties with their ``lot``, each lot in a partition of its own."""
+        lots = F.broadcast(small_frame(self._spark, self._lots, "duty long, lot int"))
+        own = self._with_crowds(rows, "anti") if self.has_crowds else rows
+        placed = own.join(lots, "duty", "left").fillna(0, ["lot"])
+        return placed.repartitionById(self._n_lots, "lot")
+
+    def crowded(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`dealt` leaves out."""
+        return self._with_crowds(rows, "semi")
+
+    def _with_crowds(self, rows: DataFrame, how: str) -> DataFrame:
+        crowds = small_frame(self._spark, self._crowded, "duty long")
+        return rows.join(F.broadcast(crowds), "duty", how)
 
 
 def number_trips(trips: DataFrame) -> DataFrame:
@@ -23,16 +68,54 @@ def number_trips(trips: DataFrame) -> DataFrame:
 def link_trips(
     trips: DataFrame, legs: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS
 ) -> DataFrame:
-    """Each numbered trip that follows another, with its ``previous_id`` and the ``empty_miles``.
+    """Each numbered trip that follows another, with ``previous_id``, ``empty_miles`` and ``duty``.
 
     Trips take the places in their cell, and a leg joins a range of cab places to a range of fare
-    places. Cells are joined chunk by chunk, so a crowded one spreads over many tasks.
+    places.
 
     A trip's place follows from its values. Ids only order exact copies, which are interchangeable,
     so neither the partitioning nor ``max_sorted_rows`` changes the shifts.
     """
-    turn = F.struct(F.xxhash64(*_VALUES), F.expr(f"pmod(hash(trip_id), {_N_SALTS})"))
-    ends = trip_ends(trips.withColumn("turn", turn), "trip_id", "turn")
+    lots = _Lots(trips, max_sorted_rows)
+    legs = stash(legs) if lots.has_crowds else legs
+    trips = trips.select("trip_id", "taxi_type", *_VALUES, pickup_duty())
+    ends = trip_ends(lots.dealt(trips).withColumn("turn", _turn()), "lot", "trip_id", "turn")
+    by_lot = ends.select("lot", "trip_id", "turn.*", *CELL).groupBy("lot")
+    links = by_lot.cogroup(lots.dealt(legs).groupBy("lot")).applyInArrow(
+        _links_in_lot, "trip_id long, previous_id long, empty_miles double, duty long"
+    )
+    if lots.has_crowds:
+        joined = _links_by_joins(lots.crowded(trips), lots.crowded(legs), max_sorted_rows)
+        return links.unionByName(joined)
+    return links
+
+
+def _turn() -> Column:
+    """What orders the trips of a cell, ahead of their ids."""
+    salt = F.expr(f"pmod(hash(trip_id), {_N_SALTS}) AS salt")
+    return F.struct(F.xxhash64(*_VALUES).alias("draw"), salt)
+
+
+def _links_in_lot(ends: pa.Table, legs: pa.Table) -> pa.Table:
+    in_turn = ends.sort_by([(name, "ascending") for name in ("draw", "salt", "trip_id")])
+    placed = in_turn.select([*CELL, "trip_id"]).to_pandas()
+    placed["place"] = placed.groupby(list(CELL), sort=False).cumcount()
+    sizes = legs["n"].to_numpy()
+    moves = legs.flatten().take(np.arange(len(sizes)).repeat(sizes)).to_pandas()
+    nth = np.arange(len(moves)) - (sizes.cumsum() - sizes).repeat(sizes)
+    for side, name in (("fare", "trip_id"), ("cab", "previous_id")):
+        names = {"slot": f"{side}.slot", "zone": f"{side}.zone", "trip_id": name}
+        own = placed[placed.is_cab == (side == "cab")].rename(columns=names)
+        wanted = moves[["taxi_type", "duty", names["slot"], names["zone"]]]
+        wanted = wanted.assign(place=moves[f"{side}.first"] + nth)
+        moves[name] = wanted.merge(own.astype({name: pd.Int64Dtype()}), "left")[name]
+    links = moves[["trip_id", "previous_id", "empty_miles", "duty"]]
+    return pa.Table.from_pandas(links, preserve_index=False).drop_null()
+
+
+def _links_by_joins(trips: DataFrame, legs: DataFrame, max_sorted_rows: int) -> DataFrame:
+    """Cells are joined chunk by chunk, so a crowded one spreads over many tasks."""
+    ends = trip_ends(trips.withColumn("turn", _turn()), "trip_id", "turn")
     placed = with_positions(
         ends.selectExpr("*", "1L AS n_trips"),
         CELL,
@@ -52,16 +135,59 @@ def link_trips(
             F.expr("max(trip_id) FILTER (WHERE NOT is_cab) AS trip_id"),
             F.expr("max(trip_id) FILTER (WHERE is_cab) AS previous_id"),
         )
-        .select("trip_id", "previous_id", "empty_miles")
+        .select("trip_id", "previous_id", "empty_miles", "duty")
     )
 
 
-def vehicle_shifts(trips: DataFrame, links: DataFrame) -> DataFrame:
+def vehicle_shifts(
+    trips: DataFrame, links: DataFrame, max_sorted_rows: int = MAX_SORTED_ROWS
+) -> DataFrame:
     """One row per chain of trips, with its start, end, fares, miles and CO2.
 
     Each linked trip finds the first trip of its chain by repeatedly jumping to where the trip it
-    points at points. That halves the way at every step, and only trips still on their way jump.
+    points at points. That halves the way at every step.
     """
+    lots = _Lots(trips, max_sorted_rows)
+    links = stash(links) if lots.has_crowds else links
+    measures = "pickup_ts", "dropoff_ts", "trip_distance", "co2_grams_per_mile", "trip_co2_kgs"
+    trips = trips.select("trip_id", "taxi_type", *measures, pickup_duty())
+    schema = trips.selectExpr("* EXCEPT (duty)", "0L AS first_id", "0D AS empty_miles").schema
+    by_lot, links_by_lot = (lots.dealt(rows).drop("duty").groupBy("lot") for rows in (trips, links))
+    chained = by_lot.cogroup(links_by_lot).applyInArrow(_chains_in_lot, schema.toNullable())
+    if lots.has_crowds:
+        firsts = _firsts_by_joins(lots.crowded(links).drop("duty"))
+        joined = lots.crowded(trips).drop("duty").join(firsts, "trip_id", "left")
+        chained = chained.unionByName(joined)
+    empty_co2 = co2_kg(F.col("empty_miles"), F.col("co2_grams_per_mile"))
+    return (
+        chained.fillna(0, ["empty_miles"])
+        .groupBy("taxi_type", F.coalesce("first_id", "trip_id").alias("shift_id"))
+        .agg(
+            F.expr("min(pickup_ts) AS shift_start"),
+            F.expr("max(coalesce(dropoff_ts, pickup_ts)) AS shift_end"),
+            F.expr("count(*) AS n_trips"),
+            F.expr("sum(trip_distance) AS fare_miles"),
+            F.expr("sum(empty_miles) AS empty_miles"),
+            F.expr("sum(trip_co2_kgs) AS fare_co2_kg"),
+            F.sum(empty_co2).alias("empty_co2_kg"),
+        )
+        .drop("shift_id")
+    )
+
+
+def _chains_in_lot(trips: pa.Table, links: pa.Table) -> pa.Table:
+    """The trips with the ``first_id`` of their chain and the ``empty_miles`` that led to them."""
+    ids = trips["trip_id"].combine_chunks()
+    own = links.take(pc.index_in(ids, links["trip_id"].combine_chunks()))
+    earlier = pc.coalesce(pc.index_in(own["previous_id"], ids), np.arange(len(ids))).to_numpy()
+    for _ in range(len(ids).bit_length()):
+        earlier = earlier[earlier]
+    chained = trips.drop_columns("lot").append_column("first_id", ids.take(earlier))
+    return chained.append_column("empty_miles", own["empty_miles"])
+
+
+def _firsts_by_joins(links: DataFrame) -> DataFrame:
+    """Each linked trip's ``first_id``. A jump is a join, of only the trips still on their way."""
     pointers = checkpoint(links.withColumnRenamed("previous_id", "first_id"))
     under_way, arrived = pointers.withColumn("has_arrived", F.lit(False)), []
     while not under_way.isEmpty():
@@ -78,19 +204,4 @@ def vehicle_shifts(trips: DataFrame, links: DataFrame) -> DataFrame:
         )
         arrived.append(jumped.where("has_arrived"))
         under_way = jumped.where("NOT has_arrived")
-    empty_co2 = co2_kg(F.col("empty_miles"), F.col("co2_grams_per_mile"))
-    return (
-        trips.join(union_all(arrived or [pointers]), "trip_id", "left")
-        .fillna(0, ["empty_miles"])
-        .groupBy("taxi_type", F.coalesce("first_id", "trip_id").alias("shift_id"))
-        .agg(
-            F.expr("min(pickup_ts) AS shift_start"),
-            F.expr("max(coalesce(dropoff_ts, pickup_ts)) AS shift_end"),
-            F.expr("count(*) AS n_trips"),
-            F.expr("sum(trip_distance) AS fare_miles"),
-            F.expr("sum(empty_miles) AS empty_miles"),
-            F.expr("sum(trip_co2_kgs) AS fare_co2_kg"),
-            F.sum(empty_co2).alias("empty_co2_kg"),
-        )
-        .drop("shift_id")
-    )
+    return union_all(arrived or [pointers]).drop("has_arrived")

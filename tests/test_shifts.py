@@ -158,3 +158,27 @@ def test_yearly_summary_accounts_for_every_trip(spark, odd_data):
     assert sum(r.empty_co2_kg for r in found) == pytest.approx(sum(r.empty_co2_kg for r in single))
     for row in found:
         assert row.empty_co2_kg == pytest.approx(row.empty_miles * row.fare_co2_kg / row.fare_miles)
+
+
+def test_long_chains_are_followed_without_storing_each_jump(spark, monkeypatch):
+    start = datetime(2024, 6, 3, 6, 0, 20)
+    route = {"pulocationid": 1, "dolocationid": 1}
+    fares = [trip(start + timedelta(minutes=5 * i), 120, **route) for i in range(100)]
+    trips, stored = numbered(spark, fares), []
+    for name in ("checkpoint", "stash"):
+        store = getattr(shifts, name)
+        monkeypatch.setattr(shifts, name, lambda rows, f=store: stored.append(rows) or f(rows))
+    assert [shift.n_trips for shift in shifts_of(trips)] == [100]
+    assert not stored
+
+
+def test_crowded_and_quiet_duties_give_the_same_shifts(spark, busy_morning):
+    evening = [ride("20:00", 15, 1, 2, 2.0), ride("20:25", 10, 2, 3, 1.0), trip(seconds=None)]
+    trips = numbered(spark, busy_morning[-720:] + evening)
+
+    def found(max_sorted_rows):
+        links = shifts.link_trips(trips, empty_legs(trips), max_sorted_rows)
+        rows = shifts.vehicle_shifts(trips, links, max_sorted_rows).collect()
+        return Counter((*row[:4], *(round(value, 7) for value in row[4:])) for row in rows)
+
+    assert found(20) == found(1_000_000)
