@@ -1,10 +1,12 @@
 """Trips that were recorded more than once, as exact copies or as fare reversals.
 
-Copies collapse inside each task before any shuffle, so a row repeated a billion times costs no
-more than one that is not.
+Rows are dealt out before they are compared, so a task holds about ``ROWS_PER_TASK`` of them however
+large the table and its files are. Only the copies of a much-repeated row collapse before the
+shuffle, so that they do not all meet in one task.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,11 +16,14 @@ from cabcarbon.functions.clock import pickup_year
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.prefilter import KeyFilter
 from cabcarbon.schema import ROUTE, TRIP_COLUMNS
-from cabcarbon.session import checkpoint_counted
+from cabcarbon.session import checkpoint, checkpoint_counted
 
 # Rows are copies if they agree on these. Null equals null, NaN equals NaN, and text is exact.
 IDENTITY = ("taxi_type", *TRIP_COLUMNS)
 
+ROWS_PER_TASK = 250_000
+_PROBES_PER_TASK = 100
+
 _FINGERPRINT = ("row_hash_1", "row_hash_2")
 
 # A reversal repeats these columns of the trip that it cancels.
@@ -27,9 +32,29 @@ _RIDE = ("taxi_type", "vendorid", "pickup_ts", "dropoff_ts", *ROUTE, "trip_dista
 
 def drop_duplicate_trips(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> DataFrame:
     """One row per set of copies, with its earliest ``source_month`` and its size ``n_copies``."""
-    return rows.groupBy(*keys).agg(
-        F.expr("min(source_month) AS source_month"), F.expr("count(*) AS n_copies")
-    )
+    summary = F.expr("min(source_month) AS source_month"), F.expr("count(*) AS n_copies")
+    return _collapsed(rows, keys, lambda part: part.groupBy(*keys).agg(*summary))
+
+
+def _collapsed(
+    rows: DataFrame, keys: Sequence[str], collapse: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``collapse(rows)``, which reduces each set of rows with equal ``keys``, in bounded tasks.
+
+    Left to itself, Spark gathers the sets of a whole file split before it shuffles. A probe tells
+    how many tasks are needed and which keys are crowded. It decides the cost and never the result.
+    """
+    fraction, key_hash = min(1.0, _PROBES_PER_TASK / ROWS_PER_TASK), F.xxhash64(*keys)
+    probed = checkpoint(rows.sample(fraction, seed=0).groupBy(key_hash.alias("_crowd")).count())
+    is_crowd = F.col("count") >= _PROBES_PER_TASK
+    n_probes, n_crowds = probed.agg(F.zeroifnull(F.sum("count")), F.count_if(is_crowd)).first()
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_probes / fraction / ROWS_PER_TASK), n_cores)
+    if not n_crowds:
+        return collapse(rows.repartition(n_tasks, *keys))
+    crowds = broadcast_if_small(probed.where(is_crowd).select("_crowd"), n_crowds)
+    few, many = (rows.join(crowds, key_hash == F.col("_crowd"), how) for how in ("anti", "semi"))
+    return collapse(few.repartition(n_tasks, *keys)).union(collapse(many))
 
 
 def fingerprint(keys: Sequence[str] = IDENTITY) -> list[Column]:
@@ -61,7 +86,9 @@ def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int
     Only a hash of each row is shuffled. Whole rows are compared just where hashes repeat.
     """
     hashed = rows.select(*keys, F.xxhash64(*keys).alias("row_hash"))
-    repeated = hashed.groupBy("row_hash").count().where("count > 1")
+    hashes = hashed.select("row_hash")
+    sizes = _collapsed(hashes, ["row_hash"], lambda part: part.groupBy("row_hash").count())
+    repeated = sizes.where("count > 1")
     suspects, n_suspects = checkpoint_counted(repeated)
     if not n_suspects:
         return 0

@@ -1,7 +1,9 @@
 import math
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cabcarbon.operators import cleaning
 from cabcarbon.operators.duplicates import (
@@ -125,3 +127,13 @@ def test_failed_checks_are_counted_and_nulls_fail_only_the_null_check(spark):
         ("pickup_ts", "not_null", 0, True),
         ("taxi_type", "accepted_values", 2, False),
     ]
+
+
+def test_a_task_compares_a_bounded_number_of_trips_however_often_one_repeats(spark, monkeypatch):
+    monkeypatch.setattr("cabcarbon.operators.duplicates.ROWS_PER_TASK", 200, raising=False)
+    trips = [trip(tip_amount=float(i)) for i in range(6_000)]
+    rows = trips_frame(spark, trips + trips[:5] + [trip(tip_amount=None)] * 900).coalesce(1)
+    distinct = drop_duplicate_trips(rows).select("n_copies", F.spark_partition_id()).collect()
+    assert Counter(n_copies for n_copies, _ in distinct) == {1: 5_995, 2: 5, 900: 1}
+    assert max(Counter(task for _, task in distinct).values()) <= 300
+    assert count_surplus_copies(rows) == 904
