@@ -83,3 +83,8 @@ def test_a_large_model_shuffles_trips_only_for_its_large_clue_and_salts_that(spa
     shuffles = re.findall(r"Exchange hashpartitioning\(.*", plan)
     assert plan.count("BroadcastHashJoin") == len(shuffles) == 2
     assert all("_salt" in shuffle for shuffle in shuffles)
+
+
+def test_copies_are_gathered_after_the_shuffle_and_not_for_a_whole_file(spark, odd_data):
+    plan = executed_plan(spark, "duplicate_co2_impact", odd_data)
+    assert "Aggregate" not in plan.partition("_trips.parquet")[0].rpartition("Exchange")[2]
