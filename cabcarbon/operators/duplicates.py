@@ -77,7 +77,8 @@ def unseen_trips(new: DataFrame, stored: DataFrame) -> DataFrame:
         stored.selectExpr(*key, "false AS is_new"), allowMissingColumns=True
     )
     turn = F.row_number().over(Window.partitionBy(*key).orderBy("is_new"))
-    return both.withColumn("turn", turn).where("turn = 1 AND is_new").select(*new.columns)
+    firsts = _collapsed(both, key, lambda part: part.withColumn("turn", turn).where("turn = 1"))
+    return firsts.where("is_new").select(*new.columns)
 
 
 def count_surplus_copies(rows: DataFrame, keys: Sequence[str] = IDENTITY) -> int:
