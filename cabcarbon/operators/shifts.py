@@ -177,6 +177,8 @@ def vehicle_shifts(
 
 def _chains_in_lot(trips: pa.Table, links: pa.Table) -> pa.Table:
     """The trips with the ``first_id`` of their chain and the ``empty_miles`` that led to them."""
+    # In the order of their ids, a shift's trips add up to the same last digit after any shuffle.
+    trips = trips.sort_by("trip_id")
     ids = trips["trip_id"].combine_chunks()
     own = links.take(pc.index_in(ids, links["trip_id"].combine_chunks()))
     earlier = pc.coalesce(pc.index_in(own["previous_id"], ids), np.arange(len(ids))).to_numpy()
