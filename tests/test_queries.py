@@ -28,7 +28,7 @@ def results(spark, data_dir, request):
     selected = [
         test.callspec.params["name"]
         for test in request.session.items
-        if test.originalname == test_query_matches_its_sql.__name__
+        if test.function is test_query_matches_its_sql
     ]
 
     def run(name):
