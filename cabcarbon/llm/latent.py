@@ -5,6 +5,7 @@ is never missed for lying across two. Words are lower-cased, stripped of punctua
 ``N_TERMS`` terms, which bounds the model whatever the vocabulary.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ from cabcarbon.llm.arrays import (
 )
 from cabcarbon.llm.tasks import by_group, map_text, slices
 from cabcarbon.llm.words import WITHOUT_PUNCTUATION, split_words
-from cabcarbon.session import share, ship_package
+from cabcarbon.session import checkpoint, share, ship_package
 
 STRIDE = 12
 PASSAGE_WORDS = 2 * STRIDE
@@ -37,6 +38,7 @@ _HALVES_AT_ONCE = 512
 _EXTRA_DIMENSIONS = 8
 _MIXTURES_PER_PASSAGE = 4
 _N_STRIPES = 32
+_STRIPE_CELLS = 200_000
 
 
 def _split(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,8 +226,12 @@ def _add_gram(
 def _sum_over(
     texts: DataFrame, idf: np.ndarray, add: Callable, operand: np.ndarray | None, shape: tuple
 ) -> np.ndarray:
-    """The matrix that ``add`` gathers from all blocks of passages. Tasks add it up in stripes."""
+    """The matrix that ``add`` gathers from all blocks of passages.
+
+    Tasks add it up in stripes, which are fetched one at a time so that it is never held twice.
+    """
     shared = share(texts.sparkSession, operand)
+    n_stripes = math.ceil(math.prod(shape) / _STRIPE_CELLS)
 
     def of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, np.float32)
@@ -236,7 +242,7 @@ def _sum_over(
                 passages = TermPassages(*_unpacked(batch["terms"][rows]))
                 scales = roots[rows][passages.texts] / passages.lengths(idf)
                 add(total, passages, scales, chances[rows], shared.value)
-        for number, stripe in enumerate(np.array_split(total.ravel(), _N_STRIPES)):
+        for number, stripe in enumerate(np.array_split(total.ravel(), n_stripes)):
             yield pa.record_batch({"group": np.int32([number]), "cells": [stripe.tobytes()]})
 
     def of_stripe(parts: pa.Table) -> pa.Table:
@@ -245,10 +251,13 @@ def _sum_over(
 
     schema = "group int, cells binary"
     parts = texts.mapInArrow(of_task, schema)
-    stripes = by_group(parts, _N_STRIPES).applyInArrow(of_stripe, schema)
-    cells = bytearray().join(stripe.cells for stripe in sorted(stripes.collect()))
+    stripes = checkpoint(by_group(parts, n_stripes).applyInArrow(of_stripe, schema))
+    summed = np.zeros(shape, np.float32)
+    targets = np.array_split(summed.reshape(-1), n_stripes)
+    for number, cells in stripes.toLocalIterator():
+        targets[number][:] = np.frombuffer(cells, np.float32)
     shared.destroy()
-    return np.frombuffer(cells, np.float32).reshape(shape)
+    return summed
 
 
 def _orthonormal(vectors: np.ndarray) -> np.ndarray:

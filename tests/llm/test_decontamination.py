@@ -1,4 +1,5 @@
 import random
+import tracemalloc
 from functools import cache
 
 import numpy as np
@@ -138,3 +139,15 @@ def test_every_document_shapes_the_latent_space(spark):
     benchmark = small_frame(spark, [(1, prose(1))], "item_id long, text string")
     (block,) = index_benchmark(benchmark, documents(spark, enumerate(texts)))
     assert block.space.term_vectors[Passages(pa.array(texts)).terms].any(axis=1).all()
+
+
+def test_fitting_never_holds_the_basis_twice(spark):
+    texts = documents(spark, [(seed, prose(seed)) for seed in range(50)])
+    frame = texts.select("text", F.lit(1.0).alias("weight"))
+    tracemalloc.start()
+    try:
+        space = fit_latent_space(frame, np.ones(N_TERMS, np.float32), rank=128)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * space.term_vectors.nbytes
