@@ -23,7 +23,7 @@ from cabcarbon.llm.tasks import map_text, slices, valid_text
 from cabcarbon.llm.word_bigrams import BOUNDARY, WordBigrams, pack
 from cabcarbon.llm.word_classes import count_class_bigrams, exchange_clustering, exchange_words
 from cabcarbon.llm.words import Words, split_words
-from cabcarbon.session import checkpoint, freeing_shuffles, share, ship_package, stash
+from cabcarbon.session import checkpoint, freeing_shuffles, share, ship_package, stash, stashed
 
 _N_POOLS = 512
 _ENDING_BYTES = 3
@@ -214,13 +214,13 @@ def train_class_model(
 def _count(docs: DataFrame) -> tuple[DataFrame, list[int], WordBigrams]:
     """The numbered vocabulary, the number of its words in each pool, and their bigrams."""
     coded = docs.select(valid_text("text").alias("text")).mapInArrow(_code_chunks, _CHUNKS)
-    chunks = checkpoint(coded.withColumn("chunk", F.monotonically_increasing_id()))
-    counted = chunks.select(F.inline(F.arrays_zip("word", "pool", "n")))
-    summed = checkpoint(counted.groupBy("word", "pool").agg(F.sum("n").alias("n")))
-    vocabulary, pool_sizes, n_tokens = _number_words(summed)
-    codes = chunks.select("chunk", F.posexplode("word").alias("place", "word"))
-    numbers = codes.join(vocabulary, "word").selectExpr("chunk", "place + 1 AS code", "number")
-    bigrams = WordBigrams(chunks.select("chunk", "tokens"), numbers, sum(pool_sizes), n_tokens)
+    with stashed(coded.withColumn("chunk", F.monotonically_increasing_id())) as chunks:
+        counted = chunks.select(F.inline(F.arrays_zip("word", "pool", "n")))
+        summed = checkpoint(counted.groupBy("word", "pool").agg(F.sum("n").alias("n")))
+        vocabulary, pool_sizes, n_tokens = _number_words(summed)
+        codes = chunks.select("chunk", F.posexplode("word").alias("place", "word"))
+        numbers = codes.join(vocabulary, "word").selectExpr("chunk", "place + 1 AS code", "number")
+        bigrams = WordBigrams(chunks.select("chunk", "tokens"), numbers, sum(pool_sizes), n_tokens)
     return vocabulary, pool_sizes, bigrams
 
 

@@ -24,30 +24,43 @@ _TOKENS_WORTH_A_TASK = 100_000
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Whole numbers, compressed. Bytes of equal rank go together, so that zeros form runs."""
-    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.copy()
-    return planes.size.to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+    """Numbers from 0 up, compressed. Bytes of equal rank go together, so that zeros form runs."""
+    n_ranks = max(-(-int(values.max(initial=0)).bit_length() // 8), 1)
+    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8)[:, :n_ranks].T.copy()
+    header = bytes([n_ranks]) + planes.size.to_bytes(7, "little")
+    return header + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    content = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), "zstd")
-    values = np.zeros((len(content) // 8, 8), np.uint8)
-    for rank, plane in enumerate(np.frombuffer(content, np.uint8).reshape(8, -1)):
-        if plane.any():
-            values[:, rank] = plane
-    return values.view("<i8").ravel()
+    """The packed numbers, in the narrowest type that holds them."""
+    content = pa.decompress(packed[8:], int.from_bytes(packed[1:8], "little"), "zstd")
+    *lower, highest = np.frombuffer(content, np.uint8).reshape(packed[0], -1)
+    values = highest.astype(np.min_scalar_type(256 ** len(lower)) if len(lower) < 4 else np.int64)
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values
 
 
 @dataclass(frozen=True)
 class Shard:
-    """Counted neighbours, ordered by ``places``: which of the shard's ``words`` each is beside."""
+    """The counted neighbours of ``words``. Each of the sorted ``cells`` ends in a neighbour."""
 
     words: slice
-    places: np.ndarray
-    is_before: np.ndarray
-    neighbours: np.ndarray
+    bits: int
+    cells: np.ndarray
     counts: np.ndarray
 
+    def beside(self, start: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sides, neighbours and counts of ``n_words`` of the words, from the place ``start``.
+
+        Side ``2 * i`` is after the ``i``-th of those words, and ``2 * i + 1`` is before it.
+        """
+        ends = np.array([start, start + n_words]) << self.bits + 1
+        own = slice(*np.searchsorted(self.cells, ends))
+        cells = self.cells[own] - ends[0]
+        return cells >> self.bits, cells & (1 << self.bits) - 1, self.counts[own]
+
 
 class WordBigrams:
     """Counts the bigrams of chunks of whole texts, in which every text ends with the boundary.
@@ -104,8 +117,7 @@ class WordBigrams:
 
         def on_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for group, cells, counts in _from_rows(batches):
-                fields = cells >> bits + 1, cells & 1 << bits > 0, cells & (1 << bits) - 1
-                shard = Shard(slice(group, None, n_shards), *fields, counts)
+                shard = Shard(slice(group, None, n_shards), bits, cells, counts)
                 yield pa.record_batch(shared.value(shard))
 
         try:
@@ -122,11 +134,12 @@ def _as_row(group: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch
 def _from_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for row in batch.to_pylist():
-            yield row["group"], unpack(row["gaps"]).cumsum(), unpack(row["counts"])
+            gaps = unpack(row["gaps"]).astype(np.int64)
+            yield row["group"], np.cumsum(gaps, out=gaps), unpack(row["counts"])
 
 
 def _added(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     cells, counts = map(np.concatenate, zip(*parts))
     order = np.argsort(cells, kind="stable")
     firsts = np.flatnonzero(starts_run(cells[order]))
-    return cells[order[firsts]], np.add.reduceat(counts[order], firsts)
+    return cells[order[firsts]], np.add.reduceat(counts[order], firsts, dtype=np.int64)

@@ -9,10 +9,11 @@ from functools import partial
 
 import numpy as np
 
-from cabcarbon.llm.arrays import SparseMatrix
+from cabcarbon.llm.arrays import starts_run
 from cabcarbon.llm.word_bigrams import BOUNDARY, Shard, WordBigrams
 
-_WORDS_AT_ONCE = 2_048
+_WORDS_AT_ONCE = 1_024
+_TABLED_COUNTS = 24
 # Smaller gains, for each counted token, cannot be told from rounding.
 _ROUNDING = 1e-13
 # The share of their separate gains that moves must keep when they are made together.
@@ -58,9 +59,14 @@ def count_class_bigrams(bigrams: WordBigrams, classes: np.ndarray, n_classes: in
 
 
 def _class_cells(classes: np.ndarray, n_classes: int, shard: Shard) -> dict:
-    rows = classes[shard.words].astype(np.int64) * n_classes
-    cells = rows[shard.places] + classes[shard.neighbours]
-    sums = np.bincount(cells, shard.counts * ~shard.is_before)
+    own, n_cells = classes[shard.words], n_classes**2
+    sums, step = np.zeros(n_cells), max(_WORDS_AT_ONCE, n_cells)
+    for start in range(0, len(own), step):
+        # Each bigram counts at its first word. The other sides go to a spare row.
+        rows = own[start : start + step].astype(np.int64).repeat(2) * n_classes
+        rows[1::2] = n_cells
+        sides, neighbours, counts = shard.beside(start, step)
+        sums += np.bincount(rows.take(sides) + classes.take(neighbours), counts, n_cells)[:n_cells]
     return {"cell": np.flatnonzero(sums), "n": sums[sums > 0]}
 
 
@@ -79,63 +85,96 @@ def _best_classes(
 
 def _best_in_shard(classes: np.ndarray, transitions: np.ndarray, shard: Shard) -> dict:
     best, n_classes, gain = classes[shard.words].copy(), len(transitions), 0.0
-    first, step, width = shard.words.start, shard.words.step, 2 * n_classes + 1
+    first, step, gains_of = shard.words.start, shard.words.step, _Gains(transitions)
+    least_gain = _ROUNDING * transitions.sum()
     for start in range(0, len(best), _WORDS_AT_ONCE):
         own = best[start : start + _WORDS_AT_ONCE]
-        cells = slice(*np.searchsorted(shard.places, [start, start + len(own)]))
-        places, neighbours = shard.places[cells], shard.neighbours[cells]
-        columns = classes[neighbours] + n_classes * shard.is_before[cells]
-        columns[neighbours == first + step * places] = width - 1
-        targets = (places - start) * width + columns
-        sums = np.bincount(targets, shard.counts[cells], len(own) * width)
-        gains = _gains(sums.reshape(-1, width), own, transitions)
-        moves = np.flatnonzero(gains.max(axis=1) > _ROUNDING * transitions.sum())
-        own[moves] = gains[moves].argmax(axis=1)
-        gain += gains[moves, own[moves]].sum()
+        sides, neighbours, counts = shard.beside(start, len(own))
+        targets = sides * n_classes + classes.take(neighbours)
+        contexts = np.bincount(targets, counts, len(own) * 2 * n_classes).astype(float, copy=False)
+        doubled = np.flatnonzero(neighbours == first + step * start + step * (sides >> 1))
+        contexts[targets[doubled]] -= counts[doubled]
+        with_itself = np.bincount(sides[doubled] >> 1, counts[doubled], len(own)) / 2
+        gains = gains_of(contexts.reshape(len(own), -1), with_itself, own.astype(np.int64))
+        new = gains.argmax(axis=1)
+        largest = gains[np.arange(len(own)), new]
+        moves = largest > least_gain
+        own[moves] = new[moves]
+        gain += largest[moves].sum()
     return {"first": [first], "step": [step], "best": [best.tobytes()], "gain": [gain]}
 
 
-def _gains(contexts: np.ndarray, old: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """How the log likelihood changes if a word (row) alone moves from ``old`` to a class (column).
-
-    A row of ``contexts`` counts the other words after the word by class, then those before it, and
-    last how often it has itself on either side.
-    """
-    (after, before), with_itself = np.hsplit(contexts[:, :-1], 2), contexts[:, -1] / 2
-    sizes, within, words = transitions.sum(axis=1), transitions.diagonal(), np.arange(len(old))
-    lines = np.vstack([transitions.T, transitions])
-
-    # Most counts are small and recur, so the growth is worked out once for each distinct one.
-    rows, columns = np.nonzero(contexts[:, :-1] > 0)
-    counts = contexts[rows, columns]
-    many = counts > 1
-    keys = counts[many].astype(np.int64) * len(lines) + columns[many]
-    kinds, kind_of = np.unique(keys, return_inverse=True)
-    uses = SparseMatrix((len(old), len(kinds)), rows[many], kind_of, np.ones(len(keys)))
-    gains = uses @ _growth(lines[kinds % len(lines)], (kinds // len(lines))[:, None])
-    gains += (contexts[:, :-1] == 1).astype(float) @ _growth(lines, 1)
-    totals, total_of = np.unique(after.sum(axis=1) + with_itself, return_inverse=True)
-    gains -= (2 * _growth(sizes, totals[:, None]))[total_of]
-
-    # The four cells where the rows and columns of both classes cross change twice.
-    old_after, old_before = after[words, old], before[words, old]
-    gains += (
-        np.bincount(rows, _growth(lines[columns, old[rows]], -counts), len(old))
-        - 2 * _growth(sizes[old], -totals[total_of])
-        + _joint_growth(within[old], -old_after, -old_before, -with_itself)
-    )[:, None]
-    has_after, has_before = after > 0, before > 0
-    word, new = np.nonzero(has_after & has_before | (with_itself > 0)[:, None])
-    both = after[word, new], before[word, new]
-    gains[word, new] += _joint_growth(within[new], *both, with_itself[word])
-    for cells, joining, leaving, is_met in (
-        (transitions, old_after, before, has_before),
-        (transitions.T, old_before, after, has_after),
-    ):
-        word, new = np.nonzero(is_met & (joining > 0)[:, None])
-        gains[word, new] += _joint_growth(cells[new, old[word]], joining[word], -leaving[word, new])
-    gains[words, old] = gains[:, BOUNDARY] = gains[old == BOUNDARY] = 0
-    return gains
+class _Gains:
+    """What moves would gain. Most counts are small, so their growth is worked out beforehand."""
+
+    def __init__(self, transitions: np.ndarray) -> None:
+        self._sizes, self._within = transitions.sum(axis=1), transitions.diagonal()
+        self._lines = np.vstack([transitions.T, transitions])
+        small = np.arange(_TABLED_COUNTS)[:, None]
+        self._by_count = _growth(self._lines, small[:, None]).copy()
+        self._by_total = 2 * _growth(self._sizes, small)
+
+    def __call__(
+        self, contexts: np.ndarray, with_itself: np.ndarray, old: np.ndarray
+    ) -> np.ndarray:
+        """The log likelihood won if a word (row) alone moves from ``old`` to a class (column).
+
+        A row of ``contexts`` counts the other words after the word by class, then those before it.
+        """
+        n_classes, words = len(self._sizes), np.arange(len(old))
+        cells = np.flatnonzero(contexts > 0)
+        rows, counts = cells // (2 * n_classes), contexts.take(cells)
+        columns = cells - 2 * n_classes * rows
+        totals = np.bincount(rows, counts * (columns < n_classes), len(old)) + with_itself
+        gains = self._of_joining(rows, columns, counts, totals)
+
+        # The four cells where the rows and columns of both classes cross change twice.
+        after, before = np.hsplit(contexts, 2)
+        old_after, old_before = after[words, old], before[words, old]
+        crossing = self._lines.take(columns * n_classes + old[rows])
+        of_leaving = _growth(crossing, -counts)
+        gains += (
+            np.bincount(rows, of_leaving, len(old))
+            - 2 * _growth(self._sizes[old], -totals)
+            + _joint_growth(self._within[old], -old_after, -old_before, -with_itself)
+        )[:, None]
+        on_both_sides = (after > 0) & (before > 0)
+        on_both_sides[with_itself > 0] = True
+        word, new = np.divmod(np.flatnonzero(on_both_sides), n_classes)
+        both = after[word, new], before[word, new]
+        gains[word, new] += _joint_growth(self._within[new], *both, with_itself[word])
+        for joining, is_on_side in (
+            (old_after, columns >= n_classes),
+            (old_before, columns < n_classes),
+        ):
+            met = np.flatnonzero(is_on_side & (joining > 0)[rows])
+            joint = _growth(crossing[met] + joining[rows[met]], -counts[met]) - of_leaving[met]
+            gains[rows[met], columns[met] % n_classes] += joint
+        gains[words, old] = gains[:, BOUNDARY] = gains[old == BOUNDARY] = 0
+        return gains
+
+    def _of_joining(
+        self, rows: np.ndarray, columns: np.ndarray, counts: np.ndarray, totals: np.ndarray
+    ) -> np.ndarray:
+        """The growth of each class's row, column and size by each word's counts, one by one."""
+        n_lines, n_classes = self._lines.shape
+        once = np.zeros((len(totals), n_lines))
+        once.put(rows * n_lines + columns, counts == 1)
+        gains = once @ self._by_count[1]
+
+        many = np.flatnonzero(counts > 1)
+        rows, columns, counts = rows[many], columns[many], counts[many].astype(np.int64)
+        table, large = self._by_count.reshape(-1, n_classes), counts >= _TABLED_COUNTS
+        grown = table.take(counts * n_lines + columns, axis=0, mode="clip")
+        grown[large] = _growth(self._lines[columns[large]], counts[large, None])
+        firsts = np.flatnonzero(starts_run(rows))
+        gains[rows[firsts]] += np.add.reduceat(grown, firsts)
+
+        of_sizes = self._by_total.take(totals.astype(np.int64), axis=0, mode="clip")
+        large = totals >= _TABLED_COUNTS
+        of_sizes[large] = 2 * _growth(self._sizes, totals[large, None])
+        gains -= of_sizes
+        return gains
 
 
 def _joint_growth(

@@ -101,6 +101,20 @@ def stash(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def stashed(rows: DataFrame) -> Iterator[DataFrame]:
+    """A tightly compressed :func:`stash` in a new folder, which is removed again at the exit."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stash")
+    storage = Storage(spark, folder)
+    storage.make_own_folder(folder)
+    try:
+        rows.write.parquet(folder, "append", compression="zstd")
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        storage.remove_if_own(folder)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries built in here free their own shuffle files as they end, not at some later time."""

@@ -2,12 +2,15 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from cabcarbon.llm.class_model import train_class_model
+from cabcarbon.llm.word_bigrams import pack, unpack
 from cabcarbon.llm.word_classes import class_bigrams, exchange_clustering
+from cabcarbon.session import shared_folder
 from tests.llm.corpus import documents, odd_rows, prose
 
 GRAMMAR = [["the", "a", "one"], ["cat", "dog", "hen", "fox"], ["sees", "likes", "fears"]]
@@ -118,3 +121,26 @@ def test_a_model_without_training_text_knows_nothing(spark):
     (row,) = train_class_model(documents(spark, [])).score(documents(spark, [(1, "a b")])).collect()
     assert (row.n_tokens, row.n_known, row.unigram_score) == (3, 0, pytest.approx(0))
     assert -math.inf < row.score < 0
+
+
+def test_training_leaves_no_copy_of_the_texts_in_the_shared_folder(spark, monkeypatch, tmp_path):
+    shared_folder(spark)
+    checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    # Other sessions may write to the real shared folder meanwhile.
+    monkeypatch.setattr("cabcarbon.session.shared_folder", lambda _: str(tmp_path))
+
+    def files():
+        return {*checkpoints.rglob("part-*"), *tmp_path.rglob("part-*")}
+
+    before, draw = files(), random.Random(0)
+    texts = [" ".join(draw.choices("abcdefghijklmnop", k=20_000)) for _ in range(20)]
+    model = train_class_model(documents(spark, enumerate(texts)), 3)
+    left = sum(path.stat().st_size for path in files() - before)
+    # Any copy takes four bits for each of these tokens.
+    assert left < model.n_tokens / 4
+
+
+@pytest.mark.parametrize("largest", [0, 255, 256, 65_536, 2**32 - 1, 2**32, 2**62])
+def test_packed_numbers_come_back_whatever_their_size(largest):
+    values = [0, largest, largest // 3]
+    assert unpack(pack(np.array(values))).tolist() == values
