@@ -18,18 +18,27 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import from_each_byte, list_array, mix, offsets_of, struct_array
+from cabcarbon.llm.arrays import (
+    binary_array,
+    from_each_byte,
+    list_array,
+    mix,
+    offsets_of,
+    struct_array,
+    utf8_bytes,
+)
 from cabcarbon.llm.tasks import map_text, slices, valid_text
 from cabcarbon.llm.word_bigrams import BOUNDARY, WordBigrams, pack
 from cabcarbon.llm.word_classes import count_class_bigrams, exchange_clustering, exchange_words
 from cabcarbon.llm.words import Words, split_words
-from cabcarbon.session import checkpoint, freeing_shuffles, share, ship_package, stash, stashed
+from cabcarbon.session import freeing_shuffles, share, ship_package, stash, stashed
 
 _N_POOLS = 512
 _ENDING_BYTES = 3
 _LONGEST_HELD_WORD = 64
 _BUCKETS_PER_POOL = 16
 _SLICES_PER_CHUNK = 6
+_HASHED_WORDS_PER_TASK = 250_000
 _CHUNKS = "tokens binary, word array<binary>, pool array<int>, n array<long>"
 
 
@@ -49,6 +58,13 @@ def _look_up(words: pa.Array, listed: pa.Array) -> np.ndarray:
     return pc.index_in(words, listed).fill_null(len(listed)).to_numpy()
 
 
+def _join_vocabulary(words: DataFrame, vocabulary: DataFrame, n_words: int) -> DataFrame:
+    """A join by ``word``, without sorting if a task can hold its share of the ``n_words``."""
+    n_tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = n_words <= n_tasks * _HASHED_WORDS_PER_TASK
+    return words.join(vocabulary.hint("shuffle_hash") if fits else vocabulary, "word")
+
+
 @dataclass(frozen=True)
 class _HeldPart:
     """What tasks hold of the model.
@@ -64,7 +80,7 @@ class _HeldPart:
     steps: np.ndarray
 
     SCORES = """struct<
-        n_words: long, held_sum: double, classes: array<short>,
+        n_words: long, held_sum: double, classes: binary,
         rare: array<struct<place: int, word: binary>>
     >"""
 
@@ -81,7 +97,7 @@ class _HeldPart:
         return struct_array(
             n_words=words.per_text(),
             held_sum=np.bincount(owners, log_counts, len(texts)).astype(float),
-            classes=list_array(words.offsets, classes.astype(np.int16)),
+            classes=binary_array(classes.view(np.uint8), words.offsets * classes.itemsize),
             rare=list_array(np.searchsorted(rare, words.offsets), listed),
         )
 
@@ -115,7 +131,7 @@ class ClassLanguageModel:
         texts = stash(docs.select("doc_id", partial).select(row, "doc_id", "partial.*"))
         rare_words = texts.select("row", F.inline("rare"))
         looked_up = (
-            rare_words.join(self.vocabulary, "word")
+            _join_vocabulary(rare_words, self.vocabulary, self.n_types)
             .groupBy("row")
             .agg(
                 F.count("*").alias("n_found"),
@@ -151,8 +167,9 @@ class ClassLanguageModel:
         @F.arrow_udf("double")
         def summed(guessed: pa.Array, found: pa.Array) -> pa.Array:
             classes, steps = shared.value
-            offsets = offsets_of(guessed.value_lengths().to_numpy())
-            own, known = guessed.flatten().to_numpy().copy(), found.flatten()
+            data, byte_offsets = utf8_bytes(guessed)
+            offsets = byte_offsets // classes.itemsize
+            own, known = data.copy().view(classes.dtype), found.flatten()
             firsts = np.repeat(offsets[:-1], found.value_lengths().fill_null(0).to_numpy())
             places, numbers = (field.to_numpy() for field in known.flatten())
             own[firsts + places] = classes[numbers]
@@ -203,7 +220,7 @@ def train_class_model(
     held = _HeldPart(
         frequent["word"].combine_chunks(),
         np.log10(frequent["n"].to_numpy() + smoothing),
-        np.concatenate([[BOUNDARY], unseen, classes[held_numbers]]),
+        np.concatenate([[BOUNDARY], unseen, classes[held_numbers]]).astype(classes.dtype),
         np.log10(_witten_bell(transitions) / smoothed_sizes),
     )
     n_texts, n_tokens = int(transitions[BOUNDARY].sum()), int(transitions.sum())
@@ -216,10 +233,11 @@ def _count(docs: DataFrame) -> tuple[DataFrame, list[int], WordBigrams]:
     coded = docs.select(valid_text("text").alias("text")).mapInArrow(_code_chunks, _CHUNKS)
     with stashed(coded.withColumn("chunk", F.monotonically_increasing_id())) as chunks:
         counted = chunks.select(F.inline(F.arrays_zip("word", "pool", "n")))
-        summed = checkpoint(counted.groupBy("word", "pool").agg(F.sum("n").alias("n")))
-        vocabulary, pool_sizes, n_tokens = _number_words(summed)
+        with stashed(counted.groupBy("word", "pool").agg(F.sum("n").alias("n"))) as summed:
+            vocabulary, pool_sizes, n_tokens = _number_words(summed)
         codes = chunks.select("chunk", F.posexplode("word").alias("place", "word"))
-        numbers = codes.join(vocabulary, "word").selectExpr("chunk", "place + 1 AS code", "number")
+        listed = _join_vocabulary(codes, vocabulary, sum(pool_sizes))
+        numbers = listed.selectExpr("chunk", "place + 1 AS code", "number")
         bigrams = WordBigrams(chunks.select("chunk", "tokens"), numbers, sum(pool_sizes), n_tokens)
     return vocabulary, pool_sizes, bigrams
 

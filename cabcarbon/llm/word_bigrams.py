@@ -8,19 +8,23 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property, partial
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcarbon.llm.arrays import starts_run, tally
+from cabcarbon.llm.arrays import offsets_of, starts_run, tally
 from cabcarbon.llm.tasks import by_group
 from cabcarbon.session import checkpoint, share
 
 BOUNDARY = 0
 TOKENS_PER_SHARD = 1_500_000
 _TOKENS_WORTH_A_TASK = 100_000
+# Starting a task costs about as much as a pass over one shard.
+_SHARDS_PER_TASK = 5
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -44,22 +48,37 @@ def unpack(packed: bytes) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Shard:
-    """The counted neighbours of ``words``. Each of the sorted ``cells`` ends in a neighbour."""
+    """The counted neighbours of ``words``, which are in rising order of their ``totals``.
 
-    words: slice
-    bits: int
-    cells: np.ndarray
+    Side ``2 * i`` is after the ``i``-th word, and ``2 * i + 1`` is before it. ``neighbours`` and
+    ``counts`` list side after side, and ``sizes`` tells how many of them each side has.
+    """
+
+    words: np.ndarray
+    totals: np.ndarray
+    sizes: np.ndarray
+    neighbours: np.ndarray
     counts: np.ndarray
 
-    def beside(self, start: int, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sides, neighbours and counts of ``n_words`` of the words, from the place ``start``.
+    SCHEMA = "words binary, totals binary, sizes binary, neighbours binary, counts binary"
+
+    @cached_property
+    def offsets(self) -> np.ndarray:
+        """Where each word's neighbours start, and where the last ones end."""
+        return offsets_of(self.sizes)[::2]
+
+    def between(self, start: int, end: int) -> Self:
+        """The words from the place ``start`` up to ``end``. Nothing is copied."""
+        return self._part(slice(start, end), slice(self.offsets[start], self.offsets[end]))
+
+    def take(self, places: np.ndarray) -> Self:
+        lengths = np.diff(self.offsets)[places]
+        shifts = (self.offsets[places] - offsets_of(lengths)[:-1]).repeat(lengths)
+        return self._part(places, shifts + np.arange(len(shifts)))
 
-        Side ``2 * i`` is after the ``i``-th of those words, and ``2 * i + 1`` is before it.
-        """
-        ends = np.array([start, start + n_words]) << self.bits + 1
-        own = slice(*np.searchsorted(self.cells, ends))
-        cells = self.cells[own] - ends[0]
-        return cells >> self.bits, cells & (1 << self.bits) - 1, self.counts[own]
+    def _part(self, places: slice | np.ndarray, cells: slice | np.ndarray) -> Self:
+        own = self.words[places], self.totals[places], self.sizes.reshape(-1, 2)[places].ravel()
+        return type(self)(*own, self.neighbours[cells], self.counts[cells])
 
 
 class WordBigrams:
@@ -77,8 +96,8 @@ class WordBigrams:
     def __init__(self, chunks: DataFrame, numbers: DataFrame, n_words: int, n_tokens: int) -> None:
         n_cores = chunks.sparkSession.sparkContext.defaultParallelism
         fewest = min(n_cores, 1 + n_tokens // _TOKENS_WORTH_A_TASK)
-        self._n_shards = n_shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), fewest)
-        self._bits = bits = n_words.bit_length()
+        n_shards = max(math.ceil(n_tokens / TOKENS_PER_SHARD), fewest)
+        bits = n_words.bit_length()
         n_places = n_words // n_shards + 1
         # A cell holds a word's shard, its place there, the side and the neighbour in one number.
         firsts = np.array([i * n_places << bits + 1 for i in range(n_shards + 1)], np.int64)
@@ -86,8 +105,9 @@ class WordBigrams:
         def of_chunk(chunk: pa.Table, listed: pa.Table) -> pa.Table:
             number_of = np.full(len(listed) + 1, BOUNDARY, np.int64)
             number_of[listed["code"].to_numpy()] = listed["number"].to_numpy()
-            tokens = number_of[unpack(chunk["tokens"][0].as_py())]
-            own = firsts[tokens % n_shards] + (tokens // n_shards << bits + 1)
+            codes = unpack(chunk["tokens"][0].as_py()).astype(np.int64)
+            tokens = number_of[codes]
+            own = (firsts[number_of % n_shards] + (number_of // n_shards << bits + 1))[codes]
             sides = own + np.roll(tokens, -1), own + (1 << bits) + np.roll(tokens, 1)
             cells, counts = tally(np.concatenate(sides))
             cuts = np.searchsorted(cells, firsts[1:-1])
@@ -103,28 +123,51 @@ class WordBigrams:
                 n_waiting += len(cells)
                 if n_waiting > max(TOKENS_PER_SHARD, len(parts[0][0])):
                     parts, n_waiting = [_added(parts)], 0
-            yield _as_row(group, *_added(parts))
+            cells, counts = _added(parts)
+            sizes = np.bincount(cells >> bits)
+            words = group + n_shards * np.arange(len(sizes) // 2)
+            totals = np.add.reduceat(counts, offsets_of(sizes)[:-1])[::2]
+            shard = Shard(words, totals, sizes, cells & (1 << bits) - 1, counts)
+            ordered = vars(shard.take(np.argsort(totals, kind="stable")))
+            yield pa.record_batch({name: [pack(values)] for name, values in ordered.items()})
 
         keyed = numbers.select(F.col("chunk").alias("key"), "code", "number").groupBy("key")
         counted = chunks.groupBy("chunk").cogroup(keyed).applyInArrow(of_chunk, self._SCHEMA)
-        self._shards = checkpoint(by_group(counted, n_shards).applyInArrow(of_shard, self._SCHEMA))
+        shards = checkpoint(by_group(counted, n_shards).applyInArrow(of_shard, Shard.SCHEMA))
+        self._shards = shards.coalesce(n_cores * math.ceil(n_shards / n_cores / _SHARDS_PER_TASK))
 
     @contextmanager
-    def mapped(self, compute: Callable[[Shard], dict], schema: str) -> Iterator[DataFrame]:
-        """The columns that ``compute`` gives for each shard. It is broadcast until the exit."""
+    def mapped(
+        self, compute: Callable[[Iterator[Shard]], Iterable[dict]], schema: str
+    ) -> Iterator[DataFrame]:
+        """The columns that ``compute``, broadcast until the exit, gives for a task's shards."""
         shared = share(self._shards.sparkSession, compute)
-        n_shards, bits = self._n_shards, self._bits
 
         def on_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for group, cells, counts in _from_rows(batches):
-                shard = Shard(slice(group, None, n_shards), bits, cells, counts)
-                yield pa.record_batch(shared.value(shard))
+            rows = (row for batch in batches for row in zip(*batch.columns))
+            shards = (Shard(*(unpack(field.as_py()) for field in row)) for row in rows)
+            yield from map(pa.record_batch, shared.value(shards))
 
         try:
             yield self._shards.mapInArrow(on_shards, schema)
         finally:
             shared.destroy()
 
+    def summed(self, count: Callable[[Shard], np.ndarray], *shape: int) -> np.ndarray:
+        """The sum of the arrays, of the given shape, that ``count`` gives for the shards."""
+        with self.mapped(partial(_summed_cells, count, shape), "cell long, n double") as parts:
+            cells, sums = (column.to_numpy() for column in parts.groupBy("cell").sum("n").toArrow())
+        return np.bincount(cells, sums, math.prod(shape)).astype(float).reshape(shape)
+
+
+def _summed_cells(
+    count: Callable[[Shard], np.ndarray], shape: tuple[int, ...], shards: Iterator[Shard]
+) -> Iterator[dict]:
+    sums = np.zeros(shape)
+    for shard in shards:
+        sums += count(shard)
+    yield {"cell": np.flatnonzero(sums), "n": sums[sums != 0]}
+
 
 def _as_row(group: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     gaps = pack(np.diff(cells, prepend=0))

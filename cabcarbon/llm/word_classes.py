@@ -5,12 +5,15 @@ moves at a time (Uszkoreit and Brants, 2008). Its bigrams stay in the tasks, and
 class and the class bigrams travel.
 """
 
+import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 
 from cabcarbon.llm.arrays import starts_run
-from cabcarbon.llm.word_bigrams import BOUNDARY, Shard, WordBigrams
+from cabcarbon.llm.word_bigrams import BOUNDARY, Shard, WordBigrams, pack, unpack
 
 _WORDS_AT_ONCE = 1_024
 _TABLED_COUNTS = 24
@@ -20,6 +23,9 @@ _ROUNDING = 1e-13
 _KEPT_GAIN = 0.25
 # If all moved, two neighbours could go on for ever adapting to each other's former class.
 _MOVING_SHARE = 0.7
+_TRIALS_AT_ONCE = 4
+# How far, for each of a word's tokens, a bound must be from a gain to be safe from rounding.
+_BOUND_MARGIN = 1e-4
 
 
 def exchange_words(
@@ -40,68 +46,160 @@ def exchange_words(
         movers = chance.permutation(np.flatnonzero(best != classes))
         least_per_move = _KEPT_GAIN * gain / len(movers)
         movers = movers[: round(_MOVING_SHARE * len(movers))]
-        while True:
-            moved = classes.copy()
-            moved[movers] = best[movers]
-            counted = count_class_bigrams(bigrams, moved, n_classes + 1)
+        for n_moved, counted in _trials(bigrams, classes, transitions, best, movers):
             grown = _log_likelihood(counted) - _log_likelihood(transitions)
-            if grown >= least_per_move * len(movers) or len(movers) == 1:
+            if grown >= least_per_move * n_moved or n_moved == 1:
                 break
-            movers = movers[: len(movers) // 2]
-        classes, transitions = moved, counted
+        classes, transitions = classes.copy(), counted
+        classes[movers[:n_moved]] = best[movers[:n_moved]]
 
 
 def count_class_bigrams(bigrams: WordBigrams, classes: np.ndarray, n_classes: int) -> np.ndarray:
     """Like :func:`class_bigrams`, for counts that lie in Spark."""
-    with bigrams.mapped(partial(_class_cells, classes, n_classes), "cell long, n double") as parts:
-        cells, counts = (column.to_numpy() for column in parts.groupBy("cell").sum("n").toArrow())
-    return np.bincount(cells, counts, n_classes**2).astype(float).reshape(n_classes, n_classes)
+    return bigrams.summed(partial(_class_cells, classes, n_classes), n_classes, n_classes)
 
 
-def _class_cells(classes: np.ndarray, n_classes: int, shard: Shard) -> dict:
-    own, n_cells = classes[shard.words], n_classes**2
-    sums, step = np.zeros(n_cells), max(_WORDS_AT_ONCE, n_cells)
-    for start in range(0, len(own), step):
-        # Each bigram counts at its first word. The other sides go to a spare row.
-        rows = own[start : start + step].astype(np.int64).repeat(2) * n_classes
-        rows[1::2] = n_cells
-        sides, neighbours, counts = shard.beside(start, step)
-        sums += np.bincount(rows.take(sides) + classes.take(neighbours), counts, n_cells)[:n_cells]
-    return {"cell": np.flatnonzero(sums), "n": sums[sums > 0]}
+def _class_cells(classes: np.ndarray, n_classes: int, shard: Shard) -> np.ndarray:
+    # Each bigram counts at its first word. The other sides go to a spare row.
+    rows, n_cells = classes[shard.words].astype(np.int64).repeat(2) * n_classes, n_classes**2
+    rows[1::2] = n_cells
+    cells = rows.repeat(shard.sizes) + classes.take(shard.neighbours)
+    return np.bincount(cells, shard.counts, n_cells)[:n_cells].reshape(n_classes, n_classes)
+
+
+def _trials(
+    bigrams: WordBigrams,
+    classes: np.ndarray,
+    transitions: np.ndarray,
+    best: np.ndarray,
+    movers: np.ndarray,
+) -> Iterator[tuple[int, np.ndarray]]:
+    """The number of moves and the class bigrams for all ``movers``, their first half, and so on.
+
+    The smallest trial moves in turn 0, and each later turn adds the rest of the next larger one. So
+    one look at the movers' own bigrams counts several trials.
+    """
+    while len(movers):
+        sizes = [len(movers) >> halvings for halvings in range(_TRIALS_AT_ONCE)]
+        turns = np.full(len(classes), _TRIALS_AT_ONCE, np.uint8)
+        for size in sizes:
+            turns[movers[:size]] -= 1
+        count = partial(_changes, classes, best, turns, len(transitions))
+        changes = bigrams.summed(count, _TRIALS_AT_ONCE, *transitions.shape)
+        yield from zip(sizes, transitions + changes.cumsum(axis=0)[::-1])
+        movers = movers[: sizes[-1] // 2]
+
+
+def _changes(
+    old: np.ndarray, new: np.ndarray, turns: np.ndarray, n_classes: int, shard: Shard
+) -> np.ndarray:
+    """How the class bigrams change in each turn, as the shard's words of that turn move."""
+    moving = shard.take(np.flatnonzero(turns[shard.words] < _TRIALS_AT_ONCE))
+    neighbours, shape = moving.neighbours, (_TRIALS_AT_ONCE, 2, n_classes, n_classes)
+    turn, side = turns[moving.words].repeat(2), np.tile(np.uint8([0, 1]), len(moving.words))
+    # If both words of a bigram move in one turn, the first has moved when the second does.
+    has_moved = turns.take(neighbours) < (turn + side).repeat(moving.sizes)
+    met = np.where(has_moved, new.take(neighbours), old.take(neighbours))
+
+    def counted(classes: np.ndarray) -> np.ndarray:
+        rows = np.ravel_multi_index((turn, side, classes[moving.words].repeat(2), 0), shape)
+        return np.bincount(rows.repeat(moving.sizes) + met, moving.counts, np.prod(shape))
+
+    changes = (counted(new) - counted(old)).reshape(shape)
+    return changes[:, 0] + changes[:, 1].swapaxes(1, 2)
 
 
 def _best_classes(
     bigrams: WordBigrams, classes: np.ndarray, transitions: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """Each word's best class if it alone moved, and the sum of what these moves would gain."""
-    schema = "first long, step long, best binary, gain double"
-    with bigrams.mapped(partial(_best_in_shard, classes, transitions), schema) as parts:
-        shards = sorted(parts.collect())
+    schema = "words binary, best binary, gain double"
+    with bigrams.mapped(partial(_best_moves, classes, transitions), schema) as parts:
+        shards = parts.collect()
     best = classes.copy()
     for shard in shards:
-        best[shard.first :: shard.step] = np.frombuffer(shard.best, classes.dtype)
-    return best, sum(shard.gain for shard in shards)
+        best[unpack(shard.words).cumsum()] = unpack(shard.best)
+    return best, math.fsum(shard.gain for shard in shards)
 
 
-def _best_in_shard(classes: np.ndarray, transitions: np.ndarray, shard: Shard) -> dict:
-    best, n_classes, gain = classes[shard.words].copy(), len(transitions), 0.0
-    first, step, gains_of = shard.words.start, shard.words.step, _Gains(transitions)
+def _best_moves(
+    classes: np.ndarray, transitions: np.ndarray, shards: Iterator[Shard]
+) -> Iterator[dict]:
+    """For each shard: the gaps between the words that gain, their best classes, and their gain."""
+    n_classes, bounds, gains_of = len(transitions), _Bounds(transitions), _Gains(transitions)
     least_gain = _ROUNDING * transitions.sum()
-    for start in range(0, len(best), _WORDS_AT_ONCE):
-        own = best[start : start + _WORDS_AT_ONCE]
-        sides, neighbours, counts = shard.beside(start, len(own))
-        targets = sides * n_classes + classes.take(neighbours)
-        contexts = np.bincount(targets, counts, len(own) * 2 * n_classes).astype(float, copy=False)
-        doubled = np.flatnonzero(neighbours == first + step * start + step * (sides >> 1))
-        contexts[targets[doubled]] -= counts[doubled]
-        with_itself = np.bincount(sides[doubled] >> 1, counts[doubled], len(own)) / 2
-        gains = gains_of(contexts.reshape(len(own), -1), with_itself, own.astype(np.int64))
-        new = gains.argmax(axis=1)
-        largest = gains[np.arange(len(own)), new]
-        moves = largest > least_gain
-        own[moves] = new[moves]
-        gain += largest[moves].sum()
-    return {"first": [first], "step": [step], "best": [best.tobytes()], "gain": [gain]}
+    for shard in shards:
+        may_gain = np.zeros(len(shard.words), bool)
+        doublings = np.flatnonzero(starts_run(np.log2(shard.totals, dtype=float).astype(int)))
+        for own, block in _blocks(shard, doublings):
+            may_gain[own] = bounds.may_gain(*_contexts(classes, n_classes, block), block.totals)
+
+        doubtful = shard.take(np.flatnonzero(may_gain))
+        best, largest = classes[doubtful.words], np.zeros(len(doubtful.words))
+        for own, block in _blocks(doubtful):
+            gains = gains_of(*_contexts(classes, n_classes, block))
+            best[own], largest[own] = gains.argmax(axis=1), gains.max(axis=1)
+        moves = np.flatnonzero(largest > least_gain)
+        moves = moves[np.argsort(doubtful.words[moves])]
+        gaps = np.diff(doubtful.words[moves], prepend=0)
+        yield {"words": [pack(gaps)], "best": [pack(best[moves])], "gain": [largest[moves].sum()]}
+
+
+def _blocks(shard: Shard, cuts: Iterable[int] = ()) -> Iterator[tuple[slice, Shard]]:
+    """The shard's places and words, a few at a time. A block also starts at each of ``cuts``."""
+    n_words = len(shard.words)
+    for start, end in pairwise(sorted({*range(0, n_words, _WORDS_AT_ONCE), *cuts, n_words})):
+        yield slice(start, end), shard.between(start, end)
+
+
+def _contexts(
+    classes: np.ndarray, n_classes: int, block: Shard
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word: the others beside it by class, how often it follows itself, and its class."""
+    n_words, width, counts = len(block.words), 2 * n_classes, block.counts
+    targets = np.arange(0, n_words * width, n_classes).repeat(block.sizes)
+    targets += classes.take(block.neighbours)
+    contexts = np.bincount(targets, counts, n_words * width)
+    doubled = np.flatnonzero(block.neighbours == block.words.repeat(2).repeat(block.sizes))
+    contexts[targets[doubled]] -= counts[doubled]
+    with_itself = np.bincount(targets[doubled] // width, counts[doubled], n_words) / 2
+    return contexts.reshape(n_words, width), with_itself, classes[block.words].astype(np.int64)
+
+
+class _Bounds:
+    """Rules out, by one matrix product, most of the words that no move would help.
+
+    ``n log n`` is convex. So each bigram that a word brings to a cell adds at most the mean slope
+    over all that it could bring, and each that it takes away costs at least the mean slope over all
+    that it could take. A word that can gain is never ruled out.
+    """
+
+    def __init__(self, transitions: np.ndarray) -> None:
+        self._lines = np.hstack([transitions, transitions.T])
+        self._of_size = _growth(transitions.sum(axis=1, keepdims=True), 1)
+        self._by_reach: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def may_gain(
+        self, contexts: np.ndarray, with_itself: np.ndarray, old: np.ndarray, totals: np.ndarray
+    ) -> np.ndarray:
+        """Whether each word might gain by a move. Bounds are closest if ``totals`` are alike."""
+        most, least = self._slopes(2 << (int(totals.max()) - 1).bit_length())
+        joining = most @ contexts.T
+        staying = np.vecdot(least.take(old, axis=0), contexts)
+        # A word after itself lies within its class, and is two of the sides that make up its size.
+        doubled, of_size = np.flatnonzero(with_itself), self._of_size.ravel()
+        joining[:, doubled] += np.outer(most.diagonal() - of_size, with_itself[doubled])
+        staying += (least.diagonal() - of_size)[old] * with_itself
+        joining[BOUNDARY] = joining[old, np.arange(len(old))] = -np.inf
+        return (joining.max(axis=0) > staying - _BOUND_MARGIN * totals) & (old != BOUNDARY)
+
+    def _slopes(self, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """The most and least that a neighbour is worth to a class, if cells change by ``reach``."""
+        if reach not in self._by_reach:
+            taken = self._lines.clip(1, reach)
+            most, least = _growth(self._lines, reach) / reach, -_growth(self._lines, -taken) / taken
+            self._by_reach[reach] = most - self._of_size, least - self._of_size
+        return self._by_reach[reach]
 
 
 class _Gains:

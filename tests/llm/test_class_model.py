@@ -3,10 +3,12 @@ import random
 import re
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from cabcarbon.llm import class_model, word_classes
 from cabcarbon.llm.class_model import train_class_model
 from cabcarbon.llm.word_bigrams import pack, unpack
 from cabcarbon.llm.word_classes import class_bigrams, exchange_clustering
@@ -140,6 +142,54 @@ def test_training_leaves_no_copy_of_the_texts_in_the_shared_folder(spark, monkey
     assert left < model.n_tokens / 4
 
 
+def test_passes_do_not_count_all_bigrams_again(spark, monkeypatch):
+    count = Mock(wraps=word_classes.count_class_bigrams)
+    monkeypatch.setattr(word_classes, "count_class_bigrams", count)
+    texts = [f"the noun{i}ion will verb{i}ion" for i in range(8)]
+    train_class_model(documents(spark, enumerate(texts)), 4, n_seed_words=2)
+    # Once for the seed words and pools, and once for the classes that the exchange starts from.
+    assert count.call_count == 2
+
+
+def test_every_trial_of_moves_has_the_class_bigrams_of_a_full_count(spark, monkeypatch):
+    monkeypatch.setattr("cabcarbon.llm.word_bigrams.TOKENS_PER_SHARD", 40)
+    draw, words = random.Random(0), [f"w{i}" for i in range(40)]
+    texts = [" ".join(draw.choices(words, k=size)) for size in range(40)]
+    vocabulary, _, counted = class_model._count(documents(spark, enumerate(texts)))
+    numbers = {None: 0} | dict(vocabulary.select("word", "number").collect())
+    walk = np.array([numbers[token] for text in texts for token in tokens(text)])
+    bigrams, chance = np.zeros((41, 41)), np.random.default_rng(0)
+    np.add.at(bigrams, (np.roll(walk, 1), walk), 1)
+    old, new = np.insert(chance.integers(1, 5, (2, 40), np.uint8), 0, 0, axis=1)
+    movers = 1 + chance.permutation(40)[:35]
+    trials = dict(word_classes._trials(counted, old, class_bigrams(bigrams, old, 5), new, movers))
+    for n_moved in (35, 17, 8, 4, 2, 1):
+        moved = np.where(np.isin(np.arange(41), movers[:n_moved]), new, old)
+        np.testing.assert_array_equal(trials[n_moved], class_bigrams(bigrams, moved, 5))
+
+
+@pytest.mark.parametrize("n_tokens", [40, 400, 20_000])
+@pytest.mark.parametrize("n_sweeps", [0, 1, 100])
+def test_bounds_rule_out_settled_words_but_none_that_can_gain(n_tokens, n_sweeps):
+    drawn = np.random.default_rng(n_tokens).zipf(1.3, n_tokens) % 150
+    _, walk, totals = np.unique(drawn, return_inverse=True, return_counts=True)
+    bigrams = np.zeros((len(totals), len(totals)))
+    np.add.at(bigrams, (np.roll(walk, 1), walk), 1)
+    classes = exchange_clustering(bigrams, 4, n_sweeps)
+    others, membership = bigrams - np.diag(bigrams.diagonal()), np.eye(5)[classes]
+    contexts = np.hstack([others @ membership, others.T @ membership])
+    bounds, ruled_out = word_classes._Bounds(class_bigrams(bigrams, classes, 5)), 0
+    for word in range(1, len(totals)):
+        own = (values[[word]] for values in (contexts, bigrams.diagonal(), classes, totals))
+        if not bounds.may_gain(*own)[0]:
+            ruled_out += 1
+            for target in range(1, 5):
+                moved = np.where(np.arange(len(totals)) == word, target, classes)
+                assert likelihood(bigrams, moved) <= likelihood(bigrams, classes) + 1e-9
+    if (n_tokens, n_sweeps) == (20_000, 100):
+        assert ruled_out > len(totals) / 4
+
+
 @pytest.mark.parametrize("largest", [0, 255, 256, 65_536, 2**32 - 1, 2**32, 2**62])
 def test_packed_numbers_come_back_whatever_their_size(largest):
     values = [0, largest, largest // 3]
