@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cabcarbon.frames import small_frame
 from cabcarbon.functions.clock import pickup_month, pickup_year
 from cabcarbon.operators.facts import with_co2
 from cabcarbon.operators.series import totals
@@ -22,6 +23,7 @@ TOP_TRIPS_TABLE = "live_top_trips"
 
 # A few hundred totals need few state stores, however large the cluster's shuffles are.
 _MONTHLY_STATE_PARTITIONS = 8
+_LOTS_PER_PLACE = 16
 
 
 def _measured_trips(rows: DataFrame, factors: DataFrame, period: Period) -> DataFrame:
@@ -95,8 +97,8 @@ def start_top_trips(
 ) -> StreamingQuery:
     """Keep the list of each service's largest trips of every year current.
 
-    Only the new trips that reach the last place of their list are ranked with it. Spark trims
-    every task to its own best trips before the shuffle.
+    Only the new trips that can reach their list are sorted. A batch is dealt into lots, and the
+    largest trip of each lot is ranked with the list. No trip below the last place there can enter.
     """
     trips = _measured_trips(rows, factors, period).select(
         "taxi_type", pickup_year(), "pickup_ts", "trip_distance", "trip_co2_kgs"
@@ -113,8 +115,14 @@ def start_top_trips(
     table = MergedTable(warehouse, TOP_TRIPS_TABLE, best(trips).schema, best)
 
     def fold_in_contenders(batch: DataFrame, batch_id: int) -> None:
-        last_places = warehouse.read(table.name).where(f"co2_rank = {n_trips}")
-        bars = F.broadcast(last_places.selectExpr(*one_list, "trip_co2_kgs AS bar"))
+        lot = F.pmod(F.xxhash64("pickup_ts"), F.lit(_LOTS_PER_PLACE * max(n_trips, 1)))
+        largest = batch.groupBy(*one_list, lot).agg(F.max("trip_co2_kgs").alias("bar"))
+        listed = warehouse.read(table.name).selectExpr(*one_list, "trip_co2_kgs AS bar")
+        place = F.row_number().over(Window.partitionBy(*one_list).orderBy(F.desc("bar")))
+        placed = listed.union(largest.select(*listed.columns)).withColumn("place", place)
+        # One row per list, fetched first because a broadcast may not wait for a long scan.
+        last_places = placed.where(f"place = {n_trips}").drop("place").collect()
+        bars = F.broadcast(small_frame(warehouse.spark, last_places, listed.schema))
         contenders = batch.join(bars, one_list, "left").where("bar IS NULL OR trip_co2_kgs >= bar")
         table.fold_in(contenders.drop("bar"), batch_id)
 

@@ -3,7 +3,7 @@
 import itertools
 import os
 import re
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +16,7 @@ from cabcarbon.schema import GREEN, YELLOW
 from cabcarbon.sources.tables import TABLE_SCHEMAS, read_table
 from cabcarbon.streaming import summaries, trips
 from cabcarbon.streaming.reissues import RevisedRawTable
+from cabcarbon.streaming.sinks import MergedTable
 from cabcarbon.streaming.sources import table_stream, trip_stream
 from tests.builders import factors_frame, odd_trips, trip, trips_frame, trips_table, write_dataset
 from tests.compare import assert_matches_sql
@@ -160,6 +161,28 @@ def test_late_trips_can_enter_the_top_ten(spark, run):
     )
 
 
+def test_few_trips_are_sorted_even_for_a_list_that_is_still_empty(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    fold_in, n_sorted = MergedTable.fold_in, []
+
+    def count_and_fold_in(table, rows, batch_id):
+        n_sorted.append(rows.count())
+        fold_in(table, rows, batch_id)
+
+    monkeypatch.setattr(MergedTable, "fold_in", count_and_fold_in)
+    miles = [1 + i % 500 / 10 for i in range(1_500)]
+    start = datetime(2024, 6, 1)
+    rows = [trip(start + timedelta(minutes=i), trip_distance=own) for i, own in enumerate(miles)]
+    deliver(tmp_path / "inbox", rows, YELLOW, "yellow_trips")
+    stream = trip_stream(spark, {YELLOW: str(tmp_path / "inbox")})
+    summaries.start_top_trips(stream, factors_frame(spark), warehouse).awaitTermination()
+    listed = warehouse.read(summaries.TOP_TRIPS_TABLE).orderBy("co2_rank").collect()
+    expected = sorted(rows, key=lambda row: -row["trip_distance"])[:10]
+    assert [row.pickup_ts for row in listed] == [row["pickup_ts"] for row in expected]
+    assert sum(n_sorted) <= 30
+
+
 def test_raw_table_ends_at_the_newest_revisions_in_any_order(
     spark, warehouse, tmp_path, monkeypatch
 ):
