@@ -144,7 +144,8 @@ def test_training_leaves_no_copy_of_the_texts_in_the_shared_folder(spark, monkey
 
 def test_passes_do_not_count_all_bigrams_again(spark, monkeypatch):
     count = Mock(wraps=word_classes.count_class_bigrams)
-    monkeypatch.setattr(word_classes, "count_class_bigrams", count)
+    for module in (class_model, word_classes):
+        monkeypatch.setattr(module, "count_class_bigrams", count)
     texts = [f"the noun{i}ion will verb{i}ion" for i in range(8)]
     train_class_model(documents(spark, enumerate(texts)), 4, n_seed_words=2)
     # Once for the seed words and pools, and once for the classes that the exchange starts from.
@@ -172,6 +173,8 @@ def test_every_trial_of_moves_has_the_class_bigrams_of_a_full_count(spark, monke
 @pytest.mark.parametrize("n_sweeps", [0, 1, 100])
 def test_bounds_rule_out_settled_words_but_none_that_can_gain(n_tokens, n_sweeps):
     drawn = np.random.default_rng(n_tokens).zipf(1.3, n_tokens) % 150
+    # As in real text, many of the words occur only once.
+    drawn[::200] = 150 + np.arange(len(drawn[::200]))
     _, walk, totals = np.unique(drawn, return_inverse=True, return_counts=True)
     bigrams = np.zeros((len(totals), len(totals)))
     np.add.at(bigrams, (np.roll(walk, 1), walk), 1)
